@@ -1,0 +1,151 @@
+"""All-or-nothing upserts into plain Parquet.
+
+Parquet cannot be updated in place, and rewriting a large table for each small load is wasteful.
+So a load only adds its own rows, readers lay the recent loads over the last full copy, and now
+and then the loads are folded into a new full copy:
+
+    <table>/data/write=<id>/version=<n>/    the rows of a load or of a full copy; never changed
+    <table>/versions/<n>.json               the folders that make up version n
+
+A version exists once its small JSON file does, so readers never see a failed or half-done write.
+A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from jobatlas.errors import ConcurrentWriteError
+from jobatlas.operators.ranking import first_per_key
+from jobatlas.schemas import LONG, TEXT, no_rows, struct_of
+from jobatlas.sources import storage
+
+# Inspects rows that are written but not yet visible, and raises to keep them from readers. The
+# write returns whatever its audit returned.
+Audit = Callable[[DataFrame], Any]
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of the table. Its note, such as a batch number, is committed with the rows."""
+
+    number: int = 0
+    base: str | None = None
+    loads: list[str] = field(default_factory=list)
+    note: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key. Keys are non-null, and unique within each load."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    max_unfolded_loads: int = 30
+
+    def current(self) -> Version:
+        """The newest version; number 0 if the table was never written."""
+        pattern = f"{storage.literal(self.path)}/versions/*.json"
+        for newest in storage.find(self.spark, pattern, last_only=True):
+            return Version(**json.loads(storage.read_text(self.spark, newest)))
+        return Version()
+
+    def read(self) -> DataFrame:
+        """The rows of the current version. Later writes do not affect the returned frame."""
+        version = self.current()
+        base = self._scan([version.base] if version.base else []).drop("version")
+        if not version.loads:
+            return base
+        loaded = self._scan(version.loads)
+        untouched = base.join(loaded.select(*self.keys), list(self.keys), "left_anti")
+        if len(version.loads) > 1:
+            loaded = first_per_key(loaded, self.keys, [F.desc("version")])
+        return loaded.drop("version").unionByName(untouched)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in `wanted`; cheaper than filtering `read`."""
+        version = self.current()
+        stored = self._scan([version.base, *version.loads] if version.base else version.loads)
+        found = stored.join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        return first_per_key(found, self.keys, [F.desc("version")]).drop("version")
+
+    def notes(self, schema: StructType) -> DataFrame:
+        """The different notes of all versions, read as `schema`."""
+        if not self.current().number:
+            return no_rows(self.spark, schema)
+        versions = self.spark.read.schema(struct_of(note=schema)).option("pathGlobFilter", "*.json")
+        return versions.json(storage.literal(f"{self.path}/versions")).select("note.*").distinct()
+
+    def replace(self, rows: DataFrame, note: dict | None = None, audit: Audit | None = None) -> Any:
+        """Make `rows` the whole table."""
+        return self._replace(self.current(), rows, note or {}, audit)
+
+    def upsert(self, rows: DataFrame, note: dict | None = None, audit: Audit | None = None) -> Any:
+        """Insert the rows with new keys, and replace all columns of those with stored keys."""
+        return self.upsert_in_turn(rows, F.lit(0), [note or {}], audit)
+
+    def upsert_in_turn(
+        self, rows: DataFrame, turn: Column, notes: Sequence[dict], audit: Audit | None = None
+    ) -> Any:
+        """Apply one load per note, where `turn` numbers each row's load from 0.
+
+        One Spark job writes them all, and each is then committed on its own. A load that has
+        neither rows nor a note leaves no trace.
+        """
+        if len(self.current().loads) >= self.max_unfolded_loads:
+            self.compact()
+        version = self.current()
+        first = version.number + 1
+        folders, verdict = self._write(rows, turn + first, audit)
+        for number, note in enumerate(notes, first):
+            added = [folders[number]] if number in folders else []
+            if added or note:
+                version = self._commit(Version(number, version.base, version.loads + added, note))
+        return verdict
+
+    def compact(self) -> None:
+        """Fold the loads into a new full copy, which makes reading a plain scan again."""
+        version = self.current()
+        if version.loads:
+            self._replace(version, self.read(), version.note, None)
+
+    def _replace(self, old: Version, rows: DataFrame, note: dict, audit: Audit | None) -> Any:
+        number = old.number + 1
+        folders, verdict = self._write(rows, F.lit(number), audit)
+        self._commit(Version(number, folders.get(number), [], note))
+        return verdict
+
+    def _write(
+        self, rows: DataFrame, version: Column, audit: Audit | None
+    ) -> tuple[dict[int, str], Any]:
+        """Write rows out of the readers' sight; gives each version's folder and the audit's result."""
+        with storage.fresh_folder(self.spark, f"{self.path}/data", "write=") as name:
+            target = f"{self.path}/data/{name}"
+            numbered = rows.select(*self.schema.names, version.alias("version"))
+            numbered.write.partitionBy("version").parquet(target)
+            written = storage.find(self.spark, f"{storage.literal(target)}/version=*")
+            numbers = [int(path.rpartition("=")[2]) for path in written]
+            verdict = audit(self._scan([name] if numbers else [])) if audit else None
+        return {number: f"{name}/version={number}" for number in numbers}, verdict
+
+    def _commit(self, version: Version) -> Version:
+        marker = f"{self.path}/versions/{version.number:012d}.json"
+        if not storage.create_text(self.spark, marker, json.dumps(asdict(version))):
+            raise ConcurrentWriteError(f"Another job wrote version {version.number} of {self.path}")
+        return version
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in those folders, with the version that wrote each."""
+        if not folders:
+            return no_rows(self.spark, struct_of(self.schema, version=LONG))
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(struct_of(self.schema, write=TEXT, version=LONG))
+        paths = [storage.literal(f"{data}/{folder}") for folder in folders]
+        return reader.option("basePath", data).parquet(*paths).drop("write")
