@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobatlas.functions.columns import once
 from jobatlas.functions.text import city_of, clean_title, company_key
 from jobatlas.operators.components import component_roots
 from jobatlas.operators.dedupe import latest_hits
+from jobatlas.operators.groups import with_group_totals
 from jobatlas.schemas import SCORE
 from jobatlas.sources.storage import materialize, replace_parquet
 
@@ -19,7 +21,7 @@ def companies(jobs: DataFrame) -> DataFrame:
     The id comes from the company's key, so it stays the same from run to run. In the rare case
     that two keys hash alike, they are numbered apart.
     """
-    named = jobs.withColumn("company_key", company_key("companyName")).dropna(subset="company_key")
+    named = jobs.withColumn("company_key", once(company_key("companyName"))).dropna(subset="company_key")
     merged = named.groupBy("company_key").agg(
         F.mode("companyName", deterministic=True).alias("company_name"),
         F.mode(F.nullif("sector", F.lit("")), deterministic=True).alias("sector"),
@@ -37,7 +39,7 @@ def split_companies(jobs: DataFrame, path: str) -> DataFrame:
     Returns the stored companies.
     """
     stored = replace_parquet(companies(jobs), f"{path}/companies")
-    keyed = jobs.withColumn("company_key", company_key("companyName"))
+    keyed = jobs.withColumn("company_key", once(company_key("companyName")))
     linked = keyed.join(stored.select("company_key", "company_id"), "company_key", "left")
     columns = ["company_id" if name == "companyName" else name for name in jobs.drop("sector").columns]
     replace_parquet(linked.select(*columns), f"{path}/jobs")
@@ -51,24 +53,27 @@ def reposts(hits: DataFrame) -> DataFrame:
     chain. No pairs are formed: all postings that share a trait point to the least jobId among
     them, and only those anchors take part in the search for components.
     """
-    company = company_key("companyName")
-    title, city = F.lower(clean_title("jobTitle")), F.lower(city_of("location"))
     # A digest stands in for the description, which keeps the text out of every shuffle.
     digest = F.unhex(F.sha2(F.nullif("jobDescription", F.lit("")), 256))
+    postings = materialize(
+        latest_hits(hits.withColumn("digest", digest)).select(
+            "jobId",
+            company_key("companyName").alias("company"),
+            F.lower(clean_title("jobTitle")).alias("title"),
+            F.lower(city_of("location")).alias("city"),
+            "digest",
+        )
+    )
     traits = {
-        "role": F.when(company.isNotNull() & (title != ""), F.struct(company, title, city)),
-        "text": F.when(company.isNotNull() & digest.isNotNull(), F.struct(company, digest)),
+        "role_anchor": F.when(F.col("title") != "", F.struct("company", "title", "city")),
+        "text_anchor": F.when(F.col("digest").isNotNull(), F.struct("company", "digest")),
     }
-    postings = materialize(latest_hits(hits.withColumns(traits)).select("jobId", *traits))
-
-    anchored = postings
-    for trait in traits:
-        anchors = postings.groupBy(trait).agg(F.min("jobId").alias(f"{trait}_anchor"))
-        anchored = anchored.join(anchors, trait, "left").drop(trait)
-    anchored = materialize(anchored)
+    for anchor, trait in traits.items():
+        marked = postings.withColumn("trait", F.when(F.col("company").isNotNull(), trait))
+        postings = with_group_totals(marked, "trait", "jobId", **{anchor: (F.min, "jobId")})
+    anchored = materialize(postings.select("jobId", "company", *traits))
 
-    roots = component_roots(anchored, "role_anchor", "text_anchor")
-    nodes = anchored.select("jobId", F.coalesce("role_anchor", "text_anchor", "jobId").alias("node"))
+    roots = component_roots(anchored, *traits, locality="company")
+    nodes = anchored.select("jobId", F.coalesce(*traits, "jobId").alias("node"))
     grouped = nodes.join(roots, "node", "left").select("jobId", F.coalesce("root", "node").alias("group_id"))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("jobId", "group_id", "group_size")
+    return with_group_totals(grouped, "group_id", "jobId", group_size=(F.sum, F.lit(1)))

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.analytics.market import mean_raw_score
+from jobatlas.analytics.searches import with_search_ids
 from jobatlas.functions.match_fields import whole_score
 from jobatlas.functions.seniority import SENIORITIES, seniority_of
 from jobatlas.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from jobatlas.operators.dedupe import identified, latest_hits
+from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.postings import to_processed
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.timelines import versions, with_neighbour
 from jobatlas.schemas import SCORE
-from jobatlas.sources.storage import replace_parquet
+from jobatlas.sources.storage import materialize, replace_parquet
 
 # A change in any of these starts a new version of a posting.
 TRACKED = ("jobTitleClean", "companyName", "city", "seniority", "contractType", SCORE)
@@ -24,36 +26,37 @@ def lifecycles(hits: DataFrame, runs: DataFrame) -> DataFrame:
     It is gone at the first run after its last sighting of any search that ever found it, so a
     posting that misses a run and comes back has not disappeared.
     """
-    first, last = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    per_snapshot = identified(hits).groupBy("jobId", "snapshot_id").agg(
-        F.min("ingested_at_utc").alias("first_seen"), F.max("ingested_at_utc").alias("last_seen")
+    runs = materialize(with_search_ids(runs).select("snapshot_id", "search", "ingested_at_utc"))
+    sightings = identified(hits).join(runs.drop("ingested_at_utc"), "snapshot_id", "left")
+    per_search = sightings.groupBy("jobId", "search").agg(
+        F.min("ingested_at_utc").alias("first"),
+        F.max("ingested_at_utc").alias("last"),
+        F.count_distinct("snapshot_id").alias("held"),
     )
-    per_search = (
-        per_snapshot.join(runs.select("snapshot_id", "query"), "snapshot_id", "left")
-        .groupBy("jobId", "query")
-        .agg(first, last, F.count("*").alias("snapshots"))
-    )
-    postings = per_search.groupBy("jobId").agg(
-        first, last, F.sum("snapshots").alias("snapshots"), F.count("query").alias("searches")
-    )
-    watched = per_search.select("jobId", "query").join(postings, "jobId")
+    totals = {
+        "first_seen": (F.min, "first"),
+        "last_seen": (F.max, "last"),
+        "snapshots": (F.sum, "held"),
+        "searches": (F.sum, F.col("search").isNotNull().cast("int")),
+    }
+    watched = materialize(with_group_totals(per_search, "jobId", "search", **totals))
     return (
-        watched.join(_next_runs(watched, runs), ["query", "last_seen"], "left")
-        .groupBy(*postings.columns)
+        watched.join(_next_runs(watched, runs), ["search", "last_seen"], "left")
+        .groupBy("jobId", *totals)
         .agg(F.min("next_run").alias("gone_at"))
     )
 
 
 def _next_runs(moments: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each distinct query and last_seen, the time of that search's first strictly later run."""
+    """For each distinct search and last_seen, the time of that search's first strictly later run."""
     run_time = F.col("ingested_at_utc")
     timeline = (
-        runs.select("query", run_time.alias("last_seen"), run_time.alias("run"))
-        .unionByName(moments.select("query", "last_seen").dropna(), allowMissingColumns=True)
-        .groupBy("query", "last_seen")
+        runs.select("search", run_time.alias("last_seen"), run_time.alias("run"))
+        .unionByName(moments.select("search", "last_seen").dropna(), allowMissingColumns=True)
+        .groupBy("search", "last_seen")
         .agg(F.max("run").alias("run"))
     )
-    return with_neighbour(timeline, "query", "last_seen", "run", "next_run", following=True).drop("run")
+    return with_neighbour(timeline, "search", "last_seen", "run", "next_run", following=True).drop("run")
 
 
 def posting_versions(hits: DataFrame) -> DataFrame:

@@ -26,39 +26,34 @@ def listing_matches(listings: DataFrame, profile: SkillProfile) -> DataFrame:
 
 def best_profiles(listings: DataFrame, profiles: Mapping[str, SkillProfile]) -> DataFrame:
     """The profile that each listing scores highest with; ties go to more matches, then by name."""
-    spans, start = [], 0
-    for rank, name in enumerate(sorted(profiles)):
-        if size := len(profiles[name]):
-            spans.append({"name": name, "rank": rank, "start": start, "size": size})
-            start += size
-    everything = SkillProfile.chained(profiles[span["name"]] for span in spans)
-
-    def fit(span: Column) -> Column:
-        own = _slots_between(span["start"], span["start"] + span["size"])
-        return F.struct(
-            percentage(F.size(own), span["size"]).cast("int").alias("score"),
-            F.size(own).alias("matched"),
-            (-span["rank"]).alias("earlier_name"),
-            span["name"].alias("profile"),
-            own.alias("slots"),
-        )
-
-    all_spans = constant(spans, "array<struct<name:string,rank:int,start:int,size:int>>")
-    fits = F.filter(F.transform(all_spans, fit), lambda one: one["matched"] > 0)
-    judged = listing_slots(listings, everything).withColumn("fits", fits).withColumn("best", F.array_max("fits"))
+    names = sorted(profiles)
+    everything = SkillProfile.chained(profiles[name] for name in names)
+    sizes = constant([len(profiles[name]) for name in names], "array<int>")
+    owners = constant([rank for rank, name in enumerate(names) for _ in profiles[name].skills], "array<int>")
+
+    def fit(rank: Column) -> Column:
+        matched = F.size("ranks") - F.size(F.array_remove("ranks", rank))
+        return F.struct(percentage(matched, sizes[rank]).alias("score"), matched, (-rank).alias("precedence"))
+
+    judged = (
+        listing_slots(listings, everything)
+        .withColumn("ranks", F.transform("slots", lambda slot: owners[slot]))
+        .withColumn("best", F.array_max(F.transform(F.array_distinct("ranks"), fit)))
+    )
+    winner = -F.col("best.precedence")
     return judged.select(
         "listing_id",
-        F.col("best.profile").alias("best_profile"),
-        F.coalesce("best.score", F.lit(0)).alias("best_score"),
-        everything.keywords_at(F.coalesce("best.slots", "slots")).alias("matchedKeywords"),
-        F.size("fits").alias("profiles_matched"),
+        F.get(constant(names, "array<string>"), winner).alias("best_profile"),
+        F.coalesce("best.score", F.lit(0)).cast("int").alias("best_score"),
+        everything.keywords_at(F.filter("slots", lambda slot: owners[slot] == winner)).alias("matchedKeywords"),
+        F.size(F.array_distinct("ranks")).alias("profiles_matched"),
     )
 
 
 def rescore_snapshots(hits: DataFrame, default: SkillProfile, revised: SkillProfile) -> DataFrame:
     """Per snapshot, how its postings' scores would change from one profile to the other."""
     postings = first_hits_per_snapshot(with_skill_slots(hits, SkillProfile.chained([default, revised])))
-    in_default = F.size(_slots_between(F.lit(0), F.lit(len(default))))
+    in_default = F.size(F.filter("slots", lambda slot: slot < len(default)))
     scores = postings.select(
         "snapshot_id",
         default.score(in_default).alias("before"),
@@ -102,7 +97,3 @@ def provider_agreement(hits: DataFrame, profile: SkillProfile) -> DataFrame:
         .groupBy("skill_id", "keyword")
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
     )
-
-
-def _slots_between(start: Column, end: Column) -> Column:
-    return F.filter("slots", lambda slot: (slot >= start) & (slot < end))

@@ -7,7 +7,7 @@ from jobatlas.functions.columns import names_where
 from jobatlas.functions.json_values import json_type
 from jobatlas.functions.match_fields import split_keywords
 from jobatlas.functions.seniority import SENIORITIES
-from jobatlas.functions.text import WHITE_SPACE
+from jobatlas.functions.text import WHITE_SPACE, fold
 from jobatlas.functions.times import day_of, parse_utc, published_date
 from jobatlas.operators.dedupe import duplicate_counts, identified
 from jobatlas.schemas import KEYWORD_LISTS, RAW_POSTING, SCORE, TEXT
@@ -38,22 +38,16 @@ def snapshot_accounts(runs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def completeness(hits: DataFrame) -> DataFrame:
     """Per day and text field, how many hits have it null, blank or 'Not Applicable'."""
-
-    def holds_only(name: str, words: str) -> Column:
-        # Anchored, so that a long text is dismissed at its first letter rather than lowercased.
-        return F.col(name).rlike(rf"(?i)\A[{WHITE_SPACE}]*+{words}[{WHITE_SPACE}]*+\z")
-
-    def gaps(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.count("*").alias("hits"),
-            F.count_if(F.col(name).isNull()).alias("null_values"),
-            F.count_if(holds_only(name, "")).alias("blank_values"),
-            F.count_if(holds_only(name, "not applicable")).alias("not_applicable"),
-        )
-
-    days = hits.groupBy(day_of("ingested_at_utc").alias("day"))
-    fields = days.agg(F.array(*map(gaps, TEXT_FIELDS)).alias("fields")).select("day", F.inline("fields"))
+    value = F.col("value")
+    # Most texts are dismissed by their first character, without being trimmed or lowercased.
+    suspect = F.ascii(value).isin([0, *map(ord, "nN" + WHITE_SPACE)])
+    values = hits.withColumn("day", day_of("ingested_at_utc")).unpivot("day", TEXT_FIELDS, "field", "value")
+    fields = values.withColumn("folded", F.when(suspect, fold(value))).groupBy("day", "field").agg(
+        F.count("*").alias("hits"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(F.col("folded") == "").alias("blank_values"),
+        F.count_if(F.col("folded") == "not applicable").alias("not_applicable"),
+    )
     usable = F.col("hits") - F.col("null_values") - F.col("blank_values") - F.col("not_applicable")
     return fields.withColumn("usable_share", usable / F.col("hits"))
 

@@ -5,16 +5,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.operators.dedupe import first_hits_per_snapshot, identified
+from jobatlas.operators.dedupe import identified
+from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.timelines import with_neighbour
 
 
+def with_search_ids(runs: DataFrame) -> DataFrame:
+    """Add `search`, the least snapshot_id of the run's search, which is cheaper to shuffle than the query."""
+    return with_group_totals(runs, "query", "snapshot_id", search=(F.min, "snapshot_id"))
+
+
 def current_postings(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """The postings in the newest snapshot of each search."""
     newest = first_per_key(runs, ["query"], [F.desc("ingested_at_utc"), F.desc("snapshot_id")])
     live = identified(hits).drop("ingested_at_utc").join(newest, "snapshot_id")
-    return first_hits_per_snapshot(live).select(
+    # Keyed by query, the dedupe does not inherit the join's partitions, of which a hot snapshot fills one.
+    return first_per_key(live, ["query", "jobId"], ["hit_id"]).select(
         "snapshot_id", "jobId", *_search_fields(), "ingested_at_utc", "hit_id", "jobTitle", "companyName"
     )
 

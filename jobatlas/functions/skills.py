@@ -81,7 +81,7 @@ class SkillProfile:
 
 def percentage(part: Column, whole: Column) -> Column:
     """`part` as a whole percentage of `whole`, with halves rounded up."""
-    return F.floor((part * 200 + whole) / (whole * 2))
+    return F.floor(part * 100 / whole + 0.5)
 
 
 # The skills that postings are scored against unless the caller names another profile.

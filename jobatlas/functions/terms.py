@@ -5,14 +5,15 @@ it finds no boundary after 'C++' or before '.NET'.
 """
 
 import re
+import string
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import as_column, constant
+from jobatlas.functions.columns import constant
 from jobatlas.functions.text import WORD_CHARACTER, or_empty
 
 # Java looks behind by UTF-16 units, and a letter outside the basic plane takes two of them.
@@ -20,39 +21,57 @@ _START = f"(?<!{WORD_CHARACTER}{{1,2}})"
 _END = f"(?!{WORD_CHARACTER})"
 
 
-def has_any_term(text: Column | str, terms: Iterable[str]) -> Column:
-    """Whether the text holds one of the terms; null for a null text."""
-    return as_column(text).rlike(f"{_START}{_any_of(terms)}{_END}")
+def has_any_term(text: Column | str, terms: Collection[str]) -> Column:
+    """Whether the text holds one of the terms; a null text holds none."""
+    return _padded(text).rlike(_mention_of(terms))
 
 
 def find_term_groups(texts: Sequence[Column | str], groups: Sequence[Iterable[str]]) -> Column:
     """The ascending indexes of the groups that have a term in one of the texts; never null.
 
-    Each text is scanned once, however many terms there are. The scan consumes nothing, so terms
+    Each text is scanned once, however many terms there are. The scan does not consume terms, so they
     may overlap: 'Azure Databricks' also yields 'Azure' and 'Databricks'.
     """
     owners = defaultdict(set)
     for index, terms in enumerate(groups):
         for term in filter(None, terms):
             owners[term].add(index)
-    pattern = F.lit(f"{_START}(?=({_any_of(owners)}){_END})")
-    mentions = F.concat(*[F.regexp_extract_all(or_empty(text), pattern, 1) for text in texts])
+    pattern = F.lit(_mention_of(owners))
+    mentions = F.concat(*[F.regexp_extract_all(_padded(text), pattern, 1) for text in texts])
     lookup = constant(_groups_by_mention(owners), "map<string,array<int>>")
     found = F.transform(F.array_distinct(mentions), lambda term: lookup[_caseless_column(term)])
     return F.sort_array(F.array_distinct(F.flatten(F.array_compact(found))))
 
 
-def tokens(text: Column | str, terms: Iterable[str] = (), punctuation: bool = False) -> Column:
+def tokens(text: Column | str, terms: Collection[str] = (), punctuation: bool = False) -> Column:
     """The text's lowercased words in order, with each of the terms as one token; none for null.
 
     With `punctuation`, every other sign and every line break is a token too.
     """
     others = r"|[^\s\p{Z}]|\n" if punctuation else ""
-    pattern = f"{_START}{_any_of(terms)}{_END}|{WORD_CHARACTER}+{others}"
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(pattern), 0)
+    whole_terms = f"{_may_start(terms)}(?={_any_of(terms)}){_START}{_any_of(terms)}{_END}|" if terms else ""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"{whole_terms}{WORD_CHARACTER}+{others}"), 0)
 
 
-def _any_of(terms: Iterable[str]) -> str:
+def _padded(text: Column | str) -> Column:
+    return F.concat(F.lit(" "), or_empty(text))
+
+
+def _mention_of(terms: Collection[str]) -> str:
+    """A pattern that consumes the sign before a term in a `_padded` text, and captures the term.
+
+    Cheap ASCII tests go first and the Unicode ones last, which more than halves the time of a scan.
+    """
+    return rf"\W{_may_start(terms)}(?=({_any_of(terms)}){_END}){_START}"
+
+
+def _may_start(terms: Collection[str]) -> str:
+    """A pattern that fails at the ASCII characters with which no term starts."""
+    initials = {_caseless(term[0]) for term in terms if term}
+    return f"(?=[^{''.join(re.escape(sign) for sign in string.printable if sign.lower() not in initials)}])"
+
+
+def _any_of(terms: Collection[str]) -> str:
     """A pattern for the longest of the terms that fits, branching once on the first character."""
     tails = defaultdict(list)
     initials = {}

@@ -9,6 +9,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+WHITE_SPACE_CHARACTER = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
 # Emoji, arrows and other symbols that advertisers decorate titles with.
 DECORATION = r"[\x{1F000}-\x{1FFFF}\x{2190}-\x{2BFF}]"
@@ -34,7 +35,7 @@ def fold(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """The trimmed text, with one space for each run of white space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE_CHARACTER}+", " "))
 
 
 def clean_title(title: Column | str) -> Column:

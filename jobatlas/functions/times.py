@@ -53,8 +53,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
-    """Which period of that length since 1970 a UTC time lies in."""
-    return F.floor(seconds_between(F.expr(_EPOCH), time) / seconds).cast("long")
+    """Which period of that length, counted from the year 1, a UTC time lies in."""
+    elapsed = (as_column(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
+    return F.floor(elapsed / seconds)
 
 
 def utc_clock(moment: datetime | None = None) -> datetime:

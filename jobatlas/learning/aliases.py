@@ -15,7 +15,7 @@ from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import WORD_CHARACTER
 from jobatlas.learning.embeddings import SMOOTHING, association, unit_rows
 from jobatlas.operators.dedupe import distinct_listings
-from jobatlas.operators.ranking import top_per_key
+from jobatlas.operators.ranking import first_per_key, top_per_key
 from jobatlas.sources.storage import materialize
 
 MAX_PHRASE_WORDS = 5
@@ -23,6 +23,9 @@ MAX_PHRASE_WORDS = 5
 # A token marks where skills stand if it borders this share of their mentions, so at most 200 do.
 MIN_BORDER_SHARE = 0.005
 
+# A phrase must be rarer beside its skill than chance would have it, by this many standard deviations.
+MIN_AVOIDANCE = 2
+
 _ANY_SKILL = -1
 
 
@@ -50,13 +53,10 @@ def suggest_aliases(
         .withColumn("listings", F.col("together")[_ANY_SKILL])
         .where(F.col("listings") >= min_listings)
     )
-    compared = _with_similarities(company, _skill_cooccurrences(usage, len(catalog)))
-    similarity = F.col("similarities")[F.col("slot")]
-    nearest = (
-        compared.select("*", catalog.each_skill())
-        .where((similarity == F.array_max("similarities")) & (similarity >= min_similarity))
-        .withColumn("similarity", F.round(similarity, 4))
+    plausible = _compared(company, _skill_cooccurrences(usage, len(catalog)), catalog).where(
+        (F.col("similarity") >= min_similarity) & (F.col("avoidance") >= MIN_AVOIDANCE)
     )
+    nearest = first_per_key(plausible, ["candidate"], [F.desc("similarity"), "skill_id"])
     best = top_per_key(nearest, ["skill_id"], [F.desc("similarity"), F.length("candidate"), "candidate"], per_skill)
     return best.select("skill_id", "keyword", "position", "candidate", "similarity", "listings")
 
@@ -72,7 +72,10 @@ def _borders(split: DataFrame, catalog: SkillProfile) -> tuple[list[str], list[s
 
 
 def _phrases_between(openers: list[str], closers: list[str], catalog: SkillProfile) -> Column:
-    """The distinct runs of plain words in `tokens` that lie between an opener and a closer."""
+    """The distinct runs of plain words in `tokens` that lie between an opener and a closer.
+
+    A run holds no known skill, and no word that only ever leads up to one, such as 'needs'.
+    """
     places = F.transform("tokens", lambda token, at: F.when(token.isin(openers), at + 1))
 
     def runs_from(start: Column) -> Column:
@@ -81,10 +84,11 @@ def _phrases_between(openers: list[str], closers: list[str], catalog: SkillProfi
         return F.transform(closed, lambda size: F.slice("tokens", start + 1, size))
 
     def is_plain(token: Column) -> Column:
-        return token.rlike(WORD_CHARACTER) & ~token.isin(catalog.terms)
+        return token.rlike(WORD_CHARACTER) & ~token.isin(*catalog.terms, *sorted(set(openers) - set(closers)))
 
     runs = F.filter(F.flatten(F.transform(F.array_compact(places), runs_from)), lambda run: F.forall(run, is_plain))
-    return F.array_distinct(F.transform(runs, lambda run: F.array_join(run, " ")))
+    phrases = F.transform(runs, lambda run: F.array_join(run, " "))
+    return F.array_except(phrases, constant(catalog.terms, "array<string>"))
 
 
 def _skill_cooccurrences(usage: DataFrame, skills: int) -> np.ndarray:
@@ -97,22 +101,28 @@ def _skill_cooccurrences(usage: DataFrame, skills: int) -> np.ndarray:
     return together
 
 
-def _with_similarities(company: DataFrame, together: np.ndarray) -> DataFrame:
-    """Add the cosines between a phrase's associations with all skills and each skill's own."""
+def _compared(company: DataFrame, together: np.ndarray, catalog: SkillProfile) -> DataFrame:
+    """One row per phrase and skill, with the cosine of their associations and the phrase's `avoidance`."""
     listings = max(together[_ANY_SKILL, _ANY_SKILL], 1)
     shares = constant((together[_ANY_SKILL, :-1] / listings).tolist(), "array<double>")
     skills = constant(unit_rows(association(together[:-1, :-1], listings)).tolist(), "array<array<double>>")
 
-    def information(share: Column, slot: Column) -> Column:
-        observed = F.coalesce(F.col("together")[slot], F.lit(0))
-        return F.log((observed + SMOOTHING) / (share * F.col("listings") + SMOOTHING))
+    def observed(slot: Column) -> Column:
+        return F.coalesce(F.col("together")[slot], F.lit(0))
+
+    def expected(slot: Column) -> Column:
+        return shares[slot] * F.col("listings")
 
     def dot(other: Column) -> Column:
         products = F.zip_with("associations", other, lambda a, b: a * b)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
+    associations = F.transform(shares, lambda _, at: F.log((observed(at) + SMOOTHING) / (expected(at) + SMOOTHING)))
+    slot = F.col("slot")
+    similarity = F.try_divide(dot(skills[slot]), F.sqrt(dot(F.col("associations"))))
+    avoidance = F.try_divide(expected(slot) - observed(slot), F.sqrt(expected(slot)))
     return (
-        company.withColumn("associations", F.transform(shares, information))
-        .withColumn("length", F.sqrt(dot(F.col("associations"))))
-        .withColumn("similarities", F.transform(skills, lambda skill: F.try_divide(dot(skill), "length")))
+        company.withColumn("associations", associations)
+        .select("*", catalog.each_skill())
+        .withColumns({"similarity": F.round(similarity, 4), "avoidance": avoidance})
     )

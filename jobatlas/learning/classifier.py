@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.sources.storage import materialize
+
 # Bounds the size of the model, which every task receives.
 MAX_FEATURES = 2**17
 
@@ -19,7 +21,11 @@ def is_held_out(labelled: Column) -> Column:
 
 
 def train(examples: DataFrame, regularization: float, passes: int = 30) -> PipelineModel | None:
-    """Fit a model on `features`, a list of texts, and `label`, a class from 0; None without examples."""
+    """Fit a model on `features`, a list of texts, and `label`, a class from 0; None without examples.
+
+    Equal examples become one with a weight, which shortens every pass of the fit.
+    """
+    examples = materialize(examples.groupBy("features", "label").agg(F.count("*").alias("_weight")))
     if examples.isEmpty():
         return None
     encoder = CountVectorizer(
@@ -29,7 +35,8 @@ def train(examples: DataFrame, regularization: float, passes: int = 30) -> Pipel
         featuresCol="_vector",
         probabilityCol="_probabilities",
         rawPredictionCol="",
-        predictionCol="_prediction",
+        predictionCol="",
+        weightCol="_weight",
         regParam=regularization,
         standardization=False,
         maxIter=passes,

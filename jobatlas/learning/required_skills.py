@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import constant, once
+from jobatlas.functions.columns import constant
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import posting_text, sentences
@@ -38,43 +38,53 @@ class SkillJudgements:
 def judge_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile) -> SkillJudgements:
     """Give every listing a probability of requiring each skill. Without labels, keywords decide."""
     held_out = classifier.is_held_out(F.col("required_skills").isNotNull())
-    labelled = materialize(distinct_listings(_read(listings.join(labels, "listing_id"), profile)))
+    labelled = materialize(_readings(listings.join(labels, "listing_id"), profile))
     label = F.coalesce(F.array_contains("required_skills", F.col("keyword")), F.lit(False))
     examples = _per_skill(labelled, profile).withColumn("label", label.cast("int"))
 
-    features = _features(_stand_ins(examples.where(~held_out), profile))
+    stand_ins = _stand_ins(examples.where(~held_out), profile)
+    features = _features(stand_ins)
     model = classifier.train(examples.where(~held_out).select(features, "label"), REGULARIZATION)
 
     def judged(pairs: DataFrame) -> DataFrame:
         by_keyword = F.array(~F.col("named"), F.col("named")).cast("array<double>")
-        scored = classifier.with_probabilities(pairs.select("*", features), model, by_keyword)
-        probability = F.coalesce(F.get("probabilities", 1), F.lit(0.0))
-        return scored.withColumn("probability", probability).withColumn("required", F.col("probability") >= 0.5)
+        return (
+            classifier.with_probabilities(pairs.select("*", features), model, untrained=by_keyword)
+            .withColumn("probability", F.coalesce(F.get("probabilities", 1), F.lit(0.0)))
+            .withColumn("required", F.col("probability") >= 0.5)
+        )
 
     model_f1, keyword_f1 = judged(examples.where(held_out)).agg(_f1("required"), _f1("named")).first()
     log.info("Held-out F1 is %s for the model and %s for keyword matching", model_f1, keyword_f1)
 
-    verdicts = judged(_per_skill(_read(listings, profile), profile))
-    rows = first_per_key(verdicts, ["listing_id", "skill_id"], ["skill_id"]).join(labels, "listing_id", "left")
-    columns = ("listing_id", "skill_id", "keyword", held_out.alias("held_out"), "probability", "required")
+    board = _readings(listings, profile, only_words=set().union(*stand_ins)).join(labels, "listing_id", "left")
+    rows = judged(_per_skill(board.withColumn("held_out", held_out), profile))
+    columns = ("listing_id", "skill_id", "keyword", "held_out", "probability", "required")
     return SkillJudgements(rows.select(*columns), model_f1, keyword_f1)
 
 
-def _read(listings: DataFrame, profile: SkillProfile) -> DataFrame:
-    """Replace the text by its `words`, and its `mentions`: the sentences that name any skill."""
-    parts = F.transform(
-        sentences(posting_text()), lambda text: F.struct(profile.slots_in(text).alias("slots"), text.alias("text"))
-    )
-    skill_terms = constant(profile.terms, "array<string>")
+def _readings(listings: DataFrame, profile: SkillProfile, only_words: set[str] | None = None) -> DataFrame:
+    """Each distinct listing with its `words` and `mentions` in place of its text.
+
+    A mention is a sentence that names skills: their `slots`, and its other words as `context`.
+    """
+    skill_words = tokens(F.lit(" ".join(profile.terms)))
 
-    def with_context(part: Column) -> Column:
-        context = F.array_except(tokens(part["text"], profile.terms), skill_terms)
-        return F.struct(part["slots"].alias("slots"), context.alias("context"))
+    def scanned(sentence: Column) -> Column:
+        return F.struct(profile.slots_in(sentence).alias("slots"), sentence.alias("text"))
 
-    mentions = F.transform(F.filter(parts, lambda part: F.size(part["slots"]) > 0), with_context)
-    reading = F.struct(mentions.alias("mentions"), F.array_distinct(tokens(posting_text())).alias("words"))
+    def mention(sentence: Column) -> Column:
+        context = F.array_except(tokens(sentence["text"]), skill_words)
+        return F.struct(sentence["slots"].alias("slots"), context.alias("context"))
+
+    naming = F.filter(F.transform(sentences(posting_text()), scanned), lambda one: F.size(one["slots"]) > 0)
+    words = tokens(posting_text())
+    if only_words is not None:
+        words = F.filter(words, lambda word: word.isin(sorted(only_words)))
     kept = [name for name in ("listing_id", "required_skills") if name in listings.columns]
-    return listings.select(*kept, once(reading).alias("reading")).select(*kept, "reading.*")
+    return distinct_listings(
+        listings.select(*kept, F.array_distinct(words).alias("words"), F.transform(naming, mention).alias("mentions"))
+    )
 
 
 def _per_skill(readings: DataFrame, profile: SkillProfile) -> DataFrame:

@@ -35,7 +35,7 @@ def role_families(listings: DataFrame, catalog: SkillProfile, families: int = 6,
     mean = Summarizer.mean(F.col("features"), F.col("count").cast("double"))
     means = dict(assigned(stacks).groupBy("cluster_id").agg(mean).collect())
     centres = constant([means[i].toArray().tolist() if i in means else [] for i in range(k)], "array<array<double>>")
-    squares = F.zip_with("flags", centres[F.col("cluster_id")], lambda a, b: (a - b) * (a - b))
+    squares = F.zip_with("flags", F.get(centres, "cluster_id"), lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned(with_vectors(matched)).select(
         "listing_id", F.size("slots").alias("skills_matched"), "cluster_id", distance.alias("distance")

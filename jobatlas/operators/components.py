@@ -1,46 +1,70 @@
 """Connected components of a graph of any size.
 
-This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). It needs a number of passes that grows with the logarithm of the
-longest chain. Both steps are a minimum per node and a join, so no neighbourhood is ever gathered
-in one task.
+Each task first contracts the edges that it happens to hold. What still spans tasks is finished by
+the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), in a number of passes that grows with the logarithm of the longest
+chain. Both steps only take a minimum per node, so no neighbourhood is gathered in one task.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.operators.groups import with_group_totals
 from jobatlas.sources.storage import materialize
 
 
-def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
+def component_roots(edges: DataFrame, one: str, other: str, locality: str) -> DataFrame:
     """`node` and `root`, the least node of its component, for all nodes but the roots themselves.
 
-    Edges are undirected. Loops and edges with a null end link nothing.
+    Edges are undirected; loops and edges with a null end link nothing. `locality` names a column
+    that connected edges tend to share. It saves passes, and has no bearing on the result.
     """
-    proper = edges.where(F.col(one) != F.col(other))
-    downward = proper.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(downward.distinct())
+    proper = edges.where(F.col(one) != F.col(other)).select(locality, one, other)
+    # Rebalancing splits a locality that is too large for one task.
+    nearby = proper.hint("rebalance", locality).select(F.col(one).alias("node"), F.col(other).alias("root"))
+    links = materialize(_contract_locally(nearby))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _contract_locally(edges: DataFrame) -> DataFrame:
+    """Replace each partition's edges by links from its nodes to the least that they reach there."""
+
+    def contract(batches):
+        parents, schema = {}, None
+
+        def root_of(node):
+            while (parent := parents.get(node, node)) != node:
+                parents[node] = node = parents.get(parent, parent)
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+                lesser, greater = sorted(map(root_of, ends))
+                if lesser != greater:
+                    parents[greater] = lesser
+        if parents:
+            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
+
+    return edges.mapInArrow(contract, edges.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours over to its least one."""
-    further = _least_neighbours(links).withColumnRenamed("node", "root")
-    handed = links.join(further, "root", "left")
-    return handed.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    """Hand each node's greater neighbours over to the least of itself and its neighbours."""
+    both_ways = links.toDF("centre", "neighbour").union(links.select("root", "node"))
+    around = with_group_totals(both_ways, "centre", "neighbour", least=(F.min, F.least("centre", "neighbour")))
+    greater = around.where(F.col("neighbour") > F.col("centre"))
+    return greater.select(F.col("neighbour").alias("node"), F.col("least").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    lesser = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_neighbours(links), "node")
-    return joined.select(lesser.alias("node"), F.col("least").alias("root")).distinct()
+    around = with_group_totals(links, "node", "root", least=(F.min, "root"))
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return around.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

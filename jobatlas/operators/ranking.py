@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobatlas.operators.groups import salt
+
 # Spark prunes a ranking before the shuffle if its limit is a constant of at most this size.
 _PRUNED_LIMIT = 1000
 
-# Into how many parts each key is split when Spark cannot prune its ranking.
-_SALTS = 256
-
 Order = Sequence[Column | str]
 
 
@@ -35,5 +34,5 @@ def top_per_key(
         return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
     if isinstance(limit, Column) or limit > _PRUNED_LIMIT:
-        rows = leaders(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        rows = leaders(rows, salt(*rows.columns))
     return leaders(rows)

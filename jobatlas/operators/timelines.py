@@ -7,7 +7,7 @@ those summaries, whose number the calendar bounds, are ordered by key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobatlas.functions.times import period_number
@@ -15,6 +15,11 @@ from jobatlas.functions.times import period_number
 SLICE_SECONDS = 600
 
 
+def _slice_of(time: str) -> Column:
+    # Declaring it non-null keeps joins from adding filters that would stop a shuffle being reused.
+    return F.coalesce(period_number(time, SLICE_SECONDS), F.lit(0))
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -37,7 +42,7 @@ def with_neighbour(
     Rows are ordered by `time`, then by the `tie_break` columns. Key and time must not be null.
     """
     direction, nearest = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-    sliced = rows.withColumn("_slice", period_number(time, SLICE_SECONDS))
+    sliced = rows.withColumn("_slice", _slice_of(time))
     within = Window.partitionBy(key, "_slice").orderBy(*map(direction, (time, *tie_break)))
     across = Window.partitionBy(key).orderBy(direction("_slice"))
 
@@ -58,10 +63,10 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
     number of `observations` and the values. A key must have at most one observation per time.
     """
     within = Window.partitionBy(key, "_slice").orderBy(time)
-    across = Window.partitionBy(key).orderBy("_slice")
+    across = Window.partitionBy(key).orderBy(time)
 
     sliced = observations.select(
-        key, time, period_number(time, SLICE_SECONDS).alias("_slice"), F.struct(*tracked).alias("_values")
+        key, time, _slice_of(time).alias("_slice"), F.struct(*tracked).alias("_values")
     )
     compared = sliced.withColumns(
         {
@@ -70,20 +75,18 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
         }
     ).withColumn("_changes", F.count_if("_differs").over(_so_far(within)))
 
-    slices = compared.groupBy(key, "_slice").agg(
-        F.min(time).alias("_start"),
-        F.min_by("_values", time).alias("_first"),
-        F.max_by("_values", time).alias("_last"),
-        F.max("_changes").alias("_changes"),
-    )
-    opens_version = ~F.col("_first").eqNullSafe(F.lag("_last").over(across))
-    started = F.sum(F.col("_opens") + F.col("_changes")).over(_so_far(across))
-    offsets = slices.withColumn("_opens", opens_version.cast("long")).select(
-        key,
-        "_slice",
-        (started - F.col("_changes")).alias("_first_version"),
-        F.lead("_start").over(across).alias("_next_start"),
+    # Only the first and the last observation of a slice take part in the comparison across slices.
+    is_first, is_last = F.col("_differs").isNull(), F.col("_until").isNull()
+    opens_version = ~F.col("_values").eqNullSafe(F.lag("_values").over(across))
+    edges = compared.where(is_first | is_last).withColumns(
+        {
+            "_started": F.when(is_first, opens_version.cast("long")).otherwise(F.col("_changes")),
+            "_next_start": F.lead(time).over(across),
+        }
     )
+    first_version = F.sum("_started").over(_so_far(across)) - F.col("_changes")
+    offsets = edges.withColumn("_first_version", first_version).where(is_last)
+    offsets = offsets.select(key, "_slice", "_first_version", "_next_start")
 
     version = (F.col("_first_version") + F.col("_changes")).cast("int").alias("version")
     return (

@@ -1,14 +1,13 @@
-"""A Spark session set up for these jobs. Every job also runs on a session of the caller's own."""
+"""Spark settings for these jobs. Whatever the cluster or the caller has set takes precedence."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # A hot posting, snapshot or company is split in joins even if that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can only be given to a session as it starts.
+_STARTUP_SETTINGS = {
+    # Remove checkpointed intermediate results once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,4 +15,24 @@ SETTINGS = {
 
 def build_session(name: str = "jobatlas", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in the settings that large inputs need, where a running session leaves them unset."""
+    defaults = {
+        # Split a hot snapshot or company in a join even if that costs another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A stream of many small files would otherwise start one listing task for each file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 32),
+        # Streams remember every key that they have seen, which does not fit on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

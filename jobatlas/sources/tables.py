@@ -9,6 +9,7 @@ from jobatlas.errors import JobError
 from jobatlas.functions.seniority import Rule
 from jobatlas.functions.skills import Skill, SkillProfile
 from jobatlas.schemas import TABLES
+from jobatlas.session import apply_defaults
 from jobatlas.sources import storage
 from jobatlas.sources.snapshot_files import LandingFolder, PackedFiles
 
@@ -23,6 +24,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

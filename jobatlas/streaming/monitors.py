@@ -153,4 +153,5 @@ def snapshot_completion(runs: DataFrame, hits: DataFrame, folder: str) -> Stream
         declared.alias("declared_items"), received.alias("received_items"), status.alias("status")
     )
     table = KeyedTable(hits.sparkSession, f"{folder}/snapshots", statuses.schema, ["snapshot_id"])
-    return updating(statuses, folder, lambda changed, batch_id: upsert_once(table, changed, batch_id), table.read)
+    # A repeated batch is written again: that changes nothing, and Spark saves state only as it is read.
+    return updating(statuses, folder, lambda changed, batch_id: table.upsert(changed), table.read)
