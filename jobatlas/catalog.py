@@ -7,6 +7,7 @@ A statement lies in the `sql` folder beside its query. It refers to the shared r
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from importlib.resources import files
 
@@ -30,16 +31,21 @@ def queries() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """A self-contained statement for each query whose result is fixed, over views named as the tables."""
-    shared = (files("jobatlas") / "definitions.sql").read_text("utf-8")
-    definitions = dict(re.findall(r"^-- \$(\w+):.*\n((?:.+\n)+)", shared, re.MULTILINE))
-
-    def expand(sql: str) -> str:
-        return re.sub(r"\$(\w+)", lambda name: expand(definitions[name[1]].strip()), sql)
-
     folders = [files(f"jobatlas.{package}") / "sql" for package in _QUERY_PACKAGES]
     return {
-        statement.name.removesuffix(".sql"): expand(statement.read_text("utf-8"))
+        statement.name.removesuffix(".sql"): expand_sql(statement.read_text("utf-8"))
         for folder in folders
         if folder.is_dir()
         for statement in folder.iterdir()
     }
+
+
+def expand_sql(sql: str) -> str:
+    """The SQL with each `$name` replaced by its definition."""
+    return re.sub(r"\$(\w+)", lambda name: expand_sql(_definitions()[name[1]].strip()), sql)
+
+
+@cache
+def _definitions() -> dict[str, str]:
+    text = (files("jobatlas") / "definitions.sql").read_text("utf-8")
+    return dict(re.findall(r"^-- \$(\w+):.*\n((?:.+\n)+)", text, re.MULTILINE))

@@ -56,7 +56,7 @@ def catch_up(
         days = constant([entry["day"] for entry in entries], "array<date>")
         latest = latest_hits(due, "day").withColumn("turn", F.array_position(days, F.col("day")) - 1)
         jobs = to_warehouse(to_processed(latest, "turn"), load_stamp(loaded_at), "turn")
-        warehouse.upsert_in_turn(jobs, "turn", entries)
+        warehouse.upsert_in_turn(jobs.hint("rebalance", "turn"), "turn", entries)
         warehouse.serve()
     log.info("Loaded %d days", len(entries))
     return len(entries)

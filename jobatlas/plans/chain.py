@@ -16,9 +16,6 @@ from jobatlas.sources.warehouse import Warehouse
 
 STAGES = ("ingest", "transform", "load")
 
-# Where several searches found a posting, the last of them in this order supplies its values.
-SEARCH_ORDER = ("as_of", "search_id")
-
 
 def run_searches(
     listings: DataFrame,
@@ -32,6 +29,7 @@ def run_searches(
 ) -> LoadReport | None:
     """Take saved searches from the board to the warehouse; returns the load's report if it ran.
 
+    Where several searches find a posting, the last by as_of and search_id supplies its values.
     A stage that fails leaves the earlier layers as they are. Every stage can be repeated, so run
     the chain again, or name the `stages` that are left.
     """
@@ -40,10 +38,10 @@ def run_searches(
     if "ingest" in stages:
         ingest_searches(listings, searches, archive, profile)
     if "transform" in stages:
-        snapshots = with_snapshot_names(searches).select("snapshot", *SEARCH_ORDER)
+        snapshots = with_snapshot_names(searches).select("snapshot", "as_of", "search_id")
         transform_archived(archive, snapshots, processed)
     if "load" in stages:
-        return load(processed.parquet_path, warehouse, loaded_at, SEARCH_ORDER)
+        return load(processed.parquet_path, warehouse, loaded_at)
     return None
 
 

@@ -1,7 +1,6 @@
 """Load jobs: bring processed postings or the raw archive into the warehouse, all or nothing."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +21,10 @@ from jobatlas.sources.warehouse import SUMMARY_VIEW, Warehouse
 
 log = logging.getLogger(__name__)
 
+# What orders the rows of a batch that spans several snapshots: a backfill's files by time and
+# name, saved searches by their clock and id, and any other rows by their number.
+LOAD_ORDER = ("ingested_at", "file_name", "as_of", "search_id", "row_id")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,24 +36,20 @@ class LoadReport:
     summary: DataFrame
 
 
-def prepare_batch(processed: DataFrame, stamp: str, load_order: Sequence[str] = ()) -> DataFrame:
-    """The warehouse rows of a processed batch, followed by the `load_order` columns.
+def prepare_batch(processed: DataFrame, stamp: str) -> DataFrame:
+    """The warehouse rows of a processed batch, followed by those of `LOAD_ORDER` that it has.
 
-    Of a repeated jobId the row that is last in `load_order` counts. Without an order there is no
-    way to choose, and the warehouse refuses a batch with repeats.
+    Of a repeated jobId the last row in that order counts. A batch without any such column offers
+    no way to choose, so the warehouse refuses it if it has repeats.
     """
-    rows = identified(processed)
-    if load_order:
-        rows = first_per_key(rows, ["jobId"], [F.desc(name) for name in load_order])
-    return to_warehouse(rows, stamp, *load_order)
+    rows, order = identified(processed), _order_columns(processed)
+    if order:
+        rows = first_per_key(rows, ["jobId"], [F.desc(name) for name in order])
+    return to_warehouse(rows, stamp, *order)
 
 
 def load(
-    processed_path: str,
-    warehouse: Warehouse,
-    loaded_at: datetime | None = None,
-    load_order: Sequence[str] = (),
-    audit: Audit | None = None,
+    processed_path: str, warehouse: Warehouse, loaded_at: datetime | None = None, audit: Audit | None = None
 ) -> LoadReport:
     """Upsert the processed Parquet table, stamping its rows with `loaded_at`, by default now.
 
@@ -58,8 +57,7 @@ def load(
     the written rows before any reader does, and stops the load by raising.
     """
     processed = read_parquet(warehouse.spark, processed_path)
-    batch = prepare_batch(processed, load_stamp(loaded_at), load_order).drop(*load_order)
-    upserted = warehouse.upsert(batch, audit)
+    upserted = warehouse.upsert(prepare_batch(processed, load_stamp(loaded_at)).drop(*LOAD_ORDER), audit)
     if not upserted:
         log.warning("Nothing to load from %s", processed_path)
     return _report(warehouse, upserted, processed)
@@ -80,10 +78,10 @@ def refresh_scores(
     return _report(warehouse, warehouse.upsert(jobs), hits)
 
 
-def preview(processed: DataFrame, jobs: DataFrame, load_order: Sequence[str] = ()) -> DataFrame:
+def preview(processed: DataFrame, jobs: DataFrame) -> DataFrame:
     """What a load would do to each posting of the batch, and which columns it would change or erase."""
     compared = [name for name in PROCESSED_POSTING.names if name != "jobId"]
-    batch = prepare_batch(processed, load_stamp(), load_order)
+    batch = prepare_batch(processed, load_stamp())
     paired = batch.alias("new").join(jobs.alias("old"), F.col("new.jobId") == F.col("old.jobId"), "left")
 
     stored = F.col("old.jobId").isNotNull()
@@ -92,13 +90,17 @@ def preview(processed: DataFrame, jobs: DataFrame, load_order: Sequence[str] = (
     action = F.when(~stored, "insert").when(F.size("changed_columns") > 0, "update").otherwise("unchanged")
     return paired.withColumn("changed_columns", names_where(changed)).select(
         "new.jobId",
-        *load_order,
+        *_order_columns(processed),
         action.alias("action"),
         "changed_columns",
         names_where(erased).alias("erased_columns"),
     )
 
 
+def _order_columns(processed: DataFrame) -> list[str]:
+    return [name for name in LOAD_ORDER if name in processed.columns]
+
+
 def _report(warehouse: Warehouse, upserted: int, source: DataFrame) -> LoadReport:
     """Publish the SQL views of the table as it now is, and account for the load."""
     left_out = source.where(F.col("jobId").isNull()).count()

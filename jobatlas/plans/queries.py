@@ -26,8 +26,6 @@ SEARCH_TIME = datetime(2024, 1, 31)
 LOAD_TIME = datetime(2024, 2, 1)
 RELOAD_TIME = datetime(2024, 2, 2)
 
-_BATCH_ORDER = ("row_id",)
-
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default search, and return the items of its new snapshot."""
@@ -122,14 +120,14 @@ def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what loading the processed batch would insert, change and merely restamp."""
     tables = Tables(spark, data_dir)
-    return load.preview(tables.read("processed_postings"), tables.read("warehouse_jobs"), _BATCH_ORDER)
+    return load.preview(tables.read("processed_postings"), tables.read("warehouse_jobs"))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the processed batch into a copy of the warehouse, and return the table."""
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_copy(tables)
-    load.load(tables.path("processed_postings"), warehouse, LOAD_TIME, _BATCH_ORDER)
+    load.load(tables.path("processed_postings"), warehouse, LOAD_TIME)
     return warehouse.read()
 
 
@@ -143,7 +141,7 @@ def load_failure_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(number: int, loaded_at: datetime, audit=None) -> DataFrame:
         try:
-            report = load.load(tables.path("processed_postings"), warehouse, loaded_at, _BATCH_ORDER, audit)
+            report = load.load(tables.path("processed_postings"), warehouse, loaded_at, audit)
         except JobError as error:
             if audit is None:
                 raise

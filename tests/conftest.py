@@ -3,6 +3,7 @@ import os
 import pytest
 
 from jobatlas.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,19 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("odd-tables"))
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root, odd_folder) -> str:
+    """In turn the sample tables and the odd ones."""
+    return odd_folder if request.param == "odd" else f"{data_root}/sf0.01"
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

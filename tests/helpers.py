@@ -2,9 +2,13 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -46,10 +50,12 @@ def frame(spark: SparkSession, schema: str, records: Iterable[dict | tuple]) ->
 
 
 def write_part(folder: str, table: str, records: Iterable[dict]) -> None:
-    """Add one Parquet file to a table in a folder of tables."""
+    """Add one Parquet file to a table. It appears at once, since a stream may be watching."""
     parts = Path(folder, f"{table}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLES[table], records), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    draft = parts / ".draft"
+    pq.write_table(arrow_table(TABLES[table], records), draft)
+    draft.rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def snapshot_text(items: object, time: object = "2024-01-20T10:00:00+00:00", **envelope: object) -> str:
@@ -102,5 +108,36 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows(result), connection.execute(sql).fetchall())
 
 
+def files_under(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def failing_call(module: ModuleType, name: str, after: int = 0) -> Iterator[None]:
+    """Within the block, a module's function works `after` times and then fails like a lost disk."""
+    original, calls = getattr(module, name), count()
+
+    def unreliable(*arguments):
+        if next(calls) >= after:
+            raise OSError("storage is unavailable")
+        return original(*arguments)
+
+    with patch.object(module, name, unreliable):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -4,11 +4,21 @@ import pytest
 
 from jobatlas import catalog
 from tests.helpers import assert_matches_sql
+from tests.odd_tables import write_empty_tables
 
 QUERIES, STATEMENTS = catalog.queries(), catalog.sql_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_sample_tables(spark, data_root, name):
-    folder = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_copes_with_empty_tables(spark, folder, name):
+    write_empty_tables(folder, keep_settings=True)
+    result = QUERIES[name](spark, folder)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], folder)
+    else:
+        assert result.collect() == []
