@@ -9,7 +9,8 @@ from jobatlas.operators.components import component_roots
 from jobatlas.operators.dedupe import latest_hits
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.schemas import SCORE
-from jobatlas.sources.storage import materialize, replace_parquet
+from jobatlas.sources.outputs import replace_parquet
+from jobatlas.sources.storage import materialize
 
 # The low bits of a company_id, which tell apart companies whose keys hash alike.
 _CLASH_MASK = 0xFF

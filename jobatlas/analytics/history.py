@@ -14,7 +14,8 @@ from jobatlas.operators.postings import to_processed
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.timelines import versions, with_neighbour
 from jobatlas.schemas import SCORE
-from jobatlas.sources.storage import materialize, replace_parquet
+from jobatlas.sources.outputs import replace_parquet
+from jobatlas.sources.storage import materialize
 
 # A change in any of these starts a new version of a posting.
 TRACKED = ("jobTitleClean", "companyName", "city", "seniority", "contractType", SCORE)
@@ -108,3 +109,27 @@ def survival(hits: DataFrame, runs: DataFrame) -> DataFrame:
     return outcomes.select("seniority", "days", at_risk.alias("at_risk"), "gone", "live").withColumn(
         "survival", F.product(staying).over(curve.orderBy("days"))
     )
+
+
+def edit_counts(hits: DataFrame) -> DataFrame:
+    """Per tracked field, how often advertisers changed it, in how many postings, and how often to null."""
+    history = materialize(posting_versions(hits).select("jobId", "version", F.struct(*TRACKED).alias("now")))
+    earlier = history.select("jobId", (F.col("version") + 1).alias("version"), F.col("now").alias("before"))
+    changes = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("now")[name].eqNullSafe(F.col("before")[name]).alias("same"),
+            F.col("now")[name].isNull().alias("erased"),
+        )
+        for name in TRACKED
+    ]
+    compared = history.join(earlier, ["jobId", "version"]).select("jobId", F.inline(F.array(*changes)))
+    return compared.where(~F.col("same")).groupBy("field").agg(
+        F.count("*").alias("edits"), F.count_distinct("jobId").alias("postings"), F.count_if("erased").alias("erased")
+    )
+
+
+def closed_jobs(jobs: DataFrame, hits: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stored postings that have left the board. Loads never delete, so they still look open."""
+    gone = lifecycles(hits, runs).dropna(subset="gone_at")
+    return jobs.join(gone, "jobId").select("jobId", "jobTitleClean", "companyName", "city", "last_seen", "gone_at")

@@ -53,6 +53,16 @@ def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # The market
 
 
+def seniority_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the processed batch per seniority, largest first."""
+    return market.postings_by_seniority(Tables(spark, data_dir).read("processed_postings"))
+
+
+def score_by_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean match score of the processed batch per seniority, by name."""
+    return market.score_by_seniority(Tables(spark, data_dir).read("processed_postings"))
+
+
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles and match scores by city, seniority and contract type, with all subtotals."""
     return market.overview(Tables(spark, data_dir).read("warehouse_jobs"))
@@ -196,6 +206,17 @@ def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.survival(tables.read("raw_postings"), tables.read("snapshot_runs"))
 
 
+def posting_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields advertisers edit after publishing, and how often."""
+    return history.edit_counts(Tables(spark, data_dir).read("raw_postings"))
+
+
+def closed_warehouse_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings that have since disappeared from the board."""
+    tables = Tables(spark, data_dir)
+    return history.closed_jobs(tables.read("warehouse_jobs"), tables.read("raw_postings"), tables.read("snapshot_runs"))
+
+
 # Searches
 
 
@@ -217,6 +238,12 @@ def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.yields(tables.read("snapshot_runs"), tables.read("raw_postings"))
 
 
+def search_cap_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matching postings each saved search loses to its result cap."""
+    tables = Tables(spark, data_dir)
+    return searches.cap_losses(tables.read_spread("board_listings"), tables.read("saved_searches"))
+
+
 # Data quality
 
 

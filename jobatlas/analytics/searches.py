@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobatlas.operators.dedupe import identified
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.ranking import first_per_key
+from jobatlas.operators.search import search_results
 from jobatlas.operators.timelines import with_neighbour
 
 
@@ -76,6 +77,14 @@ def yields(runs: DataFrame, hits: DataFrame) -> DataFrame:
     return report.select(*_search_fields(), "runs", "hits", "postings", "exclusive_postings")
 
 
+def cap_losses(listings: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per saved search, how many postings match and how many of them its result cap cuts off."""
+    found = _count(search_results(listings, saved), "search_id", "matches")
+    lost = F.greatest(F.col("matches") - F.greatest("max_items", F.lit(0)), F.lit(0))
+    counted = saved.join(found, "search_id", "left").fillna({"matches": 0})
+    return counted.select("search_id", "keyword", "location", "max_items", "matches", lost.alias("lost"))
+
+
 def _search_fields() -> list[Column]:
     window = F.col("query.publishedAt_window").alias("published_window")
     return [F.col("query.keyword"), F.col("query.location"), window]

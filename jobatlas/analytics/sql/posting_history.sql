@@ -1,12 +1,7 @@
 -- Each posting's observations, cut into versions wherever a tracked value changes.
-WITH observed AS (
-    SELECT jobId, ingested_at_utc AS seen_at,
-           {jobTitleClean: $clean_title, companyName: companyName, city: $city, seniority: $seniority,
-            contractType: contractType, keywordMatchScorePercentage: $whole_score} AS tracked
-    FROM raw_postings WHERE jobId IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY jobId, ingested_at_utc ORDER BY hit_id) = 1
-), compared AS (
-    SELECT *, tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY jobId ORDER BY seen_at) AS differs FROM observed
+WITH compared AS (
+    SELECT *, tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY jobId ORDER BY seen_at) AS differs
+    FROM ($observations)
 ), numbered AS (
     SELECT *, (sum(differs::INTEGER) OVER (PARTITION BY jobId ORDER BY seen_at))::INTEGER AS version FROM compared
 )

@@ -33,6 +33,7 @@ _OPTIONS = {
     "--published-window": {"choices": WINDOW_SECONDS, "default": ingest.DEFAULT_WINDOW, "help": "day, week or month"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the search's clock in UTC (default: now)"},
     "--profile": {"help": "a profile of the skill_profiles table"},
+    "--from-tables": {"action": "store_true", "help": "read the raw_postings table instead of the archive"},
     "--snapshot": {"help": "name of a snapshot"},
     "--single-csv": {"action": "store_true", "help": "write the CSV copy as one file"},
     "--strict": {"action": "store_true", "help": "fail on anything that is wrong"},
@@ -54,6 +55,8 @@ class Run:
 
     @property
     def tables(self) -> Tables:
+        if self.options.tables is None:
+            raise MissingInputError("Name the folder of the input tables with --tables")
         return Tables(self.spark, self.options.tables)
 
     @property
@@ -68,6 +71,14 @@ class Run:
     def snapshots(self) -> transform.Snapshots:
         return self.landing if self.options.landing else self.archive
 
+    @property
+    def hits(self) -> DataFrame:
+        if self.options.from_tables:
+            return self.tables.read("raw_postings")
+        if self.archive.newest() is None:
+            raise MissingInputError(f"There is no snapshot in {self.archive.path}")
+        return self.archive.hits()
+
     @property
     def processed(self) -> ProcessedFolder:
         return ProcessedFolder(self.spark, self.folder("processed"), getattr(self.options, "single_csv", False))
@@ -97,8 +108,9 @@ class Run:
 
 def _ingest(run: Run) -> None:
     """Search the board and archive the scored results as a new snapshot."""
-    search = {name: vars(run.options)[name] for name in ("keyword", "location", "max_items", "published_window", "as_of")}
-    print(ingest.ingest(run.tables.read("board_listings"), run.archive, profile=run.profile, **search))
+    given = run.options
+    search = (given.keyword, given.location, given.max_items, given.published_window, given.as_of)
+    print(ingest.ingest(run.tables.read("board_listings"), run.archive, *search, run.profile))
 
 
 def _transform(run: Run) -> None:
@@ -131,22 +143,24 @@ def _archive_runs(run: Run) -> None:
 
 def _refresh(run: Run) -> None:
     """Rescore all archived postings against a profile, and update the warehouse."""
-    load.refresh_scores(run.tables.read("raw_postings"), run.profile, run.warehouse)
+    load.refresh_scores(run.hits, run.profile, run.warehouse)
 
 
 def _rebuild(run: Run) -> None:
     """Replace the warehouse with the latest state of all archived postings."""
-    load.rebuild(run.tables.read("raw_postings"), run.warehouse)
+    load.rebuild(run.hits, run.warehouse)
 
 
 def _catch_up(run: Run) -> None:
     """Load the days of archived postings that the warehouse has not had yet."""
-    catch_up.catch_up(run.tables.read("raw_postings"), run.warehouse, run.options.through)
+    catch_up.catch_up(run.hits, run.warehouse, run.options.through)
 
 
 def _compact(run: Run) -> None:
-    """Fold the warehouse's recent loads into one full copy, which is the fastest to read."""
-    run.warehouse.table.compact()
+    """Fold the warehouse's recent loads into one full copy, and list the folders that this frees."""
+    table = run.warehouse.table
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
 
 
 def _check(run: Run) -> None:
@@ -197,9 +211,9 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], str, str]] = {
     "run-searches": (_run_searches, "--tables --root", "--profile --stages --single-csv"),
     "replay": (_replay, "--root --snapshot", "--landing --single-csv"),
     "archive-runs": (_archive_runs, "--tables --root", "--output"),
-    "refresh": (_refresh, "--tables --root --profile", ""),
-    "rebuild": (_rebuild, "--tables --root", ""),
-    "catch-up": (_catch_up, "--tables --root", "--through"),
+    "refresh": (_refresh, "--tables --root --profile", "--from-tables"),
+    "rebuild": (_rebuild, "--root", "--from-tables --tables"),
+    "catch-up": (_catch_up, "--root", "--from-tables --tables --through"),
     "compact": (_compact, "--root", ""),
     "check": (_check, "--landing", "--strict --output"),
     "validate": (_validate, "--landing --root", "--strict"),

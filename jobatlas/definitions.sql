@@ -191,6 +191,13 @@ FROM (
     FROM ($file_elements) WHERE json_type(item) = 'OBJECT'
 )
 
+-- $observations: each posting's tracked values at each time that it was fetched
+SELECT jobId, ingested_at_utc AS seen_at,
+       {jobTitleClean: $clean_title, companyName: companyName, city: $city, seniority: $seniority,
+        contractType: contractType, keywordMatchScorePercentage: $whole_score} AS tracked
+FROM raw_postings WHERE jobId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY jobId, ingested_at_utc ORDER BY hit_id) = 1
+
 -- $lifecycles: when each posting was seen and when it disappeared
 WITH seen AS (
     SELECT jobId, min(ingested_at_utc) AS first_seen, max(ingested_at_utc) AS last_seen,

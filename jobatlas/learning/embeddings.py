@@ -12,9 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,16 +70,38 @@ def learn_embeddings(
     if not words:
         return Embeddings([], np.zeros((0, dimensions)))
 
-    encoder = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="vector")
-    # Each task returns a whole matrix of counts, so there is one task per core, not one per split.
-    encoded = encoder.transform(bags).select("vector").coalesce(bags.sparkSession.sparkContext.defaultParallelism)
-    together = RowMatrix(MLUtils.convertVectorColumnsFromML(encoded), numCols=len(words)).computeGramianMatrix()
-
-    weights, axes = np.linalg.eigh(association(together.toArray(), bags.count()))
+    weights, axes = np.linalg.eigh(association(_cooccurrences(bags, words), bags.count()))
     strongest = np.argsort(-np.abs(weights))[:dimensions]
     return Embeddings(words, axes[:, strongest] * np.sqrt(np.abs(weights[strongest])))
 
 
+def _cooccurrences(bags: DataFrame, words: list[str]) -> np.ndarray:
+    """For each two of the words, the number of listings that have both.
+
+    Every task tallies into one matrix of fixed size, and the matrices are summed row by row.
+    """
+    size, schema = len(words), "row bigint, counts array<bigint>"
+
+    def tally(batches):
+        counts, known = np.zeros((size, size), np.int64), pa.array(words)
+        for batch in batches:
+            places = pc.index_in(batch["words"].flatten(), known).fill_null(-1).to_numpy()
+            for bag in np.split(places, np.cumsum(batch["words"].value_lengths())):
+                present = bag[bag >= 0]
+                counts[present[:, None], present] += 1
+        yield pa.record_batch({"row": np.arange(size), "counts": list(counts)})
+
+    def add_up(tallies):
+        counts = tallies["counts"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        return pa.table({"row": tallies["row"][:1], "counts": [counts.sum(axis=0)]})
+
+    # One task per core rather than per split keeps the number of matrices small.
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    tallies = bags.select("words").coalesce(cores).mapInArrow(tally, schema)
+    totals = tallies.groupBy("row").applyInArrow(add_up, schema).toArrow()
+    return np.stack(totals.sort_by("row")["counts"].to_numpy())
+
+
 def embedding_scores(listings: DataFrame, profile: SkillProfile, embeddings: Embeddings) -> DataFrame:
     """Each listing's `skill_closeness` in profile order, and their mean as an `embedding_score` to 100.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from jobatlas.functions.columns import constant
-from jobatlas.functions.times import day_of, load_stamp
+from jobatlas.functions.times import day_of, load_stamp, midnight
 from jobatlas.operators.dedupe import identified, latest_hits
 from jobatlas.operators.postings import to_processed, to_warehouse
 from jobatlas.schemas import LONG, struct_of
@@ -44,7 +44,7 @@ def catch_up(
     """Load the UTC days that are not yet logged, oldest first, and return how many there were.
 
     A logged day is not loaded again, so use `through` to hold back days that may still get hits.
-    The archive is read twice however many days are due: once for the counts, once for the rows.
+    All due days are counted and written together, so the passes over the archive do not multiply.
     """
     due = hits.withColumn("day", day_of("ingested_at_utc"))
     if through:
@@ -54,7 +54,9 @@ def catch_up(
     entries = _log_entries(due, warehouse.read())
     if entries:
         days = constant([entry["day"] for entry in entries], "array<date>")
-        latest = latest_hits(due, "day").withColumn("turn", F.array_position(days, F.col("day")) - 1)
+        # A plain lower bound lets Parquet skip the part of the archive that is loaded already.
+        recent = due.where(F.col("ingested_at_utc") >= midnight(days[0]))
+        latest = latest_hits(recent, "day").withColumn("turn", F.array_position(days, F.col("day")) - 1)
         jobs = to_warehouse(to_processed(latest, "turn"), load_stamp(loaded_at), "turn")
         warehouse.upsert_in_turn(jobs.hint("rebalance", "turn"), "turn", entries)
         warehouse.serve()

@@ -16,7 +16,7 @@ from jobatlas.operators.ranking import first_per_key
 from jobatlas.plans.reporting import log_rows
 from jobatlas.schemas import PROCESSED_POSTING
 from jobatlas.sources.keyed_table import Audit
-from jobatlas.sources.processed import read_parquet
+from jobatlas.sources.outputs import read_parquet
 from jobatlas.sources.warehouse import SUMMARY_VIEW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def load(
     The last load wins, even with nulls or older data, and nothing is ever deleted. `audit` sees
     the written rows before any reader does, and stops the load by raising.
     """
-    processed = read_parquet(warehouse.spark, processed_path)
+    processed = read_parquet(warehouse.spark, processed_path, "processed table")
     upserted = warehouse.upsert(prepare_batch(processed, load_stamp(loaded_at)).drop(*LOAD_ORDER), audit)
     if not upserted:
         log.warning("Nothing to load from %s", processed_path)

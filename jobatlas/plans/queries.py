@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobatlas.errors import JobError
-from jobatlas.functions.times import day_of
+from jobatlas.functions.times import day_of, load_stamp
 from jobatlas.plans import catch_up, chain, ingest, load, transform, validate
 from jobatlas.schemas import KEYWORD_LISTS, RAW_POSTING, SCORE
 from jobatlas.sources.archive import SnapshotArchive
@@ -117,6 +117,11 @@ def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path)
 
 
+def prepare_load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed batch as a load would store it: lists joined, scores whole, rows stamped."""
+    return load.prepare_batch(Tables(spark, data_dir).read("processed_postings"), load_stamp(LOAD_TIME))
+
+
 def load_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what loading the processed batch would insert, change and merely restamp."""
     tables = Tables(spark, data_dir)

@@ -27,8 +27,11 @@ def struct_of(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
 def conform(rows: DataFrame, schema: T.StructType, *keep: str) -> DataFrame:
     """The columns of `schema` in its order, with typed nulls for absent ones, followed by `keep`."""
     present = set(rows.columns)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return rows.withColumns(absent).select(*schema.names, *keep)
+    columns = [
+        f"`{field.name}`" if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`"
+        for field in schema
+    ]
+    return rows.selectExpr(*columns, *keep)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -65,16 +65,14 @@ class KeyedTable:
             return base
         loaded = self._scan(version.loads)
         untouched = base.join(loaded.select(*self.keys), list(self.keys), "left_anti")
-        if len(version.loads) > 1:
-            loaded = first_per_key(loaded, self.keys, [F.desc("version")])
-        return loaded.drop("version").unionByName(untouched)
+        newest = self._newest_rows(loaded) if len(version.loads) > 1 else loaded.drop("version")
+        return newest.unionByName(untouched)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in `wanted`; cheaper than filtering `read`."""
         version = self.current()
         stored = self._scan([version.base, *version.loads] if version.base else version.loads)
-        found = stored.join(wanted.select(*self.keys), list(self.keys), "left_semi")
-        return first_per_key(found, self.keys, [F.desc("version")]).drop("version")
+        return self._newest_rows(stored.join(wanted.select(*self.keys), list(self.keys), "left_semi"))
 
     def notes(self, schema: StructType) -> DataFrame:
         """The different notes of all versions, read as `schema`."""
@@ -100,7 +98,7 @@ class KeyedTable:
         neither rows nor a note leaves no trace.
         """
         if len(self.current().loads) >= self.max_unfolded_loads:
-            self.compact()
+            self._fold()
         version = self.current()
         first = version.number + 1
         folders, verdict = self._write(rows, turn + first, audit)
@@ -116,6 +114,29 @@ class KeyedTable:
         if version.loads:
             self._replace(version, self.read(), version.note, None)
 
+    def unused_folders(self) -> list[str]:
+        """The data that the current version no longer needs. It is left to the operator to remove."""
+        version = self.current()
+        used = {folder.split("/")[0] for folder in (version.base, *version.loads) if folder}
+        written = storage.find(self.spark, f"{storage.literal(self.path)}/data/write=*")
+        return [path for path in written if path.split("/")[-1] not in used]
+
+    def _fold(self) -> None:
+        """Merge the loads into one, and into the full copy only once they are a tenth of its size."""
+        version = self.current()
+        if not version.base or 10 * self._size(version.loads) >= self._size([version.base]):
+            self.compact()
+            return
+        number = version.number + 1
+        folders, _ = self._write(self._newest_rows(self._scan(version.loads)), F.lit(number), None)
+        self._commit(Version(number, version.base, list(folders.values()), version.note))
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(storage.size_of(self.spark, f"{self.path}/data/{folder}") for folder in folders)
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("version")]).drop("version")
+
     def _replace(self, old: Version, rows: DataFrame, note: dict, audit: Audit | None) -> Any:
         number = old.number + 1
         folders, verdict = self._write(rows, F.lit(number), audit)

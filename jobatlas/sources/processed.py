@@ -1,17 +1,17 @@
 """The processed layer: cleaned postings as Parquet for the load job, and as CSV for people."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from jobatlas.functions.match_fields import join_keywords
 from jobatlas.schemas import KEYWORD_LISTS, PROCESSED_POSTING, TEXT, conform, struct_of
-from jobatlas.sources import storage
+from jobatlas.sources import outputs, storage
 
-CSV_POSTING: StructType = struct_of(
-    **{f.name: TEXT if f.name in KEYWORD_LISTS else f.dataType for f in PROCESSED_POSTING}
-)
+log = logging.getLogger(__name__)
+
+CSV_POSTING = struct_of(**{f.name: TEXT if f.name in KEYWORD_LISTS else f.dataType for f in PROCESSED_POSTING})
 
 # Spreadsheets expect doubled quotes, where Spark would write backslashes and trim the values.
 _CSV_DIALECT = {
@@ -24,8 +24,8 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(postings: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the CSV export in the folder `path`, with keyword lists joined by '|'.
+def write_csv(postings: DataFrame, path: str, single_file: bool = False) -> str:
+    """Replace the CSV export at `path`, with keyword lists joined by '|'; returns the files' folder.
 
     `single_file` sends all rows through one task, so it is for exports of spreadsheet size.
     """
@@ -33,20 +33,16 @@ def write_csv(postings: DataFrame, path: str, single_file: bool = False) -> None
     flat = conform(postings, PROCESSED_POSTING).withColumns(lists)
     if single_file:
         flat = flat.repartition(1)
-    flat.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", quoteAll=True)
+    with outputs.new_edition(postings.sparkSession, path) as edition:
+        flat.write.options(**_CSV_DIALECT).csv(edition, quoteAll=True)
+    log.info("The CSV export is in %s", edition)
+    return edition
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back. CSV cannot tell empty text from null, so both come back as null."""
-    storage.require(spark, path, "CSV export")
-    reader = spark.read.schema(CSV_POSTING).options(**_CSV_DIALECT)
-    return reader.csv(storage.literal(path), multiLine=True, mode="FAILFAST")
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read processed postings with whatever columns they were written with."""
-    storage.require(spark, path, "processed table")
-    return spark.read.parquet(storage.literal(path))
+    """Read the current export back. CSV cannot tell empty text from null, so both come back as null."""
+    files = storage.literal(outputs.current_edition(spark, path, "CSV export"))
+    return spark.read.schema(CSV_POSTING).options(**_CSV_DIALECT).csv(files, multiLine=True, mode="FAILFAST")
 
 
 @dataclass(frozen=True)
@@ -67,6 +63,6 @@ class ProcessedFolder:
 
     def publish(self, postings: DataFrame) -> DataFrame:
         """Write both copies and return the stored rows. The postings are computed only once."""
-        stored = storage.replace_parquet(postings, self.parquet_path)
+        stored = outputs.replace_parquet(postings, self.parquet_path)
         write_csv(stored, self.csv_path, self.single_csv_file)
         return stored

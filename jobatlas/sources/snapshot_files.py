@@ -219,8 +219,7 @@ class LandingFolder(SnapshotFiles):
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """file_name and content as a stream. A file must be complete when its name appears."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        limited = reader.options(**storage.batch_limit(files_per_batch))
-        return self._texts(limited.load(storage.literal(self.path)))
+        return self._texts(reader.load(storage.literal(self.path), **storage.stream_options(files_per_batch)))
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.format("binaryFile").load(storage.literal(path))

@@ -13,6 +13,8 @@ from jobatlas.errors import JobError, MissingInputError
 # Bounds the work that a stream repeats after a failure, and the size of each of its commits.
 MAX_BATCH_BYTES = 64 * 2**30
 
+_COMPLETE = "_COMPLETE"
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -32,9 +34,9 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes in a file, or in all files of a folder."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -61,11 +63,11 @@ def find(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str
     return [found[at].getPath().toString() for at in (places[-1:] if last_only else places)]
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The option that sizes a file stream's batches: by files if asked, else by bytes."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
+    """Options of a file stream whose batches are sized by files if asked, and else by bytes."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    # Spark would otherwise ignore a late file that was last modified a week before the newest one.
+    return {**limit, "maxFileAge": "36500d"}
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -105,10 +107,14 @@ def fresh_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]
         raise
 
 
-def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a job's output table in place of the last run's, and return the stored rows."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Declare that everything in a folder is written."""
+    create_text(spark, f"{folder}/{_COMPLETE}", "")
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The names of the folders under `parent` that start with `prefix` and are marked complete."""
+    return [marker.split("/")[-2] for marker in find(spark, f"{literal(parent)}/{prefix}*/{_COMPLETE}")]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -52,8 +52,7 @@ class Tables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that are added later."""
         storage.require(self.spark, self.path(name), f"{name} table")
-        limit = storage.batch_limit(files_per_batch)
-        reader = self.spark.readStream.schema(TABLES[name]).options(**limit)
+        reader = self.spark.readStream.schema(TABLES[name]).options(**storage.stream_options(files_per_batch))
         # The file source takes a single file only if a pattern names it.
         return reader.parquet(f"{storage.literal(str(self.folder))}/{{{name}.parquet}}")
 

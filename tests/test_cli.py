@@ -26,10 +26,12 @@ def test_ingest_transform_load_and_query(run, folder, data_root):
     name = run("ingest", "--tables", f"{data_root}/sf0.01", "--as-of", "2024-01-31", "--max-items", "7").strip()
     assert name == "warsaw_data_engineer_20240131_000000"
     run("transform", "--single-csv")
-    assert len(list(Path(folder).glob("processed/jobs.csv/part-*.csv"))) == 1
+    assert len(list(Path(folder).glob("processed/jobs.csv/*/part-*.csv"))) == 1
     run("load")
     run("replay", "--snapshot", name)
-    run("compact")
+    assert len(run("compact").splitlines()) == 2
+    run("rebuild")
+    run("catch-up")
     assert "7 postings" in run("sql", "SELECT sum(postings) || ' postings' FROM v_daily_summary")
 
 
@@ -43,9 +45,14 @@ def test_commands_over_a_landing_folder(run, tmp_path):
 
 
 def test_a_job_that_cannot_go_on_says_why(run, folder, odd_folder, caplog):
-    assert main(["load", "--root", folder]) == 1
-    assert main(["refresh", "--root", folder, "--tables", odd_folder, "--profile", "typo"]) == 1
-    assert "There is no processed table" in caplog.text and "no skill profile named typo" in caplog.text
+    complaints = {
+        "There is no processed table": ["load"],
+        "There is no snapshot": ["rebuild"],
+        "no skill profile named typo": ["refresh", "--from-tables", "--tables", odd_folder, "--profile", "typo"],
+    }
+    for complaint, arguments in complaints.items():
+        assert main([*arguments, "--root", folder]) == 1
+        assert complaint in caplog.text
 
 
 def test_a_query_result_can_be_written(run, spark, folder, odd_folder):

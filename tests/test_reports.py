@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobatlas import catalog
 from jobatlas.analytics import companies, estimates, history, queries, skill_demand
 from jobatlas.functions.skills import DEFAULT_PROFILE
+from jobatlas.sources.outputs import read_parquet
 from jobatlas.sources.tables import Tables
 from tests.helpers import assert_matches_sql, at, duckdb_over, frame, rows
 
@@ -34,7 +35,7 @@ def test_postings_point_to_stable_company_ids(spark, folder):
     names = {"1": "Acme", "2": " ACME", "3": "Other", "4": " ", "5": None}
     jobs = frame(spark, "warehouse_jobs", [{"jobId": key, "companyName": name} for key, name in names.items()])
     ids = dict(rows(companies.split_companies(jobs, folder), "company_key", "company_id"))
-    linked = spark.read.parquet(f"{folder}/jobs")
+    linked = read_parquet(spark, f"{folder}/jobs")
     assert not {"companyName", "sector"} & set(linked.columns)
     assert [row[1] for row in rows(linked, "jobId", "company_id")] == [ids["acme"], ids["acme"], ids["other"], None, None]
     assert rows(companies.companies(jobs.where("jobId = '3'")), "company_id") == [(ids["other"],)]
@@ -54,7 +55,7 @@ def test_writing_the_history_again_adds_no_versions(spark, odd_folder, folder):
     hits = Tables(spark, odd_folder).read("raw_postings")
     first = rows(history.write_history(hits, folder))
     history.write_history(hits.repartition(7), folder)
-    assert rows(spark.read.parquet(f"{folder}/jobs_history")) == first
+    assert rows(read_parquet(spark, f"{folder}/jobs_history")) == first
 
 
 def test_a_skill_set_at_exactly_the_minimum_support_is_frequent(spark):

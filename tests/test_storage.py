@@ -13,6 +13,7 @@ from jobatlas.errors import ConcurrentWriteError, JobError, MissingInputError
 from jobatlas.schemas import LONG, PROCESSED_POSTING, TEXT, struct_of
 from jobatlas.sources import storage, tables
 from jobatlas.sources.keyed_table import KeyedTable
+from jobatlas.sources.outputs import read_parquet, replace_parquet
 from jobatlas.sources.processed import read_csv, write_csv
 from tests.helpers import files_under, frame, in_order, rows
 
@@ -49,6 +50,30 @@ def test_a_load_writes_only_its_own_rows_and_leaves_readers_alone(table, batch):
     assert rows(table.read()) == []
 
 
+def test_small_loads_are_merged_without_rewriting_a_large_table(table, batch):
+    expected = {key: f"row {key}" for key in range(20_000)}
+    table.replace(batch(expected))
+    base = table.current().base
+    for number in range(5):
+        changes = {number % 2: f"load {number}"}
+        table.upsert(batch(changes))
+        expected |= changes
+    assert (table.current().base, len(table.current().loads), len(table.unused_folders())) == (base, 3, 3)
+    assert rows(table.read()) == sorted(expected.items())
+
+
+def test_replacing_an_output_deletes_nothing_and_a_failure_keeps_the_old_one(spark, folder):
+    Path(folder, "notes.txt").write_text("not the job's file")
+    replace_parquet(spark.range(1), folder)
+    before = files_under(folder)
+    with pytest.raises(PySparkException, match="disk full"):
+        replace_parquet(spark.range(5).where("assert_true(id < 4, 'disk full') IS NULL"), folder)
+    assert rows(read_parquet(spark, folder)) == [(0,)]
+    replace_parquet(spark.range(7, 8), folder)
+    assert rows(read_parquet(spark, folder)) == [(7,)]
+    assert before.items() < files_under(folder).items()
+
+
 def test_a_task_that_fails_midway_leaves_no_trace(spark, table, batch):
     table.replace(batch({1: "old"}))
     before = files_under(table.path)
@@ -75,10 +100,10 @@ def test_any_text_survives_the_csv_export(spark, folder, single_file):
     columns = ("jobId", "companyName", "jobUrl")
     postings = frame(spark, "processed_postings", [dict(zip(columns, values)) for values in texts]).repartition(3)
     write_csv(postings.limit(5), folder)
-    write_csv(postings, folder, single_file)
+    export = write_csv(postings, folder, single_file)
 
     assert rows(read_csv(spark, folder), *columns) == in_order(texts)
-    parts, found = list(Path(folder).glob("part-*.csv")), []
+    parts, found = list(Path(export).glob("part-*.csv")), []
     for part in parts:
         with part.open(encoding="utf-8", newline="") as lines:
             header, *records = csv.reader(lines)

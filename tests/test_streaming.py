@@ -1,5 +1,6 @@
 """Streams end with the same result however their input is ordered, batched and interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -144,6 +145,8 @@ def test_late_and_bad_files_do_not_harm_the_warehouse(spark, tmp_path):
     def titles_after(**files: str) -> list[tuple]:
         for name, text in files.items():
             (landing / name).write_text(text)
+            if name == "old":
+                os.utime(landing / name, (at().timestamp(),) * 2)
         job = loading.snapshots_to_warehouse(LandingFolder(spark, str(landing)), warehouse, out)
         return rows(job.drain(), "jobId", "jobTitleClean")
 

@@ -10,6 +10,7 @@ from jobatlas.errors import BadSnapshotError, JobError, MissingInputError
 from jobatlas.plans.transform import backfill, read_backfill, transform, transform_present_columns
 from jobatlas.plans.validate import validate
 from jobatlas.schemas import PROCESSED_POSTING, SCORE
+from jobatlas.sources.outputs import current_edition, read_parquet
 from jobatlas.sources.processed import ProcessedFolder, read_csv
 from jobatlas.sources.snapshot_files import LandingFolder, PackedFiles
 from jobatlas.sources.tables import Tables
@@ -90,7 +91,7 @@ def test_the_newest_snapshot_is_chosen_by_time_and_published(spark, landing, out
         report = transform(landing, output)
 
     assert (report.snapshot, report.rows_before, report.rows_after, report.removed) == ("gdańsk a+b.json", 4, 3, 1)
-    assert rows(spark.read.parquet(output.parquet_path), "jobId", "jobTitleClean", "city", "matchedKeywords") == [
+    assert rows(read_parquet(spark, output.parquet_path), "jobId", "jobTitleClean", "city", "matchedKeywords") == [
         ("1", "Junior Analyst", "Łódź", ["a", "b"]),
         ("2", "Lead", "", None),
         ("3", "Analyst", "", None),
@@ -109,7 +110,7 @@ def test_a_named_snapshot_replaces_earlier_output(spark, landing, output):
 
 def test_an_empty_snapshot_warns_and_gives_an_empty_table(spark, landing, output, caplog):
     transform(landing, output, "empty.json")
-    stored = spark.read.parquet(output.parquet_path)
+    stored = read_parquet(spark, output.parquet_path)
     assert (stored.count(), stored.columns) == (0, PROCESSED_POSTING.names)
     assert "empty.json is empty" in caplog.text
 
@@ -133,7 +134,7 @@ def test_backfill_sets_bad_files_aside_and_can_be_rerun(spark, landing, folder):
     backfill(landing, folder)
     assert backfill(landing, folder).count() == 4
     assert rows(read_backfill(spark, folder, "warsaw [old] 100%.json"), "jobId") == [("9",)]
-    assert rows(spark.read.parquet(f"{folder}/set_aside"), "file_name", "reason") == [
+    assert rows(read_parquet(spark, f"{folder}/set_aside"), "file_name", "reason") == [
         ("bare_list.json", "has no list of items"),
         ("cut_off.json", "is not one complete JSON document"),
         ("zero + ł%.json", "is not one complete JSON document"),
@@ -144,7 +145,7 @@ def test_each_snapshot_is_written_with_only_its_own_columns(spark, landing, fold
     report = transform_present_columns(landing, folder).orderBy("file_name").collect()
     assert [row.kept_columns[4:] for row in report] == [[SCORE, "matchedKeywords"], ["sector"]]
     for row in report:
-        stored = spark.read.parquet(f"{folder}/{row.table}")
+        stored = spark.read.parquet(f"{current_edition(spark, folder)}/{row.table}")
         assert stored.columns == ["file_name", *row.kept_columns]
         assert rows(stored, "file_name") == [(row.file_name,)] * row.postings
 
@@ -152,8 +153,8 @@ def test_each_snapshot_is_written_with_only_its_own_columns(spark, landing, fold
 def test_validation_parts_valid_items_from_faulty_ones(spark, landing, folder):
     report = validate(landing, folder)
     assert (report.valid, report.quarantined) == (3, 3)
-    quarantine = spark.read.parquet(f"{folder}/verdict=quarantined").orderBy("item_pos").collect()
-    assert [(json.loads(row.item_json), row.faults) for row in quarantine] == [
+    quarantine = spark.read.parquet(f"{current_edition(spark, folder)}/verdict=quarantined").orderBy("item_pos")
+    assert [(json.loads(row.item_json), row.faults) for row in quarantine.collect()] == [
         (NEWEST[1], [("jobId", "wrong_type")]),
         (NEWEST[2], [("", "not_object")]),
         (NEWEST[4], [(SCORE, "wrong_type")]),
