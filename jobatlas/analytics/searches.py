@@ -51,8 +51,9 @@ def changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
     first_run = F.min(F.struct("ingested_at_utc", "snapshot_id"))["snapshot_id"].alias("snapshot_id")
     debuts = members.join(runs, "snapshot_id").groupBy("query", "jobId").agg(first_run)
 
+    own = _side_by_side("snapshot_id", sizes, kept, _count(debuts, "snapshot_id", "debuts"))
     counts = (
-        sequence.join(_side_by_side("snapshot_id", sizes, kept, _count(debuts, "snapshot_id", "debuts")), "snapshot_id", "left")
+        sequence.join(own, "snapshot_id", "left")
         .join(sizes.toDF("previous_snapshot_id", "previous_size"), "previous_snapshot_id", "left")
         .fillna(0, ["size", "kept", "debuts", "previous_size"])
     )

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas import catalog
@@ -192,7 +193,11 @@ def _sql(run: Run) -> None:
     if not run.warehouse.exists():
         raise MissingInputError(f"Nothing has been loaded into {run.folder('warehouse')}")
     run.warehouse.serve()
-    run.deliver(run.spark.sql(run.options.statement))
+    try:
+        result = run.spark.sql(run.options.statement)
+    except AnalysisException as error:
+        raise JobError(error.getMessage()) from error
+    run.deliver(result)
 
 
 def _query(run: Run) -> None:

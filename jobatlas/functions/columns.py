@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value evaluated once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition is true, in the given order; never null."""
     names = [F.when(condition, name) for name, condition in conditions.items()]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobatlas.functions.columns import as_column, constant
-from jobatlas.schemas import DOUBLE, TEXT, TEXTS
+from jobatlas.functions.columns import as_column, bound, constant
+from jobatlas.schemas import DOUBLE, LONG, TEXT, TEXTS, struct_of
 
 # JSON's types, by the first three letters of the names that Spark gives them.
 _JSON_TYPES = {
@@ -24,27 +24,42 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unfit"}
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count, where Spark would refuse the document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column | str) -> Column:
-    """The text as a variant if it is exactly one complete JSON value, else null.
+def parse_document(text: Column | str, members: T.StructType) -> Column:
+    """The declared members of a JSON document; null unless the text is exactly one complete value.
 
-    The parser stops after the first value, so the text is parsed as the first element of an array
-    whose second is the text's own hash. Finding that hash in second place shows nothing was left.
+    Members are variants or arrays of them, and null where they are absent or no array. Spark's
+    parsers stop after the first value, so the text is parsed as the first element of an array
+    whose second holds the text's own hash. Finding that in second place shows nothing was left.
     """
     text = as_column(text)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact & F.is_valid_utf8(text), F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    sealed = F.concat(F.lit('{"pair": ['), text, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}"))
+    wrapper = struct_of(pair=T.ArrayType(struct_of(members, _seal=LONG)), _unfit=TEXT)
+
+    def as_declared(parsed: Column) -> Column:
+        intact = parsed["_unfit"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == seal)
+        return F.when(intact, parsed["pair"][0].dropFields("_seal"))
+
+    def as_found(parsed: Column) -> Column:
+        found = [
+            F.try_variant_get(parsed, f"$.pair[0].{field.name}", field.dataType.simpleString()).alias(field.name)
+            for field in members
+        ]
+        return F.when(F.try_variant_get(parsed, "$.pair[1]._seal", "bigint") == seal, F.struct(*found))
+
+    # Only a text that does not fit the schema is parsed again, to tell other JSON from broken JSON.
+    document = F.coalesce(
+        bound(F.from_json(sealed, wrapper, _STRICT), as_declared), bound(F.try_parse_json(sealed), as_found)
+    )
+    return F.when(F.is_valid_utf8(text), document)
 
 
 def member(value: Column | str, path: str) -> Column:

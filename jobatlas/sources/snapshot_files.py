@@ -2,8 +2,8 @@
 
 A document is an envelope (`ingested_at_utc`, `source`, `run_id`, `dataset_id`, `query`,
 `item_count`) with the postings under `items`. Files are parsed in parallel, each by one task, and
-a bad file or value never affects another. Spark parses documents of up to 128 MiB; larger
-snapshots belong in the archive, whose files can be split.
+a bad file or value never affects another. A JSON document cannot be split, so snapshots too
+large for a task's memory belong in the archive, whose files can.
 """
 
 import re
@@ -15,14 +15,24 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
 from jobatlas.errors import BadSnapshotError, JobError, MissingInputError
 from jobatlas.functions import json_values as J
 from jobatlas.functions.columns import once
 from jobatlas.functions.times import parse_utc
-from jobatlas.schemas import RAW_POSTING, one_row
+from jobatlas.schemas import RAW_POSTING, one_row, struct_of
 from jobatlas.sources import storage
 
+# What is read of a document. Variants keep each value's own type until it is checked.
+DOCUMENT = struct_of(
+    ingested_at_utc=VariantType(),
+    run_id=VariantType(),
+    query=VariantType(),
+    item_count=VariantType(),
+    items=ArrayType(VariantType()),
+)
+
 # Why a file of that status cannot be transformed.
 UNUSABLE = {
     "corrupt": "is not one complete JSON document",
@@ -38,27 +48,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     The status is 'corrupt', 'no_items', 'empty' or 'ok'. This works on streams too.
     """
     J.accept_repeated_keys(files.sparkSession)
-    documents = files.select("file_name", once(J.parse_document("content")).alias("document"))
-    listed = documents.withColumn("items", once(J.as_array(J.member("document", "items"))))
+    documents = files.select("file_name", once(J.parse_document("content", DOCUMENT)).alias("document"))
+    document = F.col("document")
     status = (
-        F.when(F.col("document").isNull(), "corrupt")
-        .when(F.col("items").isNull(), "no_items")
-        .when(F.array_size("items") == 0, "empty")
+        F.when(document.isNull(), "corrupt")
+        .when(document["items"].isNull(), "no_items")
+        .when(F.array_size(document["items"]) == 0, "empty")
         .otherwise("ok")
     )
-
-    def text(path: str) -> Column:
-        return J.as_string(J.member("document", path))
-
-    return listed.select(
+    return documents.select(
         "file_name",
         status.alias("status"),
-        parse_utc(text("ingested_at_utc")).alias("ingested_at"),
-        text("run_id").alias("run_id"),
-        text("query.keyword").alias("query_keyword"),
-        text("query.location").alias("query_location"),
-        J.as_integer(J.member("document", "item_count")).alias("declared_items"),
-        "items",
+        parse_utc(J.as_string(document["ingested_at_utc"])).alias("ingested_at"),
+        J.as_string(document["run_id"]).alias("run_id"),
+        J.as_string(J.member(document["query"], "keyword")).alias("query_keyword"),
+        J.as_string(J.member(document["query"], "location")).alias("query_location"),
+        J.as_integer(document["item_count"]).alias("declared_items"),
+        document["items"].alias("items"),
     )
 
 
@@ -97,9 +103,9 @@ def posting_columns(fields: str = "fields") -> list[Column]:
     return columns
 
 
-def typed_items(parsed: DataFrame) -> DataFrame:
-    """The items that are objects, as raw postings with their provenance."""
-    objects = item_elements(parsed).where(F.col("fields").isNotNull())
+def typed_items(elements: DataFrame) -> DataFrame:
+    """The elements that are objects, as raw postings with their provenance."""
+    objects = elements.where(F.col("fields").isNotNull())
     provenance = ("ingested_at", "run_id", "query_keyword", "query_location")
     return objects.select("file_name", "item_pos", *provenance, *posting_columns())
 
@@ -136,7 +142,7 @@ class SnapshotFiles(ABC):
 
     def items(self) -> DataFrame:
         """The raw postings of all files, as `typed_items` gives them."""
-        return typed_items(parse_files(self.files()))
+        return typed_items(self.elements())
 
     def newest(self) -> str | None:
         """The readable snapshot with the latest ingest time, which its name does not tell."""
@@ -148,13 +154,14 @@ class SnapshotFiles(ABC):
 
     def postings(self, name: str) -> DataFrame:
         """item_pos and the raw posting fields of one snapshot, which must exist and be readable."""
-        parsed = parse_files(self.file(name))
+        parsed = storage.materialize(parse_files(self.file(name)))
         found = parsed.select("status").collect()
         if not found:
             raise MissingInputError(f"There is no snapshot named {name}")
         if found[0].status in UNUSABLE:
             raise BadSnapshotError(f"The snapshot {name} {UNUSABLE[found[0].status]}")
-        return typed_items(parsed).select("item_pos", *RAW_POSTING.names)
+        # One task has to parse the file, but all can work on its items.
+        return typed_items(item_elements(parsed).repartition("item_pos")).select("item_pos", *RAW_POSTING.names)
 
     def _pick(self, extreme: Callable[[Column], Column], statuses: list[str]) -> str | None:
         parsed = parse_files(self.files())

@@ -71,9 +71,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def in_order(records: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first, and by floats last so that rounding does not reorder rows."""
 
+    def exact(value: object) -> tuple:
+        if value is None or isinstance(value, float):
+            return (0,)
+        return (1, repr(value) if isinstance(value, list) else value)
+
     def key(record: tuple) -> tuple:
-        exact = [(0,) if v is None or isinstance(v, float) else (1, repr(v) if isinstance(v, list) else v) for v in record]
-        return exact, [f"{v:.9e}" if isinstance(v, float) else "" for v in record]
+        return list(map(exact, record)), [f"{value:.9e}" if isinstance(value, float) else "" for value in record]
 
     return sorted(records, key=key)
 

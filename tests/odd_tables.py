@@ -21,9 +21,18 @@ POOLS = {
         *("Mid/Senior SQL Developer", "Sr. Analyst", "MŁODSZY Inżynier", "leadów", "𝐀senior", "junior_dev"),
         *(f"Intern{NBSP}C++\x1f", "Associate (.NET)", '"Quoted", Data Engineer\\', "#1 Machine", "Not Applicable"),
     ],
-    "companyName": [None, "", " ", "Acme", "ACME ", f"acme{WIDE_SPACE}", 'Żuraw, "S.A."\\', "Two\r\nLines\r", "B", "b"],
-    "location": [None, "", ", Poland", "Warsaw, Poland", f"{NBSP}WARSAW\t,PL", "Warsaw", "Łódź, Poland", "Zielona Góra"],
-    "experienceLevel": [None, "", f" NOT applicable{NBSP}", "Entry level", "\x1cDIRECTOR\n", "Mid-Senior level", "Executive"],
+    "companyName": [
+        *(None, "", " ", "Acme", "ACME ", f"acme{WIDE_SPACE}"),
+        *('Żuraw, "S.A."\\', "Two\r\nLines\r", "B", "b"),
+    ],
+    "location": [
+        *(None, "", ", Poland", "Warsaw, Poland", f"{NBSP}WARSAW\t,PL", "Warsaw"),
+        *("Łódź, Poland", "Zielona Góra"),
+    ],
+    "experienceLevel": [
+        *(None, "", f" NOT applicable{NBSP}"),
+        *("Entry level", "\x1cDIRECTOR\n", "Mid-Senior level", "Executive"),
+    ],
     "contractType": [None, "", "Full-time", "Full-time", "Contract"],
     "workType": [None, "", "Engineering", "\n"],
     "sector": [None, "", "Energy", "Retail"],
@@ -39,7 +48,10 @@ POOLS = {
         "filler " * 900 + "Kafka and Microsoft Azure",
     ],
 }
-KEYWORDS = [None, [], [None], [""], ["SQL"], ["SQL", "SQL", None, "Python"], ["A|B", "NoSQL", "sql"], ["Git", "C++", "SQL"]]
+KEYWORDS = [
+    *(None, [], [None], [""]),
+    *(["SQL"], ["SQL", "SQL", None, "Python"], ["A|B", "NoSQL", "sql"], ["Git", "C++", "SQL"]),
+]
 JOINED_KEYWORDS = [None, "", "|", "SQL", "SQL|SQL||Python", "NoSQL| SQL|sql", "Git|C++|SQL|Git", "Żuraw|🟠|ｚ"]
 STAMPS = ["2024-03-10T02:30:00+00:00", "2024-03-01T10:00:00.5-05:30", "2023-08-01T06:00:00Z", "2024-03-20", "soon"]
 

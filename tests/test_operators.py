@@ -39,7 +39,8 @@ def by_key(events: list[tuple]) -> dict[str, list[tuple]]:
 @pytest.mark.parametrize("limit, as_column", [(3, False), (2000, False), (40, True), (0, True)])
 def test_top_rows_of_each_key(events, event_frame, limit, as_column):
     top = top_per_key(event_frame, ["key"], [F.desc("time")], F.lit(limit) if as_column else limit)
-    expected = [(event[2], place) for own in by_key(events).values() for place, event in enumerate(own[::-1][:limit], 1)]
+    newest = [own[::-1][:limit] for own in by_key(events).values()]
+    expected = [(event[2], place) for own in newest for place, event in enumerate(own, 1)]
     assert rows(top, "id", "position") == sorted(expected)
 
 

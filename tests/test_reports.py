@@ -37,7 +37,8 @@ def test_postings_point_to_stable_company_ids(spark, folder):
     ids = dict(rows(companies.split_companies(jobs, folder), "company_key", "company_id"))
     linked = read_parquet(spark, f"{folder}/jobs")
     assert not {"companyName", "sector"} & set(linked.columns)
-    assert [row[1] for row in rows(linked, "jobId", "company_id")] == [ids["acme"], ids["acme"], ids["other"], None, None]
+    expected = [ids["acme"], ids["acme"], ids["other"], None, None]
+    assert rows(linked, "jobId", "company_id") == list(zip(names, expected))
     assert rows(companies.companies(jobs.where("jobId = '3'")), "company_id") == [(ids["other"],)]
 
 
@@ -92,7 +93,8 @@ def test_distinct_estimates_of_large_groups_are_close_and_ignore_repeats(spark):
 def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     ages = defaultdict(list)
     hours = "(epoch_us(ingested_at_utc) - epoch_us($published)) / 3600e6"
-    for seniority, age in exact(f"SELECT $seniority, {hours} AS age FROM raw_postings WHERE age >= 0 ORDER BY age", data_dir):
+    ordered = f"SELECT $seniority, {hours} AS age FROM raw_postings WHERE age >= 0 ORDER BY age"
+    for seniority, age in exact(ordered, data_dir):
         ages[seniority].append(age)
     found = rows(queries.approx_posting_age_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {seniority: len(values) for seniority, values in ages.items()}

@@ -36,7 +36,8 @@ def test_upserts_behave_like_a_dictionary_across_compactions(table, batch):
         expected |= changes
         assert rows(table.read()) == sorted(expected.items())
         assert len(table.current().loads) <= 3
-    assert rows(table.lookup(batch(dict.fromkeys(range(6))))) == sorted(item for item in expected.items() if item[0] < 6)
+    wanted = dict.fromkeys(range(6))
+    assert rows(table.lookup(batch(wanted))) == [(key, expected[key]) for key in wanted if key in expected]
     assert rows(table.notes(struct_of(number=LONG))) == [(number,) for number in range(8)]
 
 

@@ -76,7 +76,8 @@ def test_a_crash_between_totals_and_postings_counts_nothing_twice(spark, folder,
 
 def test_a_running_job_moves_an_edited_posting_to_its_new_bucket(spark, folder):
     def arrive(hit_id: int, day: int, title: str) -> None:
-        write_part(folder, "raw_postings", [{"hit_id": hit_id, "ingested_at_utc": at(day), "jobId": "1", "jobTitle": title}])
+        hit = {"hit_id": hit_id, "ingested_at_utc": at(day), "jobId": "1", "jobTitle": title}
+        write_part(folder, "raw_postings", [hit])
 
     arrive(1, 1, "Junior")
     job = monitors.seniority_summary(Tables(spark, folder).stream("raw_postings"), f"{folder}/out")

@@ -5,6 +5,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobatlas.errors import BadSnapshotError, JobError, MissingInputError
 from jobatlas.plans.transform import backfill, read_backfill, transform, transform_present_columns
@@ -17,7 +18,7 @@ from jobatlas.sources.tables import Tables
 from tests.helpers import frame, rows, snapshot_text
 
 NEWEST = [
-    {"jobId": "1", "jobTitle": "⭐ Junior  Analyst", "location": "Łódź, Poland", SCORE: 25, "matchedKeywords": ["a", "b"]},
+    {"jobId": "1", "jobTitle": "⭐ Junior  Analyst", "location": "Łódź, PL", SCORE: 25, "matchedKeywords": ["a", "b"]},
     {"jobId": 1, "jobTitle": "Senior Repeat"},
     "page failed to load",
     {"jobId": "2", "jobTitle": "Lead", SCORE: 62.5},
@@ -82,10 +83,18 @@ def test_json_values_keep_their_own_types(spark):
 
 def test_only_exactly_one_json_value_is_readable(spark):
     texts = ["{} {}", "{},{}", "{}]", "{},1]", "[{}", "{'items': []}", '{"items": [NaN]}', '{"items": [1,]}']
+    texts += ['{"items": [], "other": NaN}', '{"items": [], "other": "a\tb"}', '{"items": [01]}', '{"items": []}]}']
     files = PackedFiles(frame(spark, "snapshot_files", zip(texts, texts)))
     assert dict(rows(files.check(), "file_name", "status")) == dict.fromkeys(texts, "corrupt")
 
 
+def test_a_document_may_be_larger_than_a_single_variant(spark):
+    item = json.dumps({"jobDescription": "x" * 2**20})
+    content = F.concat(F.lit('{"items": ['), F.repeat(F.lit(f"{item},"), F.col("id").cast("int")), F.lit("null]}"))
+    huge = spark.range(130, 131).select(F.lit("huge").alias("file_name"), content.alias("content"))
+    assert rows(PackedFiles(huge).check(), "status", "actual_items") == [("ok", 131)]
+
+
 def test_the_newest_snapshot_is_chosen_by_time_and_published(spark, landing, output, caplog):
     with caplog.at_level(logging.INFO, "jobatlas"):
         report = transform(landing, output)
