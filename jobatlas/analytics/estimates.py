@@ -64,8 +64,6 @@ def top_advertisers(hits: DataFrame, share: float = 0.005, tolerance: float = 0.
     most_reported = math.ceil(1 / (share - tolerance))
     counters = max(math.ceil(10 / tolerance), most_reported)
     leaders = F.call_function("approx_top_k", F.col("companyName"), F.lit(most_reported), F.lit(counters))
-    sketched = hits.where(F.col("companyName") != "").agg(
-        leaders.alias("leaders"), F.count("*").alias("total_hits")
-    )
+    sketched = hits.where(F.col("companyName") != "").agg(leaders.alias("leaders"), F.count("*").alias("total_hits"))
     listed = sketched.select(F.inline("leaders").alias("companyName", "est_hits"), "total_hits")
     return listed.where(F.col("est_hits") >= F.col("total_hits") * cut)

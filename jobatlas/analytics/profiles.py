@@ -35,13 +35,13 @@ def best_profiles(listings: DataFrame, profiles: Mapping[str, SkillProfile]) ->
         matched = F.size("ranks") - F.size(F.array_remove("ranks", rank))
         return F.struct(percentage(matched, sizes[rank]).alias("score"), matched, (-rank).alias("precedence"))
 
-    judged = (
+    scored = (
         listing_slots(listings, everything)
         .withColumn("ranks", F.transform("slots", lambda slot: owners[slot]))
         .withColumn("best", F.array_max(F.transform(F.array_distinct("ranks"), fit)))
     )
     winner = -F.col("best.precedence")
-    return judged.select(
+    return scored.select(
         "listing_id",
         F.get(constant(names, "array<string>"), winner).alias("best_profile"),
         F.coalesce("best.score", F.lit(0)).cast("int").alias("best_score"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.functions.columns import constant
@@ -44,9 +44,9 @@ def rule_impact(hits: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> Dat
     names = constant(list(rule_sets), "array<string>")
     verdicts = F.array(*[seniority_of(rules=rules) for rules in rule_sets.values()])
     by_name = F.map_from_arrays(names, verdicts.cast("array<string>"))
-    judged = _wordings(hits).select(seniority_of().alias("old_seniority"), by_name.alias("verdicts"), "postings")
+    placed = _wordings(hits).select(seniority_of().alias("old_seniority"), by_name.alias("verdicts"), "postings")
     return (
-        judged.select("*", F.explode("verdicts").alias("rule_set", "new_seniority"))
+        placed.select("*", F.explode("verdicts").alias("rule_set", "new_seniority"))
         .groupBy("rule_set", "old_seniority", "new_seniority")
         .agg(F.sum("postings").alias("postings"))
     )
@@ -57,7 +57,7 @@ def unplaced_words(hits: DataFrame) -> DataFrame:
     words = _wordings(hits).withColumn("seniority", seniority_of())
     words = words.withColumn("word", F.explode(distinct_words("jobTitle")))
 
-    def postings_that_are(seniority: str):
+    def postings_that_are(seniority: str) -> Column:
         return F.sum(F.when(F.col("seniority") == seniority, F.col("postings")))
 
     stated = {name: postings_that_are(name) for name in sorted(STATED_SENIORITIES)}

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.functions.columns import constant
@@ -31,24 +31,23 @@ def weekly_trend(listings: DataFrame, catalog: SkillProfile) -> DataFrame:
         .groupBy("week_start")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("tally"))
     )
-    shares = tallies.select("week_start", "tally", catalog.each_skill()).select(
+    counts = tallies.select("week_start", "tally", catalog.each_skill()).select(
         "week_start",
         "skill_id",
         "keyword",
         F.col("tally")[_ANY_SKILL].alias("postings"),
         F.coalesce(F.col("tally")[F.col("slot")], F.lit(0)).alias("matched"),
-    ).withColumn("share", F.col("matched") / F.col("postings"))
+    )
+    shares = counts.withColumn("share", F.col("matched") / F.col("postings"))
     by_day = Window.partitionBy("skill_id").orderBy(F.unix_date("week_start"))
     return shares.withColumn("previous_share", F.max("share").over(by_day.rangeBetween(-7, -7)))
 
 
-def frequent_sets(
-    listings: DataFrame, catalog: SkillProfile, min_support: Fraction = Fraction(1, 100)
-) -> DataFrame:
+def frequent_sets(listings: DataFrame, catalog: SkillProfile, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
     """The sets of skills, of any size, that at least `min_support` of the postings ask for in full."""
     needs = materialize(_needs(listings, catalog))
     postings = needs.count()
-    # FP-growth rounds support times postings up, in floating point. Aiming half a posting low is exact.
+    # FP-growth takes the ceiling of support times postings in floating point; half a posting less is exact.
     least = max(math.ceil(min_support * postings), 1)
     support = min((least - 0.5) / max(postings, 1), 1.0)
     found = FPGrowth(itemsCol="needs", minSupport=support).fit(needs).freqItemsets
@@ -60,16 +59,14 @@ def frequent_sets(
     )
 
 
-def learning_path(
-    listings: DataFrame, catalog: SkillProfile, known: Collection[str], steps: int = 5
-) -> DataFrame:
+def learning_path(listings: DataFrame, catalog: SkillProfile, known: Collection[str], steps: int = 5) -> DataFrame:
     """Pick skills one after another, each time the one that completes the most postings' needs.
 
     The board is read once. Each step then works on counts per distinct set of missing skills, and
     brings back one number per catalog skill.
     """
 
-    def lacking(needs: str, skills: Collection[str]):
+    def lacking(needs: str, skills: Collection[str]) -> Column:
         return F.array_except(needs, constant(list(skills), "array<string>")).alias("lacking")
 
     demanding = _needs(listings, catalog).where(F.size("needs") > 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.learning.aliases import suggest_aliases
 from jobatlas.learning.embeddings import embedding_scores, learn_embeddings
-from jobatlas.learning.required_skills import judge_skills
+from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
 from jobatlas.sources.tables import Tables
@@ -14,7 +14,7 @@ def semantic_skill_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing really requires each skill, despite denials and paraphrases."""
     tables = Tables(spark, data_dir)
     listings, labels = tables.read_spread("board_listings"), tables.read("skill_labels")
-    return judge_skills(listings, labels, tables.profile("default")).rows
+    return predict_skills(listings, labels, tables.profile("default")).rows
 
 
 def infer_seniority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learn which skills a listing really requires, from listings that a reader has labelled.
 
-One model judges every pair of listing and skill. Where the text names the skill, it weighs the
+One model decides every pair of listing and skill. Where the text names the skill, it weighs the
 other words of those sentences, so that "no ... required" is learned once for all skills. Where
 it does not, it looks for the words that tend to stand in for that skill.
 """
@@ -17,7 +17,7 @@ from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import posting_text, sentences
 from jobatlas.learning import classifier
 from jobatlas.operators.dedupe import distinct_listings
-from jobatlas.operators.ranking import first_per_key, top_per_key
+from jobatlas.operators.ranking import top_per_key
 from jobatlas.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ REGULARIZATION = 1e-4
 
 
 @dataclass(frozen=True)
-class SkillJudgements:
+class SkillPredictions:
     """One row per listing and skill, and the held-out F1 of the model and of keyword matching."""
 
     rows: DataFrame
@@ -35,7 +35,7 @@ class SkillJudgements:
     keyword_f1: float | None
 
 
-def judge_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile) -> SkillJudgements:
+def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile) -> SkillPredictions:
     """Give every listing a probability of requiring each skill. Without labels, keywords decide."""
     held_out = classifier.is_held_out(F.col("required_skills").isNotNull())
     labelled = materialize(_readings(listings.join(labels, "listing_id"), profile))
@@ -46,7 +46,7 @@ def judge_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile)
     features = _features(stand_ins)
     model = classifier.train(examples.where(~held_out).select(features, "label"), REGULARIZATION)
 
-    def judged(pairs: DataFrame) -> DataFrame:
+    def predicted(pairs: DataFrame) -> DataFrame:
         by_keyword = F.array(~F.col("named"), F.col("named")).cast("array<double>")
         return (
             classifier.with_probabilities(pairs.select("*", features), model, untrained=by_keyword)
@@ -54,13 +54,13 @@ def judge_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile)
             .withColumn("required", F.col("probability") >= 0.5)
         )
 
-    model_f1, keyword_f1 = judged(examples.where(held_out)).agg(_f1("required"), _f1("named")).first()
+    model_f1, keyword_f1 = predicted(examples.where(held_out)).agg(_f1("required"), _f1("named")).first()
     log.info("Held-out F1 is %s for the model and %s for keyword matching", model_f1, keyword_f1)
 
     board = _readings(listings, profile, only_words=set().union(*stand_ins)).join(labels, "listing_id", "left")
-    rows = judged(_per_skill(board.withColumn("held_out", held_out), profile))
+    rows = predicted(_per_skill(board.withColumn("held_out", held_out), profile))
     columns = ("listing_id", "skill_id", "keyword", "held_out", "probability", "required")
-    return SkillJudgements(rows.select(*columns), model_f1, keyword_f1)
+    return SkillPredictions(rows.select(*columns), model_f1, keyword_f1)
 
 
 def _readings(listings: DataFrame, profile: SkillProfile, only_words: set[str] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size.
 
-Each task first contracts the edges that it happens to hold. What still spans tasks is finished by
+Each task first merges the edges that it happens to hold. What still spans tasks is finished by
 the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), in a number of passes that grows with the logarithm of the longest
 chain. Both steps only take a minimum per node, so no neighbourhood is gathered in one task.
@@ -23,21 +23,22 @@ def component_roots(edges: DataFrame, one: str, other: str, locality: str) -> Da
     proper = edges.where(F.col(one) != F.col(other)).select(locality, one, other)
     # Rebalancing splits a locality that is too large for one task.
     nearby = proper.hint("rebalance", locality).select(F.col(one).alias("node"), F.col(other).alias("root"))
-    links = materialize(_contract_locally(nearby))
+    links = materialize(_merge_locally(nearby))
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by links from its nodes to the least that they reach there."""
 
-    def contract(batches):
+    def merge(batches):
         parents, schema = {}, None
 
         def root_of(node):
             while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
+                grandparent = parents.get(parent, parent)
+                parents[node], node = grandparent, grandparent
             return node
 
         for batch in batches:
@@ -49,7 +50,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
         if parents:
             yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(merge, edges.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Giving each row a figure of its whole group, however large the group is."""
+"""Group totals and joins that stay parallel however many rows share a key."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Into how many parts a hot key is split.
 SALTS = 256
 
+# Up to this many narrow rows, some tens of megabytes, may be sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
+
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -27,3 +30,17 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     parts = salted.groupBy(key, "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     whole = {name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()}
     return salted.join(parts.withColumns(whole), [key, "_salt"], "left").select(*rows.columns, *totals)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join wide rows to a narrow, static table, sparing them the shuffle if that table is small.
+
+    Its rows are counted first. A larger one is joined by shuffle, where Spark splits hot keys on
+    its own, except in a stream: there the rows are salted.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    if not rows.isStreaming:
+        return rows.join(lookup, key)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+    return rows.withColumn("_salt", salt(*rows.columns)).join(copies, [key, "_salt"]).drop("_salt")

@@ -48,9 +48,7 @@ def with_neighbour(
 
     place = F.when(F.col(value).isNotNull(), F.struct(time, *tie_break))
     edges = sliced.groupBy(key, "_slice").agg(nearest(value, place).alias("_edge"))
-    carried = edges.select(
-        key, "_slice", F.last("_edge", ignorenulls=True).over(_before(across)).alias("_carried")
-    )
+    carried = edges.select(key, "_slice", F.last("_edge", ignorenulls=True).over(_before(across)).alias("_carried"))
     nearby = sliced.withColumn("_nearby", F.last(value, ignorenulls=True).over(_before(within)))
     joined = nearby.join(carried, [key, "_slice"])
     return joined.select(*rows.columns, F.coalesce("_nearby", "_carried").alias(name))
@@ -65,9 +63,7 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
     within = Window.partitionBy(key, "_slice").orderBy(time)
     across = Window.partitionBy(key).orderBy(time)
 
-    sliced = observations.select(
-        key, time, _slice_of(time).alias("_slice"), F.struct(*tracked).alias("_values")
-    )
+    sliced = observations.select(key, time, _slice_of(time).alias("_slice"), F.struct(*tracked).alias("_values"))
     compared = sliced.withColumns(
         {
             "_differs": F.col("_values") != F.lag("_values").over(within),

@@ -16,7 +16,7 @@ from jobatlas.operators.ranking import first_per_key
 from jobatlas.plans.reporting import log_rows
 from jobatlas.schemas import PROCESSED_POSTING
 from jobatlas.sources.keyed_table import Audit
-from jobatlas.sources.outputs import read_parquet
+from jobatlas.sources.outputs import read_parquet, replace_parquet
 from jobatlas.sources.warehouse import SUMMARY_VIEW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,9 +64,14 @@ def load(
 
 
 def rebuild(hits: DataFrame, warehouse: Warehouse, loaded_at: datetime | None = None) -> LoadReport:
-    """Replace the warehouse with what loading every snapshot in time order would have left."""
+    """Replace the warehouse with what loading every snapshot in time order would have left.
+
+    Hits without a jobId are listed in the output `set_aside`, in the warehouse's folder.
+    """
+    unidentified = hits.where(F.col("jobId").isNull()).select("snapshot_id", "hit_id", "ingested_at_utc", "jobId")
+    set_aside = replace_parquet(unidentified, f"{warehouse.table.path}/set_aside")
     jobs = to_warehouse(to_processed(latest_hits(hits)), load_stamp(loaded_at))
-    return _report(warehouse, warehouse.replace(jobs), hits)
+    return _report(warehouse, warehouse.replace(jobs), set_aside)
 
 
 def refresh_scores(

@@ -15,6 +15,7 @@ from jobatlas.functions.times import day_of, load_stamp
 from jobatlas.plans import catch_up, chain, ingest, load, transform, validate
 from jobatlas.schemas import KEYWORD_LISTS, RAW_POSTING, SCORE
 from jobatlas.sources.archive import SnapshotArchive
+from jobatlas.sources.keyed_table import Audit
 from jobatlas.sources.processed import ProcessedFolder, read_csv, write_csv
 from jobatlas.sources.storage import work_folder
 from jobatlas.sources.tables import Tables
@@ -45,7 +46,7 @@ def ingest_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all saved searches, and return the items that were archived for each."""
     tables, archive = Tables(spark, data_dir), _new_archive(spark)
     searches = tables.read("saved_searches")
-    ingest.ingest_searches(tables.read("board_listings"), searches, archive, tables.profile("default"))
+    ingest.ingest_searches(tables.read_spread("board_listings"), searches, archive, tables.profile("default"))
     snapshots = ingest.with_snapshot_names(searches).select("snapshot", "snapshot_name", "search_id")
     return archive.items().join(snapshots, "snapshot").select(
         "search_id",
@@ -144,7 +145,7 @@ def load_failure_and_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     def interrupt(written: DataFrame) -> None:
         raise JobError("The drill stopped the load before its commit")
 
-    def attempt(number: int, loaded_at: datetime, audit=None) -> DataFrame:
+    def attempt(number: int, loaded_at: datetime, audit: Audit | None = None) -> DataFrame:
         try:
             report = load.load(tables.path("processed_postings"), warehouse, loaded_at, audit)
         except JobError as error:
@@ -207,7 +208,7 @@ def ingest_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all saved searches into a copy of the warehouse, and return its summary."""
     tables = Tables(spark, data_dir)
     report = chain.run_searches(
-        tables.read("board_listings"),
+        tables.read_spread("board_listings"),
         tables.read("saved_searches"),
         _new_archive(spark),
         _new_processed(spark),

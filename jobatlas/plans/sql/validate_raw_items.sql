@@ -7,7 +7,7 @@ WITH elements AS ($file_elements), fields AS (
         'publishedAt', 'keywordMatchScorePercentage', 'matchedKeywords', 'unmatchedKeywords', 'jobUrl', 'jobDescription'
     ]) AS posting(field)
     WHERE json_type(item) = 'OBJECT'
-), judged AS (
+), checked AS (
     SELECT file_name, item_pos, field, CASE
         WHEN field = 'jobId' AND coalesce(value ->> '$', '') = '' THEN 'missing'
         WHEN kind IS NULL THEN NULL
@@ -21,6 +21,6 @@ WITH elements AS ($file_elements), fields AS (
     END AS problem
     FROM fields
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM checked WHERE problem IS NOT NULL
 UNION ALL
 SELECT file_name, item_pos, '', 'not_object' FROM elements WHERE json_type(item) IS DISTINCT FROM 'OBJECT'

@@ -106,9 +106,7 @@ TABLES = {
     ),
     "skill_profiles": struct_of(skill_id=LONG, profile=TEXT, keyword=TEXT, aliases=TEXTS),
     "skill_labels": struct_of(listing_id=LONG, required_skills=TEXTS),
-    "seniority_rules": struct_of(
-        rule_id=LONG, rule_set=TEXT, applies_to=TEXT, term=TEXT, seniority=TEXT
-    ),
+    "seniority_rules": struct_of(rule_id=LONG, rule_set=TEXT, applies_to=TEXT, term=TEXT, seniority=TEXT),
     "snapshot_files": struct_of(file_name=TEXT, content=TEXT),
     "snapshot_runs": struct_of(
         snapshot_id=LONG,
@@ -119,9 +117,7 @@ TABLES = {
         query=SEARCH_QUERY,
         item_count=LONG,
     ),
-    "raw_postings": struct_of(
-        struct_of(hit_id=LONG, snapshot_id=LONG, ingested_at_utc=TIME), RAW_POSTING
-    ),
+    "raw_postings": struct_of(struct_of(hit_id=LONG, snapshot_id=LONG, ingested_at_utc=TIME), RAW_POSTING),
     "processed_postings": struct_of(struct_of(row_id=LONG), PROCESSED_POSTING),
     "warehouse_jobs": WAREHOUSE_JOB,
 }

@@ -27,6 +27,8 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Many stages scan text or write folders, so even a small shuffle is worth several cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+        # A stream's cached batch would otherwise keep, and write, one tiny file per shuffle partition.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # A stream of many small files would otherwise start one listing task for each file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 32),
         # Streams remember every key that they have seen, which does not fit on the heap.

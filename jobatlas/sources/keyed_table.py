@@ -53,9 +53,8 @@ class KeyedTable:
     def current(self) -> Version:
         """The newest version; number 0 if the table was never written."""
         pattern = f"{storage.literal(self.path)}/versions/*.json"
-        for newest in storage.find(self.spark, pattern, last_only=True):
-            return Version(**json.loads(storage.read_text(self.spark, newest)))
-        return Version()
+        newest = storage.find(self.spark, pattern, last_only=True)
+        return Version(**json.loads(storage.read_text(self.spark, newest[0]))) if newest else Version()
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not affect the returned frame."""
@@ -89,9 +88,7 @@ class KeyedTable:
         """Insert the rows with new keys, and replace all columns of those with stored keys."""
         return self.upsert_in_turn(rows, F.lit(0), [note or {}], audit)
 
-    def upsert_in_turn(
-        self, rows: DataFrame, turn: Column, notes: Sequence[dict], audit: Audit | None = None
-    ) -> Any:
+    def upsert_in_turn(self, rows: DataFrame, turn: Column, notes: Sequence[dict], audit: Audit | None = None) -> Any:
         """Apply one load per note, where `turn` numbers each row's load from 0.
 
         One Spark job writes them all, and each is then committed on its own. A load that has
@@ -143,9 +140,7 @@ class KeyedTable:
         self._commit(Version(number, folders.get(number), [], note))
         return verdict
 
-    def _write(
-        self, rows: DataFrame, version: Column, audit: Audit | None
-    ) -> tuple[dict[int, str], Any]:
+    def _write(self, rows: DataFrame, version: Column, audit: Audit | None) -> tuple[dict[int, str], Any]:
         """Write rows out of the readers' sight; gives each version's folder and the audit's result."""
         with storage.fresh_folder(self.spark, f"{self.path}/data", "write=") as name:
             target = f"{self.path}/data/{name}"

@@ -132,8 +132,8 @@ class SnapshotFiles(ABC):
         statuses = file_statuses(parse_files(self.all_files()))
         if strict:
             statuses = storage.materialize(statuses)
-            for row in statuses.where(F.col("status") == "corrupt").orderBy("file_name").take(1):
-                raise BadSnapshotError(f"The snapshot {row.file_name} {UNUSABLE['corrupt']}")
+            if corrupt := statuses.where(F.col("status") == "corrupt").orderBy("file_name").first():
+                raise BadSnapshotError(f"The snapshot {corrupt.file_name} {UNUSABLE['corrupt']}")
         return statuses
 
     def elements(self) -> DataFrame:
@@ -180,7 +180,7 @@ class PackedFiles(SnapshotFiles):
         return self._files
 
     def unpack(self, path: str) -> "LandingFolder":
-        """Restore the files, byte for byte, into a new folder. Tasks write them in parallel."""
+        """Restore the files, byte for byte, into a new folder that pyarrow can reach from the executors."""
         if storage.exists(self.spark, path):
             raise JobError(f"Snapshots are only unpacked into a new folder, but {path} exists")
         storage.make_folder(self.spark, path)

@@ -45,9 +45,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, which means the same on every machine of the cluster."""
+    """The full URI of an existing path, which means the same on every machine of the cluster."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.resolvePath(location).toUri().toASCIIString()
 
 
 def literal(path: str) -> str:

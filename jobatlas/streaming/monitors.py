@@ -96,9 +96,7 @@ def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJ
             starts = F.flatten(F.transform("days", lambda day: F.sequence(day - (days - 1), day)))
             known = F.coalesce("starts", constant([], "array<date>"))
             paired = seen.join(counted.lookup(seen), ["jobId", "skill"], "left")
-            widened = paired.select(
-                "jobId", "skill", known.alias("known"), F.array_except(starts, known).alias("new")
-            )
+            widened = paired.select("jobId", "skill", known.alias("known"), F.array_except(starts, known).alias("new"))
             with cached(widened) as compared:
                 entries = compared.select(F.explode("new").alias("start"), "skill", F.lit(1).alias("postings"))
                 add_once(totals, entries, batch_id)

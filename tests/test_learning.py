@@ -11,7 +11,7 @@ from jobatlas.functions.skills import DEFAULT_PROFILE, Skill, SkillProfile
 from jobatlas.learning import queries
 from jobatlas.learning.aliases import suggest_aliases
 from jobatlas.learning.embeddings import embedding_scores, learn_embeddings
-from jobatlas.learning.required_skills import judge_skills
+from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
 from jobatlas.sources.tables import Tables
@@ -34,15 +34,15 @@ def f1(said: set, true: set) -> float:
 
 def test_the_skill_model_beats_keywords_on_held_out_listings(sample):
     listings, labels, profile = sample.read("board_listings"), sample.read("skill_labels"), sample.profile("default")
-    judged = judge_skills(listings, labels, profile)
+    predicted = predict_skills(listings, labels, profile)
 
     required = {key: skills for key, skills in labels.join(listings, "listing_id", "semi").collect() if key % 5 == 0}
     true = {(key, skill) for key, skills in required.items() for skill in skills}
     matches = rows(listing_matches(listings, profile), "listing_id", "matchedKeywords")
     by_keyword = {(key, skill) for key, skills in matches if key in required for skill in skills}
-    by_model = set(rows(judged.rows.where("held_out AND required"), "listing_id", "keyword"))
-    assert (judged.model_f1, judged.keyword_f1) == pytest.approx((f1(by_model, true), f1(by_keyword, true)))
-    assert judged.model_f1 > judged.keyword_f1 + 0.08
+    by_model = set(rows(predicted.rows.where("held_out AND required"), "listing_id", "keyword"))
+    assert (predicted.model_f1, predicted.keyword_f1) == pytest.approx((f1(by_model, true), f1(by_keyword, true)))
+    assert predicted.model_f1 > predicted.keyword_f1 + 0.08
 
 
 def test_denials_and_paraphrases_are_learned_without_the_held_out_labels(spark):
@@ -52,18 +52,18 @@ def test_denials_and_paraphrases_are_learned_without_the_held_out_labels(spark):
     labels = [(key, ["Python"] * (truth[text] != (key % 5 == 0))) for key, text in enumerate(texts)]
     labels += [(key, ["Python"]) for key in range(100, 200, 5)]
     listings = board(spark, *texts, *["We offer snakes."] * 100)
-    judged = judge_skills(listings, frame(spark, "skill_labels", labels), SkillProfile((Skill(1, "Python"),)))
-    verdicts = rows(judged.rows, "listing_id", "required", "probability")
+    predicted = predict_skills(listings, frame(spark, "skill_labels", labels), SkillProfile((Skill(1, "Python"),)))
+    verdicts = rows(predicted.rows, "listing_id", "required", "probability")
     assert [row[1] for row in verdicts] == [truth[text] for text in texts] + [False] * 100
     assert len({row[2] for row in verdicts}) <= 5
-    assert judged.model_f1 == 0
+    assert predicted.model_f1 == 0
 
 
 @pytest.mark.parametrize("labels, required", [([], [("SQL",)]), ([(1, [])], [])])
-def test_skills_are_judged_with_no_labels_or_only_negative_ones(spark, labels, required):
-    judged = judge_skills(board(spark, "MySQL", None), frame(spark, "skill_labels", labels), DEFAULT_PROFILE)
-    assert judged.rows.where("probability BETWEEN 0 AND 1").count() == 16
-    assert rows(judged.rows.where("required"), "keyword") == required
+def test_skills_are_predicted_with_no_labels_or_only_negative_ones(spark, labels, required):
+    predicted = predict_skills(board(spark, "MySQL", None), frame(spark, "skill_labels", labels), DEFAULT_PROFILE)
+    assert predicted.rows.where("probability BETWEEN 0 AND 1").count() == 16
+    assert rows(predicted.rows.where("required"), "keyword") == required
 
 
 def test_the_seniority_model_beats_the_most_common_label(sample):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from jobatlas import catalog
 from jobatlas.analytics import history
+from jobatlas.operators import groups
 from jobatlas.operators.dedupe import latest_hits
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.timelines import with_neighbour
 from jobatlas.sources.tables import Tables
-from tests.helpers import plan_of, settings
+from tests.helpers import assert_matches_sql, plan_of, settings
 
 QUERIES = catalog.queries()
 REPORTS = sorted(name for name, query in QUERIES.items() if ".analytics." in query.__module__)
@@ -21,7 +22,8 @@ AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.co
 
 
 @pytest.fixture(autouse=True)
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, AT_SCALE | {"spark.sql.maxMetadataStringLength": "1000"}):
         yield
 
@@ -31,6 +33,11 @@ def test_no_report_needs_a_cross_join_a_broadcast_or_python_per_row(spark, odd_f
     assert not re.findall("CartesianProduct|Broadcast|EvalPython", plan_of(QUERIES[name](spark, odd_folder)))
 
 
+@pytest.mark.parametrize("name", ["ingest_saved_searches", "stream_search_alerts"])
+def test_searches_give_the_same_results_when_too_many_to_broadcast(spark, odd_folder, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), catalog.sql_statements()[name], odd_folder)
+
+
 @pytest.mark.parametrize("name", ["clean_titles", "classify_seniority", "extract_cities", "find_jobs_by_skill"])
 def test_row_rules_neither_shuffle_nor_read_descriptions(spark, odd_folder, name):
     assert not re.findall("Exchange|jobDescription", plan_of(QUERIES[name](spark, odd_folder)))
@@ -40,7 +47,9 @@ def test_the_skill_filter_reaches_the_scan(spark, odd_folder):
     assert "StringContains(matchedKeywords,SQL)" in plan_of(QUERIES["find_jobs_by_skill"](spark, odd_folder))
 
 
-@pytest.mark.parametrize("name", ["title_groups", "best_matches_per_city", "search_listings", "load_change_set"])
+@pytest.mark.parametrize(
+    "name", ["title_groups", "best_matches_per_city", "search_listings", "load_change_set", "match_skills"]
+)
 def test_hot_keys_are_thinned_before_the_shuffle(spark, odd_folder, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, odd_folder)))
 
