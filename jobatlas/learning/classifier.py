@@ -21,11 +21,10 @@ def is_held_out(labelled: Column) -> Column:
 
 
 def train(examples: DataFrame, regularization: float, passes: int = 30) -> PipelineModel | None:
-    """Fit a model on `features`, a list of texts, and `label`, a class from 0; None without examples.
+    """Fit a model, or give None if there are no examples.
 
-    Equal examples become one with a weight, which shortens every pass of the fit.
+    An example has `features`, a list of texts; `label`, a class from 0; and a `count` that weighs it.
     """
-    examples = materialize(examples.groupBy("features", "label").agg(F.count("*").alias("_weight")))
     if examples.isEmpty():
         return None
     encoder = CountVectorizer(
@@ -36,13 +35,14 @@ def train(examples: DataFrame, regularization: float, passes: int = 30) -> Pipel
         probabilityCol="_probabilities",
         rawPredictionCol="",
         predictionCol="",
-        weightCol="_weight",
+        weightCol="count",
         regParam=regularization,
         standardization=False,
         maxIter=passes,
         tol=1e-4,
     )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
+    encoded = materialize(encoder.transform(examples).drop("features"))
+    return PipelineModel([encoder, regression.fit(encoded)])
 
 
 def with_probabilities(rows: DataFrame, model: PipelineModel | None, untrained: Column) -> DataFrame:

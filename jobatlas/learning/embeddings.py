@@ -58,11 +58,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def word_bags(listings: DataFrame, profile: SkillProfile) -> DataFrame:
+    """listing_id and the distinct `words` of each listing, stored once for learning and scoring."""
+    words = F.array_distinct(tokens(posting_text(), profile.terms))
+    return materialize(distinct_listings(listings.select("listing_id", words.alias("words"))))
+
+
 def learn_embeddings(
-    listings: DataFrame, profile: SkillProfile, vocabulary: int = 2048, dimensions: int = 128
+    bags: DataFrame, profile: SkillProfile, vocabulary: int = 2048, dimensions: int = 128
 ) -> Embeddings:
-    """Embed the profile's terms and the board's most widespread words, `vocabulary` in all."""
-    bags = materialize(distinct_listings(_bags(listings, profile)))
+    """Embed the profile's terms and the most widespread words of the bags, `vocabulary` in all."""
     is_term = F.col("word").isin(profile.terms)
     spread = bags.select(F.explode("words").alias("word")).groupBy("word").count()
     ranked = spread.where(is_term | (F.col("count") >= SMOOTHING)).orderBy(~is_term, F.desc("count"), "word")
@@ -102,7 +107,7 @@ def _cooccurrences(bags: DataFrame, words: list[str]) -> np.ndarray:
     return np.stack(totals.sort_by("row")["counts"].to_numpy())
 
 
-def embedding_scores(listings: DataFrame, profile: SkillProfile, embeddings: Embeddings) -> DataFrame:
+def embedding_scores(bags: DataFrame, profile: SkillProfile, embeddings: Embeddings) -> DataFrame:
     """Each listing's `skill_closeness` in profile order, and their mean as an `embedding_score` to 100.
 
     A listing is as close to a skill as its closest word is, so a paraphrase earns part of what the
@@ -115,14 +120,10 @@ def embedding_scores(listings: DataFrame, profile: SkillProfile, embeddings: Emb
         }
     )
     # One row per word of the vocabulary, however large the board is.
-    known = F.broadcast(listings.sparkSession.createDataFrame(table))
-    words = _bags(listings, profile).select("listing_id", F.explode_outer("words").alias("word"))
+    known = F.broadcast(bags.sparkSession.createDataFrame(table))
+    words = bags.select("listing_id", F.explode_outer("words").alias("word"))
     closest = [F.coalesce(F.max(F.col("closeness")[slot]), F.lit(0.0)) for slot in range(len(profile))]
     score = F.try_divide(100 * sum(closest, F.lit(0.0)), F.lit(len(profile)))
     return words.join(known, "word", "left").groupBy("listing_id").agg(
         score.alias("embedding_score"), F.array(*closest).cast("array<double>").alias("skill_closeness")
     )
-
-
-def _bags(listings: DataFrame, profile: SkillProfile) -> DataFrame:
-    return listings.select("listing_id", F.array_distinct(tokens(posting_text(), profile.terms)).alias("words"))

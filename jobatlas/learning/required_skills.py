@@ -44,7 +44,9 @@ def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile
 
     stand_ins = _stand_ins(examples.where(~held_out), profile)
     features = _features(stand_ins)
-    model = classifier.train(examples.where(~held_out).select(features, "label"), REGULARIZATION)
+    # Many examples have equal features. Counting them shortens every pass of the fit.
+    training = materialize(examples.where(~held_out).groupBy(features, "label").count())
+    model = classifier.train(training, REGULARIZATION)
 
     def predicted(pairs: DataFrame) -> DataFrame:
         by_keyword = F.array(~F.col("named"), F.col("named")).cast("array<double>")

@@ -36,7 +36,8 @@ def predict_seniority(listings: DataFrame) -> SeniorityPredictions:
     described = materialize(distinct_listings(described)).withColumn("held_out", classifier.is_held_out(labelled))
 
     label = (F.array_position(classes, rule) - 1).alias("label")
-    model = classifier.train(described.where(labelled & ~F.col("held_out")).select("features", label), REGULARIZATION)
+    training = described.where(labelled & ~F.col("held_out")).select("features", label, F.lit(1).alias("count"))
+    model = classifier.train(training, REGULARIZATION)
 
     even_odds = F.lit([1 / len(STATED_SENIORITIES)] * len(STATED_SENIORITIES))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")

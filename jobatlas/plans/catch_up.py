@@ -46,10 +46,10 @@ def catch_up(
     A logged day is not loaded again, so use `through` to hold back days that may still get hits.
     All due days are counted and written together, so the passes over the archive do not multiply.
     """
-    due = hits.withColumn("day", day_of("ingested_at_utc"))
+    logged = [row.day for row in load_log(warehouse).collect()]
+    due = hits.withColumn("day", day_of("ingested_at_utc")).where(~F.col("day").isin(logged))
     if through:
         due = due.where(F.col("day") <= through)
-    due = due.join(load_log(warehouse).select("day"), "day", "left_anti")
 
     entries = _log_entries(due, warehouse.read())
     if entries:

@@ -10,7 +10,7 @@ from jobatlas.analytics.profiles import listing_matches, listing_slots
 from jobatlas.functions.skills import DEFAULT_PROFILE, Skill, SkillProfile
 from jobatlas.learning import queries
 from jobatlas.learning.aliases import suggest_aliases
-from jobatlas.learning.embeddings import embedding_scores, learn_embeddings
+from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, word_bags
 from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
@@ -106,15 +106,16 @@ def test_listings_that_are_all_alike_form_one_family(spark, catalog):
 
 
 def test_embedding_scores_credit_paraphrases_and_follow_unseen_labels(spark, sample):
-    listings, profile = sample.read("board_listings"), sample.profile("default")
-    embeddings = learn_embeddings(listings, profile)
+    profile = sample.profile("default")
+    bags = word_bags(sample.read("board_listings"), profile)
+    embeddings = learn_embeddings(bags, profile)
 
-    probes = board(spark, "PostgreSQL", "joins and window queries", "a rooftop garden", None)
+    probes = word_bags(board(spark, "PostgreSQL", "joins and window queries", "a rooftop garden", None), profile)
     closeness = rows(embedding_scores(probes, profile, embeddings), "listing_id", "skill_closeness")
     alias, paraphrase, unrelated, nothing = (row[1][profile.keywords.index("SQL")] for row in closeness)
     assert alias > paraphrase > unrelated + 0.2 and nothing == 0
 
-    labelled = embedding_scores(listings, profile, embeddings).join(sample.read("skill_labels"), "listing_id")
+    labelled = embedding_scores(bags, profile, embeddings).join(sample.read("skill_labels"), "listing_id")
     assert labelled.agg(F.corr("embedding_score", F.size("required_skills"))).first()[0] > 0.7
 
 
