@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobatlas.operators.groups import salt
+from jobatlas.sources.storage import materialize
 
-# Spark prunes a ranking before the shuffle if its limit is a constant of at most this size.
+# Spark prunes a ranking before the shuffle if its limit is at most this.
 _PRUNED_LIMIT = 1000
 
 Order = Sequence[Column | str]
@@ -18,21 +18,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, limit: int | Column, name: str = "position"
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "position") -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `name`.
 
-    With a small constant limit, each task keeps only its own leaders before the shuffle (the plan
-    shows a partial WindowGroupLimit). A larger limit, or one that differs by key, is first applied
-    to salted parts of the key. Either way a key's final ranking sees a multiple of its limit
-    rather than all its rows.
+    With a small limit, each task keeps only its own leaders before the shuffle; the plan shows a
+    partial WindowGroupLimit. With a larger one, many tasks share the numbering of a key's rows.
     """
-
-    def leaders(candidates: DataFrame, *parts: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
-        return candidates.withColumn(name, place).where(F.col(name) <= limit)
-
-    if isinstance(limit, Column) or limit > _PRUNED_LIMIT:
-        rows = leaders(rows, salt(*rows.columns))
-    return leaders(rows)
+    if limit <= _PRUNED_LIMIT:
+        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = _number_in_ranges(rows, keys, order, name)
+    return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
+def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Cut the ordered rows into ranges of even size, and let each count on from the ranges before it."""
+    part = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("range"))
+    # The ranges come from a sample, so they are fixed before they are counted.
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_part", part))
+    before = F.sum("count").over(Window.partitionBy("_part.key").orderBy("_part.range")) - F.col("count")
+    offsets = ranged.groupBy("_part").count().select("_part", before.alias("_before"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return ranged.join(offsets, "_part").select(*rows.columns, place.alias(name))

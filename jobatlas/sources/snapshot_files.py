@@ -194,6 +194,8 @@ class PackedFiles(SnapshotFiles):
 class LandingFolder(SnapshotFiles):
     """A folder into which the provider drops snapshot documents."""
 
+    _NESTED = False
+
     def __init__(self, spark: SparkSession, path: str):
         storage.require(spark, path, "landing folder")
         self.spark, self.path = spark, path
@@ -202,9 +204,9 @@ class LandingFolder(SnapshotFiles):
         """What the file of a snapshot is called in the folder."""
         return name
 
-    def snapshot_name(self, stored: Column) -> Column:
-        """The inverse of `stored_name`."""
-        return stored
+    def snapshot_name(self, path: Column) -> Column:
+        """The name of the snapshot in the file at that path."""
+        return F.substring_index(path, "/", -1)
 
     def files(self) -> DataFrame:
         return self._texts(self._scan(self.path))
@@ -225,39 +227,37 @@ class LandingFolder(SnapshotFiles):
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """file_name and content as a stream. A file must be complete when its name appears."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return self._texts(reader.load(storage.literal(self.path), **storage.stream_options(files_per_batch)))
+        reader = self.spark.readStream.schema(_BINARY_FILE).options(**storage.stream_options(files_per_batch))
+        return self._texts(reader.load(storage.literal(self.path), "binaryFile", recursiveFileLookup=self._NESTED))
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(storage.literal(path))
+        return self.spark.read.load(storage.literal(path), "binaryFile", recursiveFileLookup=self._NESTED)
 
     def _texts(self, scan: DataFrame) -> DataFrame:
-        name = self.snapshot_name(F.substring_index("path", "/", -1))
-        return scan.select(name.alias("file_name"), F.col("content").cast("string"))
+        return scan.select(self.snapshot_name(F.col("path")).alias("file_name"), F.col("content").cast("string"))
 
     def _passed_over(self, scan: DataFrame) -> DataFrame:
         """The files in the scan's listing that it has no row for. No content is read."""
-        uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-        name = self.snapshot_name(F.url_decode(encoded)).alias("file_name")
-        listed = self.spark.createDataFrame(uris).select(name, F.lit("").alias("content"))
+        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+        listed = uris.select(self.snapshot_name(path).alias("file_name"), F.lit("").alias("content"))
         return listed.join(self._texts(scan).select("file_name"), "file_name", "left_anti")
 
 
 class UnpackedFolder(LandingFolder):
     """A folder made by `PackedFiles.unpack`, in which any snapshot name is safe.
 
-    Names are URL-encoded, because file systems refuse some characters, and get a prefix, because
-    Spark skips files that start with '.' or '_'.
+    File systems refuse some characters and long names, so names are URL-encoded and continue in a
+    subfolder after 200 characters. The fixed start and end keep Spark from taking one for hidden.
     """
 
-    _PREFIX = "file-"
+    _NESTED = True
 
     def stored_name(self, name: Column) -> Column:
-        return F.concat(F.lit(self._PREFIX), F.url_encode(name))
+        return F.format_string("file-%s.json", F.regexp_replace(F.url_encode(name), ".{200}", "$0-/more-"))
 
-    def snapshot_name(self, stored: Column) -> Column:
-        return F.url_decode(F.regexp_replace(stored, f"^{self._PREFIX}", ""))
+    def snapshot_name(self, path: Column) -> Column:
+        return F.url_decode(F.regexp_replace(F.substring_index(path, "/file-", -1), r"-/more-|\.json$", ""))
 
 
 def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
@@ -272,7 +272,9 @@ def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for name, content in zip(batch["name"], batch["content"]):
                 with system.open_output_stream(draft) as out:
                     out.write(content.as_buffer())
-                system.move(draft, f"{folder}/{name.as_py()}")
+                target = f"{folder}/{name.as_py()}"
+                system.create_dir(target.rpartition("/")[0])
+                system.move(draft, target)
         return iter(())
 
     return write

@@ -36,9 +36,11 @@ def by_key(events: list[tuple]) -> dict[str, list[tuple]]:
     return {key: [event for event in events if event[0] == key] for key in {event[0] for event in events}}
 
 
-@pytest.mark.parametrize("limit, as_column", [(3, False), (2000, False), (40, True), (0, True)])
-def test_top_rows_of_each_key(events, event_frame, limit, as_column):
-    top = top_per_key(event_frame, ["key"], [F.desc("time")], F.lit(limit) if as_column else limit)
+@pytest.mark.parametrize("limit", [0, 3, 40, 2000])
+def test_top_rows_of_each_key(spark, events, event_frame, limit):
+    with_null_key = event_frame.replace("a", None, "key")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        top = top_per_key(with_null_key, ["key"], [F.desc("time")], limit)
     newest = [own[::-1][:limit] for own in by_key(events).values()]
     expected = [(event[2], place) for own in newest for place, event in enumerate(own, 1)]
     assert rows(top, "id", "position") == sorted(expected)

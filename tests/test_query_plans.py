@@ -10,6 +10,7 @@ from jobatlas.analytics import history
 from jobatlas.operators import groups
 from jobatlas.operators.dedupe import latest_hits
 from jobatlas.operators.groups import with_group_totals
+from jobatlas.operators.ranking import top_per_key
 from jobatlas.operators.timelines import with_neighbour
 from jobatlas.sources.tables import Tables
 from tests.helpers import assert_matches_sql, plan_of, settings
@@ -76,3 +77,10 @@ def test_one_huge_group_is_spread_over_all_tasks(spark):
     for result in (totals, with_neighbour(hot, "key", "time", "id", "found")):
         sizes = [row[1] for row in result.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()]
         assert len(sizes) == 8 and max(sizes) < 20_000 / 4
+
+
+def test_a_large_limit_is_ranked_by_several_tasks(spark):
+    hot = spark.range(20_000).withColumn("key", (F.col("id") < 0).cast("int"))
+    top = top_per_key(hot, ["key"], [F.desc("id")], 15_000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.position, row.id) for row in top) == [(place, 20_000 - place) for place in range(1, 15_001)]
+    assert len({row.task for row in top}) > 2

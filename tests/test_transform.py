@@ -63,8 +63,12 @@ def test_a_missing_folder_is_an_error(spark, folder):
 
 
 def test_unpacked_files_read_back_exactly(spark, odd_folder, folder):
-    packed = Tables(spark, odd_folder).snapshot_files()
-    assert rows(packed.unpack(f"{folder}/a b").all_files()) == rows(packed.all_files())
+    hard_names = [("ż" * 120, snapshot_text([{}])), ("a" * 200, ""), ("", "{}"), ("half._COPYING_", "{}")]
+    odd_files = Tables(spark, odd_folder).read("snapshot_files")
+    packed = PackedFiles(odd_files.union(frame(spark, "snapshot_files", hard_names)))
+    unpacked = packed.unpack(f"{folder}/a b")
+    assert rows(unpacked.all_files()) == rows(packed.all_files())
+    assert unpacked.postings("ż" * 120).count() == 1
     with pytest.raises(JobError, match="exists"):
         packed.unpack(f"{folder}/a b")
 
