@@ -6,12 +6,21 @@ MapReduce and Beyond" (2014), in a number of passes that grows with the logarith
 chain. Both steps only take a minimum per node, so no neighbourhood is gathered in one task.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.sources.storage import materialize
+from jobatlas.workers import ship_library
+
+# Bounds the edges that a task holds in memory.
+_BATCHES_AT_ONCE = 100
 
 
 def component_roots(edges: DataFrame, one: str, other: str, locality: str) -> DataFrame:
@@ -20,37 +29,37 @@ def component_roots(edges: DataFrame, one: str, other: str, locality: str) -> Da
     Edges are undirected; loops and edges with a null end link nothing. `locality` names a column
     that connected edges tend to share. It saves passes, and has no bearing on the result.
     """
-    proper = edges.where(F.col(one) != F.col(other)).select(locality, one, other)
+    ship_library(edges.sparkSession)
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    distinct = edges.where(F.col(one) != F.col(other)).groupBy(*ends).agg(F.min(F.xxhash64(locality)).alias("place"))
     # Rebalancing splits a locality that is too large for one task.
-    nearby = proper.hint("rebalance", locality).select(F.col(one).alias("node"), F.col(other).alias("root"))
-    links = materialize(_merge_locally(nearby))
+    nearby = distinct.hint("rebalance", "place").drop("place")
+    links = materialize(nearby.mapInArrow(_merge_locally, nearby.schema))
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by links from its nodes to the least that they reach there."""
-
-    def merge(batches):
-        parents, schema = {}, None
-
-        def root_of(node):
-            while (parent := parents.get(node, node)) != node:
-                grandparent = parents.get(parent, parent)
-                parents[node], node = grandparent, grandparent
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                lesser, greater = sorted(map(root_of, ends))
-                if lesser != greater:
-                    parents[greater] = lesser
-        if parents:
-            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
-
-    return edges.mapInArrow(merge, edges.schema)
+def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges to a graph over 0..n-1 in which `roots` names the least node that each node reaches."""
+    roots = roots.copy()
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
+
+
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges at hand by links from their nodes to the least that they reach there."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.concat_arrays([batch[side] for side in ("node", "root") for batch in held])
+        nodes = ends.unique().sort()
+        one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        places = np.arange(len(nodes))
+        roots = merge_roots(places, one, other)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)}).filter(roots != places)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -32,6 +32,16 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     return salted.join(parts.withColumns(whole), [key, "_salt"], "left").select(*rows.columns, *totals)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join rows to a table of any size that has one row per key.
+
+    A row of that table is copied only to the salted parts in which its key occurs.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner-join wide rows to a narrow, static table, sparing them the shuffle if that table is small.
 

@@ -27,12 +27,12 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int,
     if limit <= _PRUNED_LIMIT:
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
-        numbered = _number_in_ranges(rows, keys, order, name)
+        numbered = number_in_ranges(rows, keys, order, name)
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
-def _number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Cut the ordered rows into ranges of even size, and let each count on from the ranges before it."""
+def number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each key's rows from 1: they are cut into even ranges, which count on from the ranges before."""
     part = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("range"))
     # The ranges come from a sample, so they are fixed before they are counted.
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_part", part))

@@ -1,6 +1,7 @@
 """Spark settings for these jobs. Whatever the cluster or the caller has set takes precedence."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,27 @@ def build_session(name: str = "jobatlas", settings: Mapping[str, str] | None = N
     return spark
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for the length of a block, and then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings that large inputs need, where a running session leaves them unset."""
     defaults = {

@@ -50,6 +50,17 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return system.resolvePath(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all parent folders spelled out."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def sql_location(spark: SparkSession, path: str) -> str:
+    """The path as a quoted string for a table's LOCATION."""
+    return "'" + re.sub(r"([\\'])", r"\\\1", qualified(spark, path)) + "'"
+
+
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, since Spark's readers expand them."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -80,6 +91,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is not taken."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear complete or not at all. False if the name is already taken."""
     system, location = _resolve(spark, path)
