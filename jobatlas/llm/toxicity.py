@@ -6,17 +6,18 @@ for each word's stem and one for the word, which can only match whole. Both dict
 symbols that are frequent in all text, and each starts with those that set its own class apart.
 
 Every window of a text is compressed with both. A window counts if the toxic dictionary saves at least
-a threshold, and a logistic curve turns the savings into a probability. Threshold and curve are
-calibrated by cross-validation, on documents that the dictionaries in use have not seen.
+a threshold, and a logistic curve turns the savings into a probability. The threshold, the curve and how
+telling a symbol must be are calibrated by cross-validation, on texts that the dictionaries have not seen.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import Words, expand, hash_spans, over_texts, scramble, slices, valid_text
@@ -30,11 +31,14 @@ WINDOW_WORDS, STEM_BYTES = 64, 4
 
 # A dictionary has this many frequent symbols and at most so many of its own, of 8 bytes each.
 _SHARED_SYMBOLS, _OWN_SYMBOLS = 512, 8192
-# A class owns a symbol that is this many times likelier in it, by a G-test at the level 0.0001.
-_MIN_RATIO, _MIN_EVIDENCE = 8, 15.14
+# A class can own a symbol only if a G-test finds it likelier there, at the level 0.0001.
+_MIN_EVIDENCE = 15.14
 
+# Calibration chooses how many times likelier an own symbol must be, and how many bytes a window must save.
 _FOLDS = 3
+_RATIOS = (8, 32)
 _WINDOW_THRESHOLDS = (2, 4, 6, 8, 12, 16)
+
 _SYMBOL_BYTES_PER_WORD = 16
 # The compressor looks for no match in the last bytes of its input.
 _PADDING = bytes(24)
@@ -91,12 +95,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_EX
     if len(class_sizes) < 2:
         return ToxicityModel()
     examples = materialize(examples)
-    *held_out, whole = _train_dictionaries(examples)
+    symbols = _choose_symbols(examples)
+    held_out = [[_dictionaries(symbols, fold, ratio) for ratio in _RATIOS] for fold in range(_FOLDS)]
     toxic, features = _cross_validate(examples, held_out)
     weights = (np.array([class_sizes[0], class_sizes[1]]) / np.bincount(toxic))[toxic]
-    fits = [_fit_curve(features[:, at], toxic, weights / weights.mean()) for at in range(len(_WINDOW_THRESHOLDS))]
-    (_, (intercept, *slopes)), threshold = min(zip(fits, _WINDOW_THRESHOLDS))
-    return ToxicityModel(whole, threshold, intercept, tuple(slopes))
+    fits = [_fit_curve(setting, toxic, weights / weights.mean()) for setting in features.swapaxes(0, 1)]
+    (_, (intercept, *slopes)), (ratio, threshold) = min(zip(fits, product(_RATIOS, _WINDOW_THRESHOLDS)))
+    return ToxicityModel(_dictionaries(symbols, _FOLDS, ratio), threshold, intercept, tuple(slopes))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -154,13 +159,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, place = expand(np.diff(words.bounds))
         hashes = words.hashes()
         around = scramble(np.roll(hashes, 1) * (place > 0)) + np.roll(hashes * (place > 0), -1)
-        columns = {name: part[name].to_numpy()[text] for name in ("toxic", "fold")} | {"context": around.astype(np.int32)}
+        columns = {name: part[name].to_numpy()[text] for name in ("toxic", "fold")}
         for symbols in _symbols(words).T:
-            yield pa.record_batch({"symbol": symbols, **columns})
+            yield pa.record_batch({"symbol": symbols, **columns, "context": around.astype(np.int32)})
 
 
-def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
-    """Dictionaries from all examples but each fold in turn, and last from all of them.
+def _choose_symbols(examples: DataFrame) -> list[Row]:
+    """The dictionaries' symbols when trained `without` each fold, where fold `_FOLDS` leaves nothing out.
 
     A symbol counts once for each distinct context, so copies of one text cannot make its words telling.
     """
@@ -175,18 +180,20 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
     per_symbol = contexts.groupBy("symbol").agg(F.array(*map(counts_without, range(_FOLDS + 1))).alias("counts"))
     counts = materialize(per_symbol).select("symbol", F.inline("counts"))
     totals = counts.groupBy("without").agg(*[(F.sum(f"in_{mark}") + 1.0).alias(f"all_{mark}") for mark in (0, 1)])
-    ranked = top_per_key(
-        _candidates(join_lookup(counts, totals, "without")), ["without", "part"], [F.desc("merit"), "symbol"], _OWN_SYMBOLS
-    )
-    chosen = ranked.where((F.col("part") != "shared") | (F.col("position") <= _SHARED_SYMBOLS)).collect()
+    candidates = _candidates(join_lookup(counts, totals, "without"))
+    ranked = top_per_key(candidates, ["without", "part"], [F.desc("merit"), "symbol"], _OWN_SYMBOLS)
+    return ranked.where((F.col("part") != "shared") | (F.col("position") <= _SHARED_SYMBOLS)).collect()
+
+
+def _dictionaries(symbols: list[Row], without: int, min_ratio: float) -> Dictionaries:
+    """The end of a dictionary is cheapest to refer to. It has the shared part, so that costs the same in both."""
 
-    def content(fold: int, owner: str) -> bytes:
-        rows = [row for row in chosen if row.without == fold and row.part in (owner, "shared")]
-        # The end of a dictionary is cheapest to refer to, and must be the same in both.
-        rows.sort(key=lambda row: (row.part == "shared", -row.position))
-        return _PADDING + np.array([row.symbol for row in rows], "<i8").tobytes() + _PADDING
+    def part(name: str, least: float) -> bytes:
+        rows = [row for row in symbols if (row.without, row.part) == (without, name) and row.ratio >= least]
+        return np.array([row.symbol for row in sorted(rows, key=lambda row: -row.position)], "<i8").tobytes()
 
-    return [Dictionaries(content(fold, "ordinary"), content(fold, "toxic")) for fold in range(_FOLDS + 1)]
+    shared = part("shared", 0) + _PADDING
+    return Dictionaries(*(_PADDING + part(owner, min_ratio) + shared for owner in ("ordinary", "toxic")))
 
 
 def _candidates(counts: DataFrame) -> DataFrame:
@@ -195,20 +202,22 @@ def _candidates(counts: DataFrame) -> DataFrame:
     rate, together = [seen[mark] / size[mark] for mark in (0, 1)], seen[0] + seen[1]
     surprise = [F.log(rate[mark] * (size[0] + size[1]) / together) for mark in (0, 1)]
     evidence = 2 * sum(F.coalesce(seen[mark] * surprise[mark], F.lit(0.0)) for mark in (0, 1))
-    owner = F.when(rate[1] > _MIN_RATIO * rate[0], "toxic").when(rate[0] > _MIN_RATIO * rate[1], "ordinary")
-    part = F.coalesce(F.when(evidence >= _MIN_EVIDENCE, owner), F.lit("shared"))
-    merit = F.when(part == "shared", together).otherwise(evidence)
-    return counts.where(together > 1).select("without", "symbol", part.alias("part"), merit.alias("merit"))
+    ratio = F.coalesce(F.try_divide(F.greatest(*rate), F.least(*rate)), F.lit(np.inf))
+    telling = (evidence >= _MIN_EVIDENCE) & (ratio >= min(_RATIOS))
+    part = F.when(~telling, "shared").when(rate[1] > rate[0], "toxic").otherwise("ordinary")
+    merit = F.when(telling, evidence).otherwise(together)
+    recurring = counts.where(together > 1)
+    return recurring.select("without", "symbol", part.alias("part"), ratio.alias("ratio"), merit.alias("merit"))
 
 
-def _cross_validate(examples: DataFrame, held_out: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
-    """The examples' labels, and their features under the dictionaries that were trained without their fold."""
+def _cross_validate(examples: DataFrame, held_out: list[list[Dictionaries]]) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' labels, and their features for each ratio and threshold, from dictionaries without their fold."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            for fold, dictionaries in enumerate(held_out):
+            for fold, by_ratio in enumerate(held_out):
                 own = part.filter(part["fold"].to_numpy() == fold)
-                features = dictionaries.features(own["text"], _WINDOW_THRESHOLDS).tolist()
+                features = np.hstack([each.features(own["text"], _WINDOW_THRESHOLDS) for each in by_ratio]).tolist()
                 nested = pa.array(features, pa.list_(pa.list_(pa.float64())))
                 yield pa.record_batch({"toxic": own["toxic"], "features": nested})
 
