@@ -62,7 +62,7 @@ def _next_runs(moments: DataFrame, runs: DataFrame) -> DataFrame:
 
 def posting_versions(hits: DataFrame) -> DataFrame:
     """Every version of each posting with the period in which it held."""
-    observed = first_per_key(identified(hits), ["jobId", "ingested_at_utc"], ["hit_id"])
+    observed = first_per_key(identified(hits), ["jobId", "ingested_at_utc"], ["hit_id", "snapshot_id"])
     values = to_processed(observed, "ingested_at_utc").withColumn(SCORE, whole_score(SCORE))
     return versions(values, "jobId", "ingested_at_utc", TRACKED)
 

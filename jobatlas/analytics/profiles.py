@@ -3,15 +3,13 @@
 Texts are scanned once, before any shuffle, so only the few matched slots cross the network.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import constant
 from jobatlas.functions.skills import SkillProfile, percentage
 from jobatlas.operators.dedupe import distinct_listings, first_hits_per_snapshot, latest_hits
 from jobatlas.operators.postings import match_fields, with_skill_slots
+from jobatlas.operators.term_join import join_terms
 
 
 def listing_slots(listings: DataFrame, profile: SkillProfile) -> DataFrame:
@@ -24,29 +22,25 @@ def listing_matches(listings: DataFrame, profile: SkillProfile) -> DataFrame:
     return listing_slots(listings, profile).withColumns(match_fields(profile)).drop("slots")
 
 
-def best_profiles(listings: DataFrame, profiles: Mapping[str, SkillProfile]) -> DataFrame:
-    """The profile that each listing scores highest with; ties go to more matches, then by name."""
-    names = sorted(profiles)
-    everything = SkillProfile.chained(profiles[name] for name in names)
-    sizes = constant([len(profiles[name]) for name in names], "array<int>")
-    owners = constant([rank for rank, name in enumerate(names) for _ in profiles[name].skills], "array<int>")
-
-    def fit(rank: Column) -> Column:
-        matched = F.size("ranks") - F.size(F.array_remove("ranks", rank))
-        return F.struct(percentage(matched, sizes[rank]).alias("score"), matched, (-rank).alias("precedence"))
-
-    scored = (
-        listing_slots(listings, everything)
-        .withColumn("ranks", F.transform("slots", lambda slot: owners[slot]))
-        .withColumn("best", F.array_max(F.transform(F.array_distinct("ranks"), fit)))
-    )
-    winner = -F.col("best.precedence")
-    return scored.select(
+def best_profiles(listings: DataFrame, skills: DataFrame) -> DataFrame:
+    """The profile of a skill table that each listing scores highest with; ties go to more matches, then by name."""
+    spellings = F.explode(F.array_append(F.coalesce("aliases", F.array()), F.col("keyword")))
+    sizes = skills.groupBy("profile").agg(F.count("*").alias("size"))
+    terms = skills.join(sizes, "profile").select("profile", "size", "skill_id", "keyword", spellings.alias("term"))
+    texts = listings.select("listing_id", F.explode(F.array("jobTitle", "jobDescription")).alias("text"))
+
+    matched = F.sort_array(F.collect_set(F.struct("skill_id", "keyword")))["keyword"].alias("matched")
+    mentions = join_terms(texts, "text", terms).repartition("listing_id")
+    fits = mentions.groupBy("listing_id", "profile", "size").agg(matched)
+    score = percentage(F.size("matched"), F.col("size")).alias("score")
+    best = F.min(F.struct(-score, -F.size("matched"), "profile", score, "matched")).alias("best")
+    winners = fits.groupBy("listing_id").agg(best, F.count("*").alias("profiles"))
+    return listings.select("listing_id").distinct().join(winners, "listing_id", "left").select(
         "listing_id",
-        F.get(constant(names, "array<string>"), winner).alias("best_profile"),
+        F.col("best.profile").alias("best_profile"),
         F.coalesce("best.score", F.lit(0)).cast("int").alias("best_score"),
-        everything.keywords_at(F.filter("slots", lambda slot: owners[slot] == winner)).alias("matchedKeywords"),
-        F.size(F.array_distinct("ranks")).alias("profiles_matched"),
+        F.coalesce("best.matched", F.array()).alias("matchedKeywords"),
+        F.coalesce("profiles", F.lit(0)).cast("int").alias("profiles_matched"),
     )
 
 

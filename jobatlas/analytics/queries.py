@@ -111,7 +111,7 @@ def match_skills(spark: SparkSession, data_dir: str, profile: str = "default") -
 def best_profile_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill profile that fits each listing best."""
     tables = Tables(spark, data_dir)
-    return profiles.best_profiles(tables.read_spread("board_listings"), tables.profiles())
+    return profiles.best_profiles(tables.read_spread("board_listings"), tables.read("skill_profiles"))
 
 
 def historical_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def title_versus_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def seniority_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each set of candidate seniority rules would move."""
     tables = Tables(spark, data_dir)
-    return seniority_rules.rule_impact(tables.read("raw_postings"), tables.rule_sets())
+    return seniority_rules.rule_impact(tables.read("raw_postings"), tables.read("seniority_rules"))
 
 
 def unspecified_title_words(spark: SparkSession, data_dir: str) -> DataFrame:

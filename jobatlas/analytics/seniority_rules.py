@@ -1,7 +1,5 @@
 """How well the seniority rules work, and what changing them would do."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +9,13 @@ from jobatlas.functions.seniority import (
     STATED_SENIORITIES,
     TITLE_RULES,
     UNSPECIFIED,
-    Rule,
     seniority_of,
 )
-from jobatlas.functions.text import distinct_words
+from jobatlas.functions.text import distinct_words, fold
 from jobatlas.operators.dedupe import latest_hits
+from jobatlas.operators.groups import join_lookup
+from jobatlas.operators.term_join import join_terms
+from jobatlas.sources.storage import materialize
 
 
 def title_against_level(hits: DataFrame) -> DataFrame:
@@ -39,17 +39,25 @@ def title_against_level(hits: DataFrame) -> DataFrame:
     )
 
 
-def rule_impact(hits: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """For each candidate rule set, how many postings go from which seniority to which."""
-    names = constant(list(rule_sets), "array<string>")
-    verdicts = F.array(*[seniority_of(rules=rules) for rules in rule_sets.values()])
-    by_name = F.map_from_arrays(names, verdicts.cast("array<string>"))
-    placed = _wordings(hits).select(seniority_of().alias("old_seniority"), by_name.alias("verdicts"), "postings")
-    return (
-        placed.select("*", F.explode("verdicts").alias("rule_set", "new_seniority"))
-        .groupBy("rule_set", "old_seniority", "new_seniority")
-        .agg(F.sum("postings").alias("postings"))
+def rule_impact(hits: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each set of a rule table, how many postings go from which seniority to which."""
+    wording = F.struct("jobTitle", "experienceLevel").alias("wording")
+    wordings = materialize(_wordings(hits).select(wording, seniority_of().alias("old_seniority"), "postings"))
+    by_title = join_terms(
+        wordings.withColumn("title", F.col("wording.jobTitle")), "title", rules.where(F.col("applies_to") == "title")
     )
+    levels = rules.where((F.col("applies_to") == "level") & (F.col("term") != "")).withColumn("term", F.lower("term"))
+    by_level = join_lookup(wordings.withColumn("term", fold("wording.experienceLevel")), levels, "term")
+    first_match = F.min_by("seniority", "rule_id").alias("new_seniority")
+    placed = by_title.unionByName(by_level).groupBy("rule_set", *wordings.columns).agg(first_match)
+
+    # Under each set all postings start as unspecified, and a matching rule moves its own out of there.
+    totals = constant(dict(wordings.groupBy("old_seniority").sum("postings").collect()), "map<string,bigint>")
+    start = rules.select("rule_set").distinct().select("rule_set", F.explode(totals).alias("old_seniority", "postings"))
+    left = placed.select("rule_set", "old_seniority", -F.col("postings"))
+    moves = start.union(left).withColumn("new_seniority", F.lit(UNSPECIFIED)).unionByName(placed.drop("wording"))
+    summed = moves.groupBy("rule_set", "old_seniority", "new_seniority").agg(F.sum("postings").alias("postings"))
+    return summed.where(F.col("postings") > 0)
 
 
 def unplaced_words(hits: DataFrame) -> DataFrame:

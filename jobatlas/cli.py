@@ -14,9 +14,12 @@ from jobatlas.errors import JobError, MissingInputError
 from jobatlas.functions.skills import DEFAULT_PROFILE, SkillProfile
 from jobatlas.operators.search import WINDOW_SECONDS
 from jobatlas.plans import catch_up, chain, ingest, load, transform, validate
+from jobatlas.plans.archive_files import archive_files
+from jobatlas.plans.widen import NewField, widen
 from jobatlas.session import build_session
 from jobatlas.sources.archive import SnapshotArchive
 from jobatlas.sources.processed import ProcessedFolder
+from jobatlas.sources.raw_layer import RawLayer
 from jobatlas.sources.snapshot_files import LandingFolder
 from jobatlas.sources.tables import Tables
 from jobatlas.sources.warehouse import Warehouse
@@ -27,7 +30,7 @@ log = logging.getLogger("jobatlas")
 _OPTIONS = {
     "--root": {"help": "folder of the raw, processed and warehouse layers"},
     "--tables": {"help": "folder of the input tables"},
-    "--landing": {"help": "folder of JSON snapshots from the provider"},
+    "--landing": {"help": "folder of raw snapshots (default: raw/ under --root)"},
     "--keyword": {"default": ingest.DEFAULT_KEYWORD, "help": "role to search for"},
     "--location": {"default": ingest.DEFAULT_LOCATION, "help": "place to search in"},
     "--max-items": {"type": int, "default": ingest.DEFAULT_MAX_ITEMS, "help": "how many of the newest results to keep"},
@@ -41,6 +44,7 @@ _OPTIONS = {
     "--stages": {"nargs": "+", "choices": chain.STAGES, "default": chain.STAGES, "help": "stages to run"},
     "--through": {"type": date.fromisoformat, "help": "last day to load"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
+    "--field": {"nargs": 3, "action": "append", "metavar": ("NAME", "PATH", "TYPE"), "help": "a column to add"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing its top"},
     "statement": {"help": "SQL over the views jobs and v_daily_summary"},
     "name": {"help": "a query that the list command names"},
@@ -61,17 +65,13 @@ class Run:
         return Tables(self.spark, self.options.tables)
 
     @property
-    def landing(self) -> LandingFolder:
-        return LandingFolder(self.spark, self.options.landing)
+    def raw(self) -> RawLayer:
+        return RawLayer(LandingFolder(self.spark, self.options.landing or self.folder("raw")))
 
     @property
     def archive(self) -> SnapshotArchive:
         return SnapshotArchive(self.spark, self.folder("raw"))
 
-    @property
-    def snapshots(self) -> transform.Snapshots:
-        return self.landing if self.options.landing else self.archive
-
     @property
     def hits(self) -> DataFrame:
         if self.options.from_tables:
@@ -98,6 +98,8 @@ class Run:
         raise MissingInputError(f"There is no skill profile named {name}")
 
     def folder(self, name: str) -> str:
+        if self.options.root is None:
+            raise MissingInputError("Name the folder of the layers with --root")
         return f"{self.options.root}/{name}"
 
     def deliver(self, result: DataFrame) -> None:
@@ -115,8 +117,8 @@ def _ingest(run: Run) -> None:
 
 
 def _transform(run: Run) -> None:
-    """Clean a snapshot of the archive or of --landing, by default the newest, into Parquet and CSV."""
-    transform.transform(run.snapshots, run.processed, run.options.snapshot)
+    """Clean a raw snapshot, by default the newest, into Parquet and CSV."""
+    transform.transform(run.raw, run.processed, run.options.snapshot)
 
 
 def _load(run: Run) -> None:
@@ -133,7 +135,7 @@ def _run_searches(run: Run) -> None:
 
 def _replay(run: Run) -> None:
     """Transform and load a past snapshot again."""
-    chain.replay(run.snapshots, run.options.snapshot, run.processed, run.warehouse)
+    chain.replay(run.raw, run.options.snapshot, run.processed, run.warehouse)
 
 
 def _archive_runs(run: Run) -> None:
@@ -157,31 +159,39 @@ def _catch_up(run: Run) -> None:
     catch_up.catch_up(run.hits, run.warehouse, run.options.through)
 
 
-def _compact(run: Run) -> None:
-    """Fold the warehouse's recent loads into one full copy, and list the folders that this frees."""
-    table = run.warehouse.table
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+def _archive_files(run: Run) -> None:
+    """Archive the files of --landing with nothing trimmed, and report those left out."""
+    run.deliver(archive_files(run.raw.landing, run.archive))
+
+
+def _widen(run: Run) -> None:
+    """Add columns to the warehouse, and fill them from the raw snapshots."""
+    widen(run.warehouse, run.raw, [NewField(*field) for field in run.options.field])
+
+
+def _superseded(run: Run) -> None:
+    """List the warehouse's earlier copies, which may be removed once nobody is reading them."""
+    print(*run.warehouse.table.superseded(), sep="\n")
 
 
 def _check(run: Run) -> None:
     """Tell usable snapshot files from corrupt, itemless and empty ones."""
-    run.deliver(run.landing.check(run.options.strict))
+    run.deliver(run.raw.check(run.options.strict))
 
 
 def _validate(run: Run) -> None:
     """Sort raw items into valid and quarantined ones, under validated/."""
-    validate.validate(run.landing, run.folder("validated"), run.options.strict)
+    validate.validate(run.raw, run.folder("validated"), run.options.strict)
 
 
 def _backfill(run: Run) -> None:
     """Transform every snapshot file, under backfill/."""
-    transform.backfill(run.landing, run.folder("backfill"))
+    transform.backfill(run.raw, run.folder("backfill"))
 
 
 def _watch(run: Run) -> None:
     """Load the snapshot files that landed since the last call, and with --every keep doing so."""
-    job = snapshots_to_warehouse(run.landing, run.warehouse, run.folder("watch"))
+    job = snapshots_to_warehouse(run.raw, run.warehouse, run.folder("watch"))
     if run.options.every:
         job.start(run.options.every).awaitTermination()
     else:
@@ -219,11 +229,13 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], str, str]] = {
     "refresh": (_refresh, "--tables --root --profile", "--from-tables"),
     "rebuild": (_rebuild, "--root", "--from-tables --tables"),
     "catch-up": (_catch_up, "--root", "--from-tables --tables --through"),
-    "compact": (_compact, "--root", ""),
-    "check": (_check, "--landing", "--strict --output"),
-    "validate": (_validate, "--landing --root", "--strict"),
-    "backfill": (_backfill, "--landing --root", ""),
-    "watch": (_watch, "--landing --root", "--every"),
+    "archive-files": (_archive_files, "--landing --root", "--output"),
+    "widen": (_widen, "--root --field", "--landing"),
+    "superseded": (_superseded, "--root", ""),
+    "check": (_check, "", "--root --landing --strict --output"),
+    "validate": (_validate, "--root", "--landing --strict"),
+    "backfill": (_backfill, "--root", "--landing"),
+    "watch": (_watch, "--root", "--landing --every"),
     "sql": (_sql, "--root", "statement --output"),
     "query": (_query, "--tables", "name --output"),
 }

@@ -191,6 +191,40 @@ FROM (
     FROM ($file_elements) WHERE json_type(item) = 'OBJECT'
 )
 
+-- $file_statuses: each snapshot file with its status, time and item counts
+SELECT file_name, status, ingested_at,
+       CASE WHEN json_type(document, '$.item_count') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(document ->> '$.item_count' AS BIGINT) END AS declared_items,
+       len(items) AS actual_items, declared_items = actual_items AS count_matches
+FROM ($parsed_files)
+
+-- $item_faults: one row per fault of an item
+WITH elements AS ($file_elements), fields AS (
+    SELECT file_name, item_pos, field, item -> field AS value,
+           nullif(json_type(item, field), 'NULL') AS kind, item ->> 'publishedAt' AS publishedAt
+    FROM elements, unnest([
+        'jobId', 'jobTitle', 'companyName', 'location', 'experienceLevel', 'contractType', 'workType', 'sector',
+        'publishedAt', 'keywordMatchScorePercentage', 'matchedKeywords', 'unmatchedKeywords', 'jobUrl', 'jobDescription'
+    ]) AS posting(field)
+    WHERE json_type(item) = 'OBJECT'
+), checked AS (
+    SELECT file_name, item_pos, field, CASE
+        WHEN field = 'jobId' AND coalesce(value ->> '$', '') = '' THEN 'missing'
+        WHEN kind IS NULL THEN NULL
+        WHEN field = 'keywordMatchScorePercentage' THEN CASE
+            WHEN kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'wrong_type'
+            WHEN try_cast(value AS DOUBLE) NOT BETWEEN 0 AND 100 THEN 'out_of_range' END
+        WHEN field LIKE '%matchedKeywords' THEN CASE
+            WHEN kind <> 'ARRAY' OR NOT list_has_all(['VARCHAR'], json_type(value, '$[*]')) THEN 'wrong_type' END
+        WHEN kind <> 'VARCHAR' THEN 'wrong_type'
+        WHEN field = 'publishedAt' AND $published IS NULL THEN 'bad_date'
+    END AS problem
+    FROM fields
+)
+SELECT * FROM checked WHERE problem IS NOT NULL
+UNION ALL
+SELECT file_name, item_pos, '', 'not_object' FROM elements WHERE json_type(item) IS DISTINCT FROM 'OBJECT'
+
 -- $observations: each posting's tracked values at each time that it was fetched
 SELECT jobId, ingested_at_utc AS seen_at,
        {jobTitleClean: $clean_title, companyName: companyName, city: $city, seniority: $seniority,

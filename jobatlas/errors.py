@@ -19,7 +19,3 @@ class SnapshotExistsError(JobError):
 
 class ConstraintError(JobError):
     """Rows break the design of the table they are meant for."""
-
-
-class ConcurrentWriteError(JobError):
-    """Another writer changed a table while this job was writing to it."""

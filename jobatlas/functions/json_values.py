@@ -24,7 +24,20 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_unfit"}
+# Spark walks a variant by recursion, so what lies deeper than this in a document is read as null.
+MAX_DEPTH = 100
+
+# One bracket, or all that stands between two brackets.
+_BRACKET_OR_RUN = r'(?s)(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++|.'
+_NO_LIMIT = 2**31 - 1
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unfit",
+    "maxNumLen": str(_NO_LIMIT),
+    "maxStringLen": str(_NO_LIMIT),
+}
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -41,27 +54,64 @@ def parse_document(text: Column | str, members: T.StructType) -> Column:
     """
     text = as_column(text)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair": ['), text, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}"))
     wrapper = struct_of(pair=T.ArrayType(struct_of(members, _seal=LONG)), _unfit=TEXT)
 
+    def sealed(value: Column) -> Column:
+        return F.concat(F.lit('{"pair": ['), value, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}"))
+
     def as_declared(parsed: Column) -> Column:
         intact = parsed["_unfit"].isNull() & (F.get(parsed["pair"], 1)["_seal"] == seal)
         return F.when(intact, parsed["pair"][0].dropFields("_seal"))
 
     def as_found(parsed: Column) -> Column:
         found = [
-            F.try_variant_get(parsed, f"$.pair[0].{field.name}", field.dataType.simpleString()).alias(field.name)
+            F.try_variant_get(parsed["pair"], f"$[0].{field.name}", field.dataType.simpleString()).alias(field.name)
             for field in members
         ]
-        return F.when(F.try_variant_get(parsed, "$.pair[1]._seal", "bigint") == seal, F.struct(*found))
+        return F.when(F.try_variant_get(parsed["pair"], "$[1]._seal", "bigint") == seal, F.struct(*found))
 
     # Only a text that does not fit the schema is parsed again, to tell other JSON from broken JSON.
+    # The parts that are too deep are skimmed for their syntax before they are cut out.
+    skimmed = parse_line(sealed(text), struct_of(_unfit=TEXT, _seal=LONG), _NO_LIMIT)
+    again = parse_line(sealed(_shallow(text)), struct_of(pair=T.VariantType()))
     document = F.coalesce(
-        bound(F.from_json(sealed, wrapper, _STRICT), as_declared), bound(F.try_parse_json(sealed), as_found)
+        bound(parse_line(sealed(text), wrapper), as_declared),
+        F.when(bound(skimmed, lambda parsed: parsed["_unfit"].isNull()), bound(again, as_found)),
     )
     return F.when(F.is_valid_utf8(text), document)
 
 
+def parse_line(text: Column | str, members: T.StructType, max_depth: int = MAX_DEPTH + 2) -> Column:
+    """The declared members of a JSON object, whose strings and numbers may be of any length."""
+    return F.from_json(text, members, _STRICT | {"maxNestingDepth": str(max_depth)})
+
+
+def _shallow(text: Column) -> Column:
+    """Valid JSON text with null in place of each array or object below `MAX_DEPTH`."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth, at, cuts = state["depth"], state["at"], state["cuts"]
+        change = F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        crosses = 2 * depth + change == 2 * MAX_DEPTH + 1
+        cuts = F.when(crosses, F.array_append(cuts, at + (change < 0).cast("int"))).otherwise(cuts)
+        return F.struct((depth + change).alias("depth"), (at + F.length(piece)).alias("at"), cuts.alias("cuts"))
+
+    def rejoin(cuts: Column) -> Column:
+        kept = F.transform(cuts, lambda start, at: F.when(at % 2 == 0, F.substr(text, start, cuts[at + 1] - start)))
+        return F.array_join(kept, "null")
+
+    start = constant({"depth": 0, "at": 1, "cuts": [1]}, "depth int, at int, cuts array<int>")
+    pieces = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
+    return F.aggregate(pieces, start, step, lambda end: rejoin(F.array_append(end["cuts"], end["at"])))
+
+
+def to_text(record: Column) -> Column:
+    """A struct as one line of JSON, with its null fields and all digits of its times."""
+    to_the_microsecond = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    times = {"timestampNTZFormat": to_the_microsecond, "timestampFormat": f"{to_the_microsecond}XXX", "timeZone": "UTC"}
+    return F.to_json(record, {"ignoreNullFields": "false", **times})
+
+
 def member(value: Column | str, path: str) -> Column:
     """The value under a dotted path of case-sensitive keys; null if there is none."""
     return F.try_variant_get(value, f"$.{path}", "variant")
@@ -102,6 +152,14 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
+def as_whole_number(value: Column) -> Column:
+    """A number whose value is whole and fits a bigint, however it is written; null for anything else."""
+    rough = value.try_cast("double")
+    fits = F.when(F.schema_of_variant(value) == "DOUBLE", (rough == F.rint(rough)) & (F.abs(rough) < 2.0**63))
+    whole = fits.otherwise(F.to_json(value).rlike(r"^-?\d+(\.0*)?$"))
+    return F.when((json_type(value) == "number") & whole, value.try_cast("long"))
+
+
 def as_identifier(value: Column) -> Column:
     """A string's text or an integer's digits; null for anything else."""
     kind = F.schema_of_variant(value)

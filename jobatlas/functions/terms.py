@@ -17,8 +17,8 @@ from jobatlas.functions.columns import constant
 from jobatlas.functions.text import WORD_CHARACTER, or_empty
 
 # Java looks behind by UTF-16 units, and a letter outside the basic plane takes two of them.
-_START = f"(?<!{WORD_CHARACTER}{{1,2}})"
-_END = f"(?!{WORD_CHARACTER})"
+WORD_START = f"(?<!{WORD_CHARACTER}{{1,2}})"
+WORD_END = f"(?!{WORD_CHARACTER})"
 
 
 def has_any_term(text: Column | str, terms: Collection[str]) -> Column:
@@ -39,7 +39,7 @@ def find_term_groups(texts: Sequence[Column | str], groups: Sequence[Iterable[st
     pattern = F.lit(_mention_of(owners))
     mentions = F.concat(*[F.regexp_extract_all(_padded(text), pattern, 1) for text in texts])
     lookup = constant(_groups_by_mention(owners), "map<string,array<int>>")
-    found = F.transform(F.array_distinct(mentions), lambda term: lookup[_caseless_column(term)])
+    found = F.transform(F.array_distinct(mentions), lambda term: lookup[caseless_column(term)])
     return F.sort_array(F.array_distinct(F.flatten(F.array_compact(found))))
 
 
@@ -49,7 +49,7 @@ def tokens(text: Column | str, terms: Collection[str] = (), punctuation: bool =
     With `punctuation`, every other sign and every line break is a token too.
     """
     others = r"|[^\s\p{Z}]|\n" if punctuation else ""
-    whole_terms = f"{_may_start(terms)}(?={_any_of(terms)}){_START}{_any_of(terms)}{_END}|" if terms else ""
+    whole_terms = f"{_may_start(terms)}(?={_any_of(terms)}){WORD_START}{_any_of(terms)}{WORD_END}|" if terms else ""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"{whole_terms}{WORD_CHARACTER}+{others}"), 0)
 
 
@@ -62,7 +62,7 @@ def _mention_of(terms: Collection[str]) -> str:
 
     Cheap ASCII tests go first and the Unicode ones last, which more than halves the time of a scan.
     """
-    return rf"\W{_may_start(terms)}(?=({_any_of(terms)}){_END}){_START}"
+    return rf"\W{_may_start(terms)}(?=({_any_of(terms)}){WORD_END}){WORD_START}"
 
 
 def _may_start(terms: Collection[str]) -> str:
@@ -103,5 +103,5 @@ def _caseless(term: str) -> str:
     return term.replace("İ", "I").upper().lower()
 
 
-def _caseless_column(term: Column) -> Column:
+def caseless_column(term: Column) -> Column:
     return F.lower(F.upper(F.replace(term, F.lit("İ"), F.lit("I"))))

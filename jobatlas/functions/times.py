@@ -24,7 +24,17 @@ def parse_utc(text: Column | str) -> Column:
     """ISO-8601 text with date, time and offset as a UTC time, else null."""
     text = as_column(text)
     instant = F.when(text.rlike(_TIME_WITH_OFFSET), text.try_cast("timestamp_ltz"))
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return from_micros(F.unix_micros(instant))
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The UTC time so many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+
+
+def micros_of(time: Column | str) -> Column:
+    """The inverse of `from_micros`."""
+    return (seconds_between(F.expr(_EPOCH), time) * 1_000_000).cast("long")
 
 
 def format_utc(time: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Which of a posting's many records stands for it. The choice never depends on row order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.operators.ranking import first_per_key
@@ -11,14 +11,13 @@ def identified(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("jobId").isNotNull())
 
 
-def hit_recency() -> Column:
-    """Greatest for the latest hit: the one fetched last, and of those the one listed first."""
-    return F.struct("ingested_at_utc", F.bitwise_not("hit_id").alias("listed_first"))
-
-
 def latest_hits(hits: DataFrame, *per: str) -> DataFrame:
-    """The latest hit of each non-null jobId, optionally for each value of further columns."""
-    return first_per_key(identified(hits), ["jobId", *per], [F.desc("ingested_at_utc"), "hit_id"])
+    """The latest hit of each non-null jobId, optionally for each value of further columns.
+
+    That is the one fetched last, and of those the one listed first. Archived hits are numbered within
+    their snapshot, so the snapshot decides between searches that ran at the same moment.
+    """
+    return first_per_key(identified(hits), ["jobId", *per], [F.desc("ingested_at_utc"), "hit_id", "snapshot_id"])
 
 
 def first_hits_per_snapshot(hits: DataFrame) -> DataFrame:

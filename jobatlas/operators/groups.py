@@ -42,13 +42,13 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, most_rows: int | None = None) -> DataFrame:
     """Inner-join wide rows to a narrow, static table, sparing them the shuffle if that table is small.
 
-    Its rows are counted first. A larger one is joined by shuffle, where Spark splits hot keys on
-    its own, except in a stream: there the rows are salted.
+    Its rows are counted first, unless the caller has a bound. A larger one is joined by shuffle, where
+    Spark splits hot keys on its own, except in a stream: there the rows are salted.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if (lookup.count() if most_rows is None else most_rows) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key)
     if not rows.isStreaming:
         return rows.join(lookup, key)

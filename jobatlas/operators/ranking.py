@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobatlas.sources.storage import materialize
 
 # Spark prunes a ranking before the shuffle if its limit is at most this.
-_PRUNED_LIMIT = 1000
+PRUNED_LIMIT = 1000
 
 Order = Sequence[Column | str]
 
@@ -24,7 +24,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int,
     With a small limit, each task keeps only its own leaders before the shuffle; the plan shows a
     partial WindowGroupLimit. With a larger one, many tasks share the numbering of a key's rows.
     """
-    if limit <= _PRUNED_LIMIT:
+    if limit <= PRUNED_LIMIT:
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = number_in_ranges(rows, keys, order, name)

@@ -95,28 +95,3 @@ def versions(observations: DataFrame, key: str, time: str, tracked: Sequence[str
         )
         .select(key, "version", "valid_from", "valid_to", "observations", "_values.*")
     )
-
-
-def spell_pieces(events: DataFrame, key: str, time: str, max_gap_seconds: int) -> DataFrame:
-    """Events condensed to first_seen, last_seen and hits per key and period of `max_gap_seconds`.
-
-    No gap within such a period can split a spell, so `merge_spells` loses nothing by it.
-    """
-    pieces = events.groupBy(key, period_number(time, max_gap_seconds).alias("_period")).agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.count("*").alias("hits")
-    )
-    return pieces.drop("_period")
-
-
-def merge_spells(pieces: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
-    """Join a key's pieces or spells wherever they overlap or lie at most the gap apart."""
-    ordered = Window.partitionBy(key).orderBy("first_seen", "last_seen")
-    reach = F.max("last_seen").over(_before(ordered)) + F.make_dt_interval(secs=F.lit(max_gap_seconds))
-    marked = pieces.withColumn("_apart", F.col("first_seen") > reach)
-    numbered = marked.withColumn("_spell", F.count_if("_apart").over(ordered))
-    spells = numbered.groupBy(key, "_spell").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("hits").alias("hits"),
-    )
-    return spells.drop("_spell")

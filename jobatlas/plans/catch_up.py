@@ -1,6 +1,6 @@
-"""Catch the warehouse up on the archive, one load per day, safe to stop at any moment.
+"""Catch the warehouse up on the archive day by day, safe to stop at any moment.
 
-A day's log entry is the note of the commit that loads it, so the log and the table always agree.
+The log of loaded days is the note of the commit that loads them, so it and the table always agree.
 """
 
 import logging
@@ -14,7 +14,7 @@ from jobatlas.functions.columns import constant
 from jobatlas.functions.times import day_of, load_stamp, midnight
 from jobatlas.operators.dedupe import identified, latest_hits
 from jobatlas.operators.postings import to_processed, to_warehouse
-from jobatlas.schemas import LONG, struct_of
+from jobatlas.schemas import LONG, one_row, struct_of
 from jobatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ LOG_ENTRY = struct_of(
 
 def load_log(warehouse: Warehouse) -> DataFrame:
     """One row for each day that was loaded."""
-    return warehouse.table.notes(LOG_ENTRY).where(F.col("day").isNotNull())
+    return one_row(warehouse.spark).select(F.inline(constant(_logged(warehouse), f"array<{LOG_ENTRY.simpleString()}>")))
 
 
 def catch_up(
@@ -40,31 +40,43 @@ def catch_up(
     warehouse: Warehouse,
     through: date | None = None,
     loaded_at: datetime | None = None,
+    days_per_commit: int = 31,
 ) -> int:
     """Load the UTC days that are not yet logged, oldest first, and return how many there were.
 
-    A logged day is not loaded again, so use `through` to hold back days that may still get hits.
-    All due days are counted and written together, so the passes over the archive do not multiply.
+    A logged day is not loaded again, so use `through` to hold back days that may still get hits;
+    hits that came too late are counted in a warning. Each commit rewrites the table, so it takes in
+    `days_per_commit` days, which is also the most work that a stop can cost.
     """
-    logged = [row.day for row in load_log(warehouse).collect()]
-    due = hits.withColumn("day", day_of("ingested_at_utc")).where(~F.col("day").isin(logged))
-    if through:
-        due = due.where(F.col("day") <= through)
-
-    entries = _log_entries(due, warehouse.read())
-    if entries:
-        days = constant([entry["day"] for entry in entries], "array<date>")
-        # A plain lower bound lets Parquet skip the part of the archive that is loaded already.
-        recent = due.where(F.col("ingested_at_utc") >= midnight(days[0]))
-        latest = latest_hits(recent, "day").withColumn("turn", F.array_position(days, F.col("day")) - 1)
-        jobs = to_warehouse(to_processed(latest, "turn"), load_stamp(loaded_at), "turn")
-        warehouse.upsert_in_turn(jobs.hint("rebalance", "turn"), "turn", entries)
+    logged = _logged(warehouse)
+    dated = hits.withColumn("day", day_of("ingested_at_utc"))
+    arrived = {day.isoformat(): count for day, count in dated.groupBy("day").count().dropna().collect()}
+    if late := sum(max(arrived.pop(entry["day"], 0) - entry["raw_rows"], 0) for entry in logged):
+        log.warning("%d hits arrived for days that are already loaded; a rebuild takes them in", late)
+
+    days = sorted(day for day in map(date.fromisoformat, arrived) if day <= (through or date.max))
+    for first in range(0, len(days), days_per_commit):
+        due_days, logged_days = days[first : first + days_per_commit], [date.fromisoformat(e["day"]) for e in logged]
+        # Plain bounds let Parquet skip the rest of the archive.
+        start, last = F.lit(due_days[0]), F.lit(max(due_days + logged_days))
+        recent = dated.where(F.col("ingested_at_utc").between(midnight(start), midnight(last + 1)))
+        due = recent.where(F.col("day").isin(due_days))
+        # A day that arrives late must not overwrite what a later, logged day has to say.
+        latest = latest_hits(recent.where(F.col("day").isin(due_days + logged_days)))
+        if max(logged_days, default=date.min) > due_days[0]:
+            latest = latest.join(due.select("jobId").distinct(), "jobId", "left_semi")
+        logged = logged + _log_entries(due, warehouse)
+        warehouse.upsert(to_warehouse(to_processed(latest), load_stamp(loaded_at)), note={"days": logged})
         warehouse.serve()
-    log.info("Loaded %d days", len(entries))
-    return len(entries)
+    log.info("Loaded %d days", len(days))
+    return len(days)
+
+
+def _logged(warehouse: Warehouse) -> list[dict]:
+    return warehouse.table.current().note.get("days", [])
 
 
-def _log_entries(due: DataFrame, stored: DataFrame) -> list[dict]:
+def _log_entries(due: DataFrame, warehouse: Warehouse) -> list[dict]:
     """What loading each due day in turn will do to the table; one small entry per day."""
     sightings = due.groupBy("jobId", "day").count()
     unidentified = F.when(F.col("jobId").isNull(), F.col("count")).otherwise(0)
@@ -74,10 +86,10 @@ def _log_entries(due: DataFrame, stored: DataFrame) -> list[dict]:
         F.count("jobId").alias("upserted"),
     )
     debuts = identified(due).groupBy("jobId").agg(F.min("day").alias("day"))
-    new = debuts.join(stored, "jobId", "left_anti").groupBy("day").agg(F.count("*").alias("inserted"))
+    new = debuts.join(warehouse.read(), "jobId", "left_anti").groupBy("day").agg(F.count("*").alias("inserted"))
     counted = days.join(new, "day", "left").fillna({"inserted": 0})
 
-    entries, total = [], stored.count()
+    entries, total = [], warehouse.table.current().rows
     for row in sorted(counted.collect()):
         total += row.inserted
         derived = {"day": row.day.isoformat(), "updated": row.upserted - row.inserted}

@@ -9,9 +9,10 @@ from jobatlas.errors import JobError
 from jobatlas.functions.skills import DEFAULT_PROFILE, SkillProfile
 from jobatlas.plans.ingest import ingest_searches, with_snapshot_names
 from jobatlas.plans.load import LoadReport, load
-from jobatlas.plans.transform import Snapshots, transform, transform_archived
+from jobatlas.plans.transform import transform, transform_archived
 from jobatlas.sources.archive import SnapshotArchive
 from jobatlas.sources.processed import ProcessedFolder
+from jobatlas.sources.snapshots import Snapshots
 from jobatlas.sources.warehouse import Warehouse
 
 STAGES = ("ingest", "transform", "load")
@@ -47,11 +48,11 @@ def run_searches(
 
 def replay(
     snapshots: Snapshots,
-    name: str,
+    name: str | None,
     processed: ProcessedFolder,
     warehouse: Warehouse,
     loaded_at: datetime | None = None,
 ) -> LoadReport:
-    """Transform and load a past snapshot again. Its values replace stored ones, even newer ones."""
+    """Transform and load a snapshot, or the newest if none is named. Its values replace stored ones, even newer ones."""
     transform(snapshots, processed, name)
     return load(processed.parquet_path, warehouse, loaded_at)

@@ -15,8 +15,8 @@ from jobatlas.operators.postings import to_processed, to_warehouse, with_match_f
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.plans.reporting import log_rows
 from jobatlas.schemas import PROCESSED_POSTING
-from jobatlas.sources.keyed_table import Audit
 from jobatlas.sources.outputs import read_parquet, replace_parquet
+from jobatlas.sources.stored_table import Audit
 from jobatlas.sources.warehouse import SUMMARY_VIEW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def load(
     """Upsert the processed Parquet table, stamping its rows with `loaded_at`, by default now.
 
     The last load wins, even with nulls or older data, and nothing is ever deleted. `audit` sees
-    the written rows before any reader does, and stops the load by raising.
+    the new table before any reader does, and stops the load by raising.
     """
     processed = read_parquet(warehouse.spark, processed_path, "processed table")
     upserted = warehouse.upsert(prepare_batch(processed, load_stamp(loaded_at)).drop(*LOAD_ORDER), audit)
@@ -109,7 +109,8 @@ def _order_columns(processed: DataFrame) -> list[str]:
 def _report(warehouse: Warehouse, upserted: int, source: DataFrame) -> LoadReport:
     """Publish the SQL views of the table as it now is, and account for the load."""
     left_out = source.where(F.col("jobId").isNull()).count()
-    report = LoadReport(upserted, left_out, warehouse.read().count(), warehouse.serve())
+    warehouse.serve()
+    report = LoadReport(upserted, left_out, warehouse.table.current().rows, warehouse.summary())
     log.info(
         "Upserted %d rows and left out %d without a jobId; the table has %d rows",
         upserted,

@@ -5,21 +5,30 @@ tables are never changed, and the clocks are fixed so that results can be compar
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobatlas.errors import JobError
+from jobatlas.errors import JobError, MissingInputError
+from jobatlas.functions.json_values import json_type
 from jobatlas.functions.times import day_of, load_stamp
 from jobatlas.plans import catch_up, chain, ingest, load, transform, validate
-from jobatlas.schemas import KEYWORD_LISTS, RAW_POSTING, SCORE
+from jobatlas.plans.archive_files import archive_files
+from jobatlas.plans.widen import NewField, widen
+from jobatlas.schemas import KEYWORD_LISTS, PROCESSED_POSTING, RAW_POSTING, SCORE, no_rows
 from jobatlas.sources.archive import SnapshotArchive
-from jobatlas.sources.keyed_table import Audit
+from jobatlas.sources.outputs import read_parquet
 from jobatlas.sources.processed import ProcessedFolder, read_csv, write_csv
-from jobatlas.sources.storage import work_folder
+from jobatlas.sources.raw_layer import ARCHIVED, RawLayer
+from jobatlas.sources.snapshot_files import LandingFolder
+from jobatlas.sources.storage import make_folder, materialize, work_folder
+from jobatlas.sources.stored_table import Audit
 from jobatlas.sources.tables import Tables
-from jobatlas.sources.warehouse import Warehouse, serve
+from jobatlas.sources.warehouse import JOBS_VIEW, SUMMARY_VIEW, Warehouse, serve
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +36,21 @@ SEARCH_TIME = datetime(2024, 1, 31)
 LOAD_TIME = datetime(2024, 2, 1)
 RELOAD_TIME = datetime(2024, 2, 2)
 
+# Fields that the provider has begun to send, and that the transform drops.
+NEW_FIELDS = (
+    NewField("applicant_count", "applicantCount", "bigint"),
+    NewField("pay_from", "pay.from", "bigint"),
+    NewField("pay_to", "pay.to", "bigint"),
+    NewField("pay_currency", "pay.currency", "string"),
+)
+
+_PUBLISHED = "run int, output string, seniority string, succeeded boolean, postings bigint, avg_match_score double"
+
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the default search, and return the items of its new snapshot."""
     tables, archive = Tables(spark, data_dir), _new_archive(spark)
-    listings, profile = tables.read("board_listings"), tables.profile("default")
+    listings, profile = tables.read_untrimmed("board_listings"), tables.profile("default")
     name = ingest.ingest(listings, archive, as_of=SEARCH_TIME, profile=profile)
     envelope = archive.envelope(name)
     return archive.postings(name).select(
@@ -46,7 +65,7 @@ def ingest_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all saved searches, and return the items that were archived for each."""
     tables, archive = Tables(spark, data_dir), _new_archive(spark)
     searches = tables.read("saved_searches")
-    ingest.ingest_searches(tables.read_spread("board_listings"), searches, archive, tables.profile("default"))
+    ingest.ingest_searches(tables.read_untrimmed("board_listings"), searches, archive, tables.profile("default"))
     snapshots = ingest.with_snapshot_names(searches).select("snapshot", "snapshot_name", "search_id")
     return archive.items().join(snapshots, "snapshot").select(
         "search_id",
@@ -77,6 +96,33 @@ def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_untrimmed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the provider's files with nothing trimmed, and return each item as it reads back."""
+    archive = _new_archive(spark)
+    archive_files(Tables(spark, data_dir).snapshot_files(), archive)
+    unknown = F.sort_array(F.array_except(F.map_keys("fields"), F.lit(RAW_POSTING.names)))
+    described = json_type("item").alias("json_type"), F.coalesce(unknown, F.array()).alias("unknown_fields")
+    return archive.elements().select("file_name", F.col("item_pos").cast("int"), *described, "item_json")
+
+
+def process_shared_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all saved searches beside the landed files, then check, validate and transform them all together."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "shared-raw")
+    raw, searches = RawLayer(tables.landing_folder()), tables.read("saved_searches")
+    ingest.ingest_searches(tables.read_untrimmed("board_listings"), searches, raw.archive, tables.profile("default"))
+
+    faults = validate.validate(raw, f"{folder}/validated").faults
+    faulty = faults.groupBy("file_name").agg(F.count_distinct("item_pos").alias("faulty_items"))
+    postings = transform.backfill(raw, f"{folder}/backfill").groupBy("file_name").agg(F.count("*").alias("postings"))
+    stored_as = F.concat(F.lit(ARCHIVED), "snapshot").alias("file_name")
+    ingested = ingest.with_snapshot_names(searches).select(stored_as, "search_id")
+    figures = reduce(lambda rows, more: rows.join(more, "file_name", "left"), (ingested, faulty, postings), raw.check())
+    return figures.fillna(0, ["faulty_items", "postings"]).select(
+        F.when(F.col("search_id").isNull(), F.col("file_name")).alias("file_name"),
+        *("search_id", "status", "ingested_at", "actual_items", "count_matches", "faulty_items", "postings"),
+    )
+
+
 def check_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell usable snapshot files from corrupt, itemless and empty ones."""
     return Tables(spark, data_dir).snapshot_files().check()
@@ -96,7 +142,9 @@ def validate_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the newest file of the landing folder, and return the processed table."""
     landing = Tables(spark, data_dir).landing_folder()
-    return transform.transform(landing, _new_processed(spark)).postings
+    if (name := landing.newest()) is None:
+        return no_rows(spark, PROCESSED_POSTING)
+    return transform.transform(landing, _new_processed(spark), name).postings
 
 
 def transform_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +256,7 @@ def ingest_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all saved searches into a copy of the warehouse, and return its summary."""
     tables = Tables(spark, data_dir)
     report = chain.run_searches(
-        tables.read_spread("board_listings"),
+        tables.read_untrimmed("board_listings"),
         tables.read("saved_searches"),
         _new_archive(spark),
         _new_processed(spark),
@@ -221,12 +269,53 @@ def ingest_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the warehouse to SQL, and return its summary view with numbered rows."""
-    summary = serve(Tables(spark, data_dir).read("warehouse_jobs"))
+    serve(spark, Tables(spark, data_dir).path("warehouse_jobs"))
+    summary = spark.table(SUMMARY_VIEW)
     # The summary has one row per seniority, so one task can number it.
     largest_first = Window.orderBy(F.desc("postings"), F.asc_nulls_last("seniority"))
     return summary.select(F.row_number().over(largest_first).alias("position"), "*")
 
 
+def publish_for_bi_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the oldest snapshot, the newest, and then an empty folder, and show what clients read after each run."""
+    tables, empty_folder, client = Tables(spark, data_dir), work_folder(spark, "landing"), spark.newSession()
+    files, processed = tables.snapshot_files(), ProcessedFolder(spark, work_folder(spark, "processed"), True)
+    if (oldest := files.oldest()) is None:
+        return no_rows(spark, StructType.fromDDL(_PUBLISHED))
+    warehouse = _warehouse_copy(tables)
+    make_folder(spark, empty_folder)
+
+    seen, runs = [], [(files, oldest), (files, files.newest_with_items()), (LandingFolder(spark, empty_folder), None)]
+    for run, (snapshots, name) in enumerate(runs, 1):
+        try:
+            succeeded = bool(chain.replay(snapshots, name, processed, warehouse, RELOAD_TIME))
+        except MissingInputError as error:
+            log.warning("Run %d failed and published nothing: %s", run, error)
+            succeeded = False
+        outcome = {"run": F.lit(run), "succeeded": F.lit(succeeded)}
+        seen.append(materialize(_published_figures(client, processed).withColumns(outcome)))
+    return reduce(DataFrame.unionByName, seen, no_rows(spark, StructType.fromDDL(_PUBLISHED)))
+
+
+def backfill_new_fields(spark: SparkSession, data_dir: str, fields: Sequence[NewField] = NEW_FIELDS) -> DataFrame:
+    """Widen a copy of the warehouse with further fields of the raw items, and return the table."""
+    tables = Tables(spark, data_dir)
+    return widen(_warehouse_copy(tables), tables.snapshot_files(), fields)
+
+
+def _published_figures(client: SparkSession, processed: ProcessedFolder) -> DataFrame:
+    """Postings and mean score per output and seniority, for a client that knows only paths and names."""
+    tables = {
+        "parquet": read_parquet(client, processed.parquet_path),
+        "csv": read_csv(client, processed.csv_path),
+        JOBS_VIEW: client.table(JOBS_VIEW),
+    }
+    rows = [table.select(F.lit(name).alias("output"), "seniority", SCORE) for name, table in tables.items()]
+    counted = reduce(DataFrame.union, rows).groupBy("output", "seniority").agg(F.count("*"), F.avg(SCORE))
+    summary = client.table(SUMMARY_VIEW).withColumn("output", F.lit(SUMMARY_VIEW))
+    return summary.select("output", "seniority", "postings", "avg_match_score").union(counted)
+
+
 def _new_archive(spark: SparkSession) -> SnapshotArchive:
     return SnapshotArchive(spark, work_folder(spark, "archive"))
 

@@ -1,6 +1,2 @@
 -- Each snapshot file's status, time and item counts.
-SELECT file_name, status, ingested_at,
-       CASE WHEN json_type(document, '$.item_count') IN ('BIGINT', 'UBIGINT')
-            THEN try_cast(document ->> '$.item_count' AS BIGINT) END AS declared_items,
-       len(items) AS actual_items, declared_items = actual_items AS count_matches
-FROM ($parsed_files)
+$file_statuses

@@ -17,7 +17,8 @@ _STARTUP_SETTINGS = {
 def build_session(name: str = "jobatlas", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from `spark-submit` or `settings`."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    for key, value in missing_defaults(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -42,8 +43,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that large inputs need, where a running session leaves them unset."""
+def missing_defaults(spark: SparkSession) -> dict[str, str | int]:
+    """The settings that large inputs need and that a running session leaves unset."""
     defaults = {
         # Split a hot snapshot or company in a join even if that costs another shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -59,6 +60,4 @@ def apply_defaults(spark: SparkSession) -> None:
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

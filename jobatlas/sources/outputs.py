@@ -1,46 +1,54 @@
-"""Outputs that each run replaces, without deleting anything.
+"""Outputs that each run replaces at a fixed path, where any tool can open them.
 
-Spark's overwrite mode empties the target first, so a run that fails leaves no output at all, and
-a mistyped path costs whatever was there. Instead, each run writes `<path>/edition-<n>-<id>/`, and
-readers take the newest edition that is complete.
+Spark's overwrite mode empties the target first, so a run that fails leaves no output at all. Here a
+run writes under `_<name>.runs` beside the output, and its result takes the output's place only once
+it is whole. What was there before is kept under `_<name>.runs`, which Spark and Arrow skip.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.errors import JobError
 from jobatlas.sources import storage
 
 
 @contextmanager
-def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write to, which replaces the output at `path` if the block succeeds."""
-    newest = _newest(spark, path)
-    number = int(newest.split("-")[1]) + 1 if newest else 1
-    with storage.fresh_folder(spark, path, f"edition-{number:08d}-") as name:
-        yield f"{path}/{name}"
-        storage.mark_complete(spark, f"{path}/{name}")
-
-
-def current_edition(spark: SparkSession, path: str, what: str = "output") -> str:
-    """The folder that holds an output's files now; for a table without editions, `path` itself."""
-    storage.require(spark, path, what)
-    newest = _newest(spark, path)
-    return f"{path}/{newest}" if newest else path
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write a file or a folder to, which replaces the output at `path` if the block succeeds."""
+    inside = f"{storage.literal(path)}/"
+    if storage.has_match(spark, f"{inside}*") and not storage.has_match(spark, inside + "{_SUCCESS,_COMPLETE}"):
+        raise JobError(f"{path} holds files that are no job's output, so it is not replaced")
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    runs = f"{parent}/_{name}.runs"
+    with storage.scratch_folder(spark, runs) as scratch:
+        draft, earlier = f"{scratch}/{name}", f"{runs}/superseded-{uuid.uuid4().hex}"
+        yield draft
+        if had_output := storage.exists(spark, path):
+            storage.move(spark, path, earlier)
+        try:
+            storage.move(spark, draft, path)
+        except Exception:
+            if had_output:
+                storage.move(spark, earlier, path)
+            raise
 
 
 def replace_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet output at `path`, and return the stored rows."""
-    with new_edition(rows.sparkSession, path) as edition:
-        rows.write.parquet(edition, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(edition))
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft, partitionBy=partition_by)
+    return read_like(rows, path)
 
 
-def read_parquet(spark: SparkSession, path: str, what: str = "output") -> DataFrame:
-    """The current rows of a Parquet output, with whatever columns they were written with."""
-    return spark.read.parquet(storage.literal(current_edition(spark, path, what)))
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The Parquet files at `path` with the schema of the rows that were written there, even if those were none."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))
 
 
-def _newest(spark: SparkSession, path: str) -> str | None:
-    return max(storage.complete_folders(spark, path, "edition-"), default=None)
+def read_parquet(spark: SparkSession, path: str, what: str = "output") -> DataFrame:
+    """The rows of a Parquet output, with whatever columns they were written with."""
+    storage.require(spark, path, what)
+    return spark.read.parquet(storage.literal(path))

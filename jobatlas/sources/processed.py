@@ -24,25 +24,28 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(postings: DataFrame, path: str, single_file: bool = False) -> str:
-    """Replace the CSV export at `path`, with keyword lists joined by '|'; returns the files' folder.
+def write_csv(postings: DataFrame, path: str, single_file: bool = False) -> None:
+    """Replace the CSV export at `path`, with keyword lists joined by '|'.
 
-    `single_file` sends all rows through one task, so it is for exports of spreadsheet size.
+    The export is a folder of files with a header each. With `single_file` it is one plain file, which
+    sends all rows through one task and so is for exports of spreadsheet size.
     """
-    lists = {name: join_keywords(name) for name in KEYWORD_LISTS}
-    flat = conform(postings, PROCESSED_POSTING).withColumns(lists)
-    if single_file:
-        flat = flat.repartition(1)
-    with outputs.new_edition(postings.sparkSession, path) as edition:
-        flat.write.options(**_CSV_DIALECT).csv(edition, quoteAll=True)
-    log.info("The CSV export is in %s", edition)
-    return edition
+    spark = postings.sparkSession
+    flat = conform(postings, PROCESSED_POSTING).withColumns({name: join_keywords(name) for name in KEYWORD_LISTS})
+    with outputs.replacing(spark, path) as draft:
+        rows, folder = (flat.repartition(1), f"{draft}.parts") if single_file else (flat, draft)
+        rows.write.options(**_CSV_DIALECT).csv(folder, quoteAll=True)
+        if single_file:
+            (part,) = storage.find(spark, f"{storage.literal(folder)}/part-*")
+            storage.move(spark, part, draft)
+    log.info("The CSV export is in %s", path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the current export back. CSV cannot tell empty text from null, so both come back as null."""
-    files = storage.literal(outputs.current_edition(spark, path, "CSV export"))
-    return spark.read.schema(CSV_POSTING).options(**_CSV_DIALECT).csv(files, multiLine=True, mode="FAILFAST")
+    storage.require(spark, path, "CSV export")
+    reader = spark.read.schema(CSV_POSTING).options(**_CSV_DIALECT)
+    return reader.csv(storage.literal(path), multiLine=True, mode="FAILFAST")
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ class ProcessedFolder:
         return f"{self.path}/jobs.csv"
 
     def publish(self, postings: DataFrame) -> DataFrame:
-        """Write both copies and return the stored rows. The postings are computed only once."""
-        stored = outputs.replace_parquet(postings, self.parquet_path)
-        write_csv(stored, self.csv_path, self.single_csv_file)
-        return stored
+        """Write both copies and return the stored rows. Neither is replaced until both are written."""
+        with outputs.replacing(self.spark, self.parquet_path) as draft:
+            postings.write.parquet(draft)
+            write_csv(outputs.read_like(postings, draft), self.csv_path, self.single_csv_file)
+        return outputs.read_like(postings, self.parquet_path)

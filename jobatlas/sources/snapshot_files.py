@@ -8,8 +8,9 @@ large for a task's memory belong in the archive, whose files can.
 
 import re
 import uuid
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,32 +24,35 @@ from jobatlas.functions.columns import once
 from jobatlas.functions.times import parse_utc
 from jobatlas.schemas import RAW_POSTING, one_row, struct_of
 from jobatlas.sources import storage
+from jobatlas.sources.snapshots import (
+    PROVENANCE,
+    UNUSABLE,
+    Snapshots,
+    envelope_columns,
+    quote_long_ids,
+    typed_items,
+    with_fields,
+)
 
 # What is read of a document. Variants keep each value's own type until it is checked.
+_TIME_ONLY = struct_of(ingested_at_utc=VariantType())
 DOCUMENT = struct_of(
-    ingested_at_utc=VariantType(),
-    run_id=VariantType(),
-    query=VariantType(),
-    item_count=VariantType(),
-    items=ArrayType(VariantType()),
+    _TIME_ONLY, run_id=VariantType(), query=VariantType(), item_count=VariantType(), items=ArrayType(VariantType())
 )
 
-# Why a file of that status cannot be transformed.
-UNUSABLE = {
-    "corrupt": "is not one complete JSON document",
-    "no_items": "has no list of items",
-}
-
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
+# Spark's readers skip such names. Of those, only its own markers and checksums are no snapshots.
+_HIDDEN, _BOOKKEEPING = r"^[_.]", r"^(_SUCCESS|\..*\.crc)\z"
 
-def parse_files(files: DataFrame) -> DataFrame:
+
+def parse_files(files: DataFrame, *keep: str) -> DataFrame:
     """One row per file (file_name, content) with its status, envelope fields and untyped items.
 
-    The status is 'corrupt', 'no_items', 'empty' or 'ok'. This works on streams too.
+    The columns `keep` follow. This works on streams too.
     """
     J.accept_repeated_keys(files.sparkSession)
-    documents = files.select("file_name", once(J.parse_document("content", DOCUMENT)).alias("document"))
+    documents = files.select("file_name", *keep, once(J.parse_document("content", DOCUMENT)).alias("document"))
     document = F.col("document")
     status = (
         F.when(document.isNull(), "corrupt")
@@ -59,62 +63,24 @@ def parse_files(files: DataFrame) -> DataFrame:
     return documents.select(
         "file_name",
         status.alias("status"),
-        parse_utc(J.as_string(document["ingested_at_utc"])).alias("ingested_at"),
-        J.as_string(document["run_id"]).alias("run_id"),
-        J.as_string(J.member(document["query"], "keyword")).alias("query_keyword"),
-        J.as_string(J.member(document["query"], "location")).alias("query_location"),
+        *envelope_columns(document),
         J.as_integer(document["item_count"]).alias("declared_items"),
         document["items"].alias("items"),
+        *keep,
     )
 
 
-def file_statuses(parsed: DataFrame) -> DataFrame:
-    """Each file's status and time, and whether it holds as many items as it declares."""
-    actual = F.array_size("items").cast("long")
-    return parsed.select(
-        "file_name",
-        "status",
-        "ingested_at",
-        "declared_items",
-        actual.alias("actual_items"),
-        (F.col("declared_items") == actual).alias("count_matches"),
-    )
-
-
-def unusable_reason(status: str = "status") -> Column:
-    """Why a file cannot be transformed; null if it can."""
-    return F.coalesce(*[F.when(F.col(status) == name, why) for name, why in UNUSABLE.items()])
+def _parse_with_ids(files: DataFrame) -> DataFrame:
+    return parse_files(files.select("file_name", once(quote_long_ids(F.col("content"))).alias("content")))
 
 
-def item_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of `items`: its item_pos, the `item`, and `fields` if it is an object."""
-    provenance = ("file_name", "ingested_at", "run_id", "query_keyword", "query_location")
-    elements = parsed.select(*provenance, F.posexplode("items").alias("item_pos", "item"))
-    return elements.withColumn("fields", once(J.as_object("item")))
+def _entries(parsed: DataFrame) -> DataFrame:
+    return with_fields(parsed.select(*PROVENANCE, "status", F.posexplode_outer("items").alias("item_pos", "item")))
 
 
-def posting_columns(fields: str = "fields") -> list[Column]:
-    """The 14 posting fields of an item; null where one is absent or has the wrong type."""
-    columns = []
-    for field in RAW_POSTING:
-        value = F.col(fields)[field.name]
-        typed = J.as_identifier(value) if field.name == "jobId" else J.as_type(value, field.dataType)
-        columns.append(typed.alias(field.name))
-    return columns
-
-
-def typed_items(elements: DataFrame) -> DataFrame:
-    """The elements that are objects, as raw postings with their provenance."""
-    objects = elements.where(F.col("fields").isNotNull())
-    provenance = ("ingested_at", "run_id", "query_keyword", "query_location")
-    return objects.select("file_name", "item_pos", *provenance, *posting_columns())
-
-
-class SnapshotFiles(ABC):
+class SnapshotFiles(Snapshots):
     """A set of snapshot documents, wherever they are kept."""
 
-    spark: SparkSession
-
     @abstractmethod
     def files(self) -> DataFrame:
         """file_name and content of at least the files that have any content."""
@@ -127,46 +93,45 @@ class SnapshotFiles(ABC):
         """file_name and content of one file; no row if it does not exist."""
         return self.all_files().where(F.col("file_name") == name)
 
-    def check(self, strict: bool = False) -> DataFrame:
-        """The status of every file. In strict mode a corrupt file is an error that names it."""
-        statuses = file_statuses(parse_files(self.all_files()))
-        if strict:
-            statuses = storage.materialize(statuses)
-            if corrupt := statuses.where(F.col("status") == "corrupt").orderBy("file_name").first():
-                raise BadSnapshotError(f"The snapshot {corrupt.file_name} {UNUSABLE['corrupt']}")
-        return statuses
-
-    def elements(self) -> DataFrame:
-        """The untyped items of all files, as `item_elements` gives them."""
-        return item_elements(parse_files(self.files()))
+    def statuses(self) -> DataFrame:
+        actual = F.array_size("items").cast("long").alias("actual_items")
+        return parse_files(self.all_files()).select("file_name", "status", "ingested_at", "declared_items", actual)
 
-    def items(self) -> DataFrame:
-        """The raw postings of all files, as `typed_items` gives them."""
-        return typed_items(self.elements())
+    def entries(self, as_sent: bool = False) -> DataFrame:
+        return _entries((parse_files if as_sent else _parse_with_ids)(self.all_files()))
 
-    def newest(self) -> str | None:
-        """The readable snapshot with the latest ingest time, which its name does not tell."""
-        return self._pick(F.max, ["ok", "empty"])
+    def latest(self) -> tuple[datetime, str] | None:
+        return self._pick(F.desc, ["ok", "empty"])
 
     def oldest(self) -> str | None:
         """The earliest snapshot that has items."""
-        return self._pick(F.min, ["ok"])
+        return found[1] if (found := self._pick(F.asc, ["ok"])) else None
+
+    def newest_with_items(self) -> str | None:
+        return found[1] if (found := self._pick(F.desc, ["ok"])) else None
 
     def postings(self, name: str) -> DataFrame:
-        """item_pos and the raw posting fields of one snapshot, which must exist and be readable."""
-        parsed = storage.materialize(parse_files(self.file(name)))
+        parsed = storage.materialize(_parse_with_ids(self.file(name)))
         found = parsed.select("status").collect()
         if not found:
             raise MissingInputError(f"There is no snapshot named {name}")
         if found[0].status in UNUSABLE:
             raise BadSnapshotError(f"The snapshot {name} {UNUSABLE[found[0].status]}")
         # One task has to parse the file, but all can work on its items.
-        return typed_items(item_elements(parsed).repartition("item_pos")).select("item_pos", *RAW_POSTING.names)
-
-    def _pick(self, extreme: Callable[[Column], Column], statuses: list[str]) -> str | None:
-        parsed = parse_files(self.files())
-        dated = parsed.where(F.col("status").isin(statuses) & F.col("ingested_at").isNotNull())
-        return dated.agg(extreme(F.struct("ingested_at", "file_name"))["file_name"]).first()[0]
+        return typed_items(_entries(parsed).repartition("item_pos")).select("item_pos", *RAW_POSTING.names)
+
+    def _pick(self, direction: Callable[[str], Column], statuses: list[str]) -> tuple[datetime, str] | None:
+        """Rank the files by their times alone, and build the items of just the leading ones until one passes."""
+        time = parse_utc(J.as_string(F.col("head.ingested_at_utc")))
+        heads = self.files().select("file_name", once(J.parse_document("content", _TIME_ONLY)).alias("head"))
+        ranked = heads.select(time.alias("time"), "file_name").dropna().orderBy(direction("time"), direction("file_name"))
+        tried = 0
+        while candidates := ranked.offset(tried).take(16 + 3 * tried):
+            for moment, name in candidates:
+                if parse_files(self.file(name)).select("status").first().status in statuses:
+                    return moment, name
+            tried += len(candidates)
+        return None
 
 
 class PackedFiles(SnapshotFiles):
@@ -186,13 +151,15 @@ class PackedFiles(SnapshotFiles):
         storage.make_folder(self.spark, path)
         folder = UnpackedFolder(self.spark, path)
         named = self._files.select(folder.stored_name(F.col("file_name")).alias("name"), "content")
-        write = _file_writer(storage.uri_of(self.spark, path))
-        named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        named.mapInArrow(_file_writer(folder.arrow_uri()), "name string").write.format("noop").mode("append").save()
         return folder
 
 
 class LandingFolder(SnapshotFiles):
-    """A folder into which the provider drops snapshot documents."""
+    """A folder into which the provider drops snapshot documents.
+
+    Files whose names start with '_' or '.', if there are any, are read with pyarrow from the executors.
+    """
 
     _NESTED = False
 
@@ -208,27 +175,42 @@ class LandingFolder(SnapshotFiles):
         """The name of the snapshot in the file at that path."""
         return F.substring_index(path, "/", -1)
 
+    def arrow_uri(self) -> str:
+        return re.sub("^s3a:", "s3:", storage.uri_of(self.spark, self.path))
+
     def files(self) -> DataFrame:
-        return self._texts(self._scan(self.path))
+        return self._with_hidden(self._texts(self._scan(self.path)))
 
     def all_files(self) -> DataFrame:
         scan = self._scan(self.path)
-        return self._texts(scan).unionByName(self._passed_over(scan))
+        return self._with_hidden(self._texts(scan).union(self._passed_over(scan)))
 
     def zero_length_files(self) -> DataFrame:
-        """file_name and content of the files that scans and streams yield no row for."""
+        """file_name and content of the files that scans and streams list but yield no row for."""
         return self._passed_over(self._scan(self.path))
 
+    def hidden_files(self) -> DataFrame | None:
+        """file_name and content of the files that scans and streams do not even list, if there are any."""
+        paths = storage.matching_paths(self.spark, self.path, "[_.]*")
+        if paths is None or self._NESTED:
+            return None
+        names = paths.select(F.substring_index("path", "/", -1).alias("file_name"))
+        return self._read_with_arrow(names.where(~F.col("file_name").rlike(_BOOKKEEPING)))
+
     def file(self, name: str) -> DataFrame:
         blank = one_row(self.spark, file_name=name, content="")
-        path = f"{self.path}/{blank.select(self.stored_name(F.col('file_name'))).first()[0]}"
+        stored = blank.select(self.stored_name(F.col("file_name"))).first()[0]
+        path = f"{self.path}/{stored}"
         storage.require(self.spark, path, f"snapshot named {name}")
+        if re.match(_HIDDEN, stored):
+            return self._read_with_arrow(blank)
         return self._texts(self._scan(path)) if storage.size_of(self.spark, path) else blank
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """file_name and content as a stream. A file must be complete when its name appears."""
+        """The entries as a stream. A file must be complete when its name appears."""
         reader = self.spark.readStream.schema(_BINARY_FILE).options(**storage.stream_options(files_per_batch))
-        return self._texts(reader.load(storage.literal(self.path), "binaryFile", recursiveFileLookup=self._NESTED))
+        scan = reader.load(storage.literal(self.path), "binaryFile", recursiveFileLookup=self._NESTED)
+        return _entries(_parse_with_ids(self._texts(scan)))
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.load(storage.literal(path), "binaryFile", recursiveFileLookup=self._NESTED)
@@ -236,11 +218,18 @@ class LandingFolder(SnapshotFiles):
     def _texts(self, scan: DataFrame) -> DataFrame:
         return scan.select(self.snapshot_name(F.col("path")).alias("file_name"), F.col("content").cast("string"))
 
+    def _with_hidden(self, files: DataFrame) -> DataFrame:
+        hidden = self.hidden_files()
+        return files if hidden is None else files.union(hidden)
+
+    def _read_with_arrow(self, names: DataFrame) -> DataFrame:
+        files = names.mapInArrow(_file_reader(self.arrow_uri()), "file_name string, content binary")
+        return files.withColumn("content", F.col("content").cast("string"))
+
     def _passed_over(self, scan: DataFrame) -> DataFrame:
         """The files in the scan's listing that it has no row for. No content is read."""
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        listed = uris.select(self.snapshot_name(path).alias("file_name"), F.lit("").alias("content"))
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        listed = storage.input_uris(scan).select(self.snapshot_name(path).alias("file_name"), F.lit("").alias("content"))
         return listed.join(self._texts(scan).select("file_name"), "file_name", "left_anti")
 
 
@@ -260,12 +249,24 @@ class UnpackedFolder(LandingFolder):
         return F.url_decode(F.regexp_replace(F.substring_index(path, "/file-", -1), r"-/more-|\.json$", ""))
 
 
+def _file_reader(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
+    """A task that reads the file of each row, and skips folders. It needs nothing but pyarrow on the executors."""
+
+    def read(batches):
+        system, folder = FileSystem.from_uri(folder_uri)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            if system.get_file_info(f"{folder}/{name}").is_file:
+                with system.open_input_file(f"{folder}/{name}") as source:
+                    yield pa.record_batch({"file_name": [name], "content": [source.read()]})
+
+    return read
+
+
 def _file_writer(folder_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator]:
     """A task that writes each row as a file. It needs nothing but pyarrow on the executors."""
-    arrow_uri = re.sub("^s3a:", "s3:", folder_uri)
 
     def write(batches):
-        system, folder = FileSystem.from_uri(arrow_uri)
+        system, folder = FileSystem.from_uri(folder_uri)
         # Spark skips this name, so a lost or repeated task never shows half a file.
         draft = f"{folder}/.{uuid.uuid4().hex}"
         for batch in batches:

@@ -66,12 +66,43 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str]:
-    """The paths that fit a wildcard pattern in name order, or only the last of them."""
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The few paths that fit a wildcard pattern, in name order."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    return len(_statuses(spark, pattern)) > 0
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
+    """The `path` of all that fits a pattern in a folder, if anything does. The list stays in the JVM."""
+    found = _statuses(spark, f"{literal(folder)}/{pattern}")
+    if not found:
+        return None
+    paths = _as_sequence(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    joined = paths.addString(spark._jvm.scala.collection.mutable.StringBuilder(), "\0")
+    return _paths_as_rows(spark, spark._jvm.java.util.regex.Pattern.compile("\0").split(joined))
+
+
+def input_uris(scan: DataFrame) -> DataFrame:
+    """The URI, as `path`, of each file that a scan has listed. The list stays in the JVM."""
+    return _paths_as_rows(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _paths_as_rows(spark: SparkSession, java_strings) -> DataFrame:
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    rows = spark._jsparkSession.createDataset(_as_sequence(spark, java_strings), as_text)
+    return DataFrame(rows.toDF(), spark).toDF("path")
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+
+
+def _statuses(spark: SparkSession, pattern: str):
     system, location = _resolve(spark, pattern)
-    found = system.globStatus(location) or []
-    places = range(len(found))
-    return [found[at].getPath().toString() for at in (places[-1:] if last_only else places)]
+    return system.globStatus(location) or []
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
@@ -93,7 +124,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a name that is not taken."""
-    system, location = _resolve(spark, path)
+    _write(*_resolve(spark, path), content)
+
+
+def _write(system, location, content: bytes) -> None:
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -101,19 +135,49 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear complete or not at all. False if the name is already taken."""
+def switch_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content, so that readers find either the old or the new."""
     system, location = _resolve(spark, path)
+    location = system.makeQualified(location)
+    is_local = location.toUri().getScheme() == "file"
+    if is_local:
+        # Hadoop would keep a checksum file beside it, which cannot change in the same step.
+        system = system.getRawFileSystem()
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    _write(system, draft, text.encode())
+    if not (is_local and system.rename(draft, location)):
+        files = spark._jvm.org.apache.hadoop.fs
+        in_place = spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
+        in_place[0] = files.Options.Rename.OVERWRITE
+        context = files.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, location, in_place)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or a folder to a name that is not taken."""
+    system, location = _resolve(spark, target)
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise JobError(f"{source} could not be moved to {target}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent` that readers skip, and that lasts as long as the block."""
+    path = f"{parent}/_draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
     try:
-        stream.write(text.encode())
+        yield path
     finally:
-        stream.close()
-    created = not system.exists(location) and system.rename(draft, location)
-    if not created:
-        system.delete(draft, False)
-    return created
+        system.delete(location, True)
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write a folder to, which becomes the new folder `path` if the block succeeds."""
+    with scratch_folder(spark, path.rpartition("/")[0]) as scratch:
+        yield f"{scratch}/content"
+        move(spark, f"{scratch}/content", path)
 
 
 @contextmanager
@@ -130,7 +194,7 @@ def fresh_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Declare that everything in a folder is written."""
-    create_text(spark, f"{folder}/{_COMPLETE}", "")
+    write_bytes(spark, f"{folder}/{_COMPLETE}", b"")
 
 
 def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:

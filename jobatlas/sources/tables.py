@@ -1,21 +1,15 @@
 """A folder of input tables, each stored as `<name>.parquet`: one file or a folder of them."""
 
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobatlas.errors import JobError
-from jobatlas.functions.seniority import Rule
 from jobatlas.functions.skills import Skill, SkillProfile
-from jobatlas.schemas import TABLES
-from jobatlas.session import apply_defaults
+from jobatlas.schemas import TABLES, struct_of
 from jobatlas.sources import storage
 from jobatlas.sources.snapshot_files import LandingFolder, PackedFiles
 
-# Skills and rules become part of the query plan, which every task receives.
-MAX_SETTING_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -24,9 +18,6 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -39,6 +30,12 @@ class Tables:
         storage.require(self.spark, self.path(name), f"{name} table")
         return self.spark.read.parquet(storage.literal(self.path(name)))
 
+    def read_untrimmed(self, name: str) -> DataFrame:
+        """Like `read`, followed by any further columns that the files have."""
+        declared = {column.lower() for column in TABLES[name].names}
+        further = [field for field in self.read_as_stored(name).schema if field.name.lower() not in declared]
+        return self.spark.read.schema(struct_of(TABLES[name], further)).parquet(storage.literal(self.path(name)))
+
     def read_spread(self, name: str) -> DataFrame:
         """Like `read`, for work that is heavy per row, such as scanning or parsing text.
 
@@ -64,37 +61,8 @@ class Tables:
         """The snapshot documents as JSON files, restored into a new work folder."""
         return self.snapshot_files().unpack(storage.work_folder(self.spark, "landing"))
 
-    def profiles(self) -> dict[str, SkillProfile]:
-        return skill_profiles(self.read("skill_profiles"))
-
     def profile(self, name: str) -> SkillProfile:
-        """The profile of that name. One that has no rows in the table has no skills."""
-        return self.profiles().get(name, SkillProfile())
-
-    def rule_sets(self) -> dict[str, list[Rule]]:
-        return rule_sets(self.read("seniority_rules"))
-
-
-def skill_profiles(skills: DataFrame) -> dict[str, SkillProfile]:
-    """The profiles of a skill table by name, each in skill_id order."""
-    found = defaultdict(list)
-    for row in _settings(skills, "skill_id"):
-        aliases = tuple(filter(None, row.aliases or ()))
-        found[row.profile].append(Skill(row.skill_id, row.keyword, aliases))
-    return {name: SkillProfile(tuple(members)) for name, members in found.items()}
-
-
-def rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
-    """The sets of a seniority rule table by name, each in rule_id order."""
-    found = defaultdict(list)
-    for row in _settings(rules, "rule_id"):
-        found[row.rule_set].append(Rule(row.applies_to, row.term, row.seniority))
-    return dict(found)
-
-
-def _settings(table: DataFrame, order: str) -> list[Row]:
-    """All rows of a hand-kept table, after checking that it is as small as such a table is."""
-    rows = table.orderBy(order).limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise JobError(f"The table keyed by {order} has more than {MAX_SETTING_ROWS} rows")
-    return rows
+        """The profile of that name in skill_id order. One that has no rows in the table has no skills."""
+        rows = self.read("skill_profiles").where(F.col("profile") == name).collect()
+        skills = (Skill(row.skill_id, row.keyword, tuple(filter(None, row.aliases or ()))) for row in rows)
+        return SkillProfile(tuple(sorted(skills, key=lambda skill: skill.skill_id)))

@@ -1,38 +1,33 @@
 """Streams that keep figures about the arriving hits up to date.
 
-Each batch is first condensed per posting, so a hot posting weighs no more than any other. It is
-then compared with what is stored for just those postings, and only the differences are written.
-
-Totals are committed before the per-posting table that their differences were taken against. If a
-job stops between the two, the repeated batch finds the same differences and adds nothing twice.
+What is known of each posting lives in Spark's state store, so a batch touches only its own postings.
+Each task first condenses its hits per posting, so a hot posting weighs no more than any other.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from jobatlas.functions.columns import constant
 from jobatlas.functions.match_fields import whole_score
 from jobatlas.functions.seniority import seniority_of
-from jobatlas.functions.times import SECONDS_PER_DAY, day_of, midnight
-from jobatlas.operators.dedupe import hit_recency, identified, latest_hits
-from jobatlas.operators.timelines import merge_spells, spell_pieces
-from jobatlas.schemas import LONG, SCORE, TEXT, TIME, struct_of
-from jobatlas.sources.keyed_table import KeyedTable
-from jobatlas.streaming.job import StreamJob, add_once, cached, updating, upsert_once
+from jobatlas.functions.times import SECONDS_PER_DAY, day_of, from_micros, micros_of, midnight, period_number
+from jobatlas.operators.dedupe import identified
+from jobatlas.schemas import LONG, SCORE, TEXT, struct_of
+from jobatlas.sources.stored_table import StoredTable
+from jobatlas.streaming.job import StreamJob, cached, keeping, thinned, updating
+from jobatlas.workers import ship_library
 
 _EXACT_SUM = T.DecimalType(38, 0)
-_LATEST_HIT = struct_of(
-    jobId=TEXT,
-    hit=struct_of(recency=struct_of(ingested_at_utc=TIME, listed_first=LONG), seniority=TEXT, score=LONG),
-)
 _SENIORITY_TOTALS = struct_of(seniority=TEXT, postings=LONG, scored=LONG, score_sum=_EXACT_SUM)
+_SPELL = "jobId string, first_seen long, last_seen long, hits long"
 
-_COUNTED_WINDOWS = struct_of(jobId=TEXT, skill=TEXT, starts=T.ArrayType(T.DateType()))
-_WINDOW_TOTALS = struct_of(start=T.DateType(), skill=TEXT, postings=LONG)
-
-_SPELL = struct_of(first_seen=TIME, last_seen=TIME, hits=LONG)
-_POSTING_SPELLS = struct_of(jobId=TEXT, spells=T.ArrayType(_SPELL))
+Spell = tuple[int, int, int]
 
 
 def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
@@ -40,96 +35,120 @@ def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
 
     An edited posting is taken out of its old bucket and put into its new one.
     """
-    spark = hits.sparkSession
-    postings = KeyedTable(spark, f"{folder}/postings", _LATEST_HIT, ["jobId"])
-    totals = KeyedTable(spark, f"{folder}/summary", _SENIORITY_TOTALS, ["seniority"])
+    ship_library(hits.sparkSession)
+    totals = StoredTable(hits.sparkSession, f"{folder}/summary", _SENIORITY_TOTALS)
+    score = whole_score(SCORE)
+    recency = {
+        "fetched": micros_of("ingested_at_utc"),
+        "listed_first": F.bitwise_not("hit_id"),
+        "snapshot_first": F.bitwise_not(F.coalesce("snapshot_id", F.lit(0))),
+    }
+    described = identified(hits).select(
+        "jobId",
+        *[column.alias(name) for name, column in recency.items()],
+        seniority_of().alias("seniority"),
+        score.isNotNull().cast("long").alias("scored"),
+        F.coalesce(score, F.lit(0)).alias("score"),
+    )
+    moves = thinned(described, ["jobId"], recency).groupBy("jobId").applyInPandasWithState(
+        _move_posting,
+        "sign long, seniority string, scored long, score long",
+        described.schema,
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        hit = F.struct(
-            hit_recency().alias("recency"), seniority_of().alias("seniority"), whole_score(SCORE).alias("score")
-        )
-        with cached(latest_hits(batch).select("jobId", hit.alias("hit"))) as latest:
-            paired = latest.join(postings.lookup(latest).toDF("jobId", "old"), "jobId", "left")
-            is_newer = F.col("old").isNull() | (F.col("hit.recency") > F.col("old.recency"))
-            with cached(paired.where(is_newer)) as changed:
-                moves = _contributions(changed, "hit", 1).union(_contributions(changed, "old", -1))
-                add_once(totals, moves, batch_id)
-                upsert_once(postings, changed, batch_id)
+        sign = F.col("sign")
+        amounts = batch.select("seniority", sign, sign * F.col("scored"), sign * F.col("score").cast(_EXACT_SUM))
+        with cached(_summed(amounts)) as change:
+            if totals.current().note.get("batch_id") != batch_id:
+                totals.replace(_summed(totals.read().union(change)), {"batch_id": batch_id})
 
     def result() -> DataFrame:
         mean = F.try_divide(F.col("score_sum").cast("double"), F.col("scored"))
         filled = totals.read().where(F.col("postings") > 0)
         return filled.select("seniority", "postings", F.round(mean, 1).alias("avg_match_score"))
 
-    needed = hits.select("jobId", "hit_id", "ingested_at_utc", "jobTitle", "experienceLevel", SCORE)
-    return updating(needed, folder, apply_batch, result)
-
-
-def _contributions(changed: DataFrame, hit: str, sign: int) -> DataFrame:
-    """What the hits in that column add to the seniority totals, or take from them."""
-    return (
-        changed.where(F.col(hit).isNotNull())
-        .select(f"{hit}.*")
-        .select(
-            "seniority",
-            F.lit(sign).alias("postings"),
-            F.when(F.col("score").isNull(), 0).otherwise(sign).alias("scored"),
-            (F.col("score").cast(_EXACT_SUM) * sign).alias("score_sum"),
-        )
-    )
+    return updating(moves, folder, apply_batch, result)
 
 
-def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJob:
-    """Distinct postings per skill in windows of `days` days that start at every UTC midnight.
+def _summed(amounts: DataFrame) -> DataFrame:
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in _SENIORITY_TOTALS[1:]]
+    return amounts.toDF(*_SENIORITY_TOTALS.names).groupBy("seniority").agg(*sums)
 
-    Each posting and skill remembers the windows that it was counted in, so that it counts once in
-    each. That is one short list, where a dedupe by window would keep a record for every window.
-    """
-    spark = hits.sparkSession
-    counted = KeyedTable(spark, f"{folder}/counted", _COUNTED_WINDOWS, ["jobId", "skill"])
-    totals = KeyedTable(spark, f"{folder}/demand", _WINDOW_TOTALS, ["start", "skill"])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        mentions = identified(batch).withColumn("skill", F.explode("matchedKeywords"))
-        per_posting = mentions.where(F.col("skill") != "").groupBy("jobId", "skill")
-        with cached(per_posting.agg(F.collect_set(day_of("ingested_at_utc")).alias("days"))) as seen:
-            starts = F.flatten(F.transform("days", lambda day: F.sequence(day - (days - 1), day)))
-            known = F.coalesce("starts", constant([], "array<date>"))
-            paired = seen.join(counted.lookup(seen), ["jobId", "skill"], "left")
-            widened = paired.select("jobId", "skill", known.alias("known"), F.array_except(starts, known).alias("new"))
-            with cached(widened) as compared:
-                entries = compared.select(F.explode("new").alias("start"), "skill", F.lit(1).alias("postings"))
-                add_once(totals, entries, batch_id)
-                changed = compared.where(F.size("new") > 0)
-                upsert_once(counted, changed.withColumn("starts", F.concat("known", "new")), batch_id)
+def _move_posting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a posting's latest hit. If that counts otherwise than the one before, withdraw that and add this."""
+    known = [tuple(state.get)] if state.exists else []
+    latest = max(known + _records(batches))
+    state.update(latest)
+    if not known or known[0][-3:] != latest[-3:]:
+        yield pd.DataFrame([(1, *latest[-3:])] + [(-1, *hit[-3:]) for hit in known])
 
-    def result() -> DataFrame:
-        start, end = midnight("start"), midnight(F.col("start") + days)
-        return totals.read().select(start.alias("window_start"), end.alias("window_end"), "skill", "postings")
 
-    needed = hits.select("jobId", "ingested_at_utc", "matchedKeywords")
-    return updating(needed, folder, apply_batch, result)
+def _records(batches: Iterator[pd.DataFrame]) -> list[tuple]:
+    return [tuple(record) for batch in batches for record in batch.to_numpy(object).tolist()]
+
+
+def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJob:
+    """Distinct postings per skill in windows of `days` days that start at every UTC midnight."""
+    mentions = identified(hits).select("jobId", day_of("ingested_at_utc"), F.explode("matchedKeywords"))
+    mentions = mentions.toDF("jobId", "day", "skill").where(F.col("skill") != "")
+    starts = F.explode(F.sequence(F.col("day") - (days - 1), "day"))
+    windows = mentions.select("jobId", "skill", starts.alias("start"))
+    counted = thinned(windows, windows.columns).dropDuplicates().groupBy("start", "skill").count()
+    demand = counted.select(midnight("start"), midnight(F.col("start") + days), "skill", "count")
+    named = demand.toDF("window_start", "window_end", "skill", "postings")
+    return keeping(named, folder, "demand", ["window_start", "skill"])
 
 
 def presence_spells(hits: DataFrame, folder: str, max_gap_seconds: int = 7 * SECONDS_PER_DAY) -> StreamJob:
     """The spells in which each posting stays visible. A late hit can join two spells into one.
 
-    Spark's session windows drop late rows behind a watermark, so the spells are kept in a table.
+    Spark's session windows drop late rows behind a watermark, so each posting's spells are its state.
+    They lie more than the gap apart, so the calendar bounds their number.
     """
-    table = KeyedTable(hits.sparkSession, f"{folder}/spells", _POSTING_SPELLS, ["jobId"])
+    ship_library(hits.sparkSession)
+    period = period_number("ingested_at_utc", max_gap_seconds).alias("period")
+    seen = identified(hits).select("jobId", period, micros_of("ingested_at_utc").alias("time"))
+    spells = seen.mapInArrow(_spell_pieces, _SPELL).groupBy("jobId").applyInPandasWithState(
+        partial(_extend_spells, max_gap_seconds * 1_000_000),
+        _SPELL,
+        "spells array<array<long>>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    timed = spells.withColumns({name: from_micros(name) for name in ("first_seen", "last_seen")})
+    return keeping(timed, folder, "spells", ["jobId"])
 
-    def listed(postings: DataFrame) -> DataFrame:
-        return postings.select("jobId", F.inline("spells"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(spell_pieces(identified(batch), "jobId", "ingested_at_utc", max_gap_seconds)) as pieces:
-            spells = merge_spells(pieces.unionByName(listed(table.lookup(pieces))), "jobId", max_gap_seconds)
-            # A posting's spells lie more than the gap apart, so the calendar bounds their number.
-            gathered = spells.groupBy("jobId").agg(F.collect_list(F.struct(*_SPELL.names)).alias("spells"))
-            upsert_once(table, gathered, batch_id)
+def merge_spells(pieces: list[Spell], max_gap: int) -> list[Spell]:
+    """Join (first, last, hits) wherever they overlap or lie at most the gap apart."""
+    spells = []
+    for first, last, hits in sorted(pieces):
+        if spells and first - spells[-1][1] <= max_gap:
+            start, end, count = spells.pop()
+            first, last, hits = start, max(end, last), count + hits
+        spells.append((first, last, hits))
+    return spells
+
+
+def _spell_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hits condensed per posting and period. No gap within a period can split a spell, so nothing is lost."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["jobId", "period"], use_threads=False)
+        pieces = groups.aggregate([("time", "min"), ("time", "max"), ("time", "count")]).drop_columns("period")
+        yield from pieces.rename_columns(["jobId", "first_seen", "last_seen", "hits"]).to_batches()
+
 
-    needed = hits.select("jobId", "ingested_at_utc")
-    return updating(needed, folder, apply_batch, lambda: listed(table.read()))
+def _extend_spells(
+    max_gap: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    known = list(map(tuple, state.get[0])) if state.exists else []
+    spells = merge_spells(known + [piece[1:] for piece in _records(batches)], max_gap)
+    state.update((list(map(list, spells)),))
+    yield pd.DataFrame([(*key, *spell) for spell in spells])
 
 
 def snapshot_completion(runs: DataFrame, hits: DataFrame, folder: str) -> StreamJob:
@@ -150,6 +169,4 @@ def snapshot_completion(runs: DataFrame, hits: DataFrame, folder: str) -> Stream
     statuses = arrivals.groupBy("snapshot_id").agg(
         declared.alias("declared_items"), received.alias("received_items"), status.alias("status")
     )
-    table = KeyedTable(hits.sparkSession, f"{folder}/snapshots", statuses.schema, ["snapshot_id"])
-    # A repeated batch is written again: that changes nothing, and Spark saves state only as it is read.
-    return updating(statuses, folder, lambda changed, batch_id: table.upsert(changed), table.read)
+    return keeping(statuses, folder, "snapshots", ["snapshot_id"])

@@ -3,6 +3,7 @@
 import logging
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from jobatlas import catalog
@@ -26,10 +27,10 @@ def test_ingest_transform_load_and_query(run, folder, data_root):
     name = run("ingest", "--tables", f"{data_root}/sf0.01", "--as-of", "2024-01-31", "--max-items", "7").strip()
     assert name == "warsaw_data_engineer_20240131_000000"
     run("transform", "--single-csv")
-    assert len(list(Path(folder).glob("processed/jobs.csv/*/part-*.csv"))) == 1
+    assert len(pd.read_csv(f"{folder}/processed/jobs.csv")) == 7
     run("load")
     run("replay", "--snapshot", name)
-    assert len(run("compact").splitlines()) == 2
+    assert len(run("superseded").splitlines()) == 1
     run("rebuild")
     run("catch-up")
     assert "7 postings" in run("sql", "SELECT sum(postings) || ' postings' FROM v_daily_summary")
@@ -44,6 +45,17 @@ def test_commands_over_a_landing_folder(run, tmp_path):
     assert "Graduate is junior" in run("sql", "SELECT jobTitleClean || ' is ' || seniority FROM jobs")
 
 
+def test_every_stage_reads_what_ingest_wrote_beside_the_landed_files(run, spark, folder, data_root):
+    name = run("ingest", "--tables", f"{data_root}/sf0.01", "--as-of", "2024-01-31", "--max-items", "3").strip()
+    Path(folder, "raw", "landed.json").write_text(snapshot_text([{"jobId": "1", "applicantCount": 41}]))
+    assert all(expected in run("check", "--strict") for expected in (name, "landed.json"))
+    for command in ("validate", "backfill", "watch"):
+        run(command)
+    assert [spark.read.parquet(f"{folder}/{output}").count() for output in ("validated", "backfill/postings")] == [4, 4]
+    run("widen", "--field", "applicants", "applicantCount", "bigint")
+    assert "4 with 41" in run("sql", "SELECT count(*) || ' with ' || sum(applicants) FROM jobs")
+
+
 def test_a_job_that_cannot_go_on_says_why(run, folder, odd_folder, caplog):
     complaints = {
         "There is no processed table": ["load"],

@@ -1,6 +1,7 @@
 """The skew-proof operators give what their plain, single-machine versions give."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -11,7 +12,8 @@ from jobatlas.operators.components import component_roots
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.postings import to_processed, to_warehouse
 from jobatlas.operators.ranking import top_per_key
-from jobatlas.operators.timelines import merge_spells, spell_pieces, versions, with_neighbour
+from jobatlas.operators.term_join import join_terms
+from jobatlas.operators.timelines import versions, with_neighbour
 from jobatlas.schemas import WAREHOUSE_JOB
 from tests.helpers import at, frame, in_order, rows, settings
 
@@ -75,11 +77,17 @@ def test_versions_continue_across_slices(events, event_frame):
     assert rows(versions(event_frame, "key", "time", ["value"])) == in_order(expected)
 
 
-def test_only_a_gap_longer_than_the_limit_splits_a_spell(spark):
-    seconds = [0, 0, 60, 120, 180.000001, 200]
-    seen = frame(spark, "key string, time timestamp_ntz", [("a", at(seconds=second)) for second in seconds])
-    spells = merge_spells(spell_pieces(seen, "key", "time", 60), "key", 60)
-    assert rows(spells) == [("a", at(), at(seconds=120), 4), ("a", at(seconds=180.000001), at(seconds=200), 2)]
+def test_a_table_of_terms_finds_what_their_patterns_do(spark):
+    terms = ["C++", "c", ".NET", "++", "Azure", "azure databricks", "CI/CD", "żółw", "", None]
+    chance, pieces = random.Random(4), [*filter(None, terms), " ", " ", "x", "_", "\n", "ŻÓŁW", "𝐀", "🟠"]
+    texts = [None, *("".join(chance.choices(pieces, k=length % 9)) for length in range(400))]
+    found = join_terms(frame(spark, "id int, text string", enumerate(texts)), "text", frame(spark, "term string", zip(terms)))
+    assert set(rows(found)) == {
+        (number, term)
+        for number, text in enumerate(texts)
+        for term in terms
+        if text and term and re.search(rf"(?<!\w){re.escape(term)}(?!\w)", text, re.IGNORECASE)
+    }
 
 
 @pytest.mark.parametrize("localities", [1, 50])

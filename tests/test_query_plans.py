@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobatlas import catalog
 from jobatlas.analytics import history
-from jobatlas.operators import groups
+from jobatlas.operators import groups, search
 from jobatlas.operators.dedupe import latest_hits
 from jobatlas.operators.groups import with_group_totals
 from jobatlas.operators.ranking import top_per_key
@@ -44,6 +44,15 @@ def test_row_rules_neither_shuffle_nor_read_descriptions(spark, odd_folder, name
     assert not re.findall("Exchange|jobDescription", plan_of(QUERIES[name](spark, odd_folder)))
 
 
+def test_searches_prune_both_scans_of_the_board_and_lowercase_outside_the_join(spark, odd_folder):
+    listings, searches = (Tables(spark, odd_folder).read(name) for name in ("board_listings", "saved_searches"))
+    ranking, fetching = (plan_of(step(listings, searches)) for step in (search.leading_results, search.within_reach))
+    for plan in (ranking, fetching):
+        assert "GreaterThanOrEqual(publishedAt" in plan and "LessThan(publishedAt" in plan
+    assert not re.search(r"Join .*lower\(jobDescription", ranking)
+    assert re.search(r"WindowGroupLimit \[search_id#\d+L\].*1000, Partial", ranking)
+
+
 def test_the_skill_filter_reaches_the_scan(spark, odd_folder):
     assert "StringContains(matchedKeywords,SQL)" in plan_of(QUERIES["find_jobs_by_skill"](spark, odd_folder))
 
@@ -57,11 +66,11 @@ def test_hot_keys_are_thinned_before_the_shuffle(spark, odd_folder, name):
 
 def test_deduplication_reads_only_the_columns_that_are_used(spark, odd_folder):
     plan = plan_of(latest_hits(Tables(spark, odd_folder).read("raw_postings")).select("sector"))
-    assert "ReadSchema: struct<hit_id:bigint,ingested_at_utc:timestamp_ntz,jobId:string,sector:string>" in plan
+    assert "struct<hit_id:bigint,snapshot_id:bigint,ingested_at_utc:timestamp_ntz,jobId:string,sector:string>" in plan
 
 
 def test_snapshot_files_are_parsed_once(spark, odd_folder):
-    assert plan_of(Tables(spark, odd_folder).snapshot_files().items()).count("parseJson") == 1
+    assert plan_of(Tables(spark, odd_folder).snapshot_files().items()).count("from_json(StructField(pair,VariantType") == 1
 
 
 def test_the_history_scans_the_archive_once(spark, odd_folder):

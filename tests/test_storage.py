@@ -1,26 +1,29 @@
-"""Keyed tables, exports and the shared folder."""
+"""Stored tables, published outputs and the shared folder."""
 
 import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from jobatlas.errors import ConcurrentWriteError, JobError, MissingInputError
+from jobatlas.analytics import queries
+from jobatlas.errors import JobError, MissingInputError
 from jobatlas.schemas import LONG, PROCESSED_POSTING, TEXT, struct_of
+from jobatlas.session import missing_defaults
 from jobatlas.sources import storage, tables
-from jobatlas.sources.keyed_table import KeyedTable
-from jobatlas.sources.outputs import read_parquet, replace_parquet
+from jobatlas.sources.outputs import replace_parquet
 from jobatlas.sources.processed import read_csv, write_csv
-from tests.helpers import files_under, frame, in_order, rows
+from jobatlas.sources.stored_table import StoredTable
+from tests.helpers import at, files_under, frame, in_order, rows, write_part
 
 
 @pytest.fixture
 def table(spark, folder):
-    return KeyedTable(spark, f"{folder}/odd [name]", struct_of(key=LONG, value=TEXT), ["key"], max_unfolded_loads=3)
+    return StoredTable(spark, f"{folder}/odd [name]", struct_of(key=LONG, value=TEXT))
 
 
 @pytest.fixture
@@ -28,51 +31,37 @@ def batch(spark):
     return lambda values: frame(spark, "key bigint, value string", values.items())
 
 
-def test_upserts_behave_like_a_dictionary_across_compactions(table, batch):
-    chance, expected = random.Random(1), {}
-    for number in range(8):
-        changes = {chance.randrange(12): chance.choice([None, f"load {number}"]) for _ in range(4)}
-        table.upsert(batch(changes), {"number": number})
-        expected |= changes
-        assert rows(table.read()) == sorted(expected.items())
-        assert len(table.current().loads) <= 3
-    wanted = dict.fromkeys(range(6))
-    assert rows(table.lookup(batch(wanted))) == [(key, expected[key]) for key in wanted if key in expected]
-    assert rows(table.notes(struct_of(number=LONG))) == [(number,) for number in range(8)]
-
-
-def test_a_load_writes_only_its_own_rows_and_leaves_readers_alone(table, batch):
-    table.replace(batch({1: "old", 2: "old"}))
-    reader, before = table.read(), files_under(table.path)
-    table.upsert(batch({2: "new"}))
-    assert before.items() < files_under(table.path).items()
-    assert rows(reader) == [(1, "old"), (2, "old")]
-    table.replace(batch({}))
+def test_a_new_copy_leaves_readers_of_the_old_one_alone(table, batch):
     assert rows(table.read()) == []
+    assert table.replace(batch({1: "old", 2: "old"}), {"number": 1}) == 2
+    reader = table.read()
+    table.replace(batch({2: "new"}))
+    assert (rows(reader), rows(table.read())) == ([(1, "old"), (2, "old")], [(2, "new")])
+    assert table.replace(batch({})) == 0 and rows(table.read()) == []
+    assert (table.current().note, len(table.superseded())) == ({"number": 1}, 2)
 
 
-def test_small_loads_are_merged_without_rewriting_a_large_table(table, batch):
-    expected = {key: f"row {key}" for key in range(20_000)}
-    table.replace(batch(expected))
-    base = table.current().base
-    for number in range(5):
-        changes = {number % 2: f"load {number}"}
-        table.upsert(batch(changes))
-        expected |= changes
-    assert (table.current().base, len(table.current().loads), len(table.unused_folders())) == (base, 3, 3)
-    assert rows(table.read()) == sorted(expected.items())
+def test_any_reader_sees_only_the_last_whole_output_and_nothing_is_deleted(spark, folder):
+    path = f"{folder}/numbers.parquet"
 
+    def seen() -> tuple[list, list]:
+        return rows(spark.read.parquet(path)), pd.read_parquet(path)["id"].tolist()
 
-def test_replacing_an_output_deletes_nothing_and_a_failure_keeps_the_old_one(spark, folder):
-    Path(folder, "notes.txt").write_text("not the job's file")
-    replace_parquet(spark.range(1), folder)
+    replace_parquet(spark.range(1), path)
     before = files_under(folder)
     with pytest.raises(PySparkException, match="disk full"):
-        replace_parquet(spark.range(5).where("assert_true(id < 4, 'disk full') IS NULL"), folder)
-    assert rows(read_parquet(spark, folder)) == [(0,)]
-    replace_parquet(spark.range(7, 8), folder)
-    assert rows(read_parquet(spark, folder)) == [(7,)]
-    assert before.items() < files_under(folder).items()
+        replace_parquet(spark.range(5).where("assert_true(id < 4, 'disk full') IS NULL"), path)
+    assert seen() == ([(0,)], [0])
+    replace_parquet(spark.range(7, 8), path)
+    assert seen() == ([(7,)], [7])
+    assert set(before.values()) < set(files_under(folder).values())
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, folder):
+    Path(folder, "notes.txt").write_text("not the job's file")
+    with pytest.raises(JobError, match="not replaced"):
+        replace_parquet(spark.range(1), folder)
+    assert [path.name for path in files_under(folder)] == ["notes.txt"]
 
 
 def test_a_task_that_fails_midway_leaves_no_trace(spark, table, batch):
@@ -80,19 +69,13 @@ def test_a_task_that_fails_midway_leaves_no_trace(spark, table, batch):
     before = files_under(table.path)
     value = F.when(F.col("id") == 4999, F.raise_error("disk full")).otherwise("new")
     with pytest.raises(PySparkException, match="disk full"):
-        table.upsert(spark.range(5000, numPartitions=4).select(F.col("id").alias("key"), value.alias("value")))
+        table.replace(spark.range(5000, numPartitions=4).select(F.col("id").alias("key"), value.alias("value")))
     assert files_under(table.path).keys() >= before.keys()
     assert rows(table.read()) == [(1, "old")]
-    table.upsert(batch({2: "retried"}))
+    table.replace(table.read().union(batch({2: "retried"})))
     assert rows(table.read()) == [(1, "old"), (2, "retried")]
 
 
-def test_the_slower_of_two_writers_is_refused(table, batch):
-    with pytest.raises(ConcurrentWriteError):
-        table.upsert(batch({1: "slow"}), audit=lambda written: table.upsert(batch({1: "fast"})))
-    assert rows(table.read()) == [(1, "fast")]
-
-
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_the_csv_export(spark, folder, single_file):
     chance = random.Random(2)
@@ -100,11 +83,12 @@ def test_any_text_survives_the_csv_export(spark, folder, single_file):
     texts = [tuple("".join(chance.choices(signs, k=chance.randint(1, 6))) for _ in range(3)) for _ in range(1500)]
     columns = ("jobId", "companyName", "jobUrl")
     postings = frame(spark, "processed_postings", [dict(zip(columns, values)) for values in texts]).repartition(3)
-    write_csv(postings.limit(5), folder)
-    export = write_csv(postings, folder, single_file)
+    export = f"{folder}/jobs.csv"
+    write_csv(postings.limit(5), export, not single_file)
+    write_csv(postings, export, single_file)
 
-    assert rows(read_csv(spark, folder), *columns) == in_order(texts)
-    parts, found = list(Path(export).glob("part-*.csv")), []
+    assert rows(read_csv(spark, export), *columns) == in_order(texts)
+    parts, found = [Path(export)] if single_file else list(Path(export).glob("part-*.csv")), []
     for part in parts:
         with part.open(encoding="utf-8", newline="") as lines:
             header, *records = csv.reader(lines)
@@ -119,10 +103,22 @@ def test_a_missing_table_is_named(spark, folder):
         tables.Tables(spark, folder).read("raw_postings")
 
 
-def test_an_oversized_skill_table_is_refused_rather_than_cut(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SETTING_ROWS", 5)
-    with pytest.raises(JobError, match="more than 5 rows"):
-        tables.Tables(spark, odd_folder).profiles()
+def test_skill_and_rule_tables_may_have_any_size(spark, folder):
+    many = range(10_001)
+    write_part(folder, "skill_profiles", [(number, f"profile {number // 2}", f"skill{number}") for number in many])
+    write_part(folder, "seniority_rules", [(number, "long", "title", f"skill{number}", "mid") for number in many])
+    write_part(folder, "board_listings", [{"listing_id": 1, "jobTitle": "SKILL10000 and skill7"}])
+    write_part(folder, "raw_postings", [(1, 1, at(), "1", "skill10000")])
+    assert tables.Tables(spark, folder).profile("profile 3").keywords == ["skill6", "skill7"]
+    assert rows(queries.best_profile_per_listing(spark, folder)) == [(1, "profile 5000", 100, ["skill10000"], 2)]
+    assert rows(queries.seniority_rule_impact(spark, folder)) == [("long", "unspecified", "mid", 1)]
+
+
+def test_reading_tables_leaves_the_settings_of_the_session_alone(spark, odd_folder):
+    session = spark.newSession()
+    unset = missing_defaults(session)
+    tables.Tables(session, odd_folder).read("raw_postings")
+    assert missing_defaults(session) == unset != {}
 
 
 def test_a_cluster_must_name_its_shared_folder():

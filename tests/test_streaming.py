@@ -65,15 +65,40 @@ def test_restarts_and_repeated_batches_do_not_change_the_result(spark, folder, n
     assert_matches_sql(result, catalog.sql_statements()[name], folder)
 
 
-@pytest.mark.parametrize("name", ["stream_seniority_summary", "stream_rolling_skill_demand"])
-def test_a_crash_between_totals_and_postings_counts_nothing_twice(spark, folder, name):
+@pytest.mark.parametrize(
+    "name, commit", [("stream_seniority_summary", "switch_text"), ("stream_rolling_skill_demand", "move")]
+)
+def test_a_crash_between_the_state_and_the_totals_counts_nothing_twice(spark, folder, name, commit):
     tables, out = Tables(spark, folder), f"{folder}/out"
     list(deliveries(folder))
-    with failing_call(storage, "create_text", after=3), pytest.raises(StreamingQueryException):
+    with failing_call(storage, commit, after=1), pytest.raises(StreamingQueryException):
         JOBS[name](tables, out).drain()
     assert_matches_sql(JOBS[name](tables, out).drain(), catalog.sql_statements()[name], folder)
 
 
+@pytest.mark.parametrize("name", ["stream_seniority_summary", "stream_rolling_skill_demand", "stream_presence_spells"])
+def test_a_small_batch_touches_only_its_own_state(spark, folder, name):
+    hit = {"hit_id": 1, "ingested_at_utc": at(), "matchedKeywords": ["SQL"]}
+    write_part(folder, "raw_postings", [hit | {"jobId": str(key)} for key in range(300)])
+    query = JOBS[name](Tables(spark, folder), f"{folder}/out").start(every="100 milliseconds")
+    try:
+        for key in ("new", "newer"):
+            query.processAllAvailable()
+            write_part(folder, "raw_postings", [hit | {"jobId": key}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    states = [state for batch in query.recentProgress if batch.numInputRows == 1 for state in batch.stateOperators]
+    assert max(state.numRowsTotal for state in states) > 300 and max(state.numRowsUpdated for state in states) <= 7
+
+
+def test_only_a_gap_longer_than_the_limit_splits_a_spell(spark, folder):
+    seconds = [0, 0, 60, 120, 180.000001, 200]
+    write_part(folder, "raw_postings", [{"jobId": "a", "ingested_at_utc": at(seconds=second)} for second in seconds])
+    spells = monitors.presence_spells(Tables(spark, folder).stream("raw_postings"), f"{folder}/out", 60).drain()
+    assert rows(spells) == [("a", at(), at(seconds=120), 4), ("a", at(seconds=180.000001), at(seconds=200), 2)]
+
+
 def test_a_running_job_moves_an_edited_posting_to_its_new_bucket(spark, folder):
     def arrive(hit_id: int, day: int, title: str) -> None:
         hit = {"hit_id": hit_id, "ingested_at_utc": at(day), "jobId": "1", "jobTitle": title}
@@ -158,8 +183,9 @@ def test_late_and_bad_files_do_not_harm_the_warehouse(spark, tmp_path):
     assert titles_after(new=snapshot("2024-01-20T00:00:00Z", "new", "1", None, None), cut="{") == [("1", "new")]
     forget_last_commit(out)
     late = {"old": snapshot("2024-01-10T00:00:00Z", "old", "1", "2"), "undated": snapshot(None, "x", "3"), "zero": ""}
-    assert titles_after(**late) == [("1", "new"), ("2", "old")]
-    assert rows(loading.file_log(spark, out).read()) == [
+    assert titles_after(**late, _hidden=snapshot("2024-01-30T00:00:00Z", "x", "4")) == [("1", "new"), ("2", "old")]
+    assert rows(loading.file_log(LandingFolder(spark, str(landing)), out)) == [
+        ("_hidden", "ok", "has a name that streams skip; rename or replay it", 0),
         ("cut", "corrupt", "is not one complete JSON document", 0),
         ("new", "ok", None, 2),
         ("old", "ok", None, 0),

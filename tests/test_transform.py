@@ -3,6 +3,7 @@
 import json
 import logging
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from jobatlas.errors import BadSnapshotError, JobError, MissingInputError
 from jobatlas.plans.transform import backfill, read_backfill, transform, transform_present_columns
 from jobatlas.plans.validate import validate
 from jobatlas.schemas import PROCESSED_POSTING, SCORE
-from jobatlas.sources.outputs import current_edition, read_parquet
+from jobatlas.sources import processed, snapshot_files
+from jobatlas.sources.outputs import read_parquet
 from jobatlas.sources.processed import ProcessedFolder, read_csv
 from jobatlas.sources.snapshot_files import LandingFolder, PackedFiles
 from jobatlas.sources.tables import Tables
-from tests.helpers import frame, rows, snapshot_text
+from tests.helpers import failing_call, files_under, frame, rows, snapshot_text
 
 NEWEST = [
     {"jobId": "1", "jobTitle": "⭐ Junior  Analyst", "location": "Łódź, PL", SCORE: 25, "matchedKeywords": ["a", "b"]},
@@ -57,6 +59,16 @@ def test_strict_checking_names_a_corrupt_file(landing):
         landing.check(strict=True)
 
 
+def test_files_with_names_that_spark_hides_are_read_too(landing, output):
+    Path(landing.path, "_data engineer.json").write_text(snapshot_text([{"jobId": "h"}], "2024-02-01T00:00:00Z"))
+    Path(landing.path, ".cut.json").write_text("{")
+    Path(landing.path, "_a_folder").mkdir()
+    statuses = dict(rows(landing.check(), "file_name", "status"))
+    assert {name: statuses[name] for name in statuses - FILES.keys()} == {"_data engineer.json": "ok", ".cut.json": "corrupt"}
+    assert landing.items().where("jobId = 'h'").count() == 1
+    assert rows(transform(landing, output).postings, "jobId") == [("h",)]
+
+
 def test_a_missing_folder_is_an_error(spark, folder):
     with pytest.raises(MissingInputError, match="landing folder"):
         LandingFolder(spark, f"{folder}/absent")
@@ -92,6 +104,37 @@ def test_only_exactly_one_json_value_is_readable(spark):
     assert dict(rows(files.check(), "file_name", "status")) == dict.fromkeys(texts, "corrupt")
 
 
+def test_extreme_values_cost_no_file_item_or_field(spark):
+    values = {"long text": json.dumps("x" * 21_000_000), "long number": "9" * 1200, "deep": '{"a":[' * 1000 + "]}" * 1000}
+    texts = {name: f'{{"items": [{{"jobId": {"7" * 40}, "jobTitle": {value}}}]}}' for name, value in values.items()}
+    files = PackedFiles(frame(spark, "snapshot_files", [*texts.items(), ("bare", f"[{values['long number']}]"), ("broken", texts["deep"].replace("[]", "[,]"))]))
+    assert dict(rows(files.check(), "file_name", "status")) == dict.fromkeys(texts, "ok") | {"bare": "no_items", "broken": "corrupt"}
+    lengths = {"deep": None, "long number": None, "long text": 21_000_000}
+    found = rows(files.items().select("file_name", F.length("jobTitle"), "jobId"))
+    assert found == [(name, length, "7" * 40) for name, length in lengths.items()]
+
+
+def test_only_the_leading_files_are_parsed_to_pick_the_newest_and_a_backfill_parses_once(landing, folder):
+    Path(landing.path, "itemless.json").write_text(snapshot_text(None, "2024-03-01T00:00:00Z"))
+    with patch.object(snapshot_files, "parse_files", wraps=snapshot_files.parse_files) as parse:
+        assert landing.newest() == "gdańsk a+b.json"
+        parsed = [name for call in parse.call_args_list for (name,) in rows(call.args[0], "file_name")]
+        assert parsed == ["itemless.json", "gdańsk a+b.json"]
+        backfill(landing, f"{folder}/all")
+        transform_present_columns(landing, f"{folder}/present")
+        assert parse.call_count == len(parsed) + 2
+
+
+def test_a_run_that_fails_or_finds_no_snapshot_publishes_nothing(spark, landing, output, tmp_path_factory):
+    transform(landing, output)
+    before = files_under(output.path)
+    with pytest.raises(MissingInputError, match="no snapshot"):
+        transform(LandingFolder(spark, str(tmp_path_factory.mktemp("empty"))), output)
+    with failing_call(processed, "write_csv"), pytest.raises(OSError):
+        transform(landing, output, "empty.json")
+    assert files_under(output.path) == before
+
+
 def test_a_document_may_be_larger_than_a_single_variant(spark):
     item = json.dumps({"jobDescription": "x" * 2**20})
     content = F.concat(F.lit('{"items": ['), F.repeat(F.lit(f"{item},"), F.col("id").cast("int")), F.lit("null]}"))
@@ -158,7 +201,7 @@ def test_each_snapshot_is_written_with_only_its_own_columns(spark, landing, fold
     report = transform_present_columns(landing, folder).orderBy("file_name").collect()
     assert [row.kept_columns[4:] for row in report] == [[SCORE, "matchedKeywords"], ["sector"]]
     for row in report:
-        stored = spark.read.parquet(f"{current_edition(spark, folder)}/{row.table}")
+        stored = spark.read.parquet(f"{folder}/{row.table}")
         assert stored.columns == ["file_name", *row.kept_columns]
         assert rows(stored, "file_name") == [(row.file_name,)] * row.postings
 
@@ -166,7 +209,7 @@ def test_each_snapshot_is_written_with_only_its_own_columns(spark, landing, fold
 def test_validation_parts_valid_items_from_faulty_ones(spark, landing, folder):
     report = validate(landing, folder)
     assert (report.valid, report.quarantined) == (3, 3)
-    quarantine = spark.read.parquet(f"{current_edition(spark, folder)}/verdict=quarantined").orderBy("item_pos")
+    quarantine = spark.read.parquet(f"{folder}/verdict=quarantined").orderBy("item_pos")
     assert [(json.loads(row.item_json), row.faults) for row in quarantine.collect()] == [
         (NEWEST[1], [("jobId", "wrong_type")]),
         (NEWEST[2], [("", "not_object")]),
