@@ -5,23 +5,27 @@ seen around known skills. And it keeps the company that one particular skill kee
 with the same other skills, but not with that skill itself, since it takes its place.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import constant, once
+from jobatlas.functions.columns import constant
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
-from jobatlas.functions.text import WORD_CHARACTER
-from jobatlas.learning.embeddings import SMOOTHING, association, unit_rows
+from jobatlas.functions.text import WORD_CHARACTER, company_key, fold
 from jobatlas.operators.dedupe import distinct_listings
-from jobatlas.operators.ranking import first_per_key, top_per_key
+from jobatlas.operators.groups import join_lookup
+from jobatlas.operators.ranking import first_per_key, number_in_ranges, top_per_key
+from jobatlas.schemas import one_row
 from jobatlas.sources.storage import materialize
 
-MAX_PHRASE_WORDS = 5
+# Added to observed and expected counts alike, so that rare phrases show no association by chance.
+SMOOTHING = 5
 
-# A token marks where skills stand if it borders this share of their mentions, so at most 200 do.
-MIN_BORDER_SHARE = 0.005
+# A word ends a phrase, as signs do, if a skill stands right before or after this share of its uses.
+MIN_BORDER_RATE = 0.1
+
+# Skills stand between ever different tokens. A phrase with over this share of its uses in one frame is boilerplate.
+MAX_FRAME_SHARE = 0.5
 
 # A phrase must be rarer beside its skill than chance would have it, by this many standard deviations.
 MIN_AVOIDANCE = 2
@@ -32,80 +36,68 @@ _ANY_SKILL = -1
 def suggest_aliases(
     listings: DataFrame,
     catalog: SkillProfile,
-    per_skill: int = 10,
-    min_listings: int = 3,
+    per_skill: int | None = None,
+    min_companies: int = 3,
+    min_fit: float = 0.2,
     min_similarity: float = 0.5,
 ) -> DataFrame:
-    """Each skill's best new `candidate`s, with their `similarity` to it and their number of listings."""
-    split = listings.withColumn("tokens", once(tokens("jobDescription", catalog.terms, punctuation=True)))
-    phrases = _phrases_between(*_borders(split, catalog), catalog).alias("phrases")
-    # Every listing also has one extra slot, under which it counts toward the totals.
-    slots = F.array_append(catalog.slots_in("jobDescription"), _ANY_SKILL).alias("slots")
-    usage = materialize(distinct_listings(split.select("listing_id", slots, phrases)))
-
-    company = (
-        usage.select(F.explode("phrases").alias("candidate"), "slots")
-        .select("candidate", F.explode("slots").alias("slot"))
-        .groupBy("candidate", "slot")
-        .count()
-        .groupBy("candidate")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("together"))
-        .withColumn("listings", F.col("together")[_ANY_SKILL])
-        .where(F.col("listings") >= min_listings)
-    )
-    plausible = _compared(company, _skill_cooccurrences(usage, len(catalog)), catalog).where(
-        (F.col("similarity") >= min_similarity) & (F.col("avoidance") >= MIN_AVOIDANCE)
-    )
-    nearest = first_per_key(plausible, ["candidate"], [F.desc("similarity"), "skill_id"])
-    best = top_per_key(nearest, ["skill_id"], [F.desc("similarity"), F.length("candidate"), "candidate"], per_skill)
-    return best.select("skill_id", "keyword", "position", "candidate", "similarity", "listings")
-
+    """Each skill's new `candidate`s, best first, with their `similarity` to it and their number of listings.
 
-def _borders(split: DataFrame, catalog: SkillProfile) -> tuple[list[str], list[str]]:
-    """The tokens that often come right before a skill, and those that often come right after one."""
-    mentions = split.select("tokens", F.posexplode("tokens").alias("at", "token"))
-    beside = mentions.where(F.col("token").isin(catalog.terms)).withColumn("side", F.explode(F.lit([-1, 1])))
-    counts = materialize(beside.groupBy("side", F.get("tokens", F.col("at") + F.col("side")).alias("border")).count())
-    all_mentions = counts.agg(F.sum("count") / 2).scalar()
-    frequent = counts.where(F.col("count") >= all_mentions * MIN_BORDER_SHARE).dropna().collect()
-    return [row.border for row in frequent if row.side < 0], [row.border for row in frequent if row.side > 0]
-
-
-def _phrases_between(openers: list[str], closers: list[str], catalog: SkillProfile) -> Column:
-    """The distinct runs of plain words in `tokens` that lie between an opener and a closer.
-
-    A run holds no known skill, and no word that only ever leads up to one, such as 'needs'.
+    All that qualify are returned, unless `per_skill` limits them. A phrase's fit is how often skills
+    stand beside the tokens around it, on average over its uses.
     """
-    places = F.transform("tokens", lambda token, at: F.when(token.isin(openers), at + 1))
-
-    def runs_from(start: Column) -> Column:
-        sizes = F.lit(list(range(1, MAX_PHRASE_WORDS + 1)))
-        closed = F.filter(sizes, lambda size: F.get("tokens", start + size).isin(closers))
-        return F.transform(closed, lambda size: F.slice("tokens", start + 1, size))
-
-    def is_plain(token: Column) -> Column:
-        return token.rlike(WORD_CHARACTER) & ~token.isin(*catalog.terms, *sorted(set(openers) - set(closers)))
-
-    runs = F.filter(F.flatten(F.transform(F.array_compact(places), runs_from)), lambda run: F.forall(run, is_plain))
-    phrases = F.transform(runs, lambda run: F.array_join(run, " "))
-    return F.array_except(phrases, constant(catalog.terms, "array<string>"))
-
-
-def _skill_cooccurrences(usage: DataFrame, skills: int) -> np.ndarray:
-    """Listings per pair of skills; the last row and column hold the totals."""
-    stacks = usage.groupBy("slots").count()
-    cells = stacks.withColumn("row", F.explode("slots")).withColumn("column", F.explode("slots"))
-    together = np.zeros((skills + 1, skills + 1))
-    for row, column, listings in cells.groupBy("row", "column").sum("count").collect():
-        together[row, column] = listings
-    return together
-
+    # The advertiser's own name, such as 'Acme R&D', is neither a skill nor a candidate.
+    text = F.replace(F.lower("jobDescription"), F.coalesce(fold("companyName"), F.lit("")), F.lit(" "))
+    # Every listing also has one extra slot, under which it counts toward the totals.
+    slots = F.array_append(catalog.slots_in(text), _ANY_SKILL).alias("slots")
+    split = tokens(text, catalog.terms, punctuation=True).alias("tokens")
+    read = listings.select("listing_id", company_key("companyName").alias("company"), slots, split)
+    read = materialize(distinct_listings(read))
+
+    uses = materialize(_phrases(read, catalog).join(read.drop("tokens"), "listing_id"))
+    support = uses.groupBy("candidate").agg(F.count_distinct("company").alias("companies"), F.avg("fit").alias("fit"))
+    frames = uses.groupBy("candidate", "frame").count().groupBy("candidate")
+    varied = frames.agg((F.max("count") <= MAX_FRAME_SHARE * F.sum("count")).alias("varied")).where("varied")
+    common = (F.col("companies") >= min_companies) & (F.col("fit") >= min_fit)
+    supported = support.where(common).join(varied, "candidate")
+    plausible = _compared(uses.join(supported, "candidate", "left_semi"), read, catalog)
 
-def _compared(company: DataFrame, together: np.ndarray, catalog: SkillProfile) -> DataFrame:
-    """One row per phrase and skill, with the cosine of their associations and the phrase's `avoidance`."""
-    listings = max(together[_ANY_SKILL, _ANY_SKILL], 1)
-    shares = constant((together[_ANY_SKILL, :-1] / listings).tolist(), "array<double>")
-    skills = constant(unit_rows(association(together[:-1, :-1], listings)).tolist(), "array<array<double>>")
+    nearest = first_per_key(plausible, ["candidate"], [F.desc("similarity"), "skill_id"])
+    nearest, order = nearest.where(F.col("similarity") >= min_similarity), [F.desc("similarity"), "candidate"]
+    if per_skill is None:
+        ranked = number_in_ranges(nearest, ["skill_id"], order, "position")
+    else:
+        ranked = top_per_key(nearest, ["skill_id"], order, per_skill)
+    return ranked.select("skill_id", "keyword", F.col("position").cast("int"), "candidate", "similarity", "listings")
+
+
+def _phrases(read: DataFrame, catalog: SkillProfile) -> DataFrame:
+    """listing_id, `candidate`, `fit` and `frame` of each run of plain words, of any length, between two borders."""
+    token, at = F.col("token"), F.col("at")
+    placed = read.select("listing_id", "tokens", F.posexplode("tokens").alias("at", "token"))
+
+    def skill_rate(step: int) -> Column:
+        return F.avg(F.coalesce(F.get("tokens", at + step).isin(catalog.terms), F.lit(False)).cast("double"))
+
+    rates = materialize(placed.groupBy("token").agg(skill_rate(1).alias("opens"), skill_rate(-1).alias("closes")))
+    beside_skills = F.greatest("opens", "closes") >= MIN_BORDER_RATE
+    is_border = token.isin(catalog.terms) | ~token.rlike(WORD_CHARACTER) | beside_skills
+    borders = join_lookup(placed.drop("tokens"), rates.where(is_border), "token")
+
+    in_order = Window.partitionBy("listing_id").orderBy("at")
+    length, fit = F.lead("at").over(in_order) - at - 1, F.sqrt(F.col("opens") * F.lead("closes").over(in_order))
+    frame = F.xxhash64(token, F.lead(token).over(in_order)).alias("frame")
+    gaps = borders.select("listing_id", "at", length.alias("length"), fit.alias("fit"), frame).where("length > 0")
+    candidate = F.array_join(F.slice("tokens", at + 2, F.col("length")), " ").alias("candidate")
+    runs = gaps.join(read, "listing_id").where(~candidate.isin(catalog.terms)).groupBy("listing_id", candidate)
+    return runs.agg(F.avg("fit").alias("fit"), F.min("frame").alias("frame"))
+
+
+def _compared(uses: DataFrame, read: DataFrame, catalog: SkillProfile) -> DataFrame:
+    """Each phrase with the skills that it avoids, and the cosine of its and their associations with all skills."""
+    totals = dict(read.select(F.explode("slots").alias("slot")).groupBy("slot").count().collect())
+    everyone = totals.get(_ANY_SKILL, 1)
+    shares = constant([totals.get(slot, 0) / everyone for slot in range(len(catalog))], "array<double>")
 
     def observed(slot: Column) -> Column:
         return F.coalesce(F.col("together")[slot], F.lit(0))
@@ -113,16 +105,27 @@ def _compared(company: DataFrame, together: np.ndarray, catalog: SkillProfile) -
     def expected(slot: Column) -> Column:
         return shares[slot] * F.col("listings")
 
-    def dot(other: Column) -> Column:
-        products = F.zip_with("associations", other, lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    associations = F.transform(shares, lambda _, at: F.log((observed(at) + SMOOTHING) / (expected(at) + SMOOTHING)))
-    slot = F.col("slot")
-    similarity = F.try_divide(dot(skills[slot]), F.sqrt(dot(F.col("associations"))))
-    avoidance = F.try_divide(expected(slot) - observed(slot), F.sqrt(expected(slot)))
-    return (
-        company.withColumn("associations", associations)
-        .select("*", catalog.each_skill())
-        .withColumns({"similarity": F.round(similarity, 4), "avoidance": avoidance})
-    )
+    def with_associations(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.select(key, F.explode("slots").alias("beside")).groupBy(key, "beside").count()
+        by_slot = F.map_from_entries(F.collect_list(F.struct("beside", "count")))
+        company = counts.groupBy(key).agg(by_slot.alias("together"))
+        associations = F.transform(shares, lambda _, at: F.log((observed(at) + SMOOTHING) / (expected(at) + SMOOTHING)))
+        return company.withColumn("listings", F.col("together")[_ANY_SKILL]).withColumn("associations", associations)
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    # A skill does not count as occurring with itself, so it seems to avoid itself just as its aliases do.
+    named = read.select(F.explode("slots").alias("slot"), "slots")
+    named = named.withColumn("slots", F.array_remove("slots", F.col("slot")))
+    skills = with_associations(named, "slot").select("slot", F.col("associations").alias("skills_own"))
+    skills = skills.join(one_row(read.sparkSession).select(catalog.each_skill()), "slot")
+
+    def if_avoided(_: Column, slot: Column) -> Column:
+        return F.when(F.try_divide(expected(slot) - observed(slot), F.sqrt(expected(slot))) >= MIN_AVOIDANCE, slot)
+
+    phrases = with_associations(uses, "candidate").withColumn("slot", F.explode(F.transform(shares, if_avoided)))
+    lengths = F.sqrt(dot("associations", "associations") * dot("skills_own", "skills_own"))
+    similarity = F.round(F.try_divide(dot("associations", "skills_own"), lengths), 4)
+    pairs = join_lookup(phrases, skills, "slot", len(catalog))
+    return pairs.select("candidate", "listings", "skill_id", "keyword", similarity.alias("similarity"))

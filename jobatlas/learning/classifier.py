@@ -2,15 +2,16 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.sources.storage import materialize
 
-# Bounds the size of the model, which every task receives.
-MAX_FEATURES = 2**17
+# Features are hashed, so none is dropped. The model has room for them to meet seldom, up to a size
+# that every task can receive.
+WEIGHTS_PER_FEATURE, MIN_WEIGHTS, MAX_WEIGHTS = 8, 2**14, 2**22
 
 HOLD_OUT_EVERY = 5
 
@@ -20,16 +21,18 @@ def is_held_out(labelled: Column) -> Column:
     return labelled & (F.col("listing_id") % HOLD_OUT_EVERY == 0)
 
 
-def train(examples: DataFrame, regularization: float, passes: int = 30) -> PipelineModel | None:
+def train(examples: DataFrame, regularization: float, sparsity: float = 0.0, passes: int = 30) -> PipelineModel | None:
     """Fit a model, or give None if there are no examples.
 
     An example has `features`, a list of texts; `label`, a class from 0; and a `count` that weighs it.
+    `sparsity` is the share of the regularization that drives useless weights to zero.
     """
-    if examples.isEmpty():
+    features = examples.select(F.explode("features").alias("feature"))
+    distinct = features.agg(F.approx_count_distinct("feature")).first()[0]
+    if not distinct:
         return None
-    encoder = CountVectorizer(
-        inputCol="features", outputCol="_vector", binary=True, vocabSize=MAX_FEATURES
-    ).fit(examples)
+    size = min(max(1 << (WEIGHTS_PER_FEATURE * distinct).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
+    encoder = HashingTF(inputCol="features", outputCol="_vector", binary=True, numFeatures=size)
     regression = LogisticRegression(
         featuresCol="_vector",
         probabilityCol="_probabilities",
@@ -37,6 +40,7 @@ def train(examples: DataFrame, regularization: float, passes: int = 30) -> Pipel
         predictionCol="",
         weightCol="count",
         regParam=regularization,
+        elasticNetParam=sparsity,
         standardization=False,
         maxIter=passes,
         tol=1e-4,

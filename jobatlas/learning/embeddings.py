@@ -1,129 +1,134 @@
 """Match scores from word embeddings that are learned from the listings themselves.
 
-The embeddings factorize the pointwise mutual information of words within listings, after Levy and
-Goldberg, "Neural Word Embedding as Implicit Matrix Factorization" (2014). That takes two counting
-passes over the board and a decomposition of fixed size, and gives the same vectors on any cluster.
+A word's vector is its pointwise mutual information with the other words of its listings, after Levy
+and Goldberg, "Linguistic Regularities in Sparse and Explicit Word Representations" (2014). Those
+contexts are hashed to a fixed number of dimensions, so every word has a vector however rare it is.
 
 Negative information is kept. A listing seldom says one thing in two ways, so the wordings of a
 skill shun each other while keeping the same company, and that is what draws their vectors together.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.columns import bound
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
-from jobatlas.functions.text import posting_text
+from jobatlas.functions.text import posting_text, sentences
 from jobatlas.operators.dedupe import distinct_listings
+from jobatlas.operators.groups import join_lookup
 from jobatlas.sources.storage import materialize
+from jobatlas.workers import ship_library
 
-# Added to observed and expected counts alike, so that rare words show no association by chance.
-SMOOTHING = 5
-
+DIMENSIONS = 8192
 
-@dataclass(frozen=True)
-class Embeddings:
-    """One row of `vectors` for each of the `words`."""
+# Added to observed and expected counts alike, so that rare words show no association by chance.
+SMOOTHING = 2
 
-    words: list[str]
-    vectors: np.ndarray
+# English and Polish words of denial. Two in a sentence cancel out, as in "not without Python".
+_DENIAL = r"(?iU)\b(?:no|not|never|cannot|without|nie|bez)\b|n['’]t\b"
 
-    def closeness(self, profile: SkillProfile) -> np.ndarray:
-        """From 0 to 1, each word's cosine to each skill, whose vector is the sum of its spellings'."""
-        skills = np.zeros((len(profile), self.vectors.shape[1]))
-        for slot, skill in enumerate(profile.skills):
-            spellings = np.isin(self.words, [term.lower() for term in skill.terms])
-            skills[slot] = self.vectors[spellings].sum(axis=0)
-        return np.clip(unit_rows(self.vectors) @ unit_rows(skills).T, 0, 1)
+_WORDS_AT_ONCE = 256
 
 
-def association(together: np.ndarray, listings: int) -> np.ndarray:
-    """Smoothed mutual information from a matrix of co-occurrences with the plain counts on its diagonal.
+def read_listings(listings: DataFrame, profile: SkillProfile) -> DataFrame:
+    """listing_id, the distinct `words`, and the `phrases` of the sentences that deny nothing, stored once.
 
-    Nothing counts as occurring together with itself.
+    A phrase is a term of the profile or two other words in a row. A lone word is paired with itself.
     """
-    alone = np.diag(together)
-    expected = np.outer(alone, alone) / max(listings, 1)
-    return np.log((together - np.diag(alone) + SMOOTHING) / (expected + SMOOTHING))
 
+    def phrases_in(words: Column) -> Column:
+        def phrase(word: Column, at: Column) -> Column:
+            neighbours = F.get(words, at + 1), F.get(words, at - 1)
+            plain = [F.when(~other.isin(profile.terms), other) for other in neighbours]
+            partner = F.coalesce(F.when(word.isin(profile.terms), word), *plain, word)
+            return F.struct(F.least(word, partner).alias("one"), F.greatest(word, partner).alias("other"))
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1; rows of zeros stay as they are."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
+        return F.transform(words, phrase)
 
-def word_bags(listings: DataFrame, profile: SkillProfile) -> DataFrame:
-    """listing_id and the distinct `words` of each listing, stored once for learning and scoring."""
+    affirmed = F.filter(sentences(posting_text()), lambda sentence: F.regexp_count(sentence, F.lit(_DENIAL)) % 2 == 0)
+    phrases = F.flatten(F.transform(affirmed, lambda sentence: bound(tokens(sentence, profile.terms), phrases_in)))
     words = F.array_distinct(tokens(posting_text(), profile.terms))
-    return materialize(distinct_listings(listings.select("listing_id", words.alias("words"))))
-
+    return materialize(distinct_listings(listings.select("listing_id", words.alias("words"), phrases.alias("phrases"))))
 
-def learn_embeddings(
-    bags: DataFrame, profile: SkillProfile, vocabulary: int = 2048, dimensions: int = 128
-) -> Embeddings:
-    """Embed the profile's terms and the most widespread words of the bags, `vocabulary` in all."""
-    is_term = F.col("word").isin(profile.terms)
-    spread = bags.select(F.explode("words").alias("word")).groupBy("word").count()
-    ranked = spread.where(is_term | (F.col("count") >= SMOOTHING)).orderBy(~is_term, F.desc("count"), "word")
-    words = [row.word for row in ranked.take(vocabulary)]
-    if not words:
-        return Embeddings([], np.zeros((0, dimensions)))
 
-    weights, axes = np.linalg.eigh(association(_cooccurrences(bags, words), bags.count()))
-    strongest = np.argsort(-np.abs(weights))[:dimensions]
-    return Embeddings(words, axes[:, strongest] * np.sqrt(np.abs(weights[strongest])))
+def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
+    """Every `word` with the `length` of its vector and its `closeness`, from 0 to 1, to each skill's.
 
+    A skill's vector is the sum of its spellings'. Only those, and one total per dimension, leave the executors.
+    """
+    spark = readings.sparkSession
+    ship_library(spark)
+    hashed = readings.select("words", F.transform("words", _context).alias("contexts"))
+    pairs = hashed.withColumn("word", F.explode("words")).withColumn("context", F.explode("contexts"))
+    together = pairs.groupBy("word", "context").count()
+    seen = together.groupBy("word").agg(F.collect_list(F.struct("context", "count")).alias("seen"))
+    spread = readings.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("listings"))
+    counted = materialize(seen.join(spread, "word").withColumn("own", _context(F.col("word"))))
+
+    totals = counted.groupBy("own").agg(F.sum("listings")).toArrow()
+    shares = np.bincount(*(column.to_numpy() for column in totals.columns), DIMENSIONS) / max(readings.count(), 1)
+    skills = np.zeros((len(profile), DIMENSIONS))
+    for words, vectors in _vectors(counted.where(F.col("word").isin(profile.terms)).toArrow().to_batches(), shares):
+        spelled = [np.isin(words.to_pylist(), [term.lower() for term in skill.terms]) for skill in profile.skills]
+        skills += np.array(spelled) @ vectors
+    directions = spark.sparkContext.broadcast(_unit_rows(skills).T)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, vectors in _vectors(batches, shares):
+            closeness = np.clip(_unit_rows(vectors) @ directions.value, 0, 1).round(6)
+            columns = {"length": np.linalg.norm(vectors, axis=1), "closeness": list(closeness)}
+            yield pa.record_batch({"word": words, **columns})
+
+    return materialize(counted.mapInArrow(compare, "word string, length double, closeness array<double>"))
+
+
+def embedding_scores(readings: DataFrame, profile: SkillProfile, embeddings: DataFrame) -> DataFrame:
+    """Each listing's `skill_closeness` in profile order, and their mean as an `embedding_score` to 100.
 
-def _cooccurrences(bags: DataFrame, words: list[str]) -> np.ndarray:
-    """For each two of the words, the number of listings that have both.
-
-    Every task tallies into one matrix of fixed size, and the matrices are summed row by row.
+    A listing is as close to a skill as its closest phrase is, so a paraphrase earns part of what the
+    keyword would, boilerplate does not water the score down, and a denied skill earns nothing. A
+    phrase's words count by the lengths of their vectors.
     """
-    size, schema = len(words), "row bigint, counts array<bigint>"
+    phrases = readings.select("listing_id", F.inline("phrases"))
+    for side in ("one", "other"):
+        known = embeddings.toDF(side, f"{side}_length", f"{side}_closeness")
+        phrases = join_lookup(phrases, known, side)
+
+    def closest(slot: int) -> Column:
+        parts = [F.col(f"{side}_length") * F.col(f"{side}_closeness")[slot] for side in ("one", "other")]
+        return F.round(F.max(F.try_divide(parts[0] + parts[1], F.col("one_length") + F.col("other_length"))), 6)
+
+    slots = range(len(profile))
+    best = phrases.groupBy("listing_id").agg(F.array(*map(closest, slots)).cast("array<double>").alias("best"))
+    filled = [F.coalesce(F.col("best")[slot], F.lit(0.0)) for slot in slots]
+    return readings.select("listing_id").join(best, "listing_id", "left").select(
+        "listing_id",
+        F.try_divide(100 * sum(filled, F.lit(0.0)), F.lit(len(profile))).alias("embedding_score"),
+        F.array(*filled).cast("array<double>").alias("skill_closeness"),
+    )
 
-    def tally(batches):
-        counts, known = np.zeros((size, size), np.int64), pa.array(words)
-        for batch in batches:
-            places = pc.index_in(batch["words"].flatten(), known).fill_null(-1).to_numpy()
-            for bag in np.split(places, np.cumsum(batch["words"].value_lengths())):
-                present = bag[bag >= 0]
-                counts[present[:, None], present] += 1
-        yield pa.record_batch({"row": np.arange(size), "counts": list(counts)})
 
-    def add_up(tallies):
-        counts = tallies["counts"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-        return pa.table({"row": tallies["row"][:1], "counts": [counts.sum(axis=0)]})
+def _context(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(DIMENSIONS))
 
-    # One task per core rather than per split keeps the number of matrices small.
-    cores = bags.sparkSession.sparkContext.defaultParallelism
-    tallies = bags.select("words").coalesce(cores).mapInArrow(tally, schema)
-    totals = tallies.groupBy("row").applyInArrow(add_up, schema).toArrow()
-    return np.stack(totals.sort_by("row")["counts"].to_numpy())
 
+def _vectors(batches: Iterator[pa.RecordBatch], shares: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Some words at a time with their vectors. Frequent contexts are measured better, so they weigh more."""
+    for part in (batch.slice(at, _WORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), _WORDS_AT_ONCE)):
+        seen, listings = part["seen"].flatten(), part["listings"].to_numpy()
+        rows, counts = np.arange(len(part)), np.zeros((len(part), DIMENSIONS))
+        counts[np.repeat(rows, part["seen"].value_lengths()), seen.field("context")] = seen.field("count")
+        # Nothing counts as occurring together with itself.
+        counts[rows, part["own"]] -= listings
+        yield part["word"], np.log((counts + SMOOTHING) / (np.outer(listings, shares) + SMOOTHING)) * np.sqrt(shares)
 
-def embedding_scores(bags: DataFrame, profile: SkillProfile, embeddings: Embeddings) -> DataFrame:
-    """Each listing's `skill_closeness` in profile order, and their mean as an `embedding_score` to 100.
 
-    A listing is as close to a skill as its closest word is, so a paraphrase earns part of what the
-    keyword would, and boilerplate does not water the score down.
-    """
-    table = pa.table(
-        {
-            "word": pa.array(embeddings.words, pa.string()),
-            "closeness": pa.array(embeddings.closeness(profile).round(6).tolist(), pa.list_(pa.float64())),
-        }
-    )
-    # One row per word of the vocabulary, however large the board is.
-    known = F.broadcast(bags.sparkSession.createDataFrame(table))
-    words = bags.select("listing_id", F.explode_outer("words").alias("word"))
-    closest = [F.coalesce(F.max(F.col("closeness")[slot]), F.lit(0.0)) for slot in range(len(profile))]
-    score = F.try_divide(100 * sum(closest, F.lit(0.0)), F.lit(len(profile)))
-    return words.join(known, "word", "left").groupBy("listing_id").agg(
-        score.alias("embedding_score"), F.array(*closest).cast("array<double>").alias("skill_closeness")
-    )
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; rows of zeros stay as they are."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.learning.aliases import suggest_aliases
-from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, word_bags
+from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, read_listings
 from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
@@ -32,8 +32,8 @@ def embedding_match_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's match score by closeness of learned word embeddings, without labels."""
     tables = Tables(spark, data_dir)
     profile = tables.profile("default")
-    bags = word_bags(tables.read_spread("board_listings"), profile)
-    return embedding_scores(bags, profile, learn_embeddings(bags, profile))
+    readings = read_listings(tables.read_spread("board_listings"), profile)
+    return embedding_scores(readings, profile, learn_embeddings(readings, profile))
 
 
 def suggest_skill_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One model decides every pair of listing and skill. Where the text names the skill, it weighs the
 other words of those sentences, so that "no ... required" is learned once for all skills. Where
-it does not, it looks for the words that tend to stand in for that skill.
+it does not, it weighs every word of the text, paired with that skill, as a possible stand-in.
 """
 
 import logging
@@ -11,19 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import constant
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import posting_text, sentences
 from jobatlas.learning import classifier
 from jobatlas.operators.dedupe import distinct_listings
-from jobatlas.operators.ranking import top_per_key
 from jobatlas.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-STAND_INS_PER_SKILL = 20
-REGULARIZATION = 1e-4
+# Few words stand in for a skill, so most weights should be zero.
+REGULARIZATION, SPARSITY = 2e-4, 0.9
 
 
 @dataclass(frozen=True)
@@ -42,11 +40,10 @@ def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile
     label = F.coalesce(F.array_contains("required_skills", F.col("keyword")), F.lit(False))
     examples = _per_skill(labelled, profile).withColumn("label", label.cast("int"))
 
-    stand_ins = _stand_ins(examples.where(~held_out), profile)
-    features = _features(stand_ins)
+    features = _features()
     # Many examples have equal features. Counting them shortens every pass of the fit.
     training = materialize(examples.where(~held_out).groupBy(features, "label").count())
-    model = classifier.train(training, REGULARIZATION)
+    model = classifier.train(training, REGULARIZATION, SPARSITY, passes=50)
 
     def predicted(pairs: DataFrame) -> DataFrame:
         by_keyword = F.array(~F.col("named"), F.col("named")).cast("array<double>")
@@ -59,13 +56,13 @@ def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile
     model_f1, keyword_f1 = predicted(examples.where(held_out)).agg(_f1("required"), _f1("named")).first()
     log.info("Held-out F1 is %s for the model and %s for keyword matching", model_f1, keyword_f1)
 
-    board = _readings(listings, profile, only_words=set().union(*stand_ins)).join(labels, "listing_id", "left")
+    board = _readings(listings, profile).join(labels, "listing_id", "left")
     rows = predicted(_per_skill(board.withColumn("held_out", held_out), profile))
     columns = ("listing_id", "skill_id", "keyword", "held_out", "probability", "required")
     return SkillPredictions(rows.select(*columns), model_f1, keyword_f1)
 
 
-def _readings(listings: DataFrame, profile: SkillProfile, only_words: set[str] | None = None) -> DataFrame:
+def _readings(listings: DataFrame, profile: SkillProfile) -> DataFrame:
     """Each distinct listing with its `words` and `mentions` in place of its text.
 
     A mention is a sentence that names skills: their `slots`, and its other words as `context`.
@@ -81,8 +78,6 @@ def _readings(listings: DataFrame, profile: SkillProfile, only_words: set[str] |
 
     naming = F.filter(F.transform(sentences(posting_text()), scanned), lambda one: F.size(one["slots"]) > 0)
     words = tokens(posting_text())
-    if only_words is not None:
-        words = F.filter(words, lambda word: word.isin(sorted(only_words)))
     kept = [name for name in ("listing_id", "required_skills") if name in listings.columns]
     return distinct_listings(
         listings.select(*kept, F.array_distinct(words).alias("words"), F.transform(naming, mention).alias("mentions"))
@@ -96,22 +91,10 @@ def _per_skill(readings: DataFrame, profile: SkillProfile) -> DataFrame:
     return pairs.withColumn("named", F.size("mentions") > 0)
 
 
-def _stand_ins(examples: DataFrame, profile: SkillProfile) -> list[list[str]]:
-    """For each skill, the words that best foretell that it is required although it is not named."""
-    unnamed = examples.where(~F.col("named")).select("slot", "label", F.explode("words").alias("word"))
-    merit = (F.sum("label") * F.avg("label")).alias("merit")
-    merits = unnamed.groupBy("slot", "word").agg(merit).where(F.col("merit") > 1)
-    words = [[] for _ in profile.skills]
-    for row in top_per_key(merits, ["slot"], [F.desc("merit"), "word"], STAND_INS_PER_SKILL).collect():
-        words[row.slot].append(row.word)
-    return words
-
-
-def _features(stand_ins: list[list[str]]) -> Column:
+def _features() -> Column:
     slot = F.col("slot")
     context = F.array_append(F.array_distinct(F.flatten("mentions.context")), "<named>")
-    present = F.array_intersect("words", constant(stand_ins, "array<array<string>>")[slot])
-    hints = F.transform(F.array_append(present, "<unnamed>"), lambda word: F.concat_ws(" ", slot, word))
+    hints = F.transform(F.array_append("words", "<unnamed>"), lambda word: F.concat_ws(" ", slot, word))
     return F.when(F.col("named"), context).otherwise(hints).alias("features")
 
 

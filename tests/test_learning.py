@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and cope with odd input."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from jobatlas.analytics.profiles import listing_matches, listing_slots
 from jobatlas.functions.skills import DEFAULT_PROFILE, Skill, SkillProfile
 from jobatlas.learning import queries
 from jobatlas.learning.aliases import suggest_aliases
-from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, word_bags
+from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, read_listings
 from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
@@ -59,6 +60,14 @@ def test_denials_and_paraphrases_are_learned_without_the_held_out_labels(spark):
     assert predicted.model_f1 == 0
 
 
+def test_any_number_of_words_can_stand_in_for_a_skill(spark):
+    texts = [f"{kind}{number}" for kind in ("library", "perk") for number in range(30) for _ in range(6)]
+    labels = [(key, ["Python"] * text.startswith("library")) for key, text in enumerate(texts)]
+    profile = SkillProfile((Skill(1, "Python"),))
+    predicted = predict_skills(board(spark, *texts), frame(spark, "skill_labels", labels), profile)
+    assert rows(predicted.rows, "listing_id", "required") == [(key, bool(skills)) for key, skills in labels]
+
+
 @pytest.mark.parametrize("labels, required", [([], [("SQL",)]), ([(1, [])], [])])
 def test_skills_are_predicted_with_no_labels_or_only_negative_ones(spark, labels, required):
     predicted = predict_skills(board(spark, "MySQL", None), frame(spark, "skill_labels", labels), DEFAULT_PROFILE)
@@ -107,18 +116,36 @@ def test_listings_that_are_all_alike_form_one_family(spark, catalog):
 
 def test_embedding_scores_credit_paraphrases_and_follow_unseen_labels(spark, sample):
     profile = sample.profile("default")
-    bags = word_bags(sample.read("board_listings"), profile)
-    embeddings = learn_embeddings(bags, profile)
+    readings = read_listings(sample.read("board_listings"), profile)
+    embeddings = learn_embeddings(readings, profile)
 
-    probes = word_bags(board(spark, "PostgreSQL", "joins and window queries", "a rooftop garden", None), profile)
+    probes = read_listings(board(spark, "PostgreSQL", "joins and window queries", "a rooftop garden", None), profile)
     closeness = rows(embedding_scores(probes, profile, embeddings), "listing_id", "skill_closeness")
     alias, paraphrase, unrelated, nothing = (row[1][profile.keywords.index("SQL")] for row in closeness)
     assert alias > paraphrase > unrelated + 0.2 and nothing == 0
 
-    labelled = embedding_scores(bags, profile, embeddings).join(sample.read("skill_labels"), "listing_id")
+    labelled = embedding_scores(readings, profile, embeddings).join(sample.read("skill_labels"), "listing_id")
     assert labelled.agg(F.corr("embedding_score", F.size("required_skills"))).first()[0] > 0.7
 
 
+def test_a_denied_skill_earns_nothing(spark, sample):
+    profile = sample.profile("default")
+    embeddings = learn_embeddings(read_listings(sample.read("board_listings"), profile), profile)
+    texts = "We need Python.", "You cannot do this job without Python.", "No Python required.", "We don't use Python."
+    scores = embedding_scores(read_listings(board(spark, *texts), profile), profile, embeddings)
+    assert [row[1][0] for row in rows(scores, "listing_id", "skill_closeness")] == pytest.approx([1, 1, 0, 0])
+
+
+def test_a_paraphrase_that_is_rarer_than_thousands_of_words_still_scores(spark):
+    profile = SkillProfile((Skill(1, "Python"),))
+    filler = [" ".join(f"word{(20 * number + step) % 2400}" for step in range(20)) for number in range(1200)]
+    related = ["Python scripts notebooks"] * 40 + ["snakelang scripts notebooks"] * 4
+    readings = read_listings(board(spark, *filler, *related), profile)
+    probes = read_listings(board(spark, "snakelang", "word7"), profile)
+    rare, unrelated = (row[1] for row in rows(embedding_scores(probes, profile, learn_embeddings(readings, profile))))
+    assert rare > unrelated + 50
+
+
 def test_aliases_that_are_withheld_from_the_catalog_are_suggested(sample):
     withheld = {("SQL", "postgresql"), ("Git", "github"), ("Kubernetes", "k8s"), ("GCP", "bigquery"), ("Linux", "bash")}
     skills = [
@@ -134,6 +161,7 @@ def test_aliases_that_are_withheld_from_the_catalog_are_suggested(sample):
 def test_alias_suggestions_include_paraphrases(spark, sample):
     suggested = rows(queries.suggest_skill_aliases(spark, sample.folder), "keyword", "candidate")
     assert {("Git", "version control"), ("SQL", "stored procedures")} <= set(suggested)
+    assert not [phrase for _, phrase in suggested if re.search(r"\d{2}|\b(ltd|towns|you|we)\b", phrase)]
 
 
 @pytest.mark.parametrize(
