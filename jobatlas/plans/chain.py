@@ -53,6 +53,6 @@ def replay(
     warehouse: Warehouse,
     loaded_at: datetime | None = None,
 ) -> LoadReport:
-    """Transform and load a snapshot, or the newest if none is named. Its values replace stored ones, even newer ones."""
+    """Transform and load a snapshot, the newest if `name` is None. Its values replace stored ones, even newer ones."""
     transform(snapshots, processed, name)
     return load(processed.parquet_path, warehouse, loaded_at)

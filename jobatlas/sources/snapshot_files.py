@@ -124,8 +124,8 @@ class SnapshotFiles(Snapshots):
         """Rank the files by their times alone, and build the items of just the leading ones until one passes."""
         time = parse_utc(J.as_string(F.col("head.ingested_at_utc")))
         heads = self.files().select("file_name", once(J.parse_document("content", _TIME_ONLY)).alias("head"))
-        ranked = heads.select(time.alias("time"), "file_name").dropna().orderBy(direction("time"), direction("file_name"))
-        tried = 0
+        dated = heads.select(time.alias("time"), "file_name").dropna()
+        ranked, tried = dated.orderBy(direction("time"), direction("file_name")), 0
         while candidates := ranked.offset(tried).take(16 + 3 * tried):
             for moment, name in candidates:
                 if parse_files(self.file(name)).select("status").first().status in statuses:
@@ -229,8 +229,9 @@ class LandingFolder(SnapshotFiles):
     def _passed_over(self, scan: DataFrame) -> DataFrame:
         """The files in the scan's listing that it has no row for. No content is read."""
         path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        listed = storage.input_uris(scan).select(self.snapshot_name(path).alias("file_name"), F.lit("").alias("content"))
-        return listed.join(self._texts(scan).select("file_name"), "file_name", "left_anti")
+        listed = storage.input_uris(scan).select(self.snapshot_name(path).alias("file_name"))
+        unread = listed.join(self._texts(scan).select("file_name"), "file_name", "left_anti")
+        return unread.withColumn("content", F.lit(""))
 
 
 class UnpackedFolder(LandingFolder):

@@ -25,7 +25,8 @@ from jobatlas.workers import ship_library
 
 _EXACT_SUM = T.DecimalType(38, 0)
 _SENIORITY_TOTALS = struct_of(seniority=TEXT, postings=LONG, scored=LONG, score_sum=_EXACT_SUM)
-_SPELL = "jobId string, first_seen long, last_seen long, hits long"
+_MOVE = struct_of(sign=LONG, seniority=TEXT, scored=LONG, score=LONG)
+_SPELL = struct_of(jobId=TEXT, first_seen=LONG, last_seen=LONG, hits=LONG)
 
 Spell = tuple[int, int, int]
 
@@ -51,11 +52,7 @@ def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
         F.coalesce(score, F.lit(0)).alias("score"),
     )
     moves = thinned(described, ["jobId"], recency).groupBy("jobId").applyInPandasWithState(
-        _move_posting,
-        "sign long, seniority string, scored long, score long",
-        described.schema,
-        "update",
-        GroupStateTimeout.NoTimeout,
+        _move_posting, _MOVE, described.schema, "update", GroupStateTimeout.NoTimeout
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +81,7 @@ def _move_posting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     latest = max(known + _records(batches))
     state.update(latest)
     if not known or known[0][-3:] != latest[-3:]:
-        yield pd.DataFrame([(1, *latest[-3:])] + [(-1, *hit[-3:]) for hit in known])
+        yield pd.DataFrame([(1, *latest[-3:])] + [(-1, *hit[-3:]) for hit in known], columns=_MOVE.names)
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> list[tuple]:
@@ -139,7 +136,7 @@ def _spell_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         groups = pa.table(batch).group_by(["jobId", "period"], use_threads=False)
         pieces = groups.aggregate([("time", "min"), ("time", "max"), ("time", "count")]).drop_columns("period")
-        yield from pieces.rename_columns(["jobId", "first_seen", "last_seen", "hits"]).to_batches()
+        yield from pieces.rename_columns(_SPELL.names).to_batches()
 
 
 def _extend_spells(
@@ -148,7 +145,7 @@ def _extend_spells(
     known = list(map(tuple, state.get[0])) if state.exists else []
     spells = merge_spells(known + [piece[1:] for piece in _records(batches)], max_gap)
     state.update((list(map(list, spells)),))
-    yield pd.DataFrame([(*key, *spell) for spell in spells])
+    yield pd.DataFrame([(*key, *spell) for spell in spells], columns=_SPELL.names)
 
 
 def snapshot_completion(runs: DataFrame, hits: DataFrame, folder: str) -> StreamJob:

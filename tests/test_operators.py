@@ -81,7 +81,8 @@ def test_a_table_of_terms_finds_what_their_patterns_do(spark):
     terms = ["C++", "c", ".NET", "++", "Azure", "azure databricks", "CI/CD", "żółw", "", None]
     chance, pieces = random.Random(4), [*filter(None, terms), " ", " ", "x", "_", "\n", "ŻÓŁW", "𝐀", "🟠"]
     texts = [None, *("".join(chance.choices(pieces, k=length % 9)) for length in range(400))]
-    found = join_terms(frame(spark, "id int, text string", enumerate(texts)), "text", frame(spark, "term string", zip(terms)))
+    numbered = frame(spark, "id int, text string", enumerate(texts))
+    found = join_terms(numbered, "text", frame(spark, "term string", zip(terms)))
     assert set(rows(found)) == {
         (number, term)
         for number, text in enumerate(texts)

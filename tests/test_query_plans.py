@@ -70,7 +70,8 @@ def test_deduplication_reads_only_the_columns_that_are_used(spark, odd_folder):
 
 
 def test_snapshot_files_are_parsed_once(spark, odd_folder):
-    assert plan_of(Tables(spark, odd_folder).snapshot_files().items()).count("from_json(StructField(pair,VariantType") == 1
+    plan = plan_of(Tables(spark, odd_folder).snapshot_files().items())
+    assert plan.count("from_json(StructField(pair,VariantType") == 1
 
 
 def test_the_history_scans_the_archive_once(spark, odd_folder):

@@ -64,7 +64,8 @@ def test_files_with_names_that_spark_hides_are_read_too(landing, output):
     Path(landing.path, ".cut.json").write_text("{")
     Path(landing.path, "_a_folder").mkdir()
     statuses = dict(rows(landing.check(), "file_name", "status"))
-    assert {name: statuses[name] for name in statuses - FILES.keys()} == {"_data engineer.json": "ok", ".cut.json": "corrupt"}
+    hidden = {name: statuses[name] for name in statuses.keys() - FILES.keys()}
+    assert hidden == {"_data engineer.json": "ok", ".cut.json": "corrupt"}
     assert landing.items().where("jobId = 'h'").count() == 1
     assert rows(transform(landing, output).postings, "jobId") == [("h",)]
 
@@ -105,10 +106,13 @@ def test_only_exactly_one_json_value_is_readable(spark):
 
 
 def test_extreme_values_cost_no_file_item_or_field(spark):
-    values = {"long text": json.dumps("x" * 21_000_000), "long number": "9" * 1200, "deep": '{"a":[' * 1000 + "]}" * 1000}
+    deep = '{"a":[' * 5000 + "]}" * 5000
+    values = {"long text": json.dumps("x" * 21_000_000), "long number": "9" * 1200, "deep": deep}
     texts = {name: f'{{"items": [{{"jobId": {"7" * 40}, "jobTitle": {value}}}]}}' for name, value in values.items()}
-    files = PackedFiles(frame(spark, "snapshot_files", [*texts.items(), ("bare", f"[{values['long number']}]"), ("broken", texts["deep"].replace("[]", "[,]"))]))
-    assert dict(rows(files.check(), "file_name", "status")) == dict.fromkeys(texts, "ok") | {"bare": "no_items", "broken": "corrupt"}
+    unusable = {"bare": f"[{values['long number']}]", "broken": texts["deep"].replace("[]", "[,]")}
+    files = PackedFiles(frame(spark, "snapshot_files", (texts | unusable).items()))
+    statuses = dict(rows(files.check(), "file_name", "status"))
+    assert statuses == dict.fromkeys(texts, "ok") | {"bare": "no_items", "broken": "corrupt"}
     lengths = {"deep": None, "long number": None, "long text": 21_000_000}
     found = rows(files.items().select("file_name", F.length("jobTitle"), "jobId"))
     assert found == [(name, length, "7" * 40) for name, length in lengths.items()]
