@@ -63,7 +63,7 @@ def _checksum(ids: Column) -> Column:
 
     @F.arrow_udf("long")
     def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(lists.offsets.to_numpy())], pa.int64())
+        values, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(bounds)], pa.int64())
 
     return checksums(ids)

@@ -114,16 +114,16 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     Both steps are equi-joins, so a long blocklist costs no more per URL than a short one: each domain
     of a URL finds the path lengths that its rules have, and each such prefix finds its rule.
     """
-    usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block")).select(
-        F.struct(ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")).alias("key"),
-        (F.col("verdict") == "allow").alias("allows"),
-    )
+    key = F.struct(ascii_lower(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+    usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
+    usable = usable.select(key.alias("key"), (F.col("verdict") == "allow").alias("allows"))
     lengths = usable.groupBy("key.domain").agg(F.collect_set(F.length("key.prefix")).alias("lengths"))
     most_labels = usable.agg(F.max(F.size(F.split("key.domain", r"\.")))).first()[0] or 1
 
     parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     domains = F.array(*[F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)])
-    listed = join_lookup(parts.withColumn("domain", F.explode(F.array_distinct(domains))), materialize(lengths), "domain")
+    by_domain = parts.withColumn("domain", F.explode(F.array_distinct(domains)))
+    listed = join_lookup(by_domain, materialize(lengths), "domain")
     prefixes = F.transform("lengths", lambda length: F.left("path", length))
     keyed = listed.withColumn("prefix", F.explode(prefixes)).select("url", F.struct("domain", "prefix").alias("key"))
 

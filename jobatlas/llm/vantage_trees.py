@@ -169,7 +169,8 @@ def _search_shards(
         for batch in batches:
             for number, tree in enumerate(trees.value):
                 for nodes, points in tree.deal(_unsigned(batch)):
-                    yield pa.record_batch({"shard": nodes * len(searches) + number, "fingerprint": points.view(np.int64)})
+                    shards = nodes * len(searches) + number
+                    yield pa.record_batch({"shard": shards, "fingerprint": points.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
         number, points = shard["shard"][0].as_py(), np.sort(_unsigned(shard))

@@ -32,7 +32,7 @@ def base_spans(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    found = [(kind, *match.span()) for kind, form, ok in kinds for match in re.finditer(form, text or "") if ok(match[0])]
+    found = [(kind, *hit.span()) for kind, form, ok in kinds for hit in re.finditer(form, text or "") if ok(hit[0])]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -36,7 +36,11 @@ def test_wand_retrieves_what_scoring_every_item_does(threshold, block_items):
     def flat(lists) -> tuple[np.ndarray, np.ndarray]:
         return np.repeat(np.arange(len(lists)), list(map(len, lists))), np.concatenate(lists).astype(np.uint64)
 
-    scores = {(q, i): bm25(item, set(query)) / bm25(item, set(item)) for q, query in enumerate(queries) for i, item in enumerate(items)}
+    scores = {
+        (asking, number): bm25(item, set(query)) / bm25(item, set(item))
+        for asking, query in enumerate(queries)
+        for number, item in enumerate(items)
+    }
     index, (owners, terms) = Bm25Index(*flat(items), block_items), flat(queries)
     known, numbers = index.find_terms(terms)
     found = {(query, item): score for query, item, score in index.search(owners[known], numbers, threshold)}
@@ -45,7 +49,7 @@ def test_wand_retrieves_what_scoring_every_item_does(threshold, block_items):
 
 def test_words_ignore_case_and_punctuation_and_never_span_texts():
     words = Words.of(pa.array(["skipped", "“Żółw”—it’s\xa0A1", "b 漢字x 🟠", "", "x" * 30 + "y " + "x" * 31])[1:])
-    found = [words.data[start : start + length].tobytes().decode() for start, length in zip(words.starts, words.lengths)]
+    found = [words.data[at : at + length].tobytes().decode() for at, length in zip(words.starts, words.lengths)]
     assert found[:8] == ["żółw", "it", "s", "a1", "b", "漢", "字", "x"] and words.bounds.tolist() == [0, 4, 8, 8, 10]
     assert len(set(words.hashes())) == 10
 

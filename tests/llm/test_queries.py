@@ -97,7 +97,8 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample, t
 
 def test_benchmark_leaks(spark, sample, texts):
     items = table(sample, "benchmark", "item_id", "text")
-    for (_, contaminated, listed, *_), (_, text) in zip(rows(queries.benchmark_leaks(spark, sample)), texts, strict=True):
+    found = rows(queries.benchmark_leaks(spark, sample))
+    for (_, contaminated, listed, *_), (_, text) in zip(found, texts, strict=True):
         assert {str(item_id) for item_id, item in items if item in text} <= set(listed.split(","))
         assert contaminated == any(item[:40] in text or item[-40:] in text for _, item in items)
 

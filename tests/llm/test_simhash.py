@@ -50,7 +50,8 @@ def test_a_dense_cluster_needs_fewer_links_than_points():
 def test_groups_are_those_of_comparing_all_documents(spark):
     edits = [prose(1, 900).replace("the", "a", count) for count in range(25)]
     texts = [*ODD_TEXTS, *edits, *[prose(2)] * 200, prose(2).upper(), *map(prose, range(3, 30))]
-    found = [(at, f"{value % 2**64:016x}", leader) for at, value, leader in rows(near_copy_groups(documents(spark, texts)))]
+    groups = rows(near_copy_groups(documents(spark, texts)))
+    found = [(at, f"{value % 2**64:016x}", leader) for at, value, leader in groups]
     assert found == plain.components(list(enumerate(texts)))
     assert len({row[2] for row in found}) < len({row[1] for row in found})
 

@@ -47,7 +47,8 @@ def test_blocks_spread_over_links_unless_an_alias_is_allowed(spark):
     hops = [(f"http://hop.com/{hop}", f"http://hop.com/{hop + 1}") for hop in range(40)]
     redirects = frame(spark, REDIRECTS, [*hops, ("http://hop.com/40", "http://a.com/1"), (None, None)])
     pages = frame(spark, PAGES, [(at, url, html) for at, (url, html, _) in enumerate(cases)])
-    judged = rows(judge_urls(pages, frame(spark, RULE_SCHEMA, URL_RULES), redirects), "page_id", "verdict", "blocked_alias")
+    rules = frame(spark, RULE_SCHEMA, URL_RULES)
+    judged = rows(judge_urls(pages, rules, redirects), "page_id", "verdict", "blocked_alias")
     assert [row[1] for row in judged] == [verdict for *_, verdict in cases]
     assert judged[4][2] == "http://spam.net/x"
 
