@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from jobatlas.llm.batches import bounds_of, slices, valid_text
 from jobatlas.llm.vocabulary import WordCache, share_tokenizer, works_word_by_word
@@ -25,7 +26,8 @@ from jobatlas.workers import ship_library
 SHARD_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 MANIFEST_SCHEMA = "shard int, documents long, first_doc_id long, last_doc_id long, tokens long, start long"
 
-_WORDS_PER_CALL = 256
+# New words are encoded this many at a time, each followed by a rare word that shows where it ends.
+_WORDS_PER_CALL, _MARK = 64, "~"
 
 
 def write_token_shards(
@@ -113,24 +115,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words) if works_word_by_word(definition) else None
+        self._mark = self._encode(_MARK)
+        self._words = None
+        if works_word_by_word(definition) and len(self._mark) == 1:
+            if isinstance(self._tokenizer.model, BPE):
+                # The library's own cache would only be filled, and hardly ever hit.
+                self._tokenizer.model._resize_cache(0)
+            self._words = WordCache(self._encode_words)
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' bounds among them."""
         if self._words:
             lists, bounds = self._words.per_word(texts)
             return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.fromiter(map(len, ids), np.int64))
+        ids, counts = self._encode_each(texts.to_pylist())
+        return ids, bounds_of(counts)
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(map(self._encode, texts))
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each` in one call, unless one of the words itself yields the mark's id."""
+        ids = np.array(self._encode(f" {_MARK} ".join([*words, ""])), np.int32)
+        marks = np.flatnonzero(ids == self._mark[0])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return ids[ids != self._mark[0]], np.diff(marks, prepend=-1) - 1
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return _lists(np.array(ids, np.int32), bounds_of(counts))
+        firsts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        ids, counts = zip(*(self._encode_together(words[first : first + _WORDS_PER_CALL]) for first in firsts))
+        return _lists(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
 
 @lru_cache(maxsize=1)
