@@ -7,6 +7,7 @@ verified by how much of its question and its answer the passage really holds.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from jobatlas.llm.batches import Words, bounds_of, expand, over_texts, scramble
 from jobatlas.llm.bm25 import Bm25Index
+from jobatlas.llm.columns import row_key
+from jobatlas.sources.storage import materialize
 
-# One index holds about this much benchmark text. A larger benchmark is cut into several, and all are searched.
+# One index holds about this much benchmark text. A larger benchmark takes one pass over the corpus per index.
 MAX_INDEX_BYTES = 16 * 2**20
 
 # Room in a passage for whatever stands between a question and its answer.
@@ -49,19 +52,33 @@ def with_leaks(
 
     `items` has item_id, question and perhaps answer. An item without an answer is judged by its
     question, and its answer_overlap is null. A null question or one of under two words identifies
-    nothing, and repeated items count once. Documents are handled one by one, without a shuffle, so
+    nothing, and repeated items count once. Each document is judged by its own text, so
     repeated rows and null ids pass through. A null or empty text has no leaks, nor has any text if
     there are no items; a long one is searched whole. A column already called `leaks` is replaced.
     """
-    return docs.withColumn("leaks", _leaks(items, thresholds, index_bytes))
+    searched = _searched(docs, _searches(items, thresholds, index_bytes))
+    return searched.select(F.col("document").withField("leaks", F.col("leaks")).alias("document")).select("document.*")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows in which `with_leaks` finds nothing, with all their columns."""
-    return docs.where(F.size(_leaks(items, thresholds, MAX_INDEX_BYTES)) == 0)
+    searched = _searched(docs, _searches(items, thresholds, MAX_INDEX_BYTES))
+    return searched.where(F.size("leaks") == 0).select("document.*")
 
 
-def _leaks(items: DataFrame, thresholds: Thresholds, index_bytes: int) -> Column:
+def _searched(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """Each row as `document`, with its `leaks`. Several indexes get a scan each, so a task never holds two."""
+    document = F.struct("*").alias("document")
+    if len(searches) == 1:
+        return docs.select(document, F.sort_array(searches[0]).alias("leaks"))
+    passes = [docs.select(row_key().alias("row"), F.explode(search).alias("leak")) for search in searches]
+    found = reduce(DataFrame.union, passes).groupBy("row").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    joined = docs.select(row_key().alias("row"), document).join(materialize(found), "row", "left")
+    return joined.select("document", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _searches(items: DataFrame, thresholds: Thresholds, index_bytes: int) -> list[Column]:
+    """For each part of the benchmark, the column of its items that a text holds."""
     spark = items.sparkSession
 
     def text(name: str) -> Column:
@@ -77,7 +94,7 @@ def _leaks(items: DataFrame, thresholds: Thresholds, index_bytes: int) -> Column
         benchmark = spark.sparkContext.broadcast(Benchmark(own.toArrow(), thresholds))
         return over_texts(spark, lambda texts: benchmark.value.leaks_in(texts), _LEAKS)
 
-    return F.sort_array(F.concat(*map(search, range(parts))))
+    return list(map(search, range(parts)))
 
 
 class Benchmark:
