@@ -1,5 +1,6 @@
 """The corpus tables and the production settings, which the queries and the pipeline share."""
 
+import logging
 import zlib
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ from jobatlas.llm import mixing, token_shards, toxicity
 from jobatlas.llm.vocabulary import tokenizer_file
 from jobatlas.sources import storage
 
+log = logging.getLogger(__name__)
+
 TOKENIZER, END_ID, CONTEXT_TOKENS = "word_bpe_49k.json", 1, 2048
 SOURCE_WEIGHTS, MAX_COPIES = (1, 2, 3), 3
 
@@ -49,11 +52,12 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), MAX_COPIES)
 
 
-def export_tokens(docs: DataFrame) -> DataFrame:
-    """Write token shards to a new work folder, and read back each document's place, length and checksum."""
+def export_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write token shards to `path` or a new work folder, and read back each document's place, length and checksum."""
     spark = docs.sparkSession
-    path = storage.work_folder(spark, "tokens")
+    path = path or storage.work_folder(spark, "tokens")
     token_shards.write_token_shards(docs, path, tokenizer_file(TOKENIZER), END_ID)
+    log.info("The token shards are in %s", path)
     stored = token_shards.read_token_shards(spark, path)
     return stored.select("doc_id", "start", "n_tokens", _checksum(F.col("ids")).alias("ids_crc32"))
 
