@@ -5,9 +5,12 @@ the last return the columns that they were given, whatever those are called. An
 through every stage, a null text counts as empty, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobatlas.llm import decontamination, mixing, recipe, simhash, toxicity
+from jobatlas.session import build_session
 from jobatlas.sources import storage
 
 
@@ -31,9 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, recipe.mix_plan(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write every row's token ids to ORC shards, null ids last, and return doc_id, start, n_tokens and ids_crc32."""
-    return recipe.export_tokens(docs)
+    return recipe.export_tokens(docs, path)
 
 
 STAGES = [
@@ -45,10 +48,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each writes Parquet to the shared folder, and the next reads that."""
-    folder, docs = storage.work_folder(spark, "corpus"), recipe.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each writes `<output>/<stage>.parquet`, which the next one reads.
+
+    The shards go to `<output>/tokens`. By default `output` is a new folder in the cluster's shared folder.
+    """
+    output, docs = output or storage.work_folder(spark, "corpus"), recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = recipe.read_table(spark, folder, name)
+        options = {"path": f"{output}/tokens"} if stage is write_tokens else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{output}/{name}.parquet")
+        docs = recipe.read_table(spark, output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for each stage's result and the token shards")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.tables, given.output)
