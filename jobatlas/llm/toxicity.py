@@ -1,8 +1,8 @@
 """Scores toxicity by whether zstandard compresses a text better with a toxic or an ordinary dictionary.
 
 A toxic document is mostly ordinary text with a few telling words, and the handful of bytes that they
-save would drown among chance matches of letters. So texts are first spelled in fixed-width symbols, one
-for each word's stem and one for the word, which can only match whole. Both dictionaries end in the
+save would drown among chance matches of letters. So texts are first spelled in symbols that can only
+match whole: a short one for each word's stem and a long one for the word. Both dictionaries end in the
 symbols that are frequent in all text, and each starts with those that set its own class apart.
 
 Every window of a text is compressed with both. A window counts if the toxic dictionary saves at least
@@ -29,7 +29,7 @@ from jobatlas.workers import ship_library
 MAX_EXAMPLES_PER_CLASS = 3000
 WINDOW_WORDS, STEM_BYTES = 64, 4
 
-# A dictionary has this many frequent symbols and at most so many of its own, of 8 bytes each.
+# A dictionary has this many frequent symbols and at most so many of its own.
 _SHARED_SYMBOLS, _OWN_SYMBOLS = 512, 8192
 # A class can own a symbol only if a G-test finds it likelier there, at the level 0.0001.
 _MIN_EVIDENCE = 15.14
@@ -39,7 +39,10 @@ _FOLDS = 3
 _RATIOS = (8, 32)
 _WINDOW_THRESHOLDS = (2, 4, 6, 8, 12, 16)
 
-_SYMBOL_BYTES_PER_WORD = 16
+# The share of labels that calibration expects to be wrong, so that a few such cannot flatten the curve.
+_LABEL_NOISE = 0.01
+
+_SYMBOL_BYTES_PER_WORD = 24
 # The compressor looks for no match in the last bytes of its input.
 _PADDING = bytes(24)
 
@@ -54,7 +57,7 @@ class Dictionaries:
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each window: its text, and by how many bytes the toxic dictionary beats the ordinary one."""
         words = Words.of(texts)
-        spelled = _symbols(words).tobytes()
+        spelled = _spell(_symbols(words).ravel())
         text, number = expand(-(-np.diff(words.bounds) // WINDOW_WORDS))
         starts = words.bounds[text] + number * WINDOW_WORDS
         spans = _SYMBOL_BYTES_PER_WORD * np.stack([starts, np.minimum(starts + WINDOW_WORDS, words.bounds[text + 1])])
@@ -123,9 +126,15 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _symbols(words: Words) -> np.ndarray:
-    """For each word the symbol of its stem, and its own."""
-    stems = scramble(hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES)))
-    return np.stack([stems, words.hashes()], axis=1).astype("<i8")
+    """For each word the symbol of its stem, which is even, and its own, which is odd."""
+    stems = hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
+    return np.stack([stems << 1, words.hashes() | 1], axis=1).astype("<i8")
+
+
+def _spell(symbols: np.ndarray) -> bytes:
+    """A stem takes 8 bytes. A word takes 16, since it is the stronger evidence."""
+    halves = np.stack([symbols, ~symbols], axis=1)
+    return halves[np.stack([np.ones(len(symbols), bool), symbols & 1 == 1], axis=1)].tobytes()
 
 
 def _compressed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
@@ -190,7 +199,7 @@ def _dictionaries(symbols: list[Row], without: int, min_ratio: float) -> Diction
 
     def part(name: str, least: float) -> bytes:
         rows = [row for row in symbols if (row.without, row.part) == (without, name) and row.ratio >= least]
-        return np.array([row.symbol for row in sorted(rows, key=lambda row: -row.position)], "<i8").tobytes()
+        return _spell(np.array([row.symbol for row in sorted(rows, key=lambda row: -row.position)], "<i8"))
 
     shared = part("shared", 0) + _PADDING
     return Dictionaries(*(_PADDING + part(owner, min_ratio) + shared for owner in ("ordinary", "toxic")))
@@ -226,18 +235,22 @@ def _cross_validate(examples: DataFrame, held_out: list[list[Dictionaries]]) ->
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, list[float]]:
-    """The loss and the coefficients of a lightly regularised logistic regression, by Newton's method."""
+    """The loss and the coefficients of a lightly regularised logistic regression on noisy labels."""
     design, ridge = np.column_stack([np.ones(len(toxic)), features]), 0.1
 
+    def chance_of_label(coefficients: np.ndarray) -> np.ndarray:
+        return _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * _logistic(design @ coefficients * (2 * toxic - 1))
+
     def loss(coefficients: np.ndarray) -> float:
-        margins = design @ coefficients * (1 - 2 * toxic)
-        return float(weights @ np.logaddexp(0, margins) + ridge / 2 * coefficients @ coefficients)
+        return float(ridge / 2 * coefficients @ coefficients - weights @ np.log(chance_of_label(coefficients)))
 
     best = np.zeros(design.shape[1])
     for _ in range(50):
+        # A Newton step toward the chance that each example is truly toxic, given its label.
         fitted = _logistic(design @ best)
+        truth = fitted * np.abs(toxic - _LABEL_NOISE) / chance_of_label(best)
         curvature = (design.T * weights * fitted * (1 - fitted)) @ design + ridge * np.eye(len(best))
-        step = np.linalg.solve(curvature, design.T @ (weights * (toxic - fitted)) - ridge * best)
+        step = np.linalg.solve(curvature, design.T @ (weights * (truth - fitted)) - ridge * best)
         best = min((best + step / 4**shrink for shrink in range(4)), key=loss)
     return loss(best), best.tolist()
 
