@@ -63,6 +63,8 @@ class LineRuns:
     def __post_init__(self) -> None:
         if self.fanout < 2:
             raise ValueError("A compaction must merge at least two runs")
+        if storage.literal(self.path) != self.path:
+            raise JobError(f"The catalog would read signs of {self.path} as wildcards")
 
     def live(self) -> list[Run]:
         """The runs in use, oldest first. They share no hash."""
@@ -92,7 +94,10 @@ class LineRuns:
 
     def unseen(self, lines: DataFrame, buckets: int) -> DataFrame:
         """The hashes of these lines that no run has, each with the least doc_id that holds it."""
-        owners = lines.groupBy(*_HASH).agg(F.min("row.doc_id").alias("owner")).repartition(buckets, *_HASH)
+        # As aggregates, the halves keep Spark from joining first, which would send a hot line to one task.
+        columns = [F.min(half).alias(half) for half in _HASH] + [F.min("row.doc_id").alias("owner")]
+        grouped = lines.groupBy(*[F.col(half).alias(f"by_{half}") for half in _HASH]).agg(*columns)
+        owners = grouped.select(*_HASH, "owner").repartition(buckets, *_HASH)
         for run in self.live():
             owners = owners.join(self._read(run).hint("merge"), _HASH, "left_anti")
         return owners
@@ -151,7 +156,9 @@ def dedupe_lines(docs: DataFrame, runs: LineRuns, batches: int = 4, min_length:
     """Keep the lines of each key of at least `min_length` code points only in the least doc_id that has it.
 
     The corpus joins the runs in `batches` ranges of ascending ids, whose number has no bearing on the
-    result. Returns doc_id, the remaining text, n_lines and n_dropped, one row for each row of `docs`.
+    result. A line that the runs hold from earlier is dropped everywhere.
+
+    Returns doc_id, the remaining text, n_lines and n_dropped, one row for each row of `docs`.
     A null or empty text is one empty line. Rows with one id are one document, so they never cost each
     other a line; so are all rows with a null id, which come last. Other columns are ignored, and an
     empty table gives an empty result.

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobatlas.errors import JobError
 from jobatlas.llm.line_dedup import LineRuns, dedupe_batch, dedupe_lines
@@ -49,8 +48,9 @@ def test_batches_lose_what_earlier_ones_had_across_compactions_crashes_and_repea
     with pytest.raises(JobError, match="does not follow"):
         dedupe_batch(docs, runs, 7)
 
-    lines = spark.range(9).select(F.struct(F.col("id").alias("doc_id")).alias("row"), F.col("id").alias("high"))
-    plan = plan_of(runs.unseen(lines.withColumn("low", -F.col("high")), 2))
+    lines = spark.range(9).selectExpr("struct(id AS doc_id) AS row", "xxhash64(id) AS high", "xxhash64(1, id) AS low")
+    plan = plan_of(runs.unseen(lines, 2))
+    assert plan.rindex("SortMergeJoin") < plan.index("HashAggregate")
     assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2 and plan.count("Exchange") == 2
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
