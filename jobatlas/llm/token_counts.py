@@ -81,13 +81,13 @@ class TokenCounter:
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         if not self._words:
-            return self._count_each(texts.to_pylist())
+            return self._count_each(texts)
         counts, bounds = self._words.per_word(texts)
         before = bounds_of(counts.to_numpy())
         return pa.array(before[bounds[1:]] - before[bounds[:-1]])
 
-    def _count_each(self, texts: list[str]) -> pa.Array:
-        return pa.array(map(self._count, texts), pa.int64())
+    def _count_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._count, texts.to_numpy(zero_copy_only=False)), pa.int64())
 
     def _count(self, text: str) -> int:
         stretches = self._special.split(text)

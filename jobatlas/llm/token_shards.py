@@ -6,9 +6,10 @@ indexes and Bloom filters on doc_id let a lookup skip all but one row group. `<p
 last, says where each shard starts among all tokens, so no task has to wait for the one before it.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from operator import invert
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from jobatlas.llm.batches import bounds_of, slices, valid_text
-from jobatlas.llm.vocabulary import WordCache, share_tokenizer, works_word_by_word
+from jobatlas.llm.vocabulary import WordCache, allows_simplifying, share_tokenizer, simplified, works_word_by_word
 from jobatlas.operators.groups import join_lookup
 from jobatlas.sources import storage
 from jobatlas.workers import ship_library
@@ -46,8 +47,9 @@ def write_token_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(definition.value), 0
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            ids, bounds = encoder.encode_all(part["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            encoded = encoder.encode_all(part["text"])
+            bounds = encoded.offsets.to_numpy()
+            ids, bounds = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
             columns = {"offset": written + bounds[:-1], "n_tokens": np.diff(bounds), "ids": _lists(ids, bounds)}
             yield pa.record_batch({"doc_id": part["doc_id"], "shard": part["shard"], **columns})
             written += len(ids)
@@ -104,52 +106,59 @@ def _manifest(documents: DataFrame) -> DataFrame:
     return shards.withColumn("start", F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens"))
 
 
-def _lists(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _lists(ids: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
 
 class Encoder:
-    """The `tokenizers` library over arrays of texts. Where that changes no id, it sees each distinct word once."""
+    """The `tokenizers` library over arrays of texts. Where that changes no id, it sees each distinct word once.
+
+    `encode_all` gives a list of ids for each text.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._encode(_MARK)
-        self._words = None
+        self.encode_all = self._encode_texts
         if works_word_by_word(definition) and len(self._mark) == 1:
             if isinstance(self._tokenizer.model, BPE):
                 # The library's own cache would only be filled, and hardly ever hit.
                 self._tokenizer.model._resize_cache(0)
-            self._words = WordCache(self._encode_words)
-
-    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the texts' bounds among them."""
-        if self._words:
-            lists, bounds = self._words.per_word(texts)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)
-        ids, counts = self._encode_each(texts.to_pylist())
-        return ids, bounds_of(counts)
+            self.encode_all = plain = _word_by_word(self._encode_words)
+            if allows_simplifying(definition):
+                self.encode_all = _word_by_word(lambda words: plain(simplified(words)), max_bytes=8 * 2**20)
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = list(map(self._encode, texts))
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
-
-    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each` in one call, unless one of the words itself yields the mark's id."""
-        ids = np.array(self._encode(f" {_MARK} ".join([*words, ""])), np.int32)
-        marks = np.flatnonzero(ids == self._mark[0])
-        if len(marks) != len(words):
-            return self._encode_each(words)
-        return ids[ids != self._mark[0]], np.diff(marks, prepend=-1) - 1
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        firsts = range(0, len(words) + 1, _WORDS_PER_CALL)
-        ids, counts = zip(*(self._encode_together(words[first : first + _WORDS_PER_CALL]) for first in firsts))
-        return _lists(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Like `_encode_texts` in far fewer calls. If a word itself yields the mark's id, its call is split up."""
+        texts, (mark,), ids = words.to_numpy(zero_copy_only=False), self._mark, array("i")
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            found = self._encode(f" {_MARK} ".join([*some, ""]))
+            if found.count(mark) != len(some):
+                # A word's own ids are inverted, which tells them from the marks.
+                found = [each for word in some for each in (*map(invert, self._encode(word)), mark)]
+            ids.fromlist(found)
+        ids = np.array(ids, np.int32)
+        own, ends = ids[ids != mark], np.flatnonzero(ids == mark) - np.arange(len(texts))
+        return _lists(np.maximum(own, ~own), np.append(0, ends))
+
+
+def _word_by_word(encode_words: Callable[[pa.Array], pa.Array], **options: int) -> Callable[[pa.Array], pa.Array]:
+    cache = WordCache(encode_words, **options)
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        lists, bounds = cache.per_word(texts)
+        return _lists(lists.values, lists.offsets.to_numpy()[bounds])
+
+    return encode_texts
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -16,17 +17,16 @@ from jobatlas.sources import storage
 
 # The split pattern of word-level BPE vocabularies. No match of it holds white space.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_DROPS_SPACE = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
-)
+_SPLITS_PIECES = {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True}
+_DROPS_SPACE = ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _SPLITS_PIECES)
 _STAYS_WITHIN_WORDS = (
     {"type": "NFC"},
     {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# Latin letters but for İ, whose lower case ends in a mark that would join the stop.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ž]*[.,]?$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,17 +47,38 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def works_word_by_word(definition: str) -> bool:
     """Whether a tokenizer is known to give a text the tokens of its space-separated words in a row."""
     parts = json.loads(definition)
-    normalizer, splitter = parts.get("normalizer"), parts.get("pre_tokenizer") or {}
-    first, *others = splitter.get("pretokenizers") or [splitter]
+    first, *others = _steps(parts, "pre_tokenizer", "pretokenizers") or [None]
     return (
         first in _DROPS_SPACE
         and all(step["type"] == "ByteLevel" for step in others)
-        and (not normalizer or all(step in _STAYS_WITHIN_WORDS for step in normalizer.get("normalizers", [normalizer])))
+        and all(step in _STAYS_WITHIN_WORDS for step in _steps(parts, "normalizer", "normalizers"))
         and not any(sign.isspace() for token in parts["added_tokens"] for sign in token["content"])
         and not parts["model"].get("dropout")
     )
 
 
+def allows_simplifying(definition: str) -> bool:
+    """Whether a tokenizer that works word by word is known to give `simplified` words the same tokens."""
+    parts = json.loads(definition)
+    return (
+        _SPLITS_PIECES in _steps(parts, "pre_tokenizer", "pretokenizers")
+        and {"type": "Lowercase"} in _steps(parts, "normalizer", "normalizers")
+        and not any(re.match(_PLAIN_WORD, token["content"]) for token in parts["added_tokens"])
+    )
+
+
+def simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from a closing stop or comma, so that 'Word,' is no new word."""
+    stems = pc.ascii_lower(words)
+    for sign in ".,":
+        stems = pc.replace_substring(stems, sign, f" {sign}")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), stems, words)
+
+
+def _steps(parts: dict, stage: str, sequence: str) -> list[dict]:
+    return parts[stage].get(sequence, [parts[stage]]) if parts.get(stage) else []
+
+
 class WordCache:
     """Applies a costly function to the words of texts, remembering its values in flat arrays.
 
@@ -65,7 +86,7 @@ class WordCache:
     exact. The cache starts afresh once it holds more than `max_bytes`.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
         self._clear()
 
@@ -84,10 +105,11 @@ class WordCache:
         missed = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
         new = words.filter(missed)
         self._rows[slots[missed]] = rows[missed] = len(self._words) + np.arange(len(new))
-        self._values = pa.concat_arrays([self._values, self._compute(new.to_numpy(zero_copy_only=False).tolist())])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
         self._words = pa.concat_arrays([self._words, new])
         return self._values.take(rows)
 
     def _clear(self) -> None:
-        self._words, self._values = pa.array([""]), self._compute([""])
+        self._words = pa.array([""])
+        self._values = self._compute(self._words)
         self._rows = np.zeros(max(self._max_bytes // 8, 1), np.int32)

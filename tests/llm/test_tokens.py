@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,7 @@ from tests.helpers import frame, plan_of, rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECES = [*ODD_TEXTS[1:], *" .,~!'Jİß×\u030c", "Word", "Żółć"]
 LONG_TEXTS = [prose(0, 50_000), "ab" * 50_000]
 
 
@@ -37,15 +39,19 @@ def ids_of(text: str | None, name: str = WORD_LEVEL) -> list[int]:
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(ODD_TEXTS[1:]) | st.text(max_size=6), max_size=6).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=8).map("".join), max_size=4))
 def test_any_text_gets_the_ids_and_count_of_the_library(name, texts):
     _, counter, encoder = tools(name)
     expected, batch = [ids_of(text, name) for text in texts], pa.array(["skipped", *texts])[1:]
-    ids, bounds = encoder.encode_all(batch)
-    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+    assert encoder.encode_all(batch).to_pylist() == expected
     assert counter.count_all(batch).to_pylist() == list(map(len, expected))
 
 
+def test_every_latin_letter_may_end_a_simplified_word():
+    texts = [f"A{chr(point)}{sign}" for point in range(0x250) for sign in ("", ".", ",", ".,")]
+    assert tools(WORD_LEVEL)[2].encode_all(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_left():
     assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 2
@@ -53,7 +59,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 def test_a_tiny_cache_stays_exact():
-    words = WordCache(lambda new: pa.array([word[::-1] for word in new], pa.string()), max_bytes=64)
+    words = WordCache(pc.utf8_reverse, max_bytes=64)
     for seed in (1, 1, 2, 1):
         values, _ = words.per_word(pa.array([prose(seed)]))
         assert values.to_pylist() == [word[::-1] for word in prose(seed).split()]
