@@ -4,8 +4,10 @@ What is known of each posting lives in Spark's state store, so a batch touches o
 Each task first condenses its hits per posting, so a hot posting weighs no more than any other.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from jobatlas.functions.json_values import to_text
 from jobatlas.functions.match_fields import whole_score
 from jobatlas.functions.seniority import seniority_of
 from jobatlas.functions.times import SECONDS_PER_DAY, day_of, from_micros, micros_of, midnight, period_number
@@ -25,7 +28,7 @@ from jobatlas.workers import ship_library
 
 _EXACT_SUM = T.DecimalType(38, 0)
 _SENIORITY_TOTALS = struct_of(seniority=TEXT, postings=LONG, scored=LONG, score_sum=_EXACT_SUM)
-_MOVE = struct_of(sign=LONG, seniority=TEXT, scored=LONG, score=LONG)
+_MOVES = T.ArrayType(struct_of(sign=LONG, seniority=TEXT, score=LONG))
 _SPELL = struct_of(jobId=TEXT, first_seen=LONG, last_seen=LONG, hits=LONG)
 
 Spell = tuple[int, int, int]
@@ -38,26 +41,24 @@ def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
     """
     ship_library(hits.sparkSession)
     totals = StoredTable(hits.sparkSession, f"{folder}/summary", _SENIORITY_TOTALS)
-    score = whole_score(SCORE)
     recency = {
         "fetched": micros_of("ingested_at_utc"),
         "listed_first": F.bitwise_not("hit_id"),
         "snapshot_first": F.bitwise_not(F.coalesce("snapshot_id", F.lit(0))),
     }
-    described = identified(hits).select(
-        "jobId",
-        *[column.alias(name) for name, column in recency.items()],
-        seniority_of().alias("seniority"),
-        score.isNotNull().cast("long").alias("scored"),
-        F.coalesce(score, F.lit(0)).alias("score"),
-    )
-    moves = thinned(described, ["jobId"], recency).groupBy("jobId").applyInPandasWithState(
-        _move_posting, _MOVE, described.schema, "update", GroupStateTimeout.NoTimeout
+    ranks = [column.alias(name) for name, column in recency.items()]
+    # Each column costs a conversion for every posting, so a hit travels as one text.
+    figures = seniority_of().alias("seniority"), whole_score(SCORE).alias("score")
+    hit = F.struct(F.array(*ranks).alias("recency"), *figures)
+    described = identified(hits).select("jobId", *ranks, to_text(hit).alias("hit"))
+    moves = thinned(described, ["jobId"], recency).drop(*recency).groupBy("jobId").applyInPandasWithState(
+        _move_posting, "moves string", "hit string", "update", GroupStateTimeout.NoTimeout
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign")
-        amounts = batch.select("seniority", sign, sign * F.col("scored"), sign * F.col("score").cast(_EXACT_SUM))
+        sign, score = F.col("sign"), F.col("score").cast(_EXACT_SUM)
+        listed = batch.select(F.inline(F.from_json("moves", _MOVES)))
+        amounts = listed.select("seniority", sign, sign * score.isNotNull().cast("long"), sign * score)
         with cached(_summed(amounts)) as change:
             if totals.current().note.get("batch_id") != batch_id:
                 totals.replace(_summed(totals.read().union(change)), {"batch_id": batch_id})
@@ -77,15 +78,12 @@ def _summed(amounts: DataFrame) -> DataFrame:
 
 def _move_posting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Remember a posting's latest hit. If that counts otherwise than the one before, withdraw that and add this."""
-    known = [tuple(state.get)] if state.exists else []
-    latest = max(known + _records(batches))
-    state.update(latest)
-    if not known or known[0][-3:] != latest[-3:]:
-        yield pd.DataFrame([(1, *latest[-3:])] + [(-1, *hit[-3:]) for hit in known], columns=_MOVE.names)
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> list[tuple]:
-    return [tuple(record) for batch in batches for record in batch.to_numpy(object).tolist()]
+    known = [json.loads(state.get[0])] if state.exists else []
+    latest = max(known + [json.loads(hit) for batch in batches for hit in batch["hit"]], key=itemgetter("recency"))
+    state.update((json.dumps(latest),))
+    counts_as = itemgetter("seniority", "score")
+    if not known or counts_as(known[0]) != counts_as(latest):
+        yield pd.DataFrame({"moves": [json.dumps([latest | {"sign": 1}] + [hit | {"sign": -1} for hit in known])]})
 
 
 def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJob:
@@ -143,7 +141,7 @@ def _extend_spells(
     max_gap: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     known = list(map(tuple, state.get[0])) if state.exists else []
-    spells = merge_spells(known + [piece[1:] for piece in _records(batches)], max_gap)
+    spells = merge_spells(known + [tuple(piece[1:]) for batch in batches for piece in batch.to_numpy()], max_gap)
     state.update((list(map(list, spells)),))
     yield pd.DataFrame([(*key, *spell) for spell in spells], columns=_SPELL.names)
 
