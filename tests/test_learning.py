@@ -16,6 +16,7 @@ from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
 from jobatlas.sources.tables import Tables
+from jobatlas.sources.warehouse import Warehouse
 from tests.helpers import frame, rows
 
 
@@ -68,6 +69,12 @@ def test_any_number_of_words_can_stand_in_for_a_skill(spark):
     assert rows(predicted.rows, "listing_id", "required") == [(key, bool(skills)) for key, skills in labels]
 
 
+def test_a_model_runs_in_a_session_that_has_written_a_warehouse(spark, folder):
+    Warehouse(spark, folder).replace(frame(spark, "warehouse_jobs", []))
+    labels = frame(spark, "skill_labels", [(1, ["SQL"]), (2, [])])
+    assert len(predict_skills(board(spark, "SQL", "MySQL", "lunch"), labels, DEFAULT_PROFILE).rows.collect()) == 24
+
+
 @pytest.mark.parametrize("labels, required", [([], [("SQL",)]), ([(1, [])], [])])
 def test_skills_are_predicted_with_no_labels_or_only_negative_ones(spark, labels, required):
     predicted = predict_skills(board(spark, "MySQL", None), frame(spark, "skill_labels", labels), DEFAULT_PROFILE)
