@@ -7,7 +7,7 @@ from jobatlas.functions.columns import once
 from jobatlas.functions.text import city_of, clean_title, company_key
 from jobatlas.operators.components import component_roots
 from jobatlas.operators.dedupe import latest_hits
-from jobatlas.operators.groups import with_group_totals
+from jobatlas.operators.groups import join_lookup, with_group_totals
 from jobatlas.schemas import SCORE
 from jobatlas.sources.outputs import replace_parquet
 from jobatlas.sources.storage import materialize
@@ -41,7 +41,8 @@ def split_companies(jobs: DataFrame, path: str) -> DataFrame:
     """
     stored = replace_parquet(companies(jobs), f"{path}/companies")
     keyed = jobs.withColumn("company_key", once(company_key("companyName")))
-    linked = keyed.join(stored.select("company_key", "company_id"), "company_key", "left")
+    ids = stored.select("company_key", "company_id")
+    linked = join_lookup(keyed, ids, "company_key", spread_by="jobId", keep_unmatched=True)
     columns = ["company_id" if name == "companyName" else name for name in jobs.drop("sector").columns]
     replace_parquet(linked.select(*columns), f"{path}/jobs")
     return stored
@@ -76,5 +77,6 @@ def reposts(hits: DataFrame) -> DataFrame:
 
     roots = component_roots(anchored, *traits, locality="company")
     nodes = anchored.select("jobId", F.coalesce(*traits, "jobId").alias("node"))
-    grouped = nodes.join(roots, "node", "left").select("jobId", F.coalesce("root", "node").alias("group_id"))
+    rooted = join_lookup(nodes, roots, "node", spread_by="jobId", keep_unmatched=True)
+    grouped = rooted.select("jobId", F.coalesce("root", "node").alias("group_id"))
     return with_group_totals(grouped, "group_id", "jobId", group_size=(F.sum, F.lit(1)))

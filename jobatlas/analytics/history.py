@@ -9,7 +9,7 @@ from jobatlas.functions.match_fields import whole_score
 from jobatlas.functions.seniority import SENIORITIES, seniority_of
 from jobatlas.functions.times import SECONDS_PER_DAY, day_of, seconds_between
 from jobatlas.operators.dedupe import identified, latest_hits
-from jobatlas.operators.groups import with_group_totals
+from jobatlas.operators.groups import join_lookup, with_group_totals
 from jobatlas.operators.postings import to_processed
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.timelines import versions, with_neighbour
@@ -28,7 +28,8 @@ def lifecycles(hits: DataFrame, runs: DataFrame) -> DataFrame:
     posting that misses a run and comes back has not disappeared.
     """
     runs = materialize(with_search_ids(runs).select("snapshot_id", "search", "ingested_at_utc"))
-    sightings = identified(hits).join(runs.drop("ingested_at_utc"), "snapshot_id", "left")
+    searches = runs.drop("ingested_at_utc")
+    sightings = join_lookup(identified(hits), searches, "snapshot_id", spread_by="hit_id", keep_unmatched=True)
     per_search = sightings.groupBy("jobId", "search").agg(
         F.min("ingested_at_utc").alias("first"),
         F.max("ingested_at_utc").alias("last"),
@@ -41,11 +42,9 @@ def lifecycles(hits: DataFrame, runs: DataFrame) -> DataFrame:
         "searches": (F.sum, F.col("search").isNotNull().cast("int")),
     }
     watched = materialize(with_group_totals(per_search, "jobId", "search", **totals))
-    return (
-        watched.join(_next_runs(watched, runs), ["search", "last_seen"], "left")
-        .groupBy("jobId", *totals)
-        .agg(F.min("next_run").alias("gone_at"))
-    )
+    next_runs = materialize(_next_runs(watched, runs))
+    followed = join_lookup(watched, next_runs, ["search", "last_seen"], spread_by="jobId", keep_unmatched=True)
+    return followed.groupBy("jobId", *totals).agg(F.min("next_run").alias("gone_at"))
 
 
 def _next_runs(moments: DataFrame, runs: DataFrame) -> DataFrame:

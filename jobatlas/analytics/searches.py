@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobatlas.operators.dedupe import identified
-from jobatlas.operators.groups import with_group_totals
+from jobatlas.operators.groups import join_lookup, with_group_totals
 from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.search import search_results
 from jobatlas.operators.timelines import with_neighbour
+from jobatlas.sources.storage import materialize
 
 
 def with_search_ids(runs: DataFrame) -> DataFrame:
@@ -20,9 +21,8 @@ def with_search_ids(runs: DataFrame) -> DataFrame:
 def current_postings(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """The postings in the newest snapshot of each search."""
     newest = first_per_key(runs, ["query"], [F.desc("ingested_at_utc"), F.desc("snapshot_id")])
-    live = identified(hits).drop("ingested_at_utc").join(newest, "snapshot_id")
-    # Keyed by query, the dedupe does not inherit the join's partitions, of which a hot snapshot fills one.
-    return first_per_key(live, ["query", "jobId"], ["hit_id"]).select(
+    live = join_lookup(identified(hits).drop("ingested_at_utc"), newest, "snapshot_id", spread_by="hit_id")
+    return first_per_key(live, ["snapshot_id", "jobId"], ["hit_id"]).select(
         "snapshot_id", "jobId", *_search_fields(), "ingested_at_utc", "hit_id", "jobTitle", "companyName"
     )
 
@@ -41,15 +41,15 @@ def changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
         name="previous_snapshot_id",
         tie_break=["snapshot_id"],
     )
-    members = identified(hits).select("snapshot_id", "jobId").distinct()
+    members = materialize(identified(hits).select("snapshot_id", "jobId").distinct())
     sizes = _count(members, "snapshot_id", "size")
 
-    successors = members.join(sequence.select("snapshot_id", "previous_snapshot_id"), "snapshot_id")
+    placed = join_lookup(members, sequence, "snapshot_id", runs.count(), spread_by="jobId")
     earlier = members.toDF("previous_snapshot_id", "jobId")
-    kept = _count(successors.join(earlier, earlier.columns, "left_semi"), "snapshot_id", "kept")
+    kept = _count(placed.join(earlier, earlier.columns, "left_semi"), "snapshot_id", "kept")
 
     first_run = F.min(F.struct("ingested_at_utc", "snapshot_id"))["snapshot_id"].alias("snapshot_id")
-    debuts = members.join(runs, "snapshot_id").groupBy("query", "jobId").agg(first_run)
+    debuts = placed.groupBy("query", "jobId").agg(first_run)
 
     own = _side_by_side("snapshot_id", sizes, kept, _count(debuts, "snapshot_id", "debuts"))
     counts = (
@@ -70,7 +70,8 @@ def changes(runs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def yields(runs: DataFrame, hits: DataFrame) -> DataFrame:
     """Per search: its runs, hits and postings, and the postings that no other search finds."""
-    found = hits.join(runs.select("snapshot_id", "query"), "snapshot_id").groupBy("query", "jobId").count()
+    searched = join_lookup(hits, runs.select("snapshot_id", "query"), "snapshot_id", spread_by="hit_id")
+    found = searched.groupBy("query", "jobId").count()
     totals = found.groupBy("query").agg(F.sum("count").alias("hits"), F.count("jobId").alias("postings"))
     finders = found.groupBy("jobId").agg(F.count("*").alias("searches"), F.min("query").alias("query"))
     exclusive = _count(identified(finders).where(F.col("searches") == 1), "query", "exclusive_postings")

@@ -47,7 +47,8 @@ def rule_impact(hits: DataFrame, rules: DataFrame) -> DataFrame:
         wordings.withColumn("title", F.col("wording.jobTitle")), "title", rules.where(F.col("applies_to") == "title")
     )
     levels = rules.where((F.col("applies_to") == "level") & (F.col("term") != "")).withColumn("term", F.lower("term"))
-    by_level = join_lookup(wordings.withColumn("term", fold("wording.experienceLevel")), levels, "term")
+    stated = wordings.withColumn("term", fold("wording.experienceLevel"))
+    by_level = join_lookup(stated, levels, "term", spread_by="wording")
     first_match = F.min_by("seniority", "rule_id").alias("new_seniority")
     placed = by_title.unionByName(by_level).groupBy("rule_set", *wordings.columns).agg(first_match)
 

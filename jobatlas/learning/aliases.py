@@ -82,7 +82,7 @@ def _phrases(read: DataFrame, catalog: SkillProfile) -> DataFrame:
     rates = materialize(placed.groupBy("token").agg(skill_rate(1).alias("opens"), skill_rate(-1).alias("closes")))
     beside_skills = F.greatest("opens", "closes") >= MIN_BORDER_RATE
     is_border = token.isin(catalog.terms) | ~token.rlike(WORD_CHARACTER) | beside_skills
-    borders = join_lookup(placed.drop("tokens"), rates.where(is_border), "token")
+    borders = join_lookup(placed.drop("tokens"), rates.where(is_border), "token", spread_by="listing_id")
 
     in_order = Window.partitionBy("listing_id").orderBy("at")
     length, fit = F.lead("at").over(in_order) - at - 1, F.sqrt(F.col("opens") * F.lead("closes").over(in_order))

@@ -97,7 +97,7 @@ def embedding_scores(readings: DataFrame, profile: SkillProfile, embeddings: Dat
     phrases = readings.select("listing_id", F.inline("phrases"))
     for side in ("one", "other"):
         known = embeddings.toDF(side, f"{side}_length", f"{side}_closeness")
-        phrases = join_lookup(phrases, known, side)
+        phrases = join_lookup(phrases, known, side, spread_by="listing_id")
 
     def closest(slot: int) -> Column:
         parts = [F.col(f"{side}_length") * F.col(f"{side}_closeness")[slot] for side in ("one", "other")]

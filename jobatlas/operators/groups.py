@@ -1,22 +1,23 @@
 """Group totals and joins that stay parallel however many rows share a key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Into how many parts a hot key is split.
-SALTS = 256
+from jobatlas.session import shuffle_partitions
+from jobatlas.sources.storage import materialize
+
+# A salted key is split into this many parts, or into one for each shuffle partition if those are more.
+MIN_SALTS = 256
 
 # Up to this many narrow rows, some tens of megabytes, may be sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
-Total = tuple[Callable[[Column | str], Column], Column | str]
-
+# Parts land on partitions by hash, so several small ones fill them more evenly than one large one.
+_PARTS_PER_PARTITION = 4
 
-def salt(*columns: str) -> Column:
-    """A part number that depends on the row alone, so a repeated task assigns the same one."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total) -> DataFrame:
@@ -26,7 +27,7 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     because Spark does not split a skewed join whose other side is an aggregate. Here rows meet
     only the total of their salted part, and `spread_by` should differ within a group.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
+    salted = _salted(rows, spread_by)
     parts = salted.groupBy(key, "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
     whole = {name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()}
     return salted.join(parts.withColumns(whole), [key, "_salt"], "left").select(*rows.columns, *totals)
@@ -37,20 +38,56 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
 
     A row of that table is copied only to the salted parts in which its key occurs.
     """
-    salted = rows.withColumn("_salt", salt(spread_by))
+    salted = _salted(rows, spread_by)
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, most_rows: int | None = None) -> DataFrame:
-    """Inner-join wide rows to a narrow, static table, sparing them the shuffle if that table is small.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    most_rows: int | None = None,
+    spread_by: str | None = None,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """Join wide rows to a narrow, static table, sparing them the shuffle if that table is small.
 
-    Its rows are counted first, unless the caller has a bound. A larger one is joined by shuffle, where
-    Spark splits hot keys on its own, except in a stream: there the rows are salted.
+    Its rows are counted first, unless the caller has a bound. A larger one is joined by shuffle. If keys
+    can be hot, name in `spread_by` a column that differs within a key: each hot key, null included, is
+    then cut into parts by its size, and only its own rows of the table are copied to them.
     """
+    keys, how = [key] if isinstance(key, str) else list(key), "left" if keep_unmatched else "inner"
     if (lookup.count() if most_rows is None else most_rows) <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key)
-    if not rows.isStreaming:
-        return rows.join(lookup, key)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
-    return rows.withColumn("_salt", salt(*rows.columns)).join(copies, [key, "_salt"]).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    if spread_by is None:
+        return rows.join(lookup, keys, how)
+    if rows.isStreaming:
+        # A stream's keys cannot be counted beforehand, so all of them are cut.
+        parts, lookup = F.lit(MIN_SALTS), lookup.hint("merge")
+    else:
+        parts = _parts_by_size(rows, lookup, keys)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _salted(rows, spread_by, parts).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str, parts: Column | None = None) -> DataFrame:
+    """Add `_salt`, a part number that depends on the row alone, so a repeated task assigns the same one."""
+    if parts is None:
+        parts = F.lit(max(MIN_SALTS, shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts))
+
+
+def _parts_by_size(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
+    """For either table: into how many parts a key is cut, a power of two, so that none exceeds an even share.
+
+    Only hashes of keys above that share are collected, and there are fewer of those than shares.
+    """
+    common_types = rows.select(*keys).union(lookup.select(*keys)).schema
+    digest = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common_types])
+    sizes = materialize(rows.groupBy(digest.alias("digest")).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    share = total // (_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+    hot = sizes.where(F.col("count") > share).groupBy(F.ceil(F.log2(F.col("count") / share)))
+    tiers = hot.agg(F.collect_list("digest")).collect()
+    return F.coalesce(*[F.when(digest.isin(digests), 2**power) for power, digests in tiers], F.lit(1))

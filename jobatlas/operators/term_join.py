@@ -22,7 +22,7 @@ def join_terms(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     longest, count = usable.agg(F.max(F.length("term")), F.count("*")).first()
     snippets = F.regexp_extract_all(text, F.lit(f"(?s){WORD_START}(?=(.{{1,{(longest or 0) + 1}}}))."), 1)
     places = rows.withColumn("_snippet", F.explode(snippets)).drop(text).withColumn("_opening", _opening("_snippet"))
-    met = join_lookup(places, usable.withColumn("_opening", _opening("term")), "_opening", count)
+    met = join_lookup(places, usable.withColumn("_opening", _opening("term")), "_opening", count, spread_by="_snippet")
 
     length = F.length("term")
     same = caseless_column(F.left("_snippet", length)) == caseless_column(F.col("term"))

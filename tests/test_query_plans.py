@@ -9,11 +9,11 @@ from jobatlas import catalog
 from jobatlas.analytics import history
 from jobatlas.operators import groups, search
 from jobatlas.operators.dedupe import latest_hits
-from jobatlas.operators.groups import with_group_totals
+from jobatlas.operators.groups import join_lookup, with_group_totals
 from jobatlas.operators.ranking import top_per_key
 from jobatlas.operators.timelines import with_neighbour
 from jobatlas.sources.tables import Tables
-from tests.helpers import assert_matches_sql, plan_of, settings
+from tests.helpers import assert_matches_sql, plan_of, rows, settings
 
 QUERIES = catalog.queries()
 REPORTS = sorted(name for name, query in QUERIES.items() if ".analytics." in query.__module__)
@@ -39,6 +39,13 @@ def test_searches_give_the_same_results_when_too_many_to_broadcast(spark, odd_fo
     assert_matches_sql(QUERIES[name](spark, odd_folder), catalog.sql_statements()[name], odd_folder)
 
 
+@pytest.mark.parametrize(
+    "name", ["current_postings_per_search", "snapshot_changes", "search_yield", "posting_lifecycle", "repost_groups"]
+)
+def test_reports_give_the_same_results_when_their_hot_keys_are_split(spark, odd_folder, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), catalog.sql_statements()[name], odd_folder)
+
+
 @pytest.mark.parametrize("name", ["clean_titles", "classify_seniority", "extract_cities", "find_jobs_by_skill"])
 def test_row_rules_neither_shuffle_nor_read_descriptions(spark, odd_folder, name):
     assert not re.findall("Exchange|jobDescription", plan_of(QUERIES[name](spark, odd_folder)))
@@ -89,6 +96,22 @@ def test_one_huge_group_is_spread_over_all_tasks(spark):
         assert len(sizes) == 8 and max(sizes) < 20_000 / 4
 
 
+@pytest.mark.parametrize("hot_key, keep_unmatched", [(7, False), (7, True), (None, True)])
+def test_a_hot_key_of_a_large_lookup_is_split_without_adaptive_execution(spark, hot_key, keep_unmatched):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
+    facts = spark.range(8000).withColumn("key", key.cast("int"))
+    lookup = spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(facts, lookup, "key", spread_by="id", keep_unmatched=keep_unmatched)
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()]
+    assert rows(joined) == rows(facts.join(lookup, "key", "left" if keep_unmatched else "inner"))
+    assert len(sizes) == 8 and max(sizes) < 8000 / 4
+
+
+def test_no_rows_join_a_large_lookup(spark):
+    assert join_lookup(spark.range(0), spark.range(5), "id", spread_by="id").isEmpty()
+
+
 def test_a_large_limit_is_ranked_by_several_tasks(spark):
     hot = spark.range(20_000).withColumn("key", (F.col("id") < 0).cast("int"))
     top = top_per_key(hot, ["key"], [F.desc("id")], 15_000).withColumn("task", F.spark_partition_id()).collect()
