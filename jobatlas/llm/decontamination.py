@@ -1,11 +1,13 @@
 """Finds benchmark items that have leaked into training documents.
 
 The items' questions go into a BM25 index whose terms are pairs of adjacent words, without regard to
-case or punctuation. Each document is cut into passages that overlap by more than the longest item, so
-a leak always lies whole in one of them. Every passage queries the index, and each item retrieved is
-verified by how much of its question and its answer the passage really holds.
+case or punctuation. Every passage of a document queries the index, and each item retrieved is verified
+by how much of its question and its answer stand together, in a window of about twice its own length.
+Passages overlap by the widest window, so a leak always lies whole in one of them.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +24,7 @@ from jobatlas.sources.storage import materialize
 # One index holds about this much benchmark text. A larger benchmark takes one pass over the corpus per index.
 MAX_INDEX_BYTES = 16 * 2**20
 
-# Room in a passage for whatever stands between a question and its answer.
+# Room in a window for whatever stands between a question and its answer.
 _GAP_WORDS = 16
 
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
@@ -35,7 +37,7 @@ class Thresholds:
     """What makes a leak.
 
     `bm25` is the share of an item's own score at which it is retrieved. An overlap is the share of the
-    question's or answer's words that lie in runs of `run_words` that the passage has too; a shorter
+    question's or answer's words that lie in runs of `run_words` that one window has too; a shorter
     one must be there whole. With `answer_overlap` at 0, the question alone is a leak.
     """
 
@@ -105,12 +107,13 @@ class Benchmark:
         questions, answers = (Words.of(items[name].combine_chunks()) for name in ("question", "answer"))
         self._ids, self._thresholds = items["item_id"].to_pylist(), thresholds
         self._parts = [(words.hashes(), words.bounds) for words in (questions, answers)]
-        self._stride = int(np.diff(questions.bounds + answers.bounds).max(initial=0)) + _GAP_WORDS
+        self._widths = 2 * np.diff(questions.bounds + answers.bounds) + _GAP_WORDS
+        self._stride = int(self._widths.max(initial=_GAP_WORDS))
         places, terms = _word_pairs(*self._parts[0])
         self._index = Bm25Index(np.searchsorted(questions.bounds, places, "right") - 1, terms)
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
-        """For each text, every item that one of its passages holds, with the measures of the best such passage."""
+        """For each text, every item that one of its passages holds, with the measures of the closest one."""
         words = Words.of(texts)
         hashes, bounds = words.hashes(), words.bounds
         places, terms = _word_pairs(hashes, bounds)
@@ -127,19 +130,26 @@ class Benchmark:
         for passage, item, score in self._index.search(passages, np.tile(numbers, 2), self._thresholds.bm25):
             text, start = text_of[passage], starts[passage]
             overlaps = self._verify(item, hashes[start : min(start + 2 * self._stride + 1, bounds[text + 1])].tolist())
-            if overlaps and score > found[text].get(item, (0,))[0]:
-                found[text][item] = (score, *overlaps)
+            if overlaps:
+                measures = (score, *overlaps)
+                found[text][item] = max(measures, found[text].get(item, measures), key=_closeness)
         return pa.array([[(self._ids[item], *best) for item, best in each.items()] for each in found], _ARROW_LEAKS)
 
     def _verify(self, item: int, passage: list[int]) -> tuple[float, float | None] | None:
-        """The overlaps of the question and the answer, if they are enough for a leak."""
-        limits = self._thresholds
-        question, answer = (
-            _overlap(hashes[bounds[item] : bounds[item + 1]].tolist(), passage, limits.run_words)
-            for hashes, bounds in self._parts
-        )
-        enough = question >= limits.question_overlap and (answer is None or answer >= limits.answer_overlap)
-        return (question, answer) if enough else None
+        """The overlaps of the question and the answer in the best window in which both are enough for a leak."""
+        limits, width = self._thresholds, int(self._widths[item])
+        words = [hashes[bounds[item] : bounds[item + 1]].tolist() for hashes, bounds in self._parts]
+        question, answer = (_overlaps(part, passage, width, limits.run_words) for part in words)
+        enough = np.flatnonzero((question >= limits.question_overlap) & (answer >= limits.answer_overlap))
+        if not len(enough):
+            return None
+        best = enough[(question + answer)[enough].argmax()]
+        return question[best], answer[best] if words[1] else None
+
+
+def _closeness(measures: tuple[float, float, float | None]) -> tuple[float, float]:
+    bm25, question, answer = measures
+    return question + (answer or 0), bm25
 
 
 def _word_pairs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,10 +160,23 @@ def _word_pairs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return places, scramble(hashes[places]) + hashes[places + 1]
 
 
-def _overlap(words: list[int], passage: list[int], run_words: int) -> float | None:
+def _overlaps(words: list[int], passage: list[int], width: int, run_words: int) -> np.ndarray:
+    """For the window from each place of the passage, the share of `words` in runs that it has too; 1 without words."""
     if not words:
-        return None
-    length = min(run_words, len(words))
-    present = set(zip(*(passage[skip:] for skip in range(length))))
-    shared = [at for at, run in enumerate(zip(*(words[skip:] for skip in range(length)))) if run in present]
-    return len({at + step for at in shared for step in range(length)}) / len(words)
+        return np.ones(len(passage))
+    length, covered_by = min(run_words, len(words)), defaultdict(set)
+    for at, run in enumerate(_runs(words, length)):
+        covered_by[run].update(range(at, at + length))
+
+    # A run adds its words to all windows that hold it, except to those that have them from an earlier run.
+    changes, counted_to = [0] * (len(passage) + 1), [0] * len(words)
+    for place, run in enumerate(_runs(passage, length)):
+        for word in covered_by.get(run, ()):
+            changes[max(place + length - width, counted_to[word])] += 1
+            changes[place + 1] -= 1
+            counted_to[word] = place + 1
+    return np.cumsum(changes[:-1]) / len(words)
+
+
+def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skip:] for skip in range(length)))

@@ -10,7 +10,7 @@ import pytest
 
 from jobatlas.llm.batches import Words
 from jobatlas.llm.bm25 import K1, B, Bm25Index
-from jobatlas.llm.decontamination import Thresholds, drop_contaminated, with_leaks
+from jobatlas.llm.decontamination import Benchmark, Thresholds, drop_contaminated, with_leaks
 from tests.helpers import frame, rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 
@@ -71,6 +71,35 @@ def test_light_edits_still_leak_but_shared_words_do_not(spark):
     assert found == [[5], [5], [], [], []]
 
 
+@pytest.mark.parametrize("other_words", [10, 3000])
+def test_scattered_phrases_are_no_leak_however_long_other_items_are(spark, other_words):
+    words = prose(1, 40).split()
+    phrases = [" ".join(words[at : at + 5]) for at in range(0, 40, 5)]
+    docs = documents(spark, [f" {prose(2, between)} ".join(phrases) for between in (150, 3)])
+    items = frame(spark, ITEMS, [(1, " ".join(words)), (2, prose(3, other_words))])
+    assert leaked(docs, items) == [[], [1]]
+
+
+def test_the_overlap_is_that_of_the_best_window_of_the_whole_text():
+    chance = np.random.default_rng(2)
+    question, *texts = (list(map(str, chance.integers(4, size=size))) for size in (20, *range(1, 400, 9)))
+
+    def overlap(window: list[str]) -> float:
+        shared = [at for at in range(17) if " ".join(question[at : at + 4]) in " ".join(window)]
+        return len({at + step for at in shared for step in range(4)}) / 20
+
+    best = [max(overlap(text[at : at + 56]) for at in range(len(text))) for text in texts]
+    items = pa.table({"item_id": [1], "question": [" ".join(question)], "answer": [""]})
+    found = Benchmark(items, Thresholds(bm25=0.01)).leaks_in(pa.array(map(" ".join, texts))).to_pylist()
+    assert [[leak["question_overlap"] for leak in leaks] for leaks in found] == [[x] * (x >= 0.6) for x in best]
+
+
+def test_an_answer_far_from_its_question_is_no_leak(spark):
+    question, answer = prose(1, 20), "forty two"
+    docs = documents(spark, [f"{question} {prose(2, between)} {answer}" for between in (800, 10)])
+    assert leaked(docs, frame(spark, ITEMS, [(1, question, answer), (2, prose(3, 3000))])) == [[], [1]]
+
+
 def test_the_answer_must_leak_too_unless_questions_suffice(spark):
     question, answer = prose(1, 20), "forty two"
     docs = documents(spark, [f"Q: {question} The answer is: {answer}.", f"{question} Forty.", answer])
