@@ -44,7 +44,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int
     sized = materialize(docs.select("doc_id", _unit().alias("unit"), F.size(words_of(whole_text())).alias("size")))
     sized = sized.withColumns({"size": F.col("size").cast("long"), "origin": F.struct("unit.source")})
     targets = _targets(sized, weights, max_copies)
-    due = join_lookup(sized, targets, "origin")
+    due = join_lookup(sized, targets, "origin", spread_by="unit")
     largest = targets.agg(F.max("documents")).first()[0] or 0
     raised = _round_up(due, largest, seed, fan_in).withColumn("extra", F.lit(1))
     copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")

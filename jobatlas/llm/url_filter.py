@@ -123,13 +123,14 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     domains = F.array(*[F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)])
     by_domain = parts.withColumn("domain", F.explode(F.array_distinct(domains)))
-    listed = join_lookup(by_domain, materialize(lengths), "domain")
+    listed = join_lookup(by_domain, materialize(lengths), "domain", spread_by="url")
     prefixes = F.transform("lengths", lambda length: F.left("path", length))
     keyed = listed.withColumn("prefix", F.explode(prefixes)).select("url", F.struct("domain", "prefix").alias("key"))
 
     rule = F.concat("key.domain", "key.prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), "allows", rule)).alias("best")
-    return join_lookup(keyed, usable, "key").groupBy("url").agg(best).select("url", "best.rule", "best.allows")
+    fitting = join_lookup(keyed, usable, "key", spread_by="url")
+    return fitting.groupBy("url").agg(best).select("url", "best.rule", "best.allows")
 
 
 def _inherit(ruled: DataFrame, links: DataFrame) -> DataFrame:

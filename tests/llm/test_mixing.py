@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from jobatlas.llm.mixing import apply_mix, plan_mix, repeating_weights
+from jobatlas.operators import groups
 from tests.helpers import frame, rows
 from tests.llm import plain
 from tests.llm.corpus import with_clashes
@@ -19,7 +20,7 @@ def test_weights_repeat_in_code_point_order_with_null_last(spark):
     assert dict(repeating_weights(docs, (1, 2, 3)).collect()) == expected
 
 
-def test_each_source_meets_its_target_however_the_rows_lie(spark):
+def test_each_source_meets_its_target_however_the_rows_lie(spark, monkeypatch):
     chance = random.Random(1)
     sources = ["hot"] * 1500 + ["middle"] * 400 + ["small"] * 30 + [None] * 250 + ["single"]
     records = [(at, "w " * chance.randint(0, 60), source) for at, source in enumerate(sources)]
@@ -38,6 +39,8 @@ def test_each_source_meets_its_target_however_the_rows_lie(spark):
     assert all(abs(taken[source] - targets[source]) <= 30 for source in weights)
     again = plan_mix(docs.repartition(7), shares, fan_in=8)
     assert rows(again, "doc_id", "copies") == sorted((row.doc_id, row.copies) for row in plan)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
+    assert rows(plan_mix(docs, shares, fan_in=8), "doc_id", "copies") == rows(again, "doc_id", "copies")
 
 
 def test_long_and_short_documents_are_taken_equally_often(spark):
