@@ -9,6 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobatlas.errors import JobError
 from jobatlas.llm import decontamination, mixing, recipe, simhash, toxicity
 from jobatlas.session import build_session
 from jobatlas.sources import storage
@@ -35,7 +36,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Write every row's token ids to ORC shards, null ids last, and return doc_id, start, n_tokens and ids_crc32."""
+    """Write every row's token ids to ORC shards, null ids last, and return doc_id, start, n_tokens and ids_crc32.
+
+    Shards that a stopped run has finished at `path` are only read back.
+    """
+    if path and storage.exists(spark, path):
+        return recipe.token_checksums(spark, path)
     return recipe.export_tokens(docs, path)
 
 
@@ -48,15 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to `documents`. Each writes `<output>/<stage>.parquet`, which the next one reads.
 
     The shards go to `<output>/tokens`. By default `output` is a new folder in the cluster's shared folder.
+    A result gets its name only once it is whole, so with `resume` a stopped run on the same tables goes on
+    after its last finished stage. Without it, a folder that is not empty is an error.
     """
     output, docs = output or storage.work_folder(spark, "corpus"), recipe.read_table(spark, sf_dir, "documents")
+    if not resume and storage.has_match(spark, f"{storage.literal(output)}/*"):
+        raise JobError(f"{output} is not empty; resume its run or choose a new folder")
     for name, stage in STAGES:
-        options = {"path": f"{output}/tokens"} if stage is write_tokens else {}
-        stage(spark, docs, sf_dir, **options).write.parquet(f"{output}/{name}.parquet")
+        result = f"{output}/{name}.parquet"
+        if not storage.exists(spark, result):
+            options = {"path": f"{output}/tokens"} if stage is write_tokens else {}
+            with storage.appearing_whole(spark, result) as draft:
+                stage(spark, docs, sf_dir, **options).write.parquet(draft)
         docs = recipe.read_table(spark, output, name)
     return docs
 
@@ -65,5 +78,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for each stage's result and the token shards")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that `output` holds")
     given = parser.parse_args()
-    run(build_session("corpus pipeline"), given.tables, given.output)
+    run(build_session("corpus pipeline"), given.tables, given.output, given.resume)

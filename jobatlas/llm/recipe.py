@@ -56,8 +56,14 @@ def export_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write token shards to `path` or a new work folder, and read back each document's place, length and checksum."""
     spark = docs.sparkSession
     path = path or storage.work_folder(spark, "tokens")
-    token_shards.write_token_shards(docs, path, tokenizer_file(TOKENIZER), END_ID)
+    with storage.appearing_whole(spark, storage.qualified(spark, path)) as draft:
+        token_shards.write_token_shards(docs, draft, tokenizer_file(TOKENIZER), END_ID)
     log.info("The token shards are in %s", path)
+    return token_checksums(spark, path)
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, start, n_tokens and ids_crc32 of each document in the shards at `path`."""
     stored = token_shards.read_token_shards(spark, path)
     return stored.select("doc_id", "start", "n_tokens", _checksum(F.col("ids")).alias("ids_crc32"))
 

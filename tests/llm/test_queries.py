@@ -12,9 +12,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from jobatlas.errors import JobError
 from jobatlas.llm import queries, recipe
 from jobatlas.llm.vocabulary import tokenizer_file
-from tests.helpers import assert_same_rows, duckdb_over, frame, plan_of, rows
+from jobatlas.sources import storage
+from tests.helpers import assert_same_rows, duckdb_over, failing_call, frame, plan_of, rows
 from tests.llm import plain
 from tests.llm.corpus import prose, with_clashes
 
@@ -133,6 +135,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, folder):
     assert corpus_pipeline.write_tokens(spark, docs, sample).orderBy("start").collect() == encoded(in_order)
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_result(spark, data_root, tmp_path):
+    tables, output = f"{data_root}/sf0.001", str(tmp_path)
+    # The first run stops after one stage, and the second between the shards and their checksums.
+    for finished in (1, 4):
+        with failing_call(storage, "move", after=finished), pytest.raises(OSError):
+            corpus_pipeline.run(spark, tables, output, resume=True)
+    before = set(tmp_path.rglob("part-*"))
+    assert (tmp_path / "tokens").exists() and not (tmp_path / "token_output.parquet").exists()
+
+    with pytest.raises(JobError, match="not empty"):
+        corpus_pipeline.run(spark, tables, output)
+    result = corpus_pipeline.run(spark, tables, output, resume=True)
+    assert result.orderBy("start").collect() == encoded(table(output, "mixing", "doc_id", "text"))
+    assert {path.parent.name for path in before ^ set(tmp_path.rglob("part-*"))} == {"token_output.parquet"}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample, folder):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{sample}/{name}.parquet").slice(0, 0), f"{folder}/{name}.parquet")
