@@ -3,6 +3,7 @@
 A word's vector is its pointwise mutual information with the other words of its listings, after Levy
 and Goldberg, "Linguistic Regularities in Sparse and Explicit Word Representations" (2014). Those
 contexts are hashed to a fixed number of dimensions, so every word has a vector however rare it is.
+A long listing counts as several passages, so all its words are used at a cost in step with its length.
 
 Negative information is kept. A listing seldom says one thing in two ways, so the wordings of a
 skill shun each other while keeping the same company, and that is what draws their vectors together.
@@ -26,6 +27,9 @@ from jobatlas.workers import ship_library
 
 DIMENSIONS = 8192
 
+# How many of a listing's distinct words, in the order of their first use, are contexts of each other.
+PASSAGE_WORDS = 256
+
 # Added to observed and expected counts alike, so that rare words show no association by chance.
 SMOOTHING = 2
 
@@ -56,6 +60,14 @@ def read_listings(listings: DataFrame, profile: SkillProfile) -> DataFrame:
     return materialize(distinct_listings(listings.select("listing_id", words.alias("words"), phrases.alias("phrases"))))
 
 
+def passages_of(readings: DataFrame) -> DataFrame:
+    """Each listing's `words` in equal runs of at most `PASSAGE_WORDS`. A listing without words is one empty passage."""
+    count = F.greatest(F.array_size("words"), F.lit(1))
+    length = F.ceil(count / F.ceil(count / PASSAGE_WORDS)).cast("int")
+    runs = F.transform(F.sequence(F.lit(1), count, length), lambda start: F.slice("words", start, length))
+    return readings.select(F.explode(runs).alias("words"))
+
+
 def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
     """Every `word` with the `length` of its vector and its `closeness`, from 0 to 1, to each skill's.
 
@@ -63,7 +75,8 @@ def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
     """
     spark = readings.sparkSession
     ship_library(spark)
-    hashed = readings.select("words", F.transform("words", _context).alias("contexts"))
+    passages = passages_of(readings)
+    hashed = passages.select("words", F.transform("words", _context).alias("contexts"))
     pairs = hashed.withColumn("word", F.explode("words")).withColumn("context", F.explode("contexts"))
     together = pairs.groupBy("word", "context").count()
     seen = together.groupBy("word").agg(F.collect_list(F.struct("context", "count")).alias("seen"))
@@ -71,7 +84,7 @@ def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
     counted = materialize(seen.join(spread, "word").withColumn("own", _context(F.col("word"))))
 
     totals = counted.groupBy("own").agg(F.sum("listings")).toArrow()
-    shares = np.bincount(*(column.to_numpy() for column in totals.columns), DIMENSIONS) / max(readings.count(), 1)
+    shares = np.bincount(*(column.to_numpy() for column in totals.columns), DIMENSIONS) / max(passages.count(), 1)
     skills = np.zeros((len(profile), DIMENSIONS))
     for words, vectors in _vectors(counted.where(F.col("word").isin(profile.terms)).toArrow().to_batches(), shares):
         spelled = [np.isin(words.to_pylist(), [term.lower() for term in skill.terms]) for skill in profile.skills]

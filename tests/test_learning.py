@@ -11,7 +11,7 @@ from jobatlas.analytics.profiles import listing_matches, listing_slots
 from jobatlas.functions.skills import DEFAULT_PROFILE, Skill, SkillProfile
 from jobatlas.learning import queries
 from jobatlas.learning.aliases import suggest_aliases
-from jobatlas.learning.embeddings import embedding_scores, learn_embeddings, read_listings
+from jobatlas.learning.embeddings import PASSAGE_WORDS, embedding_scores, learn_embeddings, passages_of, read_listings
 from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
@@ -153,6 +153,14 @@ def test_a_paraphrase_that_is_rarer_than_thousands_of_words_still_scores(spark):
     assert rare > unrelated + 50
 
 
+def test_a_very_long_listing_is_learned_in_passages_that_lose_no_word(spark):
+    words = [f"word{number}" for number in range(5000)]
+    readings = read_listings(board(spark, " ".join(words), None, title=None), DEFAULT_PROFILE)
+    passages = [row.words for row in passages_of(readings).collect()]
+    assert sorted(sum(passages, [])) == sorted(words) and max(map(len, passages)) <= PASSAGE_WORDS
+    assert learn_embeddings(readings, DEFAULT_PROFILE).where("length > 0").count() == len(words)
+
+
 def test_aliases_that_are_withheld_from_the_catalog_are_suggested(sample):
     withheld = {("SQL", "postgresql"), ("Git", "github"), ("Kubernetes", "k8s"), ("GCP", "bigquery"), ("Linux", "bash")}
     skills = [
