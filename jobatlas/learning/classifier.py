@@ -1,27 +1,53 @@
-"""Logistic regression over sets of text features, shared by the supervised models."""
+"""Logistic regression over sets of text features, shared by the supervised models.
 
-from pyspark.ml import PipelineModel
+Spark's optimizer keeps dozens of copies of its weights in one process and gathers them all in every pass,
+while a vocabulary grows with the text. So it fits only the common features, whose number the length of an
+example bounds. The weight of a rare feature depends on its penalty far more than on other weights. It is
+found from the errors of that fit by grouping, and stays in a table that is joined to the rows to score.
+"""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobatlas.functions.columns import once
 from jobatlas.sources.storage import materialize
 
-# Features are hashed, so none is dropped. The model has room for them to meet seldom, up to a size
-# that every task can receive.
+# Features are hashed to buckets, so none is dropped. There is room for them to meet seldom.
 WEIGHTS_PER_FEATURE, MIN_WEIGHTS, MAX_WEIGHTS = 8, 2**14, 2**22
 
+# A bucket is common if at least this share of the examples have it.
+COMMON_SHARE = 1e-4
+
 HOLD_OUT_EVERY = 5
 
 
+@dataclass(frozen=True)
+class Model:
+    """Weights for hashed features, one per class.
+
+    `common` holds the ascending common buckets and their weights. `rare` is a table of every other `bucket`
+    with its `weights`, or None if they are all zero.
+    """
+
+    encoder: HashingTF
+    intercepts: np.ndarray
+    common: Broadcast
+    rare: DataFrame | None = None
+
+
 def is_held_out(labelled: Column) -> Column:
     """Whether a listing is kept from training to measure the model: every fifth labelled one."""
     return labelled & (F.col("listing_id") % HOLD_OUT_EVERY == 0)
 
 
-def train(examples: DataFrame, regularization: float, sparsity: float = 0.0, passes: int = 30) -> PipelineModel | None:
+def train(examples: DataFrame, regularization: float, sparsity: float = 0.0, passes: int = 30) -> Model | None:
     """Fit a model, or give None if there are no examples.
 
     An example has `features`, a list of texts; `label`, a class from 0; and a `count` that weighs it.
@@ -33,11 +59,15 @@ def train(examples: DataFrame, regularization: float, sparsity: float = 0.0, pas
         return None
     size = min(max(1 << (WEIGHTS_PER_FEATURE * distinct).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
     encoder = HashingTF(inputCol="features", outputCol="_vector", binary=True, numFeatures=size)
+    hashed = materialize(_hashed(examples, encoder))
+    total = hashed.agg(F.sum("count")).first()[0]
+    uses = hashed.withColumn("bucket", F.explode("_buckets")).groupBy("bucket").agg(F.sum("count").alias("uses"))
+    # The optimizer needs one bucket, even if none is common.
+    common = sorted(row.bucket for row in uses.where(F.col("uses") >= COMMON_SHARE * total).collect()) or [0]
+
+    numbering = CountVectorizerModel.from_vocabulary(list(map(str, common)), "_buckets", "_vector")
     regression = LogisticRegression(
         featuresCol="_vector",
-        probabilityCol="_probabilities",
-        rawPredictionCol="",
-        predictionCol="",
         weightCol="count",
         regParam=regularization,
         elasticNetParam=sparsity,
@@ -45,13 +75,87 @@ def train(examples: DataFrame, regularization: float, sparsity: float = 0.0, pas
         maxIter=passes,
         tol=1e-4,
     )
-    encoded = materialize(encoder.transform(examples).drop("features"))
-    return PipelineModel([encoder, regression.fit(encoded)])
+    numbered = numbering.transform(hashed.withColumn("_buckets", F.col("_buckets").cast("array<string>")))
+    fitted = regression.fit(materialize(numbered.drop("_buckets")))
+    # The intercept is infinite if all examples are of one class.
+    weights, intercepts = fitted.coefficientMatrix.toArray(), np.nan_to_num(fitted.interceptVector.toArray())
+    if len(weights) == 1:
+        weights, intercepts = np.vstack([np.zeros_like(weights), weights]), np.append(0.0, intercepts)
+    model = Model(encoder, intercepts, examples.sparkSession.sparkContext.broadcast((np.array(common), weights)))
+    return replace(model, rare=_rare_weights(hashed, model, total, regularization, sparsity))
 
 
-def with_probabilities(rows: DataFrame, model: PipelineModel | None, untrained: Column) -> DataFrame:
-    """Add `probabilities`, one per class that the model knows, or `untrained` if there is no model."""
+def with_probabilities(rows: DataFrame, model: Model | None, untrained: Column) -> DataFrame:
+    """Replace `features` by `probabilities`, one per class that the model knows, or `untrained` without a model."""
     if model is None:
-        return rows.withColumn("probabilities", untrained)
-    scored = model.transform(rows)
-    return scored.select(*rows.columns, vector_to_array("_probabilities").alias("probabilities"))
+        return rows.withColumn("probabilities", untrained).drop("features")
+    scored, classes = _with_margins(_hashed(rows, model.encoder), model), range(len(model.intercepts))
+    if model.rare is not None:
+        scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
+        found = scored.select("_row", F.explode("_rare").alias("bucket")).join(model.rare.hint("merge"), "bucket")
+        # Decimals add up alike in any order, so equal texts get equal probabilities.
+        sums = [F.sum(F.col("weights")[label].cast("decimal(28,18)")).cast("double") for label in classes]
+        added = found.groupBy("_row").agg(F.array(*sums).alias("_added"))
+        margins = [F.col("_margins")[label] + F.coalesce(F.col("_added")[label], F.lit(0.0)) for label in classes]
+        scored = scored.join(added.hint("merge"), "_row", "left").withColumn("_margins", F.array(*margins))
+    return scored.select(*rows.drop("features").columns, F.array(*_probabilities(model)).alias("probabilities"))
+
+
+def _hashed(rows: DataFrame, encoder: HashingTF) -> DataFrame:
+    """The rows with their ascending `_buckets` in place of their features."""
+    buckets = F.unwrap_udt("_vector")["indices"]
+    return encoder.transform(rows).withColumn("_buckets", buckets).drop("features", "_vector")
+
+
+def _with_margins(hashed: DataFrame, model: Model) -> DataFrame:
+    """The rows with each class's `_margins` from their common buckets, and the `_rare` buckets that are left."""
+    intercepts, shared = model.intercepts, model.common
+
+    @F.arrow_udf("_margins array<double>, _rare array<int>")
+    def weigh(lists: pa.Array) -> pa.Array:
+        common, weights = shared.value
+        buckets, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+        places = np.minimum(np.searchsorted(common, buckets), len(common) - 1)
+        known = common[places] == buckets
+        margins = np.column_stack([np.bincount(rows, own[places] * known, len(lists)) for own in weights]) + intercepts
+        bounds = np.arange(len(lists) + 1)
+        rare = pa.ListArray.from_arrays(np.searchsorted(rows[~known], bounds), buckets[~known])
+        by_class = pa.ListArray.from_arrays(bounds * len(weights), margins.ravel())
+        return pa.StructArray.from_arrays([by_class, rare], ["_margins", "_rare"])
+
+    weighed = hashed.withColumn("_weighed", once(weigh("_buckets")))
+    return weighed.select(*hashed.drop("_buckets").columns, "_weighed.*")
+
+
+def _probabilities(model: Model) -> list[Column]:
+    odds = [F.exp(F.col("_margins")[label] - F.array_max("_margins")) for label in range(len(model.intercepts))]
+    return [own / sum(odds) for own in odds]
+
+
+def _rare_weights(
+    hashed: DataFrame, model: Model, total: int, regularization: float, sparsity: float
+) -> DataFrame | None:
+    """The rare buckets' weights, by a Newton step from zero on the loss of the fit.
+
+    Its curvature is taken at its upper bound, so the many rare words of one text cannot overshoot together.
+    """
+    # A bucket's gradient is at most its share of the examples, so no rare one could outweigh this penalty.
+    if regularization * sparsity >= COMMON_SHARE:
+        return None
+    count, chances = F.col("count"), _probabilities(model)
+    errors = [count * ((F.col("label") == label).cast("int") - chance) for label, chance in enumerate(chances)]
+    if len(errors) == 2:
+        # The first of two classes has no weights of its own.
+        errors[0] = F.lit(0.0)
+    described = _with_margins(hashed, model).select(
+        "_rare", F.array(*errors).alias("errors"), (count * F.size("_rare") / 2).alias("curvature")
+    )
+
+    def weight(label: int) -> Column:
+        pull = F.sum(F.col("errors")[label]) / total
+        excess = F.signum(pull) * F.greatest(F.abs(pull) - regularization * sparsity, F.lit(0.0))
+        return excess / (regularization * (1 - sparsity) + F.sum("curvature") / total)
+
+    by_bucket = described.withColumn("bucket", F.explode("_rare")).groupBy("bucket")
+    rare = materialize(by_bucket.agg(F.array(*map(weight, range(len(errors)))).alias("weights")))
+    return None if rare.isEmpty() else rare

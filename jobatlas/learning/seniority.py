@@ -45,7 +45,7 @@ def predict_seniority(listings: DataFrame) -> SeniorityPredictions:
         classifier.with_probabilities(described, model, even_odds)
         .withColumns({"predicted": F.element_at(classes, likeliest), "confidence": F.array_max("probabilities")})
         .withColumn("final_seniority", F.when(labelled, rule).otherwise(F.col("predicted")))
-        .drop("features", "probabilities")
+        .drop("probabilities")
     )
     accuracy = rows.where("held_out").agg(F.avg((F.col("predicted") == rule).cast("int"))).first()[0]
     log.info("Held-out accuracy is %s", accuracy)
