@@ -8,7 +8,7 @@ with the same other skills, but not with that skill itself, since it takes its p
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import constant
+from jobatlas.functions.columns import constant, once
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import WORD_CHARACTER, company_key, fold
@@ -54,7 +54,7 @@ def suggest_aliases(
     read = listings.select("listing_id", company_key("companyName").alias("company"), slots, split)
     read = materialize(distinct_listings(read))
 
-    uses = materialize(_phrases(read, catalog).join(read.drop("tokens"), "listing_id"))
+    uses = materialize(_phrases(read, catalog))
     support = uses.groupBy("candidate").agg(F.count_distinct("company").alias("companies"), F.avg("fit").alias("fit"))
     frames = uses.groupBy("candidate", "frame").count().groupBy("candidate")
     varied = frames.agg((F.max("count") <= MAX_FRAME_SHARE * F.sum("count")).alias("varied")).where("varied")
@@ -72,7 +72,10 @@ def suggest_aliases(
 
 
 def _phrases(read: DataFrame, catalog: SkillProfile) -> DataFrame:
-    """listing_id, `candidate`, `fit` and `frame` of each run of plain words, of any length, between two borders."""
+    """`candidate`, `fit` and `frame` of each run of plain words, of any length, between two borders.
+
+    There is one row for each listing that uses the run, with its `company` and `slots`.
+    """
     token, at = F.col("token"), F.col("at")
     placed = read.select("listing_id", "tokens", F.posexplode("tokens").alias("at", "token"))
 
@@ -88,9 +91,11 @@ def _phrases(read: DataFrame, catalog: SkillProfile) -> DataFrame:
     length, fit = F.lead("at").over(in_order) - at - 1, F.sqrt(F.col("opens") * F.lead("closes").over(in_order))
     frame = F.xxhash64(token, F.lead(token).over(in_order)).alias("frame")
     gaps = borders.select("listing_id", "at", length.alias("length"), fit.alias("fit"), frame).where("length > 0")
-    candidate = F.array_join(F.slice("tokens", at + 2, F.col("length")), " ").alias("candidate")
-    runs = gaps.join(read, "listing_id").where(~candidate.isin(catalog.terms)).groupBy("listing_id", candidate)
-    return runs.agg(F.avg("fit").alias("fit"), F.min("frame").alias("frame"))
+    candidate = F.array_join(F.slice("tokens", at + 2, F.col("length")), " ")
+    # Spark sizes the tokens by the compressed text that they came from, and would broadcast the whole board.
+    runs = gaps.join(read.hint("merge"), "listing_id").withColumn("candidate", once(candidate))
+    new = runs.where(~F.col("candidate").isin(catalog.terms)).groupBy("listing_id", "company", "slots", "candidate")
+    return new.agg(F.avg("fit").alias("fit"), F.min("frame").alias("frame")).drop("listing_id")
 
 
 def _compared(uses: DataFrame, read: DataFrame, catalog: SkillProfile) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobatlas.analytics.profiles import listing_matches, listing_slots
 from jobatlas.functions.skills import DEFAULT_PROFILE, Skill, SkillProfile
-from jobatlas.learning import queries
+from jobatlas.learning import aliases, queries
 from jobatlas.learning.aliases import suggest_aliases
 from jobatlas.learning.embeddings import PASSAGE_WORDS, embedding_scores, learn_embeddings, passages_of, read_listings
 from jobatlas.learning.required_skills import predict_skills
@@ -17,7 +17,7 @@ from jobatlas.learning.role_families import role_families
 from jobatlas.learning.seniority import predict_seniority
 from jobatlas.sources.tables import Tables
 from jobatlas.sources.warehouse import Warehouse
-from tests.helpers import frame, rows
+from tests.helpers import frame, plan_of, rows
 
 
 @pytest.fixture
@@ -173,6 +173,19 @@ def test_aliases_that_are_withheld_from_the_catalog_are_suggested(sample):
     assert not {candidate for _, candidate in suggested} & set(catalog.terms)
 
 
+def test_alias_suggestions_never_broadcast_the_listings(spark, monkeypatch):
+    plans, materialize = [], aliases.materialize
+
+    def recording(result):
+        plans.append(plan_of(result))
+        return materialize(result)
+
+    monkeypatch.setattr(aliases, "materialize", recording)
+    suggest_aliases(board(spark, "We use Python, pandas, SQL.", "We use Git, pandas, SQL."), DEFAULT_PROFILE)
+    joins = re.findall(r"(\w+Join) \[listing_id", "".join(plans))
+    assert joins and "BroadcastHashJoin" not in joins
+
+
 def test_alias_suggestions_include_paraphrases(spark, sample):
     suggested = rows(queries.suggest_skill_aliases(spark, sample.folder), "keyword", "candidate")
     assert {("Git", "version control"), ("SQL", "stored procedures")} <= set(suggested)
