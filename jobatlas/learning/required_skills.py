@@ -36,6 +36,8 @@ class SkillPredictions:
 def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile) -> SkillPredictions:
     """Give every listing a probability of requiring each skill. Without labels, keywords decide."""
     held_out = classifier.is_held_out(F.col("required_skills").isNotNull())
+    # Labels compress so well that Spark would broadcast millions of them.
+    labels = labels.hint("merge")
     labelled = materialize(_readings(listings.join(labels, "listing_id"), profile))
     label = F.coalesce(F.array_contains("required_skills", F.col("keyword")), F.lit(False))
     examples = _per_skill(labelled, profile).withColumn("label", label.cast("int"))
@@ -47,8 +49,9 @@ def predict_skills(listings: DataFrame, labels: DataFrame, profile: SkillProfile
 
     def predicted(pairs: DataFrame) -> DataFrame:
         by_keyword = F.array(~F.col("named"), F.col("named")).cast("array<double>")
+        described = pairs.select("*", features).drop("words", "mentions")
         return (
-            classifier.with_probabilities(pairs.select("*", features), model, untrained=by_keyword)
+            classifier.with_probabilities(described, model, untrained=by_keyword)
             .withColumn("probability", F.coalesce(F.get("probabilities", 1), F.lit(0.0)))
             .withColumn("required", F.col("probability") >= 0.5)
         )

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from jobatlas.functions.skills import Skill, SkillProfile
 from jobatlas.learning import classifier
+from jobatlas.learning.required_skills import predict_skills
 from jobatlas.learning.seniority import predict_seniority
-from tests.helpers import frame, rows
+from tests.helpers import frame, plan_of, rows
 
 
 @pytest.fixture
@@ -47,3 +49,13 @@ def test_a_rare_feature_weighs_what_a_joint_fit_would_give_it(spark, monkeypatch
     apart = lift()
     monkeypatch.setattr(classifier, "COMMON_SHARE", 0)
     assert apart > 0 and apart == pytest.approx(lift(), rel=0.02)
+
+
+def test_the_skill_model_gathers_neither_the_vocabulary_nor_the_labels(spark, fitted_sizes):
+    # Made up for the test: each listing has a word of its own beside the one that decides.
+    keys = range(15_000)
+    records = [{"listing_id": n, "jobDescription": f"team{n} {'pandas' if n % 2 else 'lunch'}"} for n in keys]
+    labels = frame(spark, "skill_labels", [(n, ["Python"] * (n % 2)) for n in keys])
+    predicted = predict_skills(frame(spark, "board_listings", records), labels, SkillProfile((Skill(1, "Python"),)))
+    assert predicted.model_f1 == 1 and max(fitted_sizes) < 1000
+    assert "Broadcast" not in plan_of(predicted.rows)
