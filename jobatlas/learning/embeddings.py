@@ -9,19 +9,24 @@ Negative information is kept. A listing seldom says one thing in two ways, so th
 skill shun each other while keeping the same company, and that is what draws their vectors together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobatlas.functions.columns import bound
 from jobatlas.functions.skills import SkillProfile
 from jobatlas.functions.terms import tokens
 from jobatlas.functions.text import posting_text, sentences
 from jobatlas.operators.dedupe import distinct_listings
 from jobatlas.operators.groups import join_lookup
+from jobatlas.session import shuffle_partitions
 from jobatlas.sources.storage import materialize
 from jobatlas.workers import ship_library
 
@@ -36,28 +41,28 @@ SMOOTHING = 2
 # English and Polish words of denial. Two in a sentence cancel out, as in "not without Python".
 _DENIAL = r"(?iU)\b(?:no|not|never|cannot|without|nie|bez)\b|n['’]t\b"
 
-_WORDS_AT_ONCE = 256
-
-
-def read_listings(listings: DataFrame, profile: SkillProfile) -> DataFrame:
-    """listing_id, the distinct `words`, and the `phrases` of the sentences that deny nothing, stored once.
+# Every task gets the embeddings of this many of the most frequent words. Those of all others are joined.
+SHARED_WORDS = 50_000
 
-    A phrase is a term of the profile or two other words in a row. A lone word is paired with itself.
-    """
+_WORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 * 2**20
 
-    def phrases_in(words: Column) -> Column:
-        def phrase(word: Column, at: Column) -> Column:
-            neighbours = F.get(words, at + 1), F.get(words, at - 1)
-            plain = [F.when(~other.isin(profile.terms), other) for other in neighbours]
-            partner = F.coalesce(F.when(word.isin(profile.terms), word), *plain, word)
-            return F.struct(F.least(word, partner).alias("one"), F.greatest(word, partner).alias("other"))
+# A word, the number of its listings, its contexts, and how often it meets each.
+_Tally = tuple[str, int, np.ndarray, np.ndarray]
+_TALLY = "word string, listings long, contexts array<short>, counts array<long>"
+_EMBEDDING = "word string, listings long, length double, closeness array<double>"
+_SCORED = "listing_id long, shared array<double>, phrases array<struct<one:string,other:string>>"
 
-        return F.transform(words, phrase)
 
-    affirmed = F.filter(sentences(posting_text()), lambda sentence: F.regexp_count(sentence, F.lit(_DENIAL)) % 2 == 0)
-    phrases = F.flatten(F.transform(affirmed, lambda sentence: bound(tokens(sentence, profile.terms), phrases_in)))
-    words = F.array_distinct(tokens(posting_text(), profile.terms))
-    return materialize(distinct_listings(listings.select("listing_id", words.alias("words"), phrases.alias("phrases"))))
+def read_listings(listings: DataFrame, profile: SkillProfile) -> DataFrame:
+    """listing_id, the distinct `words`, and as `affirmed` those of each sentence that denies nothing, stored once."""
+    texts = listings.select("listing_id", posting_text().alias("text"))
+    # Texts are narrower to shuffle than their words, but so slow to read that their parts must not be merged.
+    texts = distinct_listings(texts.repartition(shuffle_partitions(listings.sparkSession), "listing_id"))
+    undenied = F.filter(sentences("text"), lambda sentence: F.regexp_count(sentence, F.lit(_DENIAL)) % 2 == 0)
+    affirmed = F.transform(undenied, lambda sentence: tokens(sentence, profile.terms))
+    words = F.array_distinct(tokens("text", profile.terms))
+    return materialize(texts.select("listing_id", words.alias("words"), affirmed.alias("affirmed")))
 
 
 def passages_of(readings: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def passages_of(readings: DataFrame) -> DataFrame:
 
 
 def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
-    """Every `word` with the `length` of its vector and its `closeness`, from 0 to 1, to each skill's.
+    """Every `word` with its `listings`, its vector's `length` and its `closeness`, from 0 to 1, to each skill's.
 
     A skill's vector is the sum of its spellings'. Only those, and one total per dimension, leave the executors.
     """
@@ -77,27 +82,25 @@ def learn_embeddings(readings: DataFrame, profile: SkillProfile) -> DataFrame:
     ship_library(spark)
     passages = passages_of(readings)
     hashed = passages.select("words", F.transform("words", _context).alias("contexts"))
-    pairs = hashed.withColumn("word", F.explode("words")).withColumn("context", F.explode("contexts"))
-    together = pairs.groupBy("word", "context").count()
-    seen = together.groupBy("word").agg(F.collect_list(F.struct("context", "count")).alias("seen"))
-    spread = readings.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("listings"))
-    counted = materialize(seen.join(spread, "word").withColumn("own", _context(F.col("word"))))
+    tallies = hashed.mapInArrow(_count_contexts, _TALLY).repartition("word").sortWithinPartitions("word")
+    counted = materialize(tallies.mapInArrow(_add_tallies, _TALLY).withColumn("own", _context(F.col("word"))))
 
     totals = counted.groupBy("own").agg(F.sum("listings")).toArrow()
     shares = np.bincount(*(column.to_numpy() for column in totals.columns), DIMENSIONS) / max(passages.count(), 1)
     skills = np.zeros((len(profile), DIMENSIONS))
-    for words, vectors in _vectors(counted.where(F.col("word").isin(profile.terms)).toArrow().to_batches(), shares):
-        spelled = [np.isin(words.to_pylist(), [term.lower() for term in skill.terms]) for skill in profile.skills]
+    for part, vectors in _vectors(counted.where(F.col("word").isin(profile.terms)).toArrow().to_batches(), shares):
+        words = part["word"].to_pylist()
+        spelled = [np.isin(words, [term.lower() for term in skill.terms]) for skill in profile.skills]
         skills += np.array(spelled) @ vectors
     directions = spark.sparkContext.broadcast(_unit_rows(skills).T)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, vectors in _vectors(batches, shares):
+        for part, vectors in _vectors(batches, shares):
             closeness = np.clip(_unit_rows(vectors) @ directions.value, 0, 1).round(6)
             columns = {"length": np.linalg.norm(vectors, axis=1), "closeness": list(closeness)}
-            yield pa.record_batch({"word": words, **columns})
+            yield pa.record_batch({"word": part["word"], "listings": part["listings"], **columns})
 
-    return materialize(counted.mapInArrow(compare, "word string, length double, closeness array<double>"))
+    return materialize(counted.mapInArrow(compare, _EMBEDDING))
 
 
 def embedding_scores(readings: DataFrame, profile: SkillProfile, embeddings: DataFrame) -> DataFrame:
@@ -105,21 +108,28 @@ def embedding_scores(readings: DataFrame, profile: SkillProfile, embeddings: Dat
 
     A listing is as close to a skill as its closest phrase is, so a paraphrase earns part of what the
     keyword would, boilerplate does not water the score down, and a denied skill earns nothing. A
-    phrase's words count by the lengths of their vectors.
+    phrase is a term of the profile or two other words in a row, and a lone word is paired with itself.
+    Its words count by the lengths of their vectors.
     """
-    phrases = readings.select("listing_id", F.inline("phrases"))
+    spark = readings.sparkSession
+    ship_library(spark)
+    frequent = embeddings.orderBy(F.desc("listings"), "word").limit(SHARED_WORDS).toArrow()
+    score = partial(_score_phrases, spark.sparkContext.broadcast(frequent), profile.terms, len(profile))
+    scored = materialize(readings.select(F.col("listing_id").cast("long"), "affirmed").mapInArrow(score, _SCORED))
+
+    phrases = scored.select("listing_id", F.inline("phrases"))
     for side in ("one", "other"):
-        known = embeddings.toDF(side, f"{side}_length", f"{side}_closeness")
+        known = embeddings.select("word", "length", "closeness").toDF(side, f"{side}_length", f"{side}_closeness")
         phrases = join_lookup(phrases, known, side, spread_by="listing_id")
 
     def closest(slot: int) -> Column:
         parts = [F.col(f"{side}_length") * F.col(f"{side}_closeness")[slot] for side in ("one", "other")]
-        return F.round(F.max(F.try_divide(parts[0] + parts[1], F.col("one_length") + F.col("other_length"))), 6)
+        return F.max(F.try_divide(parts[0] + parts[1], F.col("one_length") + F.col("other_length")))
 
     slots = range(len(profile))
     best = phrases.groupBy("listing_id").agg(F.array(*map(closest, slots)).cast("array<double>").alias("best"))
-    filled = [F.coalesce(F.col("best")[slot], F.lit(0.0)) for slot in slots]
-    return readings.select("listing_id").join(best, "listing_id", "left").select(
+    filled = [F.round(F.greatest(F.col("shared")[slot], F.col("best")[slot]), 6) for slot in slots]
+    return scored.join(best.hint("merge"), "listing_id", "left").select(
         "listing_id",
         F.try_divide(100 * sum(filled, F.lit(0.0)), F.lit(len(profile))).alias("embedding_score"),
         F.array(*filled).cast("array<double>").alias("skill_closeness"),
@@ -127,18 +137,112 @@ def embedding_scores(readings: DataFrame, profile: SkillProfile, embeddings: Dat
 
 
 def _context(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(DIMENSIONS))
+    return F.pmod(F.xxhash64(word), F.lit(DIMENSIONS)).cast("short")
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One tally per word for each run of passages, so that no pair of words becomes a row."""
+
+    def tallies(passages: pa.Table) -> Iterator[_Tally]:
+        words, contexts = (passages[name].combine_chunks() for name in ("words", "contexts"))
+        uses = pa.table({"word": words.flatten(), "passage": pc.list_parent_indices(words)})
+        by_word = uses.group_by("word", use_threads=False).aggregate([("passage", "list")])
+        for word, own in zip(by_word["word"].to_pylist(), by_word["passage_list"]):
+            yield _tally(word, len(own), np.bincount(contexts.take(own.values).values.to_numpy()))
+
+    for passages in _runs(batches):
+        yield from _packed(tallies(passages))
+
+
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each word's tallies, which must arrive together."""
+
+    def unpacked(batch: pa.RecordBatch) -> Iterator[_Tally]:
+        ends = np.cumsum(batch["counts"].value_lengths())[:-1]
+        lists = [np.split(batch[name].flatten().to_numpy(), ends) for name in ("contexts", "counts")]
+        return zip(batch["word"].to_pylist(), batch["listings"].to_pylist(), *lists)
+
+    def added(word: str, tallies: Iterable[_Tally]) -> _Tally:
+        total, together = 0, np.zeros(DIMENSIONS, np.int64)
+        for _, listings, contexts, counts in tallies:
+            total += listings
+            together[contexts] += counts
+        return _tally(word, total, together)
+
+    by_word = groupby((tally for batch in batches for tally in unpacked(batch)), itemgetter(0))
+    return _packed(added(word, tallies) for word, tallies in by_word)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches joined into tables of about `_BYTES_AT_ONCE`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _tally(word: str, listings: int, together: np.ndarray) -> _Tally:
+    contexts = np.flatnonzero(together > 0)
+    return word, listings, contexts.astype(np.int16), together[contexts]
+
+
+def _packed(tallies: Iterator[_Tally]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(tallies, _WORDS_AT_ONCE)):
+        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["word", "listings", "contexts", "counts"])
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], shares: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _vectors(batches: Iterator[pa.RecordBatch], shares: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Some words at a time with their vectors. Frequent contexts are measured better, so they weigh more."""
     for part in (batch.slice(at, _WORDS_AT_ONCE) for batch in batches for at in range(0, len(batch), _WORDS_AT_ONCE)):
-        seen, listings = part["seen"].flatten(), part["listings"].to_numpy()
+        contexts, listings = part["contexts"], part["listings"].to_numpy()
         rows, counts = np.arange(len(part)), np.zeros((len(part), DIMENSIONS))
-        counts[np.repeat(rows, part["seen"].value_lengths()), seen.field("context")] = seen.field("count")
+        counts[np.repeat(rows, contexts.value_lengths()), contexts.flatten()] = part["counts"].flatten()
         # Nothing counts as occurring together with itself.
         counts[rows, part["own"]] -= listings
-        yield part["word"], np.log((counts + SMOOTHING) / (np.outer(listings, shares) + SMOOTHING)) * np.sqrt(shares)
+        yield part, np.log((counts + SMOOTHING) / (np.outer(listings, shares) + SMOOTHING)) * np.sqrt(shares)
+
+
+def _score_phrases(
+    frequent: Broadcast, terms: list[str], skills: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each listing's closeness to the skills by its phrases of `shared` words, and its other `phrases`."""
+    known, length, closeness = (frequent.value[name].combine_chunks() for name in ("word", "length", "closeness"))
+    lengths = length.to_numpy()
+    pulls = np.ascontiguousarray(closeness.flatten().to_numpy().reshape(len(known), skills).T * lengths)
+    for batch in batches:
+        split = batch["affirmed"].flatten()
+        words, sentence = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        listing = pc.list_parent_indices(batch["affirmed"]).to_numpy()[sentence]
+        partner = _partners(sentence, np.asarray(pc.is_in(words, pa.array(terms, pa.string()))))
+        places = pc.index_in(words, known).fill_null(-1).to_numpy()
+        is_shared = (places >= 0) & (places[partner] >= 0)
+
+        one, other, owner = places[is_shared], places[partner[is_shared]], listing[is_shared]
+        weight, starts = lengths[one] + lengths[other], np.flatnonzero(np.diff(owner, prepend=-1))
+        weight[weight == 0] = 1
+        best = np.zeros((len(batch), skills))
+        for slot, pull in enumerate(pulls):
+            best[owner[starts], slot] = np.maximum.reduceat((pull[one] + pull[other]) / weight, starts)
+
+        left, bounds = np.flatnonzero(~is_shared), np.arange(len(batch) + 1)
+        pairs = pa.StructArray.from_arrays([words.take(left), words.take(partner[left])], ["one", "other"])
+        shared = pa.ListArray.from_arrays(bounds * skills, best.ravel())
+        phrases = pa.ListArray.from_arrays(np.searchsorted(listing[left], bounds), pairs)
+        yield pa.record_batch({"listing_id": batch["listing_id"], "shared": shared, "phrases": phrases})
+
+
+def _partners(sentence: np.ndarray, is_term: np.ndarray) -> np.ndarray:
+    """Where each word's partner stands: the next word of its sentence, else the one before. Terms stand alone."""
+    partner = np.arange(len(sentence))
+    firsts = np.flatnonzero((sentence[:-1] == sentence[1:]) & ~is_term[:-1] & ~is_term[1:])
+    partner[firsts + 1] = firsts
+    partner[firsts] = firsts + 1
+    return partner
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
