@@ -4,6 +4,7 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +15,9 @@ from jobatlas.functions import json_values as J
 from jobatlas.functions.columns import once
 from jobatlas.plans.reporting import log_rows
 from jobatlas.schemas import SEARCH_QUERY, struct_of
-from jobatlas.session import shuffle_partitions
+from jobatlas.session import shuffle_partitions, using_settings
 from jobatlas.sources.archive import SnapshotArchive
-from jobatlas.sources.snapshot_files import SnapshotFiles, parse_files
+from jobatlas.sources.snapshot_files import FEW_DOCUMENTS_AT_ONCE, SnapshotFiles, parse_files
 from jobatlas.sources.snapshots import unusable_reason
 from jobatlas.sources.storage import materialize
 from jobatlas.workers import ship_library
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 _STRING_OR_SIGN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|([\[{])|([\]}])|([,:])')
 _ENVELOPE_TEXTS = ("source", "run_id", "dataset_id")
+_CHARACTERS_AT_ONCE = 2**20
 
 
 def archive_files(files: SnapshotFiles, archive: SnapshotArchive) -> DataFrame:
@@ -37,7 +39,8 @@ def archive_files(files: SnapshotFiles, archive: SnapshotArchive) -> DataFrame:
     ship_library(spark)
     parsed = parse_files(files.all_files(), "content")
     readable = parsed.select("file_name", "ingested_at", "declared_items", unusable_reason().alias("reason"), "content")
-    pieces = materialize(readable.mapInArrow(_cut_documents, f"{readable.schema.toDDL()}, item_pos int"))
+    with using_settings(spark, FEW_DOCUMENTS_AT_ONCE):
+        pieces = materialize(readable.mapInArrow(_cut_documents, f"{readable.schema.toDDL()}, item_pos int"))
 
     heads = pieces.where(F.col("item_pos").isNull()).withColumnRenamed("file_name", "snapshot")
     stored = archive.envelopes().select("snapshot", F.lit("is already archived").alias("known"))
@@ -67,14 +70,26 @@ def _envelopes(heads: DataFrame) -> DataFrame:
 def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's row with its envelope as the content, followed by a copy for each item with that as the content."""
     for batch in batches:
-        rows, places, texts = [], [], []
-        for row, (content, reason) in enumerate(zip(batch["content"], batch["reason"])):
-            envelope, items = (None, []) if reason.is_valid else _cut(content.as_py())
-            rows += [row] * (len(items) + 1)
-            places += [None, *range(len(items))]
-            texts += [envelope, *(item.replace("\n", "").replace("\r", "") for item in items)]
-        described = batch.drop_columns("content").take(rows).append_column("content", pa.array(texts, pa.string()))
-        yield described.append_column("item_pos", pa.array(places, pa.int32()))
+        for pieces in _few_pieces(batch):
+            rows, places, texts = map(list, zip(*pieces))
+            described = batch.drop_columns("content").take(rows).append_column("content", pa.array(texts, pa.string()))
+            yield described.append_column("item_pos", pa.array(places, pa.int32()))
+
+
+def _few_pieces(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int | None, str | None]]]:
+    """The row, item_pos and text of each envelope and item, in lists of about `_CHARACTERS_AT_ONCE`."""
+    pieces, size = [], 0
+    for row, (content, reason) in enumerate(zip(batch["content"], batch["reason"])):
+        envelope, items = (None, []) if reason.is_valid else _cut(content.as_py())
+        lines = (item.replace("\n", "").replace("\r", "") for item in items)
+        for place, text in chain([(None, envelope)], enumerate(lines)):
+            pieces.append((row, place, text))
+            size += len(text or "")
+            if size >= _CHARACTERS_AT_ONCE:
+                yield pieces
+                pieces, size = [], 0
+    if pieces:
+        yield pieces
 
 
 def _cut(document: str) -> tuple[str, list[str]]:

@@ -23,6 +23,7 @@ from jobatlas.functions import json_values as J
 from jobatlas.functions.columns import once
 from jobatlas.functions.times import parse_utc
 from jobatlas.schemas import RAW_POSTING, one_row, struct_of
+from jobatlas.session import using_settings
 from jobatlas.sources import storage
 from jobatlas.sources.snapshots import (
     PROVENANCE,
@@ -40,6 +41,9 @@ DOCUMENT = struct_of(
     _TIME_ONLY, run_id=VariantType(), query=VariantType(), item_count=VariantType(), items=ArrayType(VariantType())
 )
 
+# A Python worker holds several of its batches at a time, and a row of these is a whole document.
+FEW_DOCUMENTS_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 # Spark's readers skip such names. Of those, only its own markers and checksums are no snapshots.
@@ -151,7 +155,8 @@ class PackedFiles(SnapshotFiles):
         storage.make_folder(self.spark, path)
         folder = UnpackedFolder(self.spark, path)
         named = self._files.select(folder.stored_name(F.col("file_name")).alias("name"), "content")
-        named.mapInArrow(_file_writer(folder.arrow_uri()), "name string").write.format("noop").mode("append").save()
+        with using_settings(self.spark, FEW_DOCUMENTS_AT_ONCE):
+            named.mapInArrow(_file_writer(folder.arrow_uri()), "name string").write.format("noop").mode("append").save()
         return folder
 
 
