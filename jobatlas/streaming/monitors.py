@@ -6,12 +6,11 @@ Each task first condenses its hits per posting, so a hot posting weighs no more
 
 import json
 from collections.abc import Iterator
-from functools import partial
 from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,8 +30,6 @@ _SENIORITY_TOTALS = struct_of(seniority=TEXT, postings=LONG, scored=LONG, score_
 _MOVES = T.ArrayType(struct_of(sign=LONG, seniority=TEXT, score=LONG))
 _SPELL = struct_of(jobId=TEXT, first_seen=LONG, last_seen=LONG, hits=LONG)
 
-Spell = tuple[int, int, int]
-
 
 def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
     """Postings and mean match score per seniority, by each posting's latest hit.
@@ -101,32 +98,31 @@ def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJ
 def presence_spells(hits: DataFrame, folder: str, max_gap_seconds: int = 7 * SECONDS_PER_DAY) -> StreamJob:
     """The spells in which each posting stays visible. A late hit can join two spells into one.
 
-    Spark's session windows drop late rows behind a watermark, so each posting's spells are its state.
-    They lie more than the gap apart, so the calendar bounds their number.
+    Spark's session windows drop late rows behind a watermark, so a posting's state is the list of its
+    condensed hits: three numbers for each period of each Arrow batch that had any. A built-in aggregate
+    keeps that list, since a state function would call Python once for every posting.
     """
     ship_library(hits.sparkSession)
     period = period_number("ingested_at_utc", max_gap_seconds).alias("period")
     seen = identified(hits).select("jobId", period, micros_of("ingested_at_utc").alias("time"))
-    spells = seen.mapInArrow(_spell_pieces, _SPELL).groupBy("jobId").applyInPandasWithState(
-        partial(_extend_spells, max_gap_seconds * 1_000_000),
-        _SPELL,
-        "spells array<array<long>>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    pieces = F.collect_list(F.struct(*_SPELL.names[1:])).alias("pieces")
+    known = seen.mapInArrow(_spell_pieces, _SPELL).groupBy("jobId").agg(pieces)
+    spells = known.select("jobId", F.inline(merge_spells(F.col("pieces"), max_gap_seconds * 1_000_000)))
     timed = spells.withColumns({name: from_micros(name) for name in ("first_seen", "last_seen")})
     return keeping(timed, folder, "spells", ["jobId"])
 
 
-def merge_spells(pieces: list[Spell], max_gap: int) -> list[Spell]:
-    """Join (first, last, hits) wherever they overlap or lie at most the gap apart."""
-    spells = []
-    for first, last, hits in sorted(pieces):
-        if spells and first - spells[-1][1] <= max_gap:
-            start, end, count = spells.pop()
-            first, last, hits = start, max(end, last), count + hits
-        spells.append((first, last, hits))
-    return spells
+def merge_spells(pieces: Column, max_gap: int) -> Column:
+    """Join a list of (first_seen, last_seen, hits) wherever they overlap or lie at most the gap apart."""
+
+    def extended(spells: Column, piece: Column) -> Column:
+        last = F.try_element_at(spells, F.lit(-1))
+        longer = last.withField("last_seen", F.greatest(last["last_seen"], piece["last_seen"]))
+        joined = longer.withField("hits", last["hits"] + piece["hits"])
+        is_near, earlier = piece["first_seen"] - last["last_seen"] <= max_gap, F.slice(spells, 1, F.size(spells) - 1)
+        return F.when(is_near, F.concat(earlier, F.array(joined))).otherwise(F.concat(spells, F.array(piece)))
+
+    return F.aggregate(F.sort_array(pieces), F.array().cast(T.ArrayType(_SPELL[1:])), extended)
 
 
 def _spell_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +133,6 @@ def _spell_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pieces.rename_columns(_SPELL.names).to_batches()
 
 
-def _extend_spells(
-    max_gap: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    known = list(map(tuple, state.get[0])) if state.exists else []
-    spells = merge_spells(known + [tuple(piece[1:]) for batch in batches for piece in batch.to_numpy()], max_gap)
-    state.update((list(map(list, spells)),))
-    yield pd.DataFrame([(*key, *spell) for spell in spells], columns=_SPELL.names)
-
-
 def snapshot_completion(runs: DataFrame, hits: DataFrame, folder: str) -> StreamJob:
     """Whether each snapshot has received as many hits as its envelope declares.
 

@@ -118,6 +118,17 @@ def test_a_running_job_moves_an_edited_posting_to_its_new_bucket(spark, folder):
         query.stop()
 
 
+def test_spells_are_kept_without_a_python_call_per_posting(spark, folder):
+    for days in ((0, 3, 20), (1,)):
+        write_part(folder, "raw_postings", [{"jobId": "1", "ingested_at_utc": at(day)} for day in days])
+    job = JOBS["stream_presence_spells"](Tables(spark, folder), f"{folder}/out")
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    operators = {state.operatorName for batch in query.recentProgress for state in batch.stateOperators}
+    assert operators == {"stateStoreSave"}
+    assert rows(job.result()) == [("1", at(0), at(3), 3), ("1", at(20), at(20), 1)]
+
+
 def test_a_late_hit_joins_two_spells(spark, folder):
     def spells_after(*days: int) -> list[tuple]:
         write_part(folder, "raw_postings", [{"jobId": "1", "ingested_at_utc": at(day)} for day in days])
