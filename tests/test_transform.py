@@ -75,6 +75,14 @@ def test_a_missing_folder_is_an_error(spark, folder):
         LandingFolder(spark, f"{folder}/absent")
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(130 * cores):
+        (tmp_path / f"{number}.json").write_text(snapshot_text([{"jobId": str(number)}]))
+    elements = LandingFolder(spark, str(tmp_path)).elements().select("file_name")
+    assert elements.rdd.getNumPartitions() == 2 * cores and elements.distinct().count() == 130 * cores
+
+
 def test_unpacked_files_read_back_exactly(spark, odd_folder, folder):
     hard_names = [("ż" * 120, snapshot_text([{}])), ("a" * 200, ""), ("", "{}"), ("half._COPYING_", "{}")]
     odd_files = Tables(spark, odd_folder).read("snapshot_files")
