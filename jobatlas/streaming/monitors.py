stream_seniority_summary: keep state in a built-in aggregate

Symptom: Keeping the summary current cost 4,945 CPU seconds per GB of hits, 4,444 of them in Python.
Evidence: On 545,325 hits, the stage that called a pandas state function once per posting took 220 of 238 task seconds.
Fix: Spark's own aggregate now lists each posting's thinned hits, and an expression adds the latest and withdraws the one that counted before, so a batch still touches only its own postings. State now grows by one small entry per thinned hit, and a running job needs a new folder because old checkpoints cannot be resumed.
Effect: at 1 GB of input CPU 1728 -> 401 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11234 -> 826 s, shuffle 1.10 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 69 -> 19 s, peak JVM execution memory of a task 72 -> 68 MB; with hot keys, at 1 GB of input CPU 2002 -> 399 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,18 +4,13 @@ What is known of each posting lives in Spark's state store, so a batch touches o
 Each task first condenses its hits per posting, so a hot posting weighs no more than any other.
 """
 
-import json
 from collections.abc import Iterator
-from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from jobatlas.functions.json_values import to_text
 from jobatlas.functions.match_fields import whole_score
 from jobatlas.functions.seniority import seniority_of
 from jobatlas.functions.times import SECONDS_PER_DAY, day_of, from_micros, micros_of, midnight, period_number
@@ -27,14 +22,15 @@ from jobatlas.workers import ship_library
 
 _EXACT_SUM = T.DecimalType(38, 0)
 _SENIORITY_TOTALS = struct_of(seniority=TEXT, postings=LONG, scored=LONG, score_sum=_EXACT_SUM)
-_MOVES = T.ArrayType(struct_of(sign=LONG, seniority=TEXT, score=LONG))
 _SPELL = struct_of(jobId=TEXT, first_seen=LONG, last_seen=LONG, hits=LONG)
 
 
 def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
     """Postings and mean match score per seniority, by each posting's latest hit.
 
-    An edited posting is taken out of its old bucket and put into its new one.
+    An edited posting is taken out of its old bucket and put into its new one. A state function would call
+    Python once for every posting, and a running maximum would forget the old bucket, so that each batch
+    had to count all postings again. A posting's state is therefore the list of its thinned hits.
     """
     ship_library(hits.sparkSession)
     totals = StoredTable(hits.sparkSession, f"{folder}/summary", _SENIORITY_TOTALS)
@@ -44,18 +40,18 @@ def seniority_summary(hits: DataFrame, folder: str) -> StreamJob:
         "snapshot_first": F.bitwise_not(F.coalesce("snapshot_id", F.lit(0))),
     }
     ranks = [column.alias(name) for name, column in recency.items()]
-    # Each column costs a conversion for every posting, so a hit travels as one text.
     figures = seniority_of().alias("seniority"), whole_score(SCORE).alias("score")
-    hit = F.struct(F.array(*ranks).alias("recency"), *figures)
-    described = identified(hits).select("jobId", *ranks, to_text(hit).alias("hit"))
-    moves = thinned(described, ["jobId"], recency).drop(*recency).groupBy("jobId").applyInPandasWithState(
-        _move_posting, "moves string", "hit string", "update", GroupStateTimeout.NoTimeout
-    )
+    described = identified(hits).select("jobId", *ranks, *figures)
+    # A stream's clock stands still within a batch, and shows the same time when that batch is repeated.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    hit = F.struct(*recency, this_batch.alias("arrived_first"), "seniority", "score")
+    arrivals = thinned(described, ["jobId"], recency).select("jobId", hit.alias("hit"))
+    known = arrivals.groupBy("jobId").agg(F.collect_list("hit").alias("hits"))
+    moves = known.select(F.inline(_move_posting(F.col("hits"), this_batch))).select("sign", "seniority", "score")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sign, score = F.col("sign"), F.col("score").cast(_EXACT_SUM)
-        listed = batch.select(F.inline(F.from_json("moves", _MOVES)))
-        amounts = listed.select("seniority", sign, sign * score.isNotNull().cast("long"), sign * score)
+        amounts = batch.select("seniority", sign, sign * score.isNotNull().cast("long"), sign * score)
         with cached(_summed(amounts)) as change:
             if totals.current().note.get("batch_id") != batch_id:
                 totals.replace(_summed(totals.read().union(change)), {"batch_id": batch_id})
@@ -73,14 +69,12 @@ def _summed(amounts: DataFrame) -> DataFrame:
     return amounts.toDF(*_SENIORITY_TOTALS.names).groupBy("seniority").agg(*sums)
 
 
-def _move_posting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a posting's latest hit. If that counts otherwise than the one before, withdraw that and add this."""
-    known = [json.loads(state.get[0])] if state.exists else []
-    latest = max(known + [json.loads(hit) for batch in batches for hit in batch["hit"]], key=itemgetter("recency"))
-    state.update((json.dumps(latest),))
-    counts_as = itemgetter("seniority", "score")
-    if not known or counts_as(known[0]) != counts_as(latest):
-        yield pd.DataFrame({"moves": [json.dumps([latest | {"sign": 1}] + [hit | {"sign": -1} for hit in known])]})
+def _move_posting(hits: Column, this_batch: Column) -> Column:
+    """Add a posting's latest hit, and withdraw the one that counted before this batch, if there was one."""
+    earlier = F.filter(hits, lambda hit: hit["arrived_first"] != this_batch)
+    added = F.array_max(hits).withField("sign", F.lit(1))
+    withdrawn = F.array_max(earlier).withField("sign", F.lit(-1))
+    return F.array_compact(F.array(added, withdrawn))
 
 
 def rolling_skill_demand(hits: DataFrame, folder: str, days: int = 7) -> StreamJob:

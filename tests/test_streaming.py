@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobatlas import catalog
+from jobatlas.schemas import SCORE
 from jobatlas.sources import storage
 from jobatlas.sources.snapshot_files import LandingFolder
 from jobatlas.sources.tables import Tables
@@ -118,6 +119,31 @@ def test_a_running_job_moves_an_edited_posting_to_its_new_bucket(spark, folder):
         query.stop()
 
 
+def test_the_summary_is_kept_without_a_python_call_per_posting(spark, folder):
+    for day, title in enumerate(("Junior", "Senior")):
+        write_part(folder, "raw_postings", [(day, 1, at(day), "1", title)])
+    job = JOBS["stream_seniority_summary"](Tables(spark, folder), f"{folder}/out")
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    operators = {state.operatorName for batch in query.recentProgress for state in batch.stateOperators}
+    assert operators == {"stateStoreSave"}
+    assert rows(job.result()) == [("senior", 1, None)]
+
+
+def test_null_repeated_and_tied_hits_count_once_in_the_summary(spark, folder):
+    def summary_after(*hits: tuple) -> list[tuple]:
+        columns = "hit_id", "snapshot_id", "jobId", "jobTitle", SCORE
+        write_part(folder, "raw_postings", [dict(zip(columns, hit), ingested_at_utc=at()) for hit in hits])
+        return rows(JOBS["stream_seniority_summary"](Tables(spark, folder), f"{folder}/out").drain())
+
+    hits = [(5, 2, "1", "Junior", 10.9), (6, 2, None, "Senior", 50.0), (7, None, "", None, float("nan"))]
+    first = [("junior", 1, 10.0), ("unspecified", 1, None)]
+    assert summary_after(*hits, *hits) == first
+    assert summary_after() == first
+    assert summary_after((5, 2, "1", "Senior", 90.0), *hits) == first
+    assert summary_after((5, 1, "1", "Mid", None), (4, 2, "", "Mid", -3.9)) == [("mid", 2, -3.0)]
+
+
 def test_spells_are_kept_without_a_python_call_per_posting(spark, folder):
     for days in ((0, 3, 20), (1,)):
         write_part(folder, "raw_postings", [{"jobId": "1", "ingested_at_utc": at(day)} for day in days])
