@@ -3,12 +3,16 @@
 Texts are scanned once, before any shuffle, so only the few matched slots cross the network.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobatlas.functions.skills import SkillProfile, percentage
 from jobatlas.operators.dedupe import distinct_listings, first_hits_per_snapshot, latest_hits
+from jobatlas.operators.groups import join_lookup
 from jobatlas.operators.postings import match_fields, with_skill_slots
+from jobatlas.operators.ranking import first_per_key
 from jobatlas.operators.term_join import join_terms
 
 
@@ -23,27 +27,51 @@ def listing_matches(listings: DataFrame, profile: SkillProfile) -> DataFrame:
 
 
 def best_profiles(listings: DataFrame, skills: DataFrame) -> DataFrame:
-    """The profile of a skill table that each listing scores highest with; ties go to more matches, then by name."""
+    """The profile of a skill table that each listing scores highest with; ties go to more matches, then by name.
+
+    Only pairs of listing and term are shuffled and sorted. They meet their profiles after that, and stay in
+    the order of their listings, so no task has to hold the far more numerous matches of each profile.
+    """
     spellings = F.explode(F.array_append(F.coalesce("aliases", F.array()), F.col("keyword")))
+    spelled = skills.select("profile", F.struct("skill_id", "keyword").alias("skill"), spellings.alias("term"))
+    uses = spelled.dropna().groupBy("profile", "term").agg(F.collect_set("skill").alias("skills"))
+    by_term = F.map_from_entries(F.collect_list(F.struct("term", "skills"))).alias("skills_by_term")
     sizes = skills.groupBy("profile").agg(F.count("*").alias("size"))
-    terms = skills.join(sizes, "profile").select("profile", "size", "skill_id", "keyword", spellings.alias("term"))
-    texts = listings.select("listing_id", F.explode(F.array("jobTitle", "jobDescription")).alias("text"))
+    profiles = uses.groupBy("profile").agg(by_term).join(sizes, "profile")
+
+    look_up = partial(join_lookup, most_rows=spelled.count(), spread_by="listing_id", keep_unmatched=True)
+    named = _named_terms(listings, spelled.select("term").distinct())
+    met = look_up(look_up(named, uses.select("profile", "term"), "term"), profiles, "profile")
+    # A listing meets a profile once for every term that they share, and the first of those stands for all.
+    is_first = F.col("profile").isNull() | ~F.arrays_overlap("earlier_terms", F.map_keys("skills_by_term"))
+    found = F.flatten(F.transform("terms", lambda term: F.coalesce(F.col("skills_by_term")[term], F.array())))
+    fits = met.where(is_first).select("listing_id", "profile", "size", F.array_distinct(found).alias("matched"))
 
-    matched = F.sort_array(F.collect_set(F.struct("skill_id", "keyword")))["keyword"].alias("matched")
-    mentions = join_terms(texts, "text", terms).repartition("listing_id")
-    fits = mentions.groupBy("listing_id", "profile", "size").agg(matched)
     score = percentage(F.size("matched"), F.col("size")).alias("score")
-    best = F.min(F.struct(-score, -F.size("matched"), "profile", score, "matched")).alias("best")
-    winners = fits.groupBy("listing_id").agg(best, F.count("*").alias("profiles"))
-    return listings.select("listing_id").distinct().join(winners, "listing_id", "left").select(
+    rank = F.when(F.col("profile").isNotNull(), F.struct(-score, -F.size("matched"), "profile", score, "matched"))
+    winners = fits.groupBy("listing_id").agg(F.min(rank).alias("best"), F.count("profile").alias("profiles"))
+    return winners.select(
         "listing_id",
         F.col("best.profile").alias("best_profile"),
         F.coalesce("best.score", F.lit(0)).cast("int").alias("best_score"),
-        F.coalesce("best.matched", F.array()).alias("matchedKeywords"),
-        F.coalesce("profiles", F.lit(0)).cast("int").alias("profiles_matched"),
+        F.coalesce(F.sort_array("best.matched")["keyword"], F.array()).alias("matchedKeywords"),
+        F.col("profiles").cast("int").alias("profiles_matched"),
     )
 
 
+def _named_terms(listings: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row for each listing_id and `term` that it names, with all of its `terms` and the `earlier_terms`.
+
+    Every listing also has one row with a null term, so that it is kept even if it names none.
+    """
+    texts = listings.select("listing_id", F.explode(F.array("jobTitle", "jobDescription")).alias("text"))
+    mentions = join_terms(texts.where(F.col("listing_id").isNotNull()), "text", terms)
+    pairs = mentions.unionByName(listings.select("listing_id"), allowMissingColumns=True).repartition("listing_id")
+    named = first_per_key(pairs, ["listing_id", "term"], ["term"])
+    listed = named.withColumn("terms", F.collect_list("term").over(Window.partitionBy("listing_id")))
+    return listed.withColumn("earlier_terms", F.slice("terms", 1, F.array_position("terms", F.col("term")) - 1))
+
+
 def rescore_snapshots(hits: DataFrame, default: SkillProfile, revised: SkillProfile) -> DataFrame:
     """Per snapshot, how its postings' scores would change from one profile to the other."""
     postings = first_hits_per_snapshot(with_skill_slots(hits, SkillProfile.chained([default, revised])))

@@ -46,6 +46,11 @@ def test_reports_give_the_same_results_when_their_hot_keys_are_split(spark, odd_
     assert_matches_sql(QUERIES[name](spark, odd_folder), catalog.sql_statements()[name], odd_folder)
 
 
+def test_profiles_score_the_same_when_too_many_to_broadcast(spark, odd_folder):
+    name = "best_profile_per_listing"
+    assert_matches_sql(QUERIES[name](spark, odd_folder), catalog.sql_statements()[name], odd_folder)
+
+
 @pytest.mark.parametrize("name", ["clean_titles", "classify_seniority", "extract_cities", "find_jobs_by_skill"])
 def test_row_rules_neither_shuffle_nor_read_descriptions(spark, odd_folder, name):
     assert not re.findall("Exchange|jobDescription", plan_of(QUERIES[name](spark, odd_folder)))

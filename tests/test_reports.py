@@ -2,16 +2,17 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from jobatlas import catalog
-from jobatlas.analytics import companies, estimates, history, queries, skill_demand
+from jobatlas.analytics import companies, estimates, history, profiles, queries, skill_demand
 from jobatlas.functions.skills import DEFAULT_PROFILE
 from jobatlas.sources.outputs import read_parquet
 from jobatlas.sources.tables import Tables
-from tests.helpers import assert_matches_sql, at, duckdb_over, frame, rows
+from tests.helpers import assert_matches_sql, at, duckdb_over, frame, plan_of, rows
 
 
 def exact(sql: str, folder: str) -> list[tuple]:
@@ -122,3 +123,34 @@ def test_top_advertisers_among_far_more_names_than_the_sketch_holds(spark):
     hits = frame(spark, "companyName string", [(name,) for name in names])
     for ordered in (hits.coalesce(1), hits.repartition(4)):
         assert_reports_the_heavy_advertisers(rows(estimates.top_advertisers(ordered)), Counter(names))
+
+
+def test_profiles_are_scored_with_one_sort_of_listings_and_terms(spark, odd_folder):
+    plan = plan_of(queries.best_profile_per_listing(spark, odd_folder))
+    sorts = re.findall(r"Sort \[(.*?)\]", plan)
+    assert [set(re.findall(r"(\w+)#", keys)) for keys in sorts] == [{"listing_id", "term"}]
+    assert re.search(r"Union\n.*Project \[listing_id#\d+L, term#\d+\]", plan)
+
+
+def test_best_profiles_of_null_repeated_and_empty_rows(spark):
+    skills = [
+        (2, "data", "SQL", ["MySQL", None, "", "sql"]),
+        (1, "data", "Spark", None),
+        (1, "data", "Spark", None),
+        (3, "web", "MySQL", []),
+        (4, "web", "MySQL", ["MariaDB"]),
+        (5, "web", None, ["PHP"]),
+        (6, None, "Go", None),
+    ]
+    texts = [(1, "SQL, MySQL", "Spark and SQL"), (2, None, "php mysql"), (3, "Go", ""), (4, None, None), (None, "SQL")]
+    records = [dict(zip(("listing_id", "jobTitle", "jobDescription"), text)) for text in texts * 2]
+    listings, nothing = frame(spark, "board_listings", records), (None, 0, [], 0)
+    assert rows(profiles.best_profiles(listings, frame(spark, "skill_profiles", skills))) == [
+        (None, *nothing),
+        (1, "data", 67, ["Spark", "SQL"], 2),
+        (2, "web", 100, ["MySQL", "MySQL", None], 2),
+        (3, *nothing),
+        (4, *nothing),
+    ]
+    unscored = profiles.best_profiles(listings, frame(spark, "skill_profiles", []))
+    assert rows(unscored) == [(listing_id, *nothing) for listing_id in (None, 1, 2, 3, 4)]
